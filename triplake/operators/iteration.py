@@ -1,0 +1,29 @@
+"""Settings for algorithms that run many short steps over an aggregate of known size."""
+
+from __future__ import annotations
+
+import math
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import SparkSession
+
+from triplake.session import using_settings
+
+ROWS_PER_TASK = 250_000
+SMALL_INPUT_ROWS = 2_000_000
+
+
+def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Fit shuffles to a small input, whose steps would take longer to replan than to run.
+
+    A large input keeps the session's settings, and with them adaptive execution and its skew handling.
+    """
+    if row_count > SMALL_INPUT_ROWS:
+        return nullcontext()
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(1, math.ceil(row_count / ROWS_PER_TASK))),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    return using_settings(spark, settings)
