@@ -1,0 +1,64 @@
+"""Graph algorithms that advance block by block instead of edge by edge.
+
+Nodes are hashed into as many blocks as the number of edges calls for. In each step a join brings
+every block the latest values of the other blocks' nodes, and a task then takes its block as far as
+it can. A graph of any size is thus spread over the cluster, while the graph of a few hundred zones
+needs one or two steps instead of one Spark job for each of a hundred iterations.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from triplake.graph import kernels
+from triplake.operators.iteration import sized_for
+from triplake.scratch import cut_lineage
+
+EDGES_PER_BLOCK = 500_000
+
+# The kernels travel with their tasks, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(kernels)
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """A division of a graph's nodes."""
+
+    count: int
+
+    @classmethod
+    def for_edges(cls, edge_count: int, edges_per_block: int) -> Blocks:
+        return cls(max(1, math.ceil(edge_count / edges_per_block)))
+
+    def of(self, node: str) -> Column:
+        return F.pmod(F.hash(F.col(node).cast("long")), self.count)
+
+    def group(self, rows: DataFrame, node: str) -> GroupedData:
+        return rows.withColumn("block", self.of(node)).groupBy("block")
+
+
+def least_costs(edges: DataFrame, starts: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """The least ``cost`` at which each ``source`` reaches each ``node``, over any number of edges.
+
+    ``starts`` has those three columns for the places where a source may begin. ``edges`` has
+    ``origin``, ``destination`` and a whole, non-negative ``cost``, and is read in every step.
+    """
+    edge_count = edges.count()
+    blocks = Blocks.for_edges(edge_count, edges_per_block)
+    is_inner = blocks.of("origin") == blocks.of("destination")
+    crossing = edges.where(~is_inner).selectExpr("origin AS node", "destination", "cost AS step")
+    best, totals = starts.select("source", "node", "cost"), None
+    with sized_for(edges.sparkSession, edge_count):
+        while True:
+            by_block = blocks.group(best, "node").cogroup(blocks.group(edges.where(is_inner), "origin"))
+            best = cut_lineage(by_block.applyInPandas(kernels.spread_costs, "source int, node int, cost bigint"))
+            # Costs only fall and places are only added, so equal totals mean that nothing changed.
+            if blocks.count == 1 or totals == (totals := best.agg(F.count("*"), F.sum("cost")).first()):
+                return best
+            arrivals = best.join(crossing, "node").selectExpr("source", "destination AS node", "cost + step AS cost")
+            best = best.unionByName(arrivals).groupBy("source", "node").agg(F.min("cost").alias("cost"))

@@ -1,25 +1,19 @@
 """Where trips lead: the flow graph, its PageRank and its catchment areas.
 
-One aggregate reduces any number of trips to a row per pair of zones. The algorithms then work on
-that table with joins, so it need not fit on one machine either.
+One aggregate reduces any number of trips to a row per pair of zones; all else works on those rows.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators.frames import union_all
+from triplake.graph import kernels
+from triplake.graph.blocks import EDGES_PER_BLOCK, Blocks, least_costs
 from triplake.operators.iteration import sized_for
 from triplake.plans.silver import dataset_trips
 from triplake.scratch import cut_lineage
 
-# A node that no 32-bit zone id can equal.
-_HUB = 2**32
-_STEPS_PER_CHECK = 12
-
 
 def between_zones(trips: DataFrame) -> DataFrame:
     """The trips that go from one known zone, ``origin``, to another, ``destination``."""
@@ -38,96 +32,52 @@ def zone_traffic(flows: DataFrame) -> DataFrame:
     return ends.groupBy("location_id").agg(F.sum("arriving").alias("trips_in"), F.sum("leaving").alias("trips_out"))
 
 
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """Each zone's PageRank with edges weighted by trips. The errors of all scores sum to at most ``tolerance``."""
-    if not 0 < damping < 1:
-        raise ValueError("The damping factor must lie strictly between 0 and 1.")
-    flows = zone_flows(trips)
-    with sized_for(trips.sparkSession, flows.count()):
-        zones = cut_lineage(zone_traffic(flows))
-        zone_count = zones.count()
-        if not zone_count:
-            return zones.withColumn("score", F.lit(0.0))
-        moves = cut_lineage(_walk(flows, zones, zone_count, damping).repartition("origin").sortWithinPartitions("origin"))
-        shares = zones.selectExpr("bigint(location_id) AS origin", f"1D / {zone_count} AS share")
-        change = math.inf
-        while change > tolerance * (1 - damping) / 2:
-            for _ in range(_STEPS_PER_CHECK):
-                shares = _step(shares, moves)
-            shares = cut_lineage(shares)
-            difference = union_all([_step(shares, moves), shares.withColumn("share", -F.col("share"))])
-            per_zone = difference.groupBy("origin").agg(F.abs(F.sum("share")).alias("change"))
-            change = per_zone.agg(F.sum("change")).first()[0]
-        scored = zones.join(shares, F.col("location_id") == F.col("origin"))
-        in_zones = scored.agg(F.sum("share")).first()[0]
-    return scored.select(*zones.columns, (F.col("share") / in_zones).alias("score"))
-
-
-def _walk(flows: DataFrame, zones: DataFrame, zone_count: int, damping: float) -> DataFrame:
-    """The chances of a random walk that spends its time in the zones in proportion to their PageRank.
-
-    A jump to a random zone goes through a hub, which takes 2N edges instead of N squared. The hub
-    holds on to half of its share, or a city of dead ends would swing back and forth for ever.
-    """
-    leaving = zones.selectExpr("location_id AS origin", "trips_out")
-    along_trips = flows.join(leaving, "origin").selectExpr(
-        "origin", "destination", f"{damping}D * trips / trips_out AS chance"
-    )
-    through_hub = zones.selectExpr(
-        f"""stack(3,
-            bigint(location_id), {_HUB}, if(trips_out = 0, 1D, 1 - {damping}D),
-            {_HUB}, bigint(location_id), 0.5D / {zone_count},
-            {_HUB}, {_HUB}, 0.5D / {zone_count}
-        ) AS (origin, destination, chance)"""
-    )
-    return union_all([along_trips, through_hub])
-
+def zone_flow_rank(
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
+    """Each zone's PageRank with edges weighted by trips. The errors of all scores sum to about ``tolerance``.
 
-def _step(shares: DataFrame, moves: DataFrame) -> DataFrame:
-    arriving = moves.join(shares, "origin").selectExpr("destination AS origin", "share * chance AS share")
-    return arriving.groupBy("origin").agg(F.expr("sum(share) AS share"))
-
-
-def zone_catchment_groups(trips: DataFrame) -> DataFrame:
-    """Group the zones that are connected when each is linked with its most common destination.
-
-    With one link per zone, all paths of a catchment run into the same loop. Every step doubles how
-    far each zone has looked ahead, so that loop is known after log2(N) steps, however long the paths.
+    Random jumps and zones without leaving trips both add the same amount to every zone. That amount
+    is taken as 1, and the scores are scaled to a sum of 1 at the end.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping factor must be at least 0 and below 1.")
     flows = zone_flows(trips)
-    with sized_for(trips.sparkSession, flows.count()):
-        favourites = flows.groupBy(F.col("origin").alias("location_id")).agg(
-            F.min_by("destination", F.struct(-F.col("trips"), "destination")).alias("top_destination")
+    flow_count = flows.count()
+    blocks = Blocks.for_edges(flow_count, edges_per_block)
+    with sized_for(trips.sparkSession, flow_count):
+        zones = cut_lineage(zone_traffic(flows).withColumnRenamed("location_id", "origin"))
+        edges = (
+            flows.join(zones, "origin")
+            .select("origin", "destination", (damping * F.col("trips") / F.col("trips_out")).alias("chance"))
+            # An empty edge to itself gives a score even to a zone that no trip reaches.
+            .unionByName(zones.selectExpr("origin", "origin AS destination", "0D AS chance"))
         )
-        paths = cut_lineage(
-            zone_traffic(flows)
-            .join(favourites, "location_id", "left")
-            .selectExpr(
-                "location_id",
-                "top_destination",
-                "coalesce(top_destination, location_id) AS reached",
-                "location_id AS lowest_passed",
-            )
-        )
-        for _ in range(paths.count().bit_length()):
-            paths = cut_lineage(
-                _with_onward_path(paths).selectExpr(
-                    "location_id",
-                    "top_destination",
-                    "onward_reached AS reached",
-                    "least(lowest_passed, onward_lowest) AS lowest_passed",
-                )
-            )
-        members = cut_lineage(_with_onward_path(paths).withColumnRenamed("onward_lowest", "loop"))
-    catchments = members.groupBy("loop").agg(
-        F.min("location_id").alias("catchment_id"), F.count("*").alias("catchment_size")
+        scores, total = zones.selectExpr("origin", "1D AS score"), 0.0
+        while True:
+            by_block = blocks.group(edges.join(scores, "origin"), "destination")
+            scores = cut_lineage(by_block.applyInPandas(kernels.settle_scores, "origin int, score double"))
+            # Scores only rise, so the growth of their total is the sum of all changes.
+            earlier, total = total, scores.agg(F.sum("score")).first()[0]
+            if blocks.count == 1 or total - earlier <= total * tolerance * (1 - damping):
+                break
+    ranked = zones.join(scores, "origin").withColumnRenamed("origin", "location_id")
+    return ranked.withColumn("score", F.col("score") / total)
+
+
+def zone_catchment_groups(trips: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Group the zones that are connected when each is linked with its most common destination."""
+    ends = zone_flows(trips).selectExpr("stack(2, origin, destination, trips, destination, NULL, 0L) AS (location_id, other, trips)")
+    favourite = F.min_by("other", F.struct(-F.col("trips"), "other"))
+    zones = cut_lineage(ends.groupBy("location_id").agg(favourite.alias("top_destination")))
+    # If a zone starts at the cost of its id and links are free, its least cost is its catchment's least id.
+    links = zones.dropna().selectExpr(
+        "stack(2, location_id, top_destination, top_destination, location_id) AS (origin, destination)", "0L AS cost"
     )
-    return members.join(catchments, "loop").select("location_id", "top_destination", "catchment_id", "catchment_size")
-
-
-def _with_onward_path(paths: DataFrame) -> DataFrame:
-    onward = paths.selectExpr("location_id AS reached", "reached AS onward_reached", "lowest_passed AS onward_lowest")
-    return paths.join(onward, "reached")
+    starts = zones.selectExpr("0 AS source", "location_id AS node", "bigint(location_id) AS cost")
+    members = least_costs(links, starts, edges_per_block).selectExpr("node AS location_id", "int(cost) AS catchment_id")
+    sizes = members.groupBy("catchment_id").agg(F.count("*").alias("catchment_size"))
+    return zones.join(members, "location_id").join(sizes, "catchment_id").select(*zones.columns, *sizes.columns)
 
 
 def zone_flow_rank_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,67 @@
+"""What a task does with one block of a graph. Nodes of other blocks are held fixed meanwhile."""
+
+from __future__ import annotations
+
+import heapq
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+
+
+def settle_scores(edges: pd.DataFrame) -> pd.DataFrame:
+    """Solve score = 1 + sum of chance * origin's score for the destinations of a block's edges."""
+    nodes, destination = np.unique(edges.destination, return_inverse=True)
+    inside, chance = np.isin(edges.origin, nodes), edges.chance.to_numpy()
+    fixed = 1.0 + np.bincount(destination, np.where(inside, 0, chance * edges.score), len(nodes))
+    origin, destination, chance = np.searchsorted(nodes, edges.origin[inside]), destination[inside], chance[inside]
+    scores, earlier = fixed, np.zeros(len(nodes))
+    while not np.allclose(scores, earlier, rtol=1e-14, atol=0):
+        scores, earlier = fixed + np.bincount(destination, chance * scores[origin], len(nodes)), scores
+    return pd.DataFrame({"origin": nodes, "score": scores})
+
+
+def spread_costs(known: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's algorithm along a block's inner edges, from the costs known for each source."""
+    leaving = defaultdict(list)
+    for origin, destination, cost in zip(edges.origin, edges.destination, edges.cost, strict=True):
+        leaving[origin].append((destination, cost))
+    best = dict(zip(zip(known.source, known.node, strict=True), known.cost, strict=True))
+    frontier = sorted((cost, place) for place, cost in best.items())
+    while frontier:
+        cost, (source, node) = heapq.heappop(frontier)
+        if cost > best[source, node]:
+            continue
+        for destination, step in leaving[node]:
+            if cost + step < best.get((source, destination), np.inf):
+                best[source, destination] = cost + step
+                heapq.heappush(frontier, (cost + step, (source, destination)))
+    return pd.DataFrame([(*place, cost) for place, cost in best.items()], columns=["source", "node", "cost"])
+
+
+def move_nodes(links: pd.DataFrame, min_gain: float) -> pd.DataFrame:
+    """Move a block's nodes one by one to the community that raises modularity most, until none would.
+
+    A community's pull is how much more a node has to do with its members than chance would have it.
+    """
+    links = links.sort_values(["node", "neighbour"])
+    nodes = links[links.node == links.neighbour]
+    community = dict(zip(links.neighbour, links.community, strict=True))
+    volumes = dict(zip(links.community, links.community_volume, strict=True))
+    around, gains, moved = defaultdict(list), dict.fromkeys(nodes.node, 0.0), True
+    for node, neighbour, weight in zip(links.node, links.neighbour, links.weight, strict=True):
+        around[node].append((neighbour, weight))
+    while moved:
+        moved = False
+        for node, volume in zip(nodes.node, nodes.volume, strict=True):
+            volumes[community[node]] -= volume
+            pull = {}
+            for neighbour, weight in around[node]:
+                other = community[neighbour]
+                pull[other] = pull.get(other, -volume * volumes[other]) + weight
+            best = max(pull, key=pull.get)
+            if (gain := 2 * (pull[best] - pull[community[node]])) > min_gain:
+                community[node], gains[node], moved = best, gains[node] + gain, True
+            volumes[community[node]] += volume
+    nodes = nodes[["block", "node", "volume", "community"]]
+    return nodes.assign(target=nodes.node.map(community), gain=nodes.node.map(gains))

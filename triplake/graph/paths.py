@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.graph.blocks import EDGES_PER_BLOCK, least_costs
 from triplake.graph.flows import between_zones
-from triplake.operators.frames import union_all
-from triplake.operators.iteration import sized_for
 from triplake.operators.ranks import holds_rank, nearest_rank, with_cumulative_counts
 from triplake.operators.zones import airports
 from triplake.plans.silver import dataset_trips
 from triplake.scratch import cut_lineage
 from triplake.sources.dataset import Dataset
 
-_LEGS_PER_CHECK = 4
-
 
 def typical_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The lower median of the ``seconds`` from zone to zone, for pairs with enough trips."""
@@ -29,41 +26,22 @@ def typical_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     )
 
 
-def airport_fastest_paths(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
-    """The least time from each airport to every zone it reaches, and the zone passed just before.
-
-    Bellman-Ford from all airports at once. Times are whole seconds, so sums are exact and the
-    search ends as soon as more legs no longer change their total.
-    """
+def airport_fastest_paths(
+    trips: DataFrame, zones: DataFrame, min_trips: int = 3, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
+    """The least time from each airport to every zone it reaches, and the zone passed just before."""
     legs = cut_lineage(typical_legs(trips, min_trips))
-    with sized_for(trips.sparkSession, legs.count()):
-        best = airports(zones).selectExpr("airport_id", "airport_id AS origin", "0L AS elapsed")
-        # Staying put is a leg of no length, which carries every known time into the next step.
-        stops = union_all([legs.selectExpr("destination AS origin"), best.select("origin")]).distinct()
-        stays = stops.selectExpr("origin", "origin AS destination", "0L AS seconds")
-        moves = cut_lineage(union_all([legs, stays]).repartition("origin").sortWithinPartitions("origin"))
-        totals, previous_totals = (), None
-        while totals != previous_totals:
-            for _ in range(_LEGS_PER_CHECK):
-                best = _arrivals(best, moves).groupBy("airport_id", F.col("destination").alias("origin"))
-                best = best.agg(F.min("elapsed").alias("elapsed"))
-            best = cut_lineage(best)
-            previous_totals, totals = totals, best.agg(F.count("*"), F.sum("elapsed")).first()
+    starts = airports(zones).selectExpr("airport_id AS source", "airport_id AS node", "0L AS cost")
+    reached = least_costs(legs.withColumnRenamed("seconds", "cost"), starts, edges_per_block)
+    arrival = F.col("cost") + F.col("seconds")
     return (
-        _arrivals(best, legs)
-        .where("destination != airport_id")
-        .groupBy("airport_id", F.col("destination").alias("location_id"))
-        .agg(
-            (F.min("elapsed") / 60).alias("minutes"),
-            F.min_by("origin", F.struct("elapsed", "origin")).alias("previous_zone"),
-        )
+        legs.join(reached, F.col("origin") == F.col("node"))
+        .where("destination != source")
+        .groupBy(F.col("source").alias("airport_id"), F.col("destination").alias("location_id"))
+        .agg((F.min(arrival) / 60).alias("minutes"), F.min_by("origin", F.struct(arrival, "origin")).alias("previous_zone"))
     )
 
 
-def _arrivals(best: DataFrame, legs: DataFrame) -> DataFrame:
-    return legs.join(best, "origin").selectExpr("airport_id", "origin", "destination", "elapsed + seconds AS elapsed")
-
-
 def airport_fastest_paths_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travel time from each airport to every reachable zone, by chaining typical trip times."""
     return airport_fastest_paths(dataset_trips(spark, data_dir), Dataset(spark, data_dir).zones())

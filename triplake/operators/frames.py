@@ -1,14 +1,15 @@
-"""Small helpers on whole frames, including the only two ways in which rows leave their partitions
-without a shuffle: a bounded collect and a size-checked broadcast."""
+"""Small helpers on whole frames, including the bounded collect and the size-checked broadcast."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Limit for lists of metadata such as file names and partition values.
 MAX_COLLECTED_ROWS = 200_000
 # Limit for lookup tables of a few narrow columns; about 100 MB as a hash table.

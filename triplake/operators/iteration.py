@@ -24,6 +24,5 @@ def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[Non
         "spark.sql.shuffle.partitions": str(max(1, math.ceil(row_count / ROWS_PER_TASK))),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.constraintPropagation.enabled": "false",
     }
     return using_settings(spark, settings)

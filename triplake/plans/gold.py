@@ -76,6 +76,16 @@ def combined_measures() -> list[Column]:
     ]
 
 
+def combine_days(rows: DataFrame) -> DataFrame:
+    """Fold rows with the daily measures into one per day, zone and service."""
+    return rows.groupBy(*DAILY_KEYS).agg(*combined_measures())
+
+
+def combine_hours(rows: DataFrame) -> DataFrame:
+    """Fold rows with counts of trips into one per day, hour, zone and service."""
+    return rows.groupBy(*HOURLY_KEYS).agg(F.sum("trips").alias("trips"))
+
+
 def _measures_by(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     return trips.groupBy(*keys).agg(*trip_measures())
 
@@ -87,7 +97,7 @@ def write_gold(
     spark = trips.sparkSession
     with cached(_measures_by(trips, HOURLY_KEYS)) as hours:
         outputs = [
-            (daily_table(spark, gold_root), hours.groupBy(*DAILY_KEYS).agg(*combined_measures())),
+            (daily_table(spark, gold_root), combine_days(hours)),
             (hourly_table(spark, gold_root), hours.select(HOURLY_SCHEMA.names)),
         ]
         concurrently(spark, lambda output: write(*output), outputs)

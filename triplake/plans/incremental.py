@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.lake import Lake
-from triplake.operators.frames import join_null_safe, union_all
-from triplake.plans.gold import DAILY_KEYS, combined_measures, daily_revenue_by_zone, daily_table
+from triplake.operators.frames import Transform, join_null_safe, union_all
+from triplake.plans.gold import (
+    DAILY_KEYS,
+    combine_days,
+    combine_hours,
+    daily_revenue_by_zone,
+    daily_table,
+    hourly_demand_by_zone,
+    hourly_table,
+)
 from triplake.plans.loaded_files import FilesByFeed, new_files
 from triplake.plans.silver import PARTITION_COLUMNS, build_silver, clean, conform, daily_totals, trips_table
 from triplake.scratch import cut_lineage
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import FEEDS_BY_NAME, PRICED_FEEDS, FeedFiles
 from triplake.sources.journal import Journal
+from triplake.sources.table import Table
 from triplake.sources.views import ClosedMonths
 
 
@@ -31,17 +40,22 @@ def refresh_silver(source: FeedFiles, silver_root: str) -> FilesByFeed:
 
 def merge_daily_gold(source: FeedFiles, gold_root: str) -> FilesByFeed:
     """Upsert the trips of the files that the daily table lacks, and return those files."""
-    journal = Journal(daily_table(source.spark, gold_root))
+    return _merge(source, daily_table(source.spark, gold_root), daily_revenue_by_zone, combine_days)
+
+
+def merge_hourly_gold(source: FeedFiles, gold_root: str) -> FilesByFeed:
+    """Upsert the trips of the files that the hourly table lacks, and return those files."""
+    return _merge(source, hourly_table(source.spark, gold_root), hourly_demand_by_zone, combine_hours)
+
+
+def _merge(source: FeedFiles, table: Table, summarise: Transform, combine: Transform) -> FilesByFeed:
+    journal = Journal(table)
     files, progress = new_files(journal, source, PRICED_FEEDS)
     if files:
-        journal.merge(daily_revenue_by_zone(_trips_in(source, files)), _combine_days, progress)
+        journal.merge(summarise(_trips_in(source, files)), combine, progress)
     return files
 
 
-def _combine_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*DAILY_KEYS).agg(*combined_measures())
-
-
 def _trips_in(source: FeedFiles, files: FilesByFeed) -> DataFrame:
     feeds = [FEEDS_BY_NAME[name] for name in files]
     return clean(union_all(conform(source.read(feed, files[feed.name]), feed) for feed in feeds))

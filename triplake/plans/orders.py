@@ -18,6 +18,7 @@ from triplake.sources.journal import Journal
 from triplake.sources.table import Table
 
 CUSTOMER = "CustomerID"
+DEFAULT_BUCKETS = 16
 ORDERS_SCHEMA = schema_of(
     OrderNo=STRING,
     Sku=STRING,
@@ -111,7 +112,7 @@ class LatestOrders:
     number of buckets is fixed by the first batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.table = Table(spark, path, schema_of(LATEST_SCHEMA, bucket=INT), ("bucket",))
         self._buckets = buckets
 

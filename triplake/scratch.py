@@ -43,6 +43,17 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_copy(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but as a table, for loops that join a result with itself.
+
+    A checkpoint keeps the optimizer's size estimate, which such a loop squares at every step until
+    planning alone takes minutes. A table has its true size.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block. The lineage stays, so lost blocks are simply computed again."""

@@ -14,12 +14,13 @@ left to do. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from triplake.operators.frames import Transform
 from triplake.scratch import cached
 from triplake.sources.storage import Location
 from triplake.sources.table import FILE_FORMATS, Layout, Partition, Table, as_is
@@ -71,7 +72,7 @@ class Journal:
             emptied = set(scope) - self.table.partitions_of(staging.read()) if scope else ()
             self._commit(work, {"action": "replace", "progress": progress, "emptied": list(emptied)}, layout)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Progress) -> None:
+    def merge(self, rows: DataFrame, combine: Transform, progress: Progress) -> None:
         """Upsert: rewrite the partitions that ``rows`` touch as ``combine`` of stored and new rows."""
         with cached(rows):
             stored = self.table.read_partitions(self.table.partitions_of(rows))

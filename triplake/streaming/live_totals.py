@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triplake.functions.times import date_key, month_key
 from triplake.operators.frames import broadcast_if_small
 from triplake.operators.zones import with_zone_columns
-from triplake.plans.gold import HOURLY_KEYS, hourly_demand_by_zone, hourly_table
+from triplake.plans.gold import HOURLY_KEYS, combine_hours, hourly_demand_by_zone, hourly_table
 from triplake.schemas import DOUBLE, INSTANT, LONG, STRING, schema_of
 from triplake.sources.raw import RawFolder
 from triplake.sources.table import Table
@@ -21,11 +21,7 @@ WINDOWS_SCHEMA = schema_of(window_start=INSTANT, window_end=INSTANT, borough=STR
 
 def stream_hourly_demand(raw: RawFolder, gold_root: str, options: StreamOptions) -> StreamingQuery:
     """Keep the hourly gold table current by adding each batch's counts to the stored ones."""
-
-    def add_up(hours: DataFrame) -> DataFrame:
-        return hours.groupBy(*HOURLY_KEYS).agg(F.sum("trips").alias("trips"))
-
-    apply = merge_into(hourly_table(raw.spark, gold_root), hourly_demand_by_zone, add_up)
+    apply = merge_into(hourly_table(raw.spark, gold_root), hourly_demand_by_zone, combine_hours)
     return start_stream(trip_stream(raw, options).select(*HOURLY_KEYS), options, apply)
 
 

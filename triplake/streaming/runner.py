@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from triplake.operators.frames import Transform
 from triplake.session import using_settings
 from triplake.sources.journal import Journal, Progress
 from triplake.sources.table import Layout, Table
@@ -73,6 +74,17 @@ def start_stream(
     return writer.option("checkpointLocation", options.checkpoint).start()
 
 
+def await_streams(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def append_to(table: Table, layout: Layout | None = None) -> Callable[[Batch], None]:
     """Batch handling that appends each batch's rows to a table, which reads as empty until then."""
     table.location.make_folder()
@@ -84,9 +96,7 @@ def append_to(table: Table, layout: Layout | None = None) -> Callable[[Batch], N
     return apply
 
 
-def merge_into(
-    table: Table, summarise: Callable[[DataFrame], DataFrame], combine: Callable[[DataFrame], DataFrame]
-) -> Callable[[Batch], None]:
+def merge_into(table: Table, summarise: Transform, combine: Transform) -> Callable[[Batch], None]:
     """Batch handling that reduces each batch to rows of a table and combines them with the stored ones."""
     table.location.make_folder()
 
