@@ -1,33 +1,39 @@
 """Groups of zones that mostly exchange trips among themselves.
 
 The search raises modularity in the manner of the Louvain method: zones move to the neighbouring
-community that gains most, then whole communities do the same, until neither helps. Weights of
-links and volumes of nodes are shares of all trip ends.
+community that gains most, then whole communities do the same, until neither helps. Many nodes
+move in each step, and a step stands only if modularity rose, so the search always ends.
+
+Weights of links and volumes of nodes are shares of all trip ends.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.graph.blocks import EDGES_PER_BLOCK, Blocks
 from triplake.graph.flows import zone_flows
-from triplake.graph.kernels import move_nodes
-from triplake.operators.frames import collect_bounded
 from triplake.operators.iteration import sized_for
 from triplake.operators.zones import with_zone_columns
 from triplake.plans.silver import dataset_trips
 from triplake.scratch import cut_lineage, stored_copy
 from triplake.sources.dataset import Dataset
 
-_PROPOSALS = "block int, node bigint, volume double, community bigint, target bigint, gain double"
 
+@dataclass(frozen=True)
+class _Grouping:
+    """Nodes with their ``volume`` and ``community``, and the ``gain`` of moving to their best ``target``."""
+
+    nodes: DataFrame
+    modularity: float
+    best_gain: float
+    best_node: int
+    best_goes_up: bool
 
-def zone_communities(
-    trips: DataFrame, zones: DataFrame, min_gain: float = 1e-9, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+
+def zone_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Each zone's community, named by its smallest zone id, next to its official borough.
 
     The search starts from single zones, so boroughs play no part in it unless they alone do better.
@@ -42,85 +48,99 @@ def zone_communities(
         share = F.sum("trips") / (2 * (trip_count or 1))
         nodes = ends.groupBy("node").agg(F.sum("trips").alias("trip_ends"), share.alias("volume"))
         nodes = cut_lineage(with_zone_columns(nodes, zones, "node", borough="borough"))
-        links = cut_lineage(ends.groupBy("node", "neighbour").agg(share.alias("weight")))
-        graph = _Graph(links, Blocks.for_edges(2 * flow_count, edges_per_block), min_gain)
-        members = graph.search(nodes.selectExpr("node", "volume", "node AS community"))
-        boroughs = nodes.selectExpr("node", "volume", "xxhash64(borough) AS community")
-        if graph.modularity(boroughs) > graph.modularity(members):
-            members = graph.search(boroughs)
-    names = members.groupBy("community").agg(F.min("node").cast("int").alias("community_id"))
+        members = nodes.withColumn("community", F.col("node"))
+        if flow_count:
+            links = cut_lineage(ends.groupBy("node", "neighbour").agg(share.alias("weight")))
+            found = _search(links, _rate(links, members), min_gain)
+            boroughs = _rate(links, nodes.withColumn("community", F.xxhash64("borough")))
+            members = (_search(links, boroughs, min_gain) if boroughs.modularity > found.modularity else found).nodes
+    names = members.groupBy("community").agg(F.min("node").alias("community_id"))
     return (
         nodes.join(members.select("node", "community"), "node")
         .join(names, "community")
-        .selectExpr("int(node) AS location_id", "borough", "trip_ends", "community_id")
+        .selectExpr("int(node) AS location_id", "borough", "trip_ends", "int(community_id) AS community_id")
     )
 
 
-@dataclass(frozen=True)
-class _Graph:
-    """Weighted links in both directions. ``members`` gives each node's ``volume`` and ``community``."""
-
-    links: DataFrame
-    blocks: Blocks
-    min_gain: float
-
-    def search(self, members: DataFrame) -> DataFrame:
-        while True:
-            members = self._move(members)
-            apart = _volumes(members).selectExpr("community AS node", "community_volume AS volume", "community")
-            between = self._between_communities(members).where("node != neighbour")
-            merged = _Graph(between, self.blocks, self.min_gain)._move(apart)
-            if merged is apart:
-                return members
-            mergers = merged.selectExpr("node AS community", "community AS merged")
-            members = members.join(mergers, "community").selectExpr("node", "volume", "merged AS community")
-            members = stored_copy(members)
-
-    def modularity(self, members: DataFrame) -> float:
-        inside = self._between_communities(members).where("node = neighbour").select("weight")
-        by_chance = _volumes(members).selectExpr("-community_volume * community_volume")
-        return inside.union(by_chance).agg(F.sum("weight")).first()[0] or 0.0
-
-    def _between_communities(self, members: DataFrame) -> DataFrame:
-        return (
-            self.links.join(members.selectExpr("node", "community AS here"), "node")
-            .join(members.selectExpr("node AS neighbour", "community AS there"), "neighbour")
-            .groupBy(F.col("here").alias("node"), F.col("there").alias("neighbour"))
-            .agg(F.sum("weight").alias("weight"))
-        )
+def _search(links: DataFrame, grouping: _Grouping, min_gain: float) -> _Grouping:
+    while True:
+        grouping = _move_nodes(links, grouping, min_gain)
+        community_links, communities = _contract(links, grouping.nodes)
+        apart = _rate(community_links, communities)
+        if apart.best_gain <= min_gain:
+            return grouping
+        merged = _move_nodes(community_links, apart, min_gain).nodes
+        mergers = merged.selectExpr("node AS community", "community AS merged")
+        members = grouping.nodes.join(mergers, "community").selectExpr("node", "volume", "merged AS community")
+        grouping = _rate(links, members)
+
+
+def _move_nodes(links: DataFrame, grouping: _Grouping, min_gain: float) -> _Grouping:
+    while grouping.best_gain > min_gain:
+        for moves in _candidate_movers(grouping):
+            community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+            moved = _rate(links, grouping.nodes.withColumn("community", community))
+            if moved.modularity > grouping.modularity + min_gain / 2:
+                break
+        grouping = moved
+    return grouping
+
+
+def _candidate_movers(grouping: _Grouping) -> list[Column]:
+    """Ever fewer nodes to move at once, down to the single best one, which is sure to gain.
 
-    def _move(self, members: DataFrame) -> DataFrame:
-        """Move nodes until none would gain. Returns ``members`` itself if none did."""
-        while True:
-            proposals = self._proposals(members)
-            gains = proposals.where("gain > 0").groupBy("block").agg(F.sum("gain").alias("gain"))
-            gains = dict(collect_bounded(gains, "blocks"))
-            if gains:
-                members = self._accept(members, proposals, gains)
-            if not gains or self.blocks.count == 1:
-                return members
-
-    def _proposals(self, members: DataFrame) -> DataFrame:
-        # An empty link to itself tells the task a node's own volume and community.
-        links = self.links.unionByName(members.selectExpr("node", "node AS neighbour", "0D AS weight"))
-        neighbours = members.join(_volumes(members), "community").withColumnRenamed("node", "neighbour")
-        by_block, min_gain = self.blocks.group(links.join(neighbours, "neighbour"), "node"), self.min_gain
-        return stored_copy(by_block.applyInPandas(lambda block: move_nodes(block, min_gain), _PROPOSALS))
-
-    def _accept(self, members: DataFrame, proposals: DataFrame, gains: dict[int, float]) -> DataFrame:
-        """Each block assumed that the others stay put. Halve their number until they do gain together."""
-        chosen = sorted(gains, key=lambda block: (-gains[block], block))
-        needed = self.modularity(members) + gains[chosen[0]] if len(chosen) > 1 else None
-        while True:
-            community = F.when(F.col("block").isin(chosen), F.col("target")).otherwise(F.col("community"))
-            moved = proposals.select("node", "volume", community.alias("community"))
-            if len(chosen) == 1 or self.modularity(moved) >= needed:
-                return moved
-            chosen = chosen[: len(chosen) // 2]
-
-
-def _volumes(members: DataFrame) -> DataFrame:
-    return members.groupBy("community").agg(F.sum("volume").alias("community_volume"))
+    All movers go towards higher ids or all towards lower ones, so that no two trade places.
+    """
+    same_way = (F.col("target") > F.col("community")) == grouping.best_goes_up
+    return [
+        same_way & (F.col("gain") > 0),
+        same_way & (F.col("gain") > grouping.best_gain / 2),
+        F.col("node") == grouping.best_node,
+    ]
+
+
+def _rate(links: DataFrame, members: DataFrame) -> _Grouping:
+    """Measure a grouping and find each node's best move.
+
+    A community's ``pull`` is how much more a node has to do with its other nodes than chance would have it.
+    """
+    members = members.select("node", "volume", "community")
+    volumes = members.groupBy(F.col("community").alias("target")).agg(F.expr("sum(volume) AS target_volume"))
+    options = (
+        links.join(members.selectExpr("node AS neighbour", "community AS target"), "neighbour")
+        .select("node", "target", "weight")
+        .union(members.selectExpr("node", "community", "0D"))
+        .groupBy("node", "target")
+        .agg(F.expr("sum(weight) AS weight"))
+        .join(volumes, "target")
+        .join(members, "node")
+        .withColumn("pull", F.expr("weight - volume * (target_volume - if(target = community, volume, 0))"))
+    )
+    nodes = stored_copy(
+        options.groupBy("node", "volume", "community")
+        .agg(
+            F.expr("max(struct(pull, target)) AS best"),
+            F.expr("max(pull) FILTER (WHERE target = community) AS own_pull"),
+        )
+        .selectExpr("node", "volume", "community", "own_pull", "best.target", "2 * (best.pull - own_pull) AS gain")
+    )
+    modularity, best = nodes.selectExpr(
+        "sum(own_pull - volume * volume)", "max(struct(gain, node, target > community))"
+    ).first()
+    return _Grouping(nodes, modularity, *best)
+
+
+def _contract(links: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links and nodes of the graph in which every community is one node, each on its own."""
+    between = (
+        links.join(members.selectExpr("node", "community AS here"), "node")
+        .join(members.selectExpr("node AS neighbour", "community AS there"), "neighbour")
+        .where("here != there")
+        .groupBy(F.col("here").alias("node"), F.col("there").alias("neighbour"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    communities = members.groupBy("community").agg(F.sum("volume").alias("volume"))
+    return cut_lineage(between), communities.withColumn("node", F.col("community"))
 
 
 def zone_communities_query(spark: SparkSession, data_dir: str) -> DataFrame:

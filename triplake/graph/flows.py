@@ -1,18 +1,21 @@
 """Where trips lead: the flow graph, its PageRank and its catchment areas.
 
-One aggregate reduces any number of trips to a row per pair of zones; all else works on those rows.
+One aggregate reduces any number of trips to a row per pair of zones; all else joins those rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.graph import kernels
-from triplake.graph.blocks import EDGES_PER_BLOCK, Blocks, least_costs
 from triplake.operators.iteration import sized_for
 from triplake.plans.silver import dataset_trips
-from triplake.scratch import cut_lineage
+from triplake.scratch import cut_lineage, stored_copy
+
+# PageRank steps that run as one job, between two checkpoints.
+_STEPS_PER_CHECK = 6
 
 
 def between_zones(trips: DataFrame) -> DataFrame:
@@ -32,52 +35,86 @@ def zone_traffic(flows: DataFrame) -> DataFrame:
     return ends.groupBy("location_id").agg(F.sum("arriving").alias("trips_in"), F.sum("leaving").alias("trips_out"))
 
 
-def zone_flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
-    """Each zone's PageRank with edges weighted by trips. The errors of all scores sum to about ``tolerance``.
+def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Each zone's PageRank with edges weighted by trips. The errors of all scores sum to at most ``tolerance``.
 
-    Random jumps and zones without leaving trips both add the same amount to every zone. That amount
-    is taken as 1, and the scores are scaled to a sum of 1 at the end.
+    Random jumps and zones without leaving trips add the same ``base`` to every zone. Scores are kept
+    in units of that base, so the steps between two checkpoints need no sum over all zones.
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping factor must be at least 0 and below 1.")
     flows = zone_flows(trips)
-    flow_count = flows.count()
-    blocks = Blocks.for_edges(flow_count, edges_per_block)
-    with sized_for(trips.sparkSession, flow_count):
-        zones = cut_lineage(zone_traffic(flows).withColumnRenamed("location_id", "origin"))
-        edges = (
-            flows.join(zones, "origin")
-            .select("origin", "destination", (damping * F.col("trips") / F.col("trips_out")).alias("chance"))
-            # An empty edge to itself gives a score even to a zone that no trip reaches.
-            .unionByName(zones.selectExpr("origin", "origin AS destination", "0D AS chance"))
-        )
-        scores, total = zones.selectExpr("origin", "1D AS score"), 0.0
+    with sized_for(trips.sparkSession, flows.count()):
+        zones = cut_lineage(zone_traffic(flows))
+        moves = cut_lineage(_moves(flows, zones, damping).repartition("location_id"))
+        ranked = zones.withColumns({"score": F.lit(1.0), "earlier": F.lit(math.inf)})
         while True:
-            by_block = blocks.group(edges.join(scores, "origin"), "destination")
-            scores = cut_lineage(by_block.applyInPandas(kernels.settle_scores, "origin int, score double"))
-            # Scores only rise, so the growth of their total is the sum of all changes.
-            earlier, total = total, scores.agg(F.sum("score")).first()[0]
-            if blocks.count == 1 or total - earlier <= total * tolerance * (1 - damping):
-                break
-    ranked = zones.join(scores, "origin").withColumnRenamed("origin", "location_id")
-    return ranked.withColumn("score", F.col("score") / total)
-
-
-def zone_catchment_groups(trips: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Group the zones that are connected when each is linked with its most common destination."""
-    ends = zone_flows(trips).selectExpr("stack(2, origin, destination, trips, destination, NULL, 0L) AS (location_id, other, trips)")
+            zone_count, total, stranded, change = ranked.selectExpr(
+                "count(*)", "sum(score)", "sum(if(trips_out = 0, score, 0))", "sum(abs(score - earlier))"
+            ).first()
+            if not zone_count or change <= total * tolerance * (1 - damping**_STEPS_PER_CHECK) / 2:
+                return ranked.select(*zones.columns, (F.col("score") / total).alias("score"))
+            base = ((1 - damping) * total + damping * stranded) / zone_count
+            scores = ranked.withColumns(dict.fromkeys(["score", "earlier"], F.col("score") / base))
+            for _ in range(_STEPS_PER_CHECK):
+                scores = _pass_on(scores, moves)
+            ranked = cut_lineage(zones.join(scores, "location_id"))
+
+
+def _moves(flows: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that a zone passes to each destination, and an empty edge to itself."""
+    along_trips = (
+        flows.withColumnRenamed("origin", "location_id")
+        .join(zones, "location_id")
+        .select("location_id", "destination", (damping * F.col("trips") / F.col("trips_out")).alias("share"))
+    )
+    return along_trips.unionByName(zones.selectExpr("location_id", "location_id AS destination", "0D AS share"))
+
+
+def _pass_on(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    """One step. The edge to itself keeps a zone that no trip reaches, and carries its ``earlier`` score."""
+    return (
+        moves.join(scores.hint("shuffle_hash"), "location_id")
+        .groupBy("destination")
+        .agg(
+            F.expr("1 + sum(score * share) AS score"),
+            F.expr("max(if(location_id = destination, earlier, NULL)) AS earlier"),
+        )
+        .withColumnRenamed("destination", "location_id")
+    )
+
+
+def zone_catchment_groups(trips: DataFrame) -> DataFrame:
+    """Group the zones that are connected when each is linked with its most common destination.
+
+    With one link per zone, all paths of a catchment run into the same loop. Every step doubles how
+    far each zone has looked ahead, so that loop is known after log2(N) steps, however long the paths.
+    """
+    ends = zone_flows(trips).selectExpr(
+        "stack(2, origin, destination, trips, destination, NULL, 0L) AS (location_id, other, trips)"
+    )
     favourite = F.min_by("other", F.struct(-F.col("trips"), "other"))
     zones = cut_lineage(ends.groupBy("location_id").agg(favourite.alias("top_destination")))
-    # If a zone starts at the cost of its id and links are free, its least cost is its catchment's least id.
-    links = zones.dropna().selectExpr(
-        "stack(2, location_id, top_destination, top_destination, location_id) AS (origin, destination)", "0L AS cost"
+    zone_count = zones.count()
+    paths = zones.selectExpr("location_id", "nvl(top_destination, location_id) AS reached", "location_id AS lowest")
+    with sized_for(trips.sparkSession, zone_count):
+        for _ in range(zone_count.bit_length() + 1):
+            paths = stored_copy(_doubled(paths))
+    catchments = paths.groupBy("lowest_ahead").agg(
+        F.min("location_id").alias("catchment_id"), F.count("*").alias("catchment_size")
+    )
+    members = zones.join(paths, "location_id").join(catchments, "lowest_ahead")
+    return members.select(*zones.columns, "catchment_id", "catchment_size")
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Extend each path by that of the zone it has ``reached``, noting the lowest id of the whole and of the rest."""
+    onward = paths.selectExpr("location_id AS reached", "reached AS reached_ahead", "lowest AS lowest_ahead")
+    return (
+        paths.select("location_id", "reached", "lowest")
+        .join(onward, "reached")
+        .selectExpr("location_id", "reached_ahead AS reached", "least(lowest, lowest_ahead) AS lowest", "lowest_ahead")
     )
-    starts = zones.selectExpr("0 AS source", "location_id AS node", "bigint(location_id) AS cost")
-    members = least_costs(links, starts, edges_per_block).selectExpr("node AS location_id", "int(cost) AS catchment_id")
-    sizes = members.groupBy("catchment_id").agg(F.count("*").alias("catchment_size"))
-    return zones.join(members, "location_id").join(sizes, "catchment_id").select(*zones.columns, *sizes.columns)
 
 
 def zone_flow_rank_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.graph.blocks import EDGES_PER_BLOCK, least_costs
 from triplake.graph.flows import between_zones
+from triplake.operators.iteration import sized_for
 from triplake.operators.ranks import holds_rank, nearest_rank, with_cumulative_counts
 from triplake.operators.zones import airports
 from triplake.plans.silver import dataset_trips
@@ -15,30 +15,50 @@ from triplake.sources.dataset import Dataset
 
 
 def typical_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
-    """The lower median of the ``seconds`` from zone to zone, for pairs with enough trips."""
+    """The lower median of the ``leg_seconds`` from zone to zone, for pairs with enough trips.
+
+    A silver duration is one of 36,001 whole seconds, which bounds each pair's histogram.
+    """
     keys = ["origin", "destination"]
-    seconds = F.rint(F.col("duration_min") * 60).cast("long").alias("seconds")
+    seconds = F.rint(F.col("duration_min") * 60).cast("long").alias("leg_seconds")
     histogram = between_zones(trips).where("duration_min > 0").groupBy(*keys, seconds).count()
     return (
-        with_cumulative_counts(histogram, keys, "seconds")
+        with_cumulative_counts(histogram, keys, "leg_seconds")
         .where(holds_rank(nearest_rank(50)) & (F.col("total") >= min_trips))
-        .select(*keys, "seconds")
+        .select(*keys, "leg_seconds")
     )
 
 
-def airport_fastest_paths(
-    trips: DataFrame, zones: DataFrame, min_trips: int = 3, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
-    """The least time from each airport to every zone it reaches, and the zone passed just before."""
+def airport_fastest_paths(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
+    """The least time from each airport to every zone it reaches, and the zone passed just before.
+
+    This is the Bellman-Ford algorithm for all airports at once. It runs until no path improves, and
+    counts whole seconds so that rounding can't keep it going.
+    """
     legs = cut_lineage(typical_legs(trips, min_trips))
-    starts = airports(zones).selectExpr("airport_id AS source", "airport_id AS node", "0L AS cost")
-    reached = least_costs(legs.withColumnRenamed("seconds", "cost"), starts, edges_per_block)
-    arrival = F.col("cost") + F.col("seconds")
+    paths = airports(zones).selectExpr(
+        "airport_id", "airport_id AS location_id", "0L AS seconds", "true AS is_new", "int(NULL) AS previous_zone"
+    )
+    with sized_for(trips.sparkSession, legs.count() * paths.count()):
+        while not paths.where("is_new").isEmpty():
+            paths = cut_lineage(_extended(paths, legs))
+    reached = paths.where("location_id != airport_id")
+    return reached.selectExpr("airport_id", "location_id", "seconds / 60 AS minutes", "previous_zone")
+
+
+def _extended(paths: DataFrame, legs: DataFrame) -> DataFrame:
+    """Add a leg to each path that the last step found. A known path wins against an equally fast new one."""
+    longer = (
+        paths.where("is_new")
+        .join(legs, F.col("location_id") == F.col("origin"))
+        .selectExpr("airport_id", "destination", "seconds + leg_seconds", "is_new", "origin")
+    )
     return (
-        legs.join(reached, F.col("origin") == F.col("node"))
-        .where("destination != source")
-        .groupBy(F.col("source").alias("airport_id"), F.col("destination").alias("location_id"))
-        .agg((F.min(arrival) / 60).alias("minutes"), F.min_by("origin", F.struct(arrival, "origin")).alias("previous_zone"))
+        paths.withColumn("is_new", F.lit(False))
+        .union(longer)
+        .groupBy("airport_id", "location_id")
+        .agg(F.expr("min(struct(seconds, is_new, previous_zone)) AS fastest"))
+        .select("airport_id", "location_id", "fastest.*")
     )
 
 

@@ -14,7 +14,7 @@ SMALL_INPUT_ROWS = 2_000_000
 
 
 def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
-    """Fit shuffles to a small input, whose steps would take longer to replan than to run.
+    """Fit shuffles to a small input, whose steps would take longer to replan and compile than to run.
 
     A large input keeps the session's settings, and with them adaptive execution and its skew handling.
     """
@@ -24,5 +24,6 @@ def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[Non
         "spark.sql.shuffle.partitions": str(max(1, math.ceil(row_count / ROWS_PER_TASK))),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.codegen.wholeStage": "false",
     }
     return using_settings(spark, settings)
