@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import floor_to, sum_if
@@ -15,18 +15,18 @@ from triplake.functions.times import (
     month_key,
     month_number,
 )
-from triplake.plans.gold import hourly_demand_by_zone
+from triplake.plans.gold import dataset_daily, dataset_hourly
 from triplake.plans.silver import dataset_trips
 from triplake.scratch import cut_lineage
 from triplake.sources.feeds import PRICED_FEEDS, TAXI_FEEDS
 
 
-def service_share_by_zone(trips: DataFrame) -> DataFrame:
+def service_share_by_zone(daily: DataFrame) -> DataFrame:
     """Each service's trips per pickup zone and the one that leads; ties go to the alphabetically first."""
     counts = {feed.name: f"{feed.name}_trips" for feed in PRICED_FEEDS}
-    zones = trips.groupBy("pu_location_id").agg(
-        *[F.count_if(F.col("service_type") == service).alias(name) for service, name in counts.items()],
-        F.count("*").alias("all_trips"),
+    zones = daily.groupBy("pu_location_id").agg(
+        *[sum_if(F.col("service_type") == service, "trips").alias(name) for service, name in counts.items()],
+        F.sum("trips").alias("all_trips"),
     )
     most = F.greatest(*counts.values())
     leader = F.coalesce(*[F.when(F.col(name) == most, service) for service, name in sorted(counts.items())])
@@ -52,12 +52,12 @@ def weekday_hour_demand(hourly: DataFrame) -> DataFrame:
     )
 
 
-def zone_monthly_growth(trips: DataFrame) -> DataFrame:
+def zone_monthly_growth(daily: DataFrame) -> DataFrame:
     """Each known zone's trips and rank per month, next to those of the calendar month before."""
     months = (
-        trips.where("pu_location_id IS NOT NULL")
+        daily.where("pu_location_id IS NOT NULL")
         .groupBy("pu_location_id", month_key("pickup_date").alias("pickup_month"))
-        .agg(F.count("*").alias("trips"))
+        .agg(F.sum("trips").alias("trips"))
         .withColumn("trips_rank", F.rank().over(Window.partitionBy("pickup_month").orderBy(F.desc("trips"))))
     )
     month_before = Window.partitionBy("pu_location_id").orderBy(month_number("pickup_month")).rangeBetween(-1, -1)
@@ -80,7 +80,7 @@ def zone_demand_spikes(hourly: DataFrame, min_trips: int = 5, factor: float = 3)
         .agg(F.sum("trips").alias("trips"))
     )
 
-    def same_weekday_of_last_four_weeks(*keys: str) -> Window:
+    def same_weekday_of_last_four_weeks(*keys: str) -> WindowSpec:
         day = day_number("pickup_date")
         return Window.partitionBy(*keys, iso_weekday("pickup_date")).orderBy(day).rangeBetween(-28, -7)
 
@@ -99,9 +99,10 @@ def zone_demand_spikes(hourly: DataFrame, min_trips: int = 5, factor: float = 3)
 
 def zone_hourly_net_flow(trips: DataFrame) -> DataFrame:
     """Each zone's dropoffs minus pickups per clock hour, and their running sum since midnight."""
-    ends = trips.withColumns(
-        {"left_at": epoch_micros("pickup_datetime"), "arrived_at": epoch_micros("dropoff_datetime")}
-    ).selectExpr("stack(2, pu_location_id, left_at, false, do_location_id, arrived_at, true) AS (location_id, at, arrives)")
+    times = {"left_at": epoch_micros("pickup_datetime"), "arrived_at": epoch_micros("dropoff_datetime")}
+    ends = trips.withColumns(times).selectExpr(
+        "stack(2, pu_location_id, left_at, false, do_location_id, arrived_at, true) AS (location_id, at, arrives)"
+    )
     hours = (
         ends.where("location_id IS NOT NULL")
         .groupBy("location_id", floor_to(F.col("at"), MICROS_PER_HOUR).alias("hour"))
@@ -121,22 +122,22 @@ def zone_hourly_net_flow(trips: DataFrame) -> DataFrame:
 
 def service_share_by_zone_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three services side by side in each pickup zone, and the one that leads."""
-    return service_share_by_zone(dataset_trips(spark, data_dir))
+    return service_share_by_zone(dataset_daily(spark, data_dir))
 
 
 def weekday_hour_demand_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's typical demand by weekday and hour."""
-    return weekday_hour_demand(hourly_demand_by_zone(dataset_trips(spark, data_dir)))
+    return weekday_hour_demand(dataset_hourly(spark, data_dir))
 
 
 def zone_monthly_growth_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which zones gain or lose trips and rank from one month to the next."""
-    return zone_monthly_growth(dataset_trips(spark, data_dir))
+    return zone_monthly_growth(dataset_daily(spark, data_dir))
 
 
 def zone_demand_spikes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a zone had far more pickups than at the same hour of recent weeks."""
-    return zone_demand_spikes(hourly_demand_by_zone(dataset_trips(spark, data_dir)))
+    return zone_demand_spikes(dataset_hourly(spark, data_dir))
 
 
 def zone_hourly_net_flow_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import distance_band, is_finite, is_positive_finite, sum_if
+from triplake.functions.times import month_key
 from triplake.operators.frames import broadcast_if_small
 from triplake.operators.ranks import exact_percentile
 from triplake.plans.silver import ROUTE, clean_trips, dataset_trips, with_known_route
@@ -64,6 +65,28 @@ def driver_pay_share(source: FeedReader) -> DataFrame:
     )
 
 
+def shared_ride_matching(source: FeedReader) -> DataFrame:
+    """Per app firm and month, how often a paying rider's offer to share was taken up, and what it saved per mile."""
+    requested = F.col("shared_request_flag").eqNullSafe("Y")
+
+    def fare_per_mile(rides: Column) -> Column:
+        return F.try_divide(sum_if(rides, "fare_amount"), sum_if(rides, "trip_distance"))
+
+    return (
+        clean_trips(source, [FHVHV], carry=["hvfhs_license_num", "shared_request_flag", "shared_match_flag"])
+        .where(is_positive_finite("fare_amount"))
+        .groupBy("hvfhs_license_num", month_key("pickup_date").alias("pickup_month"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(requested).alias("requested"),
+            F.count_if(requested & (F.col("shared_match_flag") == "Y")).alias("matched"),
+            fare_per_mile(requested).alias("shared_fare_per_mile"),
+            fare_per_mile(~requested).alias("solo_fare_per_mile"),
+        )
+        .withColumn("match_rate", F.try_divide("matched", "requested"))
+    )
+
+
 def route_fare_outliers(trips: DataFrame, min_trips: int = 3, factor: float = 2.0) -> DataFrame:
     """Paid trips whose fare is over ``factor`` times above or below the median of their service and route."""
     keys = ["service_type", *ROUTE]
@@ -96,6 +119,11 @@ def driver_pay_share_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_pay_share(Dataset(spark, data_dir))
 
 
+def shared_ride_matching_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how well each app firm matches riders who offer to share, and their price per mile."""
+    return shared_ride_matching(Dataset(spark, data_dir))
+
+
 def route_fare_outliers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose fare is far from what the same service usually charges on the same route."""
     return route_fare_outliers(dataset_trips(spark, data_dir))

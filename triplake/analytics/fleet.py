@@ -1,30 +1,18 @@
-"""How well the fleet is used: cars on the road, idle time, trips that could share a car, and bases.
+"""How well the fleet is used: cars on the road, idle time, and trips that could share a car.
 
-The first three compare trips that are close in time. None of them joins trips with trips: each
+These reports compare trips that are close in time. None of them joins trips with trips: each
 counts events per instant, cuts time into blocks and scans every block in order. A zone or route
 with a third of all trips is thereby spread over thousands of blocks.
 """
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import floor_to, sum_if
-from triplake.functions.times import (
-    MICROS_PER_DAY,
-    MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
-    date_key,
-    epoch_micros,
-    month_key,
-    utc_date,
-)
+from triplake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, date_key, epoch_micros
 from triplake.plans.silver import COMMON_SCHEMA, ROUTE, dataset_trips, with_known_route
-from triplake.sources.dataset import Dataset
-from triplake.sources.feeds import FHV
 
 
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
@@ -143,33 +131,6 @@ def poolable_trips(trips: DataFrame, max_gap_min: float = 5) -> DataFrame:
     )
 
 
-def dispatch_base_activity(fhv_rows: DataFrame) -> DataFrame:
-    """Each dispatch base's monthly trips in the raw fhv feed, however its number is padded or cased."""
-    spellings = fhv_rows.where(F.isnotnull(FHV.pickup)).select(
-        _base_number("dispatching_base_num").alias("base_num"),
-        _base_number("Affiliated_base_number").alias("own_base"),
-        utc_date(FHV.pickup).alias("date"),
-        FHV.pickup_zone,
-    )
-    days = spellings.groupBy("base_num", "date").agg(
-        F.count("*").alias("trips"),
-        F.count(FHV.pickup_zone).alias("located_trips"),
-        F.count_if(F.col("base_num") != F.col("own_base")).alias("borrowed_trips"),
-    )
-    return days.groupBy("base_num", month_key(F.col("date").cast("string")).alias("pickup_month")).agg(
-        F.sum("trips").alias("trips"),
-        F.count("*").alias("active_days"),
-        F.sum("located_trips").alias("located_trips"),
-        F.sum("borrowed_trips").alias("borrowed_trips"),
-    )
-
-
-def _base_number(name: str) -> Column:
-    """Without outer spaces and with a to z as capitals; ``upper`` would change other letters too."""
-    trimmed = F.nullif(F.trim(name), F.lit(""))
-    return F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
-
-
 def peak_concurrent_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once for each service and day, a floor for the size of its fleet."""
     return peak_concurrent_trips(dataset_trips(spark, data_dir))
@@ -183,8 +144,3 @@ def dropoff_to_next_pickup_query(spark: SparkSession, data_dir: str) -> DataFram
 def poolable_trips_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips from each zone could have shared a car with another on the same route."""
     return poolable_trips(dataset_trips(spark, data_dir))
-
-
-def dispatch_base_activity_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dispatch base's monthly activity in the fhv feed."""
-    return dispatch_base_activity(Dataset(spark, data_dir).read(FHV))

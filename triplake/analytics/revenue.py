@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import to_cents
-from triplake.functions.times import day_number, month_key
+from triplake.functions.times import day_number, month_key, month_number
 from triplake.operators.frames import broadcast_if_small
 from triplake.operators.zones import airports, with_zone_columns
-from triplake.plans.gold import combined_measures, daily_revenue_by_zone, trip_measures
+from triplake.plans.gold import combined_measures, dataset_daily, trip_measures
 from triplake.plans.silver import dataset_trips
 from triplake.sources.dataset import Dataset
 
+BRIDGE_EFFECTS = ("volume_effect", "mix_effect", "price_effect")
 
-def borough_revenue_rollup(trips: DataFrame, zones: DataFrame) -> DataFrame:
+
+def borough_revenue_rollup(daily: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue by pickup borough and service, with subtotals for each and a grand total.
 
     ``grouping_level`` tells a subtotal's null from the null of an unknown borough.
     """
-    by_zone = trips.groupBy("pu_location_id", "service_type").agg(*trip_measures())
+    by_zone = daily.groupBy("pu_location_id", "service_type").agg(*combined_measures())
     level = F.get(F.lit(["borough_service", "borough", "service", "total"]), F.grouping_id().cast("int"))
     return (
         with_zone_columns(by_zone, zones, "pu_location_id", borough="borough")
@@ -62,6 +64,33 @@ def zone_rolling_revenue(daily: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_bridge(daily: DataFrame) -> DataFrame:
+    """Explain each service's change in revenue from the calendar month before by three effects that add up to it.
+
+    ``volume_effect`` is the change in trips at the earlier revenue per trip. ``price_effect`` is what the
+    month's trips earned above their own zone's earlier revenue per trip. ``mix_effect`` is the rest: trips
+    shifting to dearer, cheaper or new zones.
+    """
+
+    def month_before(*keys: str) -> WindowSpec:
+        return Window.partitionBy("service_type", *keys).orderBy(month_number("pickup_month")).rangeBetween(-1, -1)
+
+    totals = [F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue")]
+    earlier_price = F.max(F.col("revenue") / F.col("trips")).over(month_before("pu_location_id"))
+    return (
+        daily.groupBy("service_type", "pu_location_id", month_key("pickup_date").alias("pickup_month"))
+        .agg(*totals)
+        .withColumn("price_effect", F.zeroifnull(F.col("revenue") - F.col("trips") * earlier_price))
+        .groupBy("service_type", "pickup_month")
+        .agg(*totals, F.sum("price_effect").alias("price_effect"))
+        .withColumns({f"previous_{name}": F.max(name).over(month_before()) for name in ("trips", "revenue")})
+        .where("previous_trips IS NOT NULL")
+        .withColumn("volume_effect", F.expr("(trips - previous_trips) * previous_revenue / previous_trips"))
+        .withColumn("mix_effect", F.expr("revenue - previous_revenue - volume_effect - price_effect"))
+        .select("service_type", "pickup_month", "previous_revenue", *BRIDGE_EFFECTS, "revenue")
+    )
+
+
 def airport_traffic_daily(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Daily trips and revenue to and from each airport. A trip between airports counts at both."""
     ends = trips.selectExpr(
@@ -84,17 +113,22 @@ def origin_destination_matrix(trips: DataFrame) -> DataFrame:
 
 def borough_revenue_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by pickup borough and service, with subtotals and a grand total."""
-    return borough_revenue_rollup(dataset_trips(spark, data_dir), Dataset(spark, data_dir).zones())
+    return borough_revenue_rollup(dataset_daily(spark, data_dir), Dataset(spark, data_dir).zones())
 
 
 def top_zones_per_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's three highest-earning pickup zones for every service."""
-    return top_zones_per_day(daily_revenue_by_zone(dataset_trips(spark, data_dir)), Dataset(spark, data_dir).zones())
+    return top_zones_per_day(dataset_daily(spark, data_dir), Dataset(spark, data_dir).zones())
 
 
 def zone_rolling_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's revenue over the last seven days, the seven before and the month to date."""
-    return zone_rolling_revenue(daily_revenue_by_zone(dataset_trips(spark, data_dir)))
+    return zone_rolling_revenue(dataset_daily(spark, data_dir))
+
+
+def monthly_revenue_bridge_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's monthly change in revenue, split into the effects of volume, zone mix and price."""
+    return monthly_revenue_bridge(dataset_daily(spark, data_dir))
 
 
 def airport_traffic_daily_query(spark: SparkSession, data_dir: str) -> DataFrame:

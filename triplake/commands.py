@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.analytics import dashboard
+from triplake import analyses
+from triplake.analyses import LakeInputs
+from triplake.analytics import dashboard, summaries
 from triplake.lake import Lake
+from triplake.models.trip_models import MODELS, picked_up_since
 from triplake.plans import catalog, changes, daily_batch, diagnostics, incremental, orders
 from triplake.plans.bronze import Bronze, append_new_files, ingest, replace_months
 from triplake.plans.catalog import DEFAULT_DATABASE
 from triplake.plans.compaction import compact
-from triplake.plans.gold import build_gold, daily_table, gold_tables
+from triplake.plans.gold import build_gold, daily_table
 from triplake.plans.reissue import backfill_reissue
 from triplake.plans.silver import build_distinct_trips, build_quarantine, build_silver, trips_table
-from triplake.quality.layers import layer_reconciliation, table_quality_checks
 from triplake.queries import dataset_queries
 from triplake.scratch import cached
 from triplake.sources.dataset import MESSAGES_SCHEMA, ORDER_LINES_SCHEMA, ZONES_SCHEMA
@@ -43,10 +46,27 @@ def _show(rows: DataFrame) -> None:
     rows.show(PRINTED_ROWS, truncate=False)
 
 
+def _deliver(rows: DataFrame, output: str) -> None:
+    """Write all rows to a folder that doesn't exist yet or, without one, print the first."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
+def _choose(name: str, known: Mapping[str, Callable]) -> Callable:
+    if name not in known:
+        listing = [f"  {other}: {function.__doc__.splitlines()[0]}" for other, function in known.items()]
+        raise SystemExit("\n".join(["Give one of these with --name:", *listing]))
+    return known[name]
+
+
 @command
-def daily(spark: SparkSession, lake: str, database: str = DEFAULT_DATABASE, retries: int = 1) -> None:
+def daily(
+    spark: SparkSession, lake: str, database: str = DEFAULT_DATABASE, retries: int = 1, mixed_schemas: bool = False
+) -> None:
     """Run bronze, silver, gold and register over the raw files in LAKE/raw."""
-    daily_batch.run_daily_batch(spark, Lake(lake), database, retries)
+    daily_batch.run_daily_batch(spark, Lake(lake), database, retries, mixed_schemas)
     _show(daily_batch.layer_totals(spark, Lake(lake), database).orderBy("table_name", "service_type"))
 
 
@@ -64,7 +84,7 @@ def bronze_append(
 ) -> None:
     """Append the raw files that bronze doesn't hold yet."""
     for run in append_new_files(RawFolder(spark, raw, mixed_schemas), Bronze(spark, bronze), feeds):
-        print(f"{run.feed}: added {run.files_added} files with {run.rows_added} rows; {run.rows_stored} rows stored")
+        print(f"{run.feed}: added {run.files_added} files with {run.rows_added} rows")
 
 
 @command
@@ -141,11 +161,9 @@ def check_catalog(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None
 
 
 @command
-def check_tables(spark: SparkSession, lake: str, zones: str) -> int:
+def check_tables(spark: SparkSession, lake: str) -> int:
     """Run the data-quality checks on silver and gold. Exits with 1 if any fails."""
-    tables = [trips_table(spark, Lake(lake).silver), *gold_tables(spark, Lake(lake).gold)]
-    zone_rows = spark.read.schema(ZONES_SCHEMA).parquet(zones)
-    with cached(table_quality_checks(*[table.read() for table in tables], zone_rows)) as checks:
+    with cached(analyses.analyse("table_quality_checks", LakeInputs(spark, Lake(lake)))) as checks:
         _show(checks)
         return 0 if checks.where("NOT passed").isEmpty() else 1
 
@@ -153,8 +171,7 @@ def check_tables(spark: SparkSession, lake: str, zones: str) -> int:
 @command
 def check_layers(spark: SparkSession, lake: str) -> int:
     """Print the days on which bronze, silver and gold disagree. Exits with 1 if there are any."""
-    tables = [trips_table(spark, Lake(lake).silver), *gold_tables(spark, Lake(lake).gold)]
-    days = layer_reconciliation(Bronze(spark, Lake(lake).bronze), *[table.read() for table in tables])
+    days = analyses.analyse("layer_reconciliation", LakeInputs(spark, Lake(lake)))
     with cached(days.where("NOT balanced")) as unbalanced:
         _show(unbalanced.orderBy("pickup_date", "service_type"))
         return 0 if unbalanced.isEmpty() else 1
@@ -196,6 +213,44 @@ def report_range(spark: SparkSession, gold: str, first_date: str, last_date: str
     _show(kpis.orderBy("pu_location_id", "service_type"))
 
 
+@command
+def analyse(
+    spark: SparkSession,
+    lake: str,
+    name: str = "",
+    parameters: str = "{}",
+    output: str = "",
+    mixed_schemas: bool = False,
+) -> None:
+    """Run a report, audit or graph job over a lake, with PARAMETERS as a JSON object. Without a name, list them."""
+    _choose(name, analyses.ANALYSES)
+    _deliver(analyses.analyse(name, LakeInputs(spark, Lake(lake), mixed_schemas), **json.loads(parameters)), output)
+
+
+@command
+def route_sketches(spark: SparkSession, silver: str, gold: str, output: str = "") -> None:
+    """Rebuild the daily sketches of routes, and estimate distinct routes per day, month and overall from them."""
+    sketches = summaries.route_sketch_table(spark, gold)
+    sketches.overwrite(summaries.daily_route_sketches(trips_table(spark, silver).read()))
+    _deliver(summaries.approx_distinct_routes(sketches.read()), output)
+
+
+@command
+def train(spark: SparkSession, lake: str, model: Literal["duration", "tip"], before: str, path: str) -> None:
+    """Fit a trip model to the trips picked up before a date and store it at PATH."""
+    inputs = LakeInputs(spark, Lake(lake))
+    MODELS[model].train(inputs.trips.where(~picked_up_since(before)), inputs.zones, path)
+
+
+@command
+def score(
+    spark: SparkSession, lake: str, model: Literal["duration", "tip"], since: str, path: str, output: str = ""
+) -> None:
+    """Score the trips picked up since a date with the model stored at PATH."""
+    inputs = LakeInputs(spark, Lake(lake))
+    _deliver(MODELS[model].score(inputs.trips.where(picked_up_since(since)), inputs.zones, path), output)
+
+
 @command
 def orders_dedupe(spark: SparkSession, source: str, target: str, as_text: bool = False) -> None:
     """Store one row per customer of an orders CSV, with inferred types or all as text."""
@@ -284,17 +339,6 @@ def stream_unclosed(
 
 
 @command
-def query(spark: SparkSession, name: str, data: str, output: str = "") -> int:
-    """Run a ready-made query on a dataset folder, and print it or write it to a new Parquet folder."""
-    known = dataset_queries()
-    if name not in known:
-        print(f"There is no query {name}. These exist:")
-        for other, function in known.items():
-            print(f"  {other}: {function.__doc__}")
-        return 2
-    result = known[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
-    return 0
+def query(spark: SparkSession, data: str, name: str = "", output: str = "") -> None:
+    """Run a ready-made query on a dataset folder. Without a name, list them."""
+    _deliver(_choose(name, dataset_queries())(spark, data), output)

@@ -19,3 +19,7 @@ def expected_sql(name: str, *other_roots: Path) -> str:
         raise LookupError(f"Expected one statement named {name}, found {len(found)}.")
     statement = found[0].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda inner: f"(\n{expected_sql(inner[1], *other_roots)})", statement)
+
+
+def has_expected_sql(name: str) -> bool:
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))

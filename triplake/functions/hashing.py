@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """64 bits that agree for rows which a grouping would treat as equal.
@@ -16,3 +18,8 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """
     parts = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
     return F.expr(f"xxhash64({int(seed)}L, {parts})")
+
+
+def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
+    """128 bits in two columns that stand in for a wide row, even among trillions of others."""
+    return {name: row_hash(columns, seed) for seed, name in enumerate(FINGERPRINT)}

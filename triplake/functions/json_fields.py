@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType
 from triplake.functions.parsing import parse_time
 from triplake.schemas import DOUBLE, INSTANT, INT, STRING
 
+# These must hold while a job parses objects, or a field whose value repeats a key would count as malformed.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 # The JSON types, as schema_of_variant names them, that a column of each type accepts.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
@@ -61,3 +62,7 @@ def day_number(date_text: Column | str) -> Column:
 def iso_weekday(date: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(F.to_date(date)) + 1
+
+
+def is_weekend(time: Column | str) -> Column:
+    return F.weekday(utc_date(time)) >= 5

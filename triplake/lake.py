@@ -24,6 +24,14 @@ class Lake:
     def raw(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def zones(self) -> str:
+        return f"{self.raw}/taxi_zones"
+
+    @property
+    def change_messages(self) -> str:
+        return f"{self.raw}/trip_changes"
+
     @property
     def bronze(self) -> str:
         return f"{self.root}/bronze"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.hashing import row_hash
 from triplake.functions.numbers import is_finite, signed_log
-from triplake.functions.times import utc_date
+from triplake.functions.times import is_weekend
 from triplake.operators.frames import broadcast_if_small
 from triplake.operators.ranks import nearest_rank, value_of_rank, with_cumulative_counts
 from triplake.plans.silver import ROUTE, dataset_trips
@@ -95,7 +95,7 @@ def _with_signals(trips: DataFrame) -> DataFrame:
         "miles_step": F.expr("ceil(6 * log1p(trip_distance))"),
         "minutes_step": F.expr("ceil(4 * log1p(duration_min))"),
         "day_part": F.expr("pickup_hour DIV 3"),
-        "weekend": F.weekday(utc_date("pickup_datetime")) >= 5,
+        "weekend": is_weekend("pickup_datetime"),
     }
     signals = {}
     for name, signal in SIGNALS.items():

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.operators.frames import collect_bounded
-from triplake.plans.gold import daily_revenue_by_zone
-from triplake.plans.silver import dataset_trips
+from triplake.plans.gold import dataset_daily
 from triplake.scratch import cut_lineage
 
 FIRST_FORECAST_DATE = "2024-08-25"
@@ -121,4 +120,4 @@ def _with_weekday_share(grid: DataFrame) -> DataFrame:
 
 def zone_demand_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's forecast daily trips for a week, set against what happened."""
-    return zone_demand_forecast(daily_revenue_by_zone(dataset_trips(spark, data_dir)))
+    return zone_demand_forecast(dataset_daily(spark, data_dir))

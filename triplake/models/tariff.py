@@ -1,4 +1,4 @@
-"""Recover each service's effective tariff from its trips."""
+"""Recover each service's effective tariff from its trips, and find the hours in which it charges more."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import is_positive_finite
+from triplake.functions.times import is_weekend
 from triplake.plans.silver import dataset_trips
 
 # Distance and duration count as one variable if 1 minus their squared correlation is below this.
@@ -22,8 +23,7 @@ def fare_rate_model(trips: DataFrame) -> DataFrame:
     """
     miles, minutes, fare = "trip_distance", "duration_min", "fare_amount"
     moments = (
-        trips.where(f"{miles} > 0 AND {minutes} > 0")
-        .where(is_positive_finite(fare))
+        _paid_and_moving(trips)
         .groupBy("service_type")
         .agg(
             F.count("*").alias("trips"),
@@ -60,6 +60,39 @@ def fare_rate_model(trips: DataFrame) -> DataFrame:
     )
 
 
+def hourly_price_index(trips: DataFrame) -> DataFrame:
+    """Each service's fares by hour, on workdays and weekends, over what its fitted tariff would have charged.
+
+    The tariff accounts for longer and slower trips, so an index above 1 points to surge pricing.
+    It is linear and can thus be applied to each hour's sums instead of to every trip.
+    """
+    hours = (
+        _paid_and_moving(trips)
+        .groupBy("service_type", is_weekend("pickup_datetime").alias("weekend"), "pickup_hour")
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("fare_amount").alias("fares"),
+            F.sum("trip_distance").alias("miles"),
+            F.sum("duration_min").alias("minutes"),
+        )
+    )
+    return (
+        hours.join(fare_rate_model(trips).drop("trips"), "service_type")
+        .withColumn("tariff_fares", F.expr("base_fare * trips + per_mile * miles + per_minute * minutes"))
+        .select("service_type", "weekend", "pickup_hour", "trips", "fares", "tariff_fares")
+        .withColumn("price_index", F.when(F.col("tariff_fares") > 0, F.try_divide("fares", "tariff_fares")))
+    )
+
+
+def _paid_and_moving(trips: DataFrame) -> DataFrame:
+    return trips.where("trip_distance > 0 AND duration_min > 0").where(is_positive_finite("fare_amount"))
+
+
 def fare_rate_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's effective tariff: a base fare plus rates per mile and per minute."""
     return fare_rate_model(dataset_trips(spark, data_dir))
+
+
+def hourly_price_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which each service charges more or less than its own tariff explains."""
+    return hourly_price_index(dataset_trips(spark, data_dir))

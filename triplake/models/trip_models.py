@@ -15,7 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.times import utc_clock, utc_date
+from triplake.functions.times import is_weekend, utc_clock
 from triplake.operators.frames import broadcast_if_small
 from triplake.operators.zones import with_zone_columns
 from triplake.plans.silver import ROUTE, dataset_trips
@@ -45,7 +45,7 @@ class TripModel:
     output: str
 
     def train(self, trips: DataFrame, zones: DataFrame, path: str) -> None:
-        """Fit the model to all of ``trips`` and store it. Without trips an empty model is stored."""
+        """Fit the model to all of ``trips`` and store it at a new path. Without trips an empty model is stored."""
         traits = sorted({trait for term in self.terms for trait in term})
         cells = cut_lineage(
             _with_traits(trips, zones)
@@ -61,7 +61,7 @@ class TripModel:
                     family=self.family, weightCol="trips", regParam=self.penalty / trip_count, tol=1e-3
                 ),
             ]
-        Pipeline(stages=stages).fit(cells).write().overwrite().save(path)
+        Pipeline(stages=stages).fit(cells).save(path)
 
     def score(self, trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
         """Add the prediction of the model stored at ``path``; null if it was trained on nothing."""
@@ -115,6 +115,8 @@ TIP = TripModel(
     output="prediction",
 )
 
+MODELS = {"duration": DURATION, "tip": TIP}
+
 
 def _with_traits(trips: DataFrame, zones: DataFrame) -> DataFrame:
     zones = broadcast_if_small(zones)
@@ -125,7 +127,7 @@ def _with_traits(trips: DataFrame, zones: DataFrame) -> DataFrame:
         {
             "hour": hour,
             "day_part": F.floor(hour / 6),
-            "weekend": F.weekday(utc_date("pickup_datetime")) >= 5,
+            "weekend": is_weekend("pickup_datetime"),
             # A distance of 0, which mostly means that none was measured, gets the level null.
             "distance_octave": F.expr("floor(log2(nullif(trip_distance, 0) + 0.25))"),
             "distance_step": F.expr("floor(6 * log2(nullif(trip_distance, 0) + 0.25))"),
@@ -136,11 +138,16 @@ def _with_traits(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def picked_up_since(first_date: str) -> Column:
+    """Whether a silver trip is of that date or later. On a stored table this prunes partitions."""
+    return F.to_date("pickup_date") >= F.to_date(F.lit(first_date))
+
+
 def score_later_trips(
     model: TripModel, trips: DataFrame, zones: DataFrame, path: str, first_date: str = FIRST_SCORED_DATE
 ) -> DataFrame:
     """Train on the trips before ``first_date``, store the model, and score all others with it."""
-    is_later = utc_date("pickup_datetime") >= F.to_date(F.lit(first_date))
+    is_later = picked_up_since(first_date)
     model.train(trips.where(~is_later), zones, path)
     return model.score(trips.where(is_later), zones, path)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators.frames import collect_bounded
 from triplake.operators.iteration import sized_for
-from triplake.plans.silver import dataset_trips
+from triplake.plans.gold import dataset_hourly
 from triplake.scratch import cut_lineage
 
 HOURS = range(24)
@@ -21,15 +21,13 @@ _SAME = 1e-12
 Centre = list[float]
 
 
-def demand_profiles(trips: DataFrame) -> DataFrame:
+def demand_profiles(hourly: DataFrame) -> DataFrame:
     """Each known pickup zone's trips, its earliest busiest hour, and the share of its trips in each hour."""
-    counts = ", ".join(f"sum(if(pickup_hour = {hour}, count, 0))" for hour in HOURS)
+    counts = ", ".join(f"sum(if(pickup_hour = {hour}, trips, 0))" for hour in HOURS)
     return (
-        trips.where("pu_location_id IS NOT NULL")
-        .groupBy("pu_location_id", "pickup_hour")
-        .count()
+        hourly.where("pu_location_id IS NOT NULL")
         .groupBy("pu_location_id")
-        .agg(F.sum("count").alias("trips"), F.expr(f"array({counts}) AS by_hour"))
+        .agg(F.sum("trips").alias("trips"), F.expr(f"array({counts}) AS by_hour"))
         .selectExpr(
             "pu_location_id",
             "trips",
@@ -39,7 +37,7 @@ def demand_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
+def zone_demand_clusters(hourly: DataFrame, clusters: int = 4) -> DataFrame:
     """Each zone's cluster, named by its smallest zone id, and its distance from the cluster's mean profile.
 
     Lloyd's algorithm runs until the centres stand still. A cluster that runs empty is seeded again,
@@ -47,8 +45,8 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
     """
     if clusters < 1:
         raise ValueError("There must be at least one cluster.")
-    profiles = cut_lineage(demand_profiles(trips))
-    with sized_for(trips.sparkSession, profiles.count() * len(HOURS)):
+    profiles = cut_lineage(demand_profiles(hourly))
+    with sized_for(hourly.sparkSession, profiles.count() * len(HOURS)):
         centres: list[Centre] = []
         while True:
             seeded = _with_seeds(profiles, centres, clusters)
@@ -57,7 +55,8 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
                 break
     assigned = _assign(profiles, seeded)
     names = assigned.groupBy("cluster").agg(F.min("pu_location_id").alias("cluster_id"))
-    return assigned.join(names, "cluster").select("pu_location_id", "trips", "peak_hour", "cluster_id", "centre_distance")
+    named = assigned.join(names, "cluster")
+    return named.select("pu_location_id", "trips", "peak_hour", "cluster_id", "centre_distance")
 
 
 def _with_seeds(profiles: DataFrame, centres: list[Centre], clusters: int) -> list[Centre]:
@@ -89,4 +88,4 @@ def _mean_profiles(assigned: DataFrame) -> list[Centre]:
 
 def zone_demand_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones sorted into four types by the shape of their demand over the day."""
-    return zone_demand_clusters(dataset_trips(spark, data_dir))
+    return zone_demand_clusters(dataset_hourly(spark, data_dir))

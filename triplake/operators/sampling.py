@@ -9,46 +9,60 @@ from pyspark.sql import functions as F
 
 from triplake.functions.hashing import row_hash
 from triplake.operators.frames import broadcast_if_small, join_null_safe
-from triplake.operators.ranks import holds_rank, with_cumulative_counts
-from triplake.scratch import cached, cut_lineage
+from triplake.scratch import cut_lineage, stored_copy
 
 _COPIES_PER_CHUNK = 50_000
-_BUCKET_BITS = 14
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], one_in: int, seed: int = 0, margin: float = 6.0
+) -> DataFrame:
     """Draw n / ``one_in`` rows, rounded up, from each stratum of n, with the ``weight`` that undoes it.
 
-    Every row gets a lottery number and the lowest numbers win. Counts per range of numbers show
-    which ranges win entirely, so only the range in which the sample fills up has to be sorted.
+    Every row gets a lottery ticket and the lowest tickets win. A ticket's value all but tells its
+    place, so only those within ``margin`` standard deviations of the last winning place are sorted
+    (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013). A margin that turns out
+    too narrow is widened; it never changes the sample.
     """
-    if one_in < 1:
-        raise ValueError("one_in must be at least 1.")
-    wanted = F.expr(f"(total + {int(one_in) - 1}) DIV {int(one_in)}")
-    tickets = _numbered_copies(rows).withColumn("ticket", row_hash([*rows.columns, "copy"], seed))
-    with cached(tickets.withColumn("bucket", F.shiftright("ticket", 64 - _BUCKET_BITS))) as tickets:
-        cutoffs = (
-            with_cumulative_counts(tickets.groupBy(*strata, "bucket").count(), strata, "bucket")
-            .where(holds_rank(wanted))
-            .select(
-                *strata,
-                F.col("bucket").alias("last_bucket"),
-                (wanted - F.col("below")).alias("places_left"),
-                (F.col("total") / wanted).alias("weight"),
-            )
-        )
-        judged = join_null_safe(tickets, broadcast_if_small(cut_lineage(cutoffs)), strata)
-        candidates = cut_lineage(judged.where("bucket <= last_bucket"))
-    place = F.row_number().over(Window.partitionBy(*strata).orderBy("ticket"))
-    last = candidates.where("bucket = last_bucket").withColumn("place", place).where("place <= places_left")
-    return candidates.where("bucket < last_bucket").unionByName(last.drop("place")).select(*rows.columns, "weight")
+    if one_in < 1 or margin <= 0:
+        raise ValueError("one_in must be at least 1 and the margin positive.")
+    wanted = F.expr(f"(count(*) + {int(one_in) - 1}) DIV {int(one_in)}")
+    sizes = cut_lineage(rows.groupBy(*strata).agg(F.count("*").alias("_total"), wanted.alias("_wanted")))
+    tickets = join_null_safe(_numbered_copies(rows), broadcast_if_small(sizes), strata)
+    tickets = tickets.withColumn("_ticket", row_hash([*rows.columns, "_copy"], seed))
+    places_behind = (F.col("_ticket") / 2.0**64 + 0.5) * F.col("_total") - F.col("_wanted")
+    while True:
+        slack = margin * (F.sqrt("_wanted") + margin)
+        drawn = stored_copy(tickets.where(places_behind <= slack).withColumn("_has_won", places_behind < -slack))
+        settled = cut_lineage(_places_left(drawn, strata))
+        if settled.count() == sizes.count():
+            break
+        margin *= 2
+    runners_up = (
+        join_null_safe(drawn.where("NOT _has_won"), settled, strata)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*strata).orderBy("_ticket")))
+        .where("_place <= _places_left")
+    )
+    winners = drawn.where("_has_won").unionByName(runners_up.select(drawn.columns))
+    return winners.select(*rows.columns, (F.col("_total") / F.col("_wanted")).alias("weight"))
+
+
+def _places_left(drawn: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """The places still to be filled, for the strata whose last winner lies within the margin."""
+    return (
+        drawn.groupBy(*strata, "_wanted")
+        .agg(F.count_if("_has_won").alias("_won"), F.count("*").alias("_drawn"))
+        .where("_wanted BETWEEN _won AND _drawn")
+        .select(*strata, (F.col("_wanted") - F.col("_won")).alias("_places_left"))
+    )
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Tell equal rows apart by a ``copy`` number. The copies of a very frequent row are made by many tasks."""
-    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-    chunks = counted.withColumn("first_copy", F.expr(f"explode(sequence(1L, copies, {_COPIES_PER_CHUNK}L))"))
-    frequent = F.col("copies") > _COPIES_PER_CHUNK
-    spread = chunks.where(frequent).repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy")
-    copy = F.expr(f"explode(sequence(first_copy, least(copies, first_copy + {_COPIES_PER_CHUNK - 1})))")
-    return chunks.where(~frequent).unionByName(spread).select(*rows.columns, copy.alias("copy"))
+    """Tell equal rows apart by a ``_copy`` number. The copies of a very frequent row are made by many tasks."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    chunks = counted.withColumn("_first", F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_CHUNK}L))"))
+    frequent = F.col("_copies") > _COPIES_PER_CHUNK
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spread = chunks.where(frequent).repartition(tasks, *rows.columns, "_first")
+    copy = F.expr(f"explode(sequence(_first, least(_copies, _first + {_COPIES_PER_CHUNK - 1})))")
+    return chunks.where(~frequent).unionByName(spread).select(*rows.columns, copy.alias("_copy"))

@@ -48,7 +48,6 @@ class Appended(NamedTuple):
     feed: str
     files_added: int
     rows_added: int
-    rows_stored: int
 
 
 def with_file_month(rows: DataFrame) -> DataFrame:
@@ -94,18 +93,16 @@ def _load_months(source: FeedFiles, bronze: Bronze, feed: Feed, files: list[str]
 
 
 def append_new_files(source: FeedFiles, bronze: Bronze, feeds: Sequence[Feed] = ALL_FEEDS) -> list[Appended]:
-    """Append exactly the files that no earlier run has loaded, without rewriting stored rows."""
+    """Append exactly the files that no earlier run has loaded, without reading or rewriting stored rows."""
 
     def append(feed: Feed) -> Appended:
-        table = bronze.table(feed)
-        journal = Journal(table)
+        journal = Journal(bronze.table(feed))
         missing, progress = new_files(journal, source, [feed])
-        before = table.read().count() if table.has_data() else 0
         if not missing:
-            return Appended(feed.name, 0, 0, before)
-        journal.append(with_file_month(source.read(feed, missing[feed.name])), progress, as_is)
-        after = table.read().count()
-        return Appended(feed.name, len(missing[feed.name]), after - before, after)
+            return Appended(feed.name, 0, 0)
+        rows = source.read(feed, missing[feed.name])
+        journal.append(with_file_month(rows), progress, as_is)
+        return Appended(feed.name, len(missing[feed.name]), rows.count())
 
     return concurrently(bronze.spark, append, feeds)
 
@@ -132,11 +129,11 @@ def bronze_append_new_files_query(spark: SparkSession, data_dir: str) -> DataFra
     """What three daily runs append: the closed months, then the remaining files, then nothing."""
     dataset = Dataset(spark, data_dir)
     bronze = Bronze(spark, Lake.scratch(spark).bronze)
-    runs = [
-        (run_no, *appended)
-        for run_no, landed in enumerate([ClosedMonths(dataset), dataset, dataset], start=1)
-        for appended in append_new_files(landed, bronze)
-    ]
+    runs = []
+    for run_no, landed in enumerate([ClosedMonths(dataset), dataset, dataset], start=1):
+        appended = append_new_files(landed, bronze)
+        stored = concurrently(spark, lambda feed: bronze.table(feed).read_or_empty().count(), ALL_FEEDS)
+        runs += [(run_no, *added, rows) for added, rows in zip(appended, stored, strict=True)]
     schema = schema_of(run_no=INT, feed=STRING, files_added=LONG, rows_added=LONG, rows_stored=LONG)
     return local_frame(spark, runs, schema)
 

@@ -6,10 +6,13 @@ identifies a change and is the only thing that orders changes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.json_fields import is_complete_object, object_field, parse_object
+from triplake.functions.json_fields import PARSER_SETTINGS, is_complete_object, object_field, parse_object
 from triplake.functions.parsing import evaluated_once
 from triplake.functions.times import utc_instant
 from triplake.operators.frames import union_all
@@ -17,7 +20,7 @@ from triplake.operators.ordered import scan_in_order
 from triplake.plans.silver import COMMON_SCHEMA
 from triplake.schemas import BOOLEAN, INSTANT, INT, LONG, STRING, schema_of
 from triplake.scratch import cached, new_folder
-from triplake.session import concurrently
+from triplake.session import concurrently, using_settings
 from triplake.sources.dataset import Dataset
 from triplake.sources.table import Table
 
@@ -33,8 +36,9 @@ HISTORY_SCHEMA = schema_of(
 )
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """One row per change with its ``status``: ok, bad_op or bad_payload.
+@contextmanager
+def decoding(messages: DataFrame) -> Iterator[DataFrame]:
+    """Each message with its ``status``, which is ok, bad_op or bad_payload, for the jobs of a block.
 
     An ok change other than a delete has the trip's columns. Only an unusable one keeps its payload.
     """
@@ -45,23 +49,25 @@ def decode(messages: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    return (
-        messages.select(*HEADER_SCHEMA.names, "payload")
-        .distinct()
-        .withColumn("parsed", evaluated_once(parse_object(payload, COMMON_SCHEMA.names)))
-        .withColumns({"changed_at": utc_instant("changed_at"), "status": status})
-        .withColumns({"parsed": F.when(is_ok & (op != DELETE), parsed), "payload": F.when(~is_ok, payload)})
-        .withColumns({field.name: object_field(parsed, field.name, field.dataType) for field in COMMON_SCHEMA})
-        .drop("parsed")
-    )
+    with using_settings(messages.sparkSession, PARSER_SETTINGS):
+        yield (
+            messages.select(*HEADER_SCHEMA.names, "payload")
+            .withColumn("parsed", evaluated_once(parse_object(payload, COMMON_SCHEMA.names)))
+            .withColumns({"changed_at": utc_instant("changed_at"), "status": status})
+            .withColumns({"parsed": F.when(is_ok & (op != DELETE), parsed), "payload": F.when(~is_ok, payload)})
+            .withColumns({field.name: object_field(parsed, field.name, field.dataType) for field in COMMON_SCHEMA})
+            .drop("parsed")
+        )
 
 
 def usable(decoded: DataFrame) -> DataFrame:
+    """The typed changes. Redeliveries are still among them, as most uses fold those at no extra cost."""
     return decoded.where("status = 'ok'").select(CHANGES_SCHEMA.names)
 
 
 def unusable(decoded: DataFrame) -> DataFrame:
-    return decoded.where("status != 'ok'").select(QUARANTINE_SCHEMA.names)
+    """The messages that can't be applied, each once."""
+    return decoded.where("status != 'ok'").select(QUARANTINE_SCHEMA.names).distinct()
 
 
 def changes_table(spark: SparkSession, root: str) -> Table:
@@ -72,8 +78,8 @@ def store_changes(messages: DataFrame, root: str) -> tuple[Table, Table]:
     """Replace the typed change table and the quarantine of unusable messages under ``root``."""
     spark = messages.sparkSession
     changes, quarantine = changes_table(spark, root), Table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    with cached(decode(messages)) as decoded:
-        outputs = [(changes, usable(decoded)), (quarantine, unusable(decoded))]
+    with decoding(messages) as decoded, cached(decoded):
+        outputs = [(changes, usable(decoded).distinct()), (quarantine, unusable(decoded))]
         concurrently(spark, lambda output: Table.overwrite(*output), outputs)
     return changes, quarantine
 
@@ -115,5 +121,6 @@ def change_feed_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of every live trip, with the period in which each held."""
     root = new_folder(spark, "changes")
-    changes_table(spark, root).overwrite(usable(decode(Dataset(spark, data_dir).change_messages())))
+    with decoding(Dataset(spark, data_dir).change_messages()) as decoded:
+        changes_table(spark, root).overwrite(usable(decoded).distinct())
     return build_history(spark, root).read()

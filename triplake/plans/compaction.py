@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.operators.frames import collect_bounded, join_null_safe
-from triplake.schemas import BINARY, INSTANT, LONG, STRING, schema_of
+from triplake.schemas import BINARY, INSTANT, LONG, STRING, empty_frame, schema_of
 from triplake.scratch import cut_lineage
 from triplake.sources.journal import Journal
 from triplake.sources.storage import escape_glob
@@ -22,8 +22,10 @@ _LISTING_SCHEMA = schema_of(path=STRING, modificationTime=INSTANT, length=LONG,
 def partition_sizes(table: Table) -> DataFrame:
     """Number of data files and their bytes per partition, from the listing alone."""
     schema = schema_of(_LISTING_SCHEMA, **{name: table.schema[name].dataType for name in table.partition_by})
-    with listing_settings(table.spark):
-        files = table.spark.read.format("binaryFile").schema(schema).load(escape_glob(table.path))
+    files = empty_frame(table.spark, schema)
+    if not table.read().isEmpty():
+        with listing_settings(table.spark):
+            files = table.spark.read.format("binaryFile").schema(schema).load(escape_glob(table.path))
     return files.groupBy(*table.partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

@@ -34,11 +34,13 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def daily_stages(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE) -> dict[str, Stage]:
+def daily_stages(
+    spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE, mixed_schemas: bool = False
+) -> dict[str, Stage]:
     """The stages by name, in order. Each reads only what the one before it stored."""
     bronze = Bronze(spark, lake.bronze)
     return {
-        "bronze": lambda: ingest(RawFolder(spark, lake.raw), bronze),
+        "bronze": lambda: ingest(RawFolder(spark, lake.raw, mixed_schemas), bronze),
         "silver": lambda: build_silver(bronze, lake.silver),
         "gold": lambda: build_gold(spark, lake.silver, lake.gold),
         "register": lambda: register_gold(spark, lake.gold, database),
@@ -60,9 +62,11 @@ def run_stages(stages: Mapping[str, Stage], retries: int = 1) -> None:
                 break
 
 
-def run_daily_batch(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE, retries: int = 1) -> None:
+def run_daily_batch(
+    spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE, retries: int = 1, mixed_schemas: bool = False
+) -> None:
     """Build all layers from the lake's raw files and register the gold tables in ``database``."""
-    run_stages(daily_stages(spark, lake, database), retries)
+    run_stages(daily_stages(spark, lake, database, mixed_schemas), retries)
 
 
 def layer_totals(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triplake.functions.numbers import weighted_mean
 from triplake.lake import Lake
 from triplake.plans.loaded_files import loaded_files, record_files
-from triplake.plans.silver import PARTITION_COLUMNS, build_silver, trips_table
+from triplake.plans.silver import PARTITION_COLUMNS, build_silver, dataset_trips, trips_table
 from triplake.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from triplake.scratch import cached
 from triplake.session import concurrently
@@ -112,6 +112,16 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
         record_files(table, files)
 
 
+def dataset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a dataset's daily table, without storing them."""
+    return daily_revenue_by_zone(dataset_trips(spark, data_dir))
+
+
+def dataset_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a dataset's hourly table, without storing them."""
+    return hourly_demand_by_zone(dataset_trips(spark, data_dir))
+
+
 def _lake_through_gold(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
     build_silver(Dataset(spark, data_dir), lake.silver)

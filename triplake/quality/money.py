@@ -1,12 +1,12 @@
-"""Audits of the amounts: totals that don't add up, voided charges, and revenue lost to missing terms."""
+"""Audits of the amounts: totals that don't add up, voided charges, lost revenue, and levies to pass on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import is_finite, sum_if
-from triplake.functions.times import date_key
+from triplake.functions.times import date_key, month_key
 from triplake.operators.frames import union_all
 from triplake.plans.silver import clean_trips
 from triplake.sources.dataset import Dataset
@@ -24,6 +24,14 @@ _METER_CHARGES = (
 )
 CHARGES = {YELLOW: (*_METER_CHARGES, "Airport_fee"), GREEN: (*_METER_CHARGES, "ehail_fee")}
 
+# The charges that a service collects for the state, a fund or an airport.
+_METER_LEVIES = ("mta_tax", "improvement_surcharge", "congestion_surcharge")
+LEVIES = {
+    YELLOW: (*_METER_LEVIES, "Airport_fee"),
+    GREEN: _METER_LEVIES,
+    FHVHV: ("sales_tax", "bcf", "congestion_surcharge", "airport_fee"),
+}
+
 
 def _sum_of_known(amounts: tuple[str, ...]) -> str:
     return " + ".join(f"coalesce({amount}, 0)" for amount in amounts)
@@ -99,6 +107,30 @@ def fhvhv_lost_revenue(source: FeedReader) -> DataFrame:
     )
 
 
+def levies_by_month(source: FeedReader) -> DataFrame:
+    """What each service charged and refunded of every levy on the trips that silver keeps, by pickup month.
+
+    ``unreported_trips`` have no finite amount for the levy, so ``net_amount`` may fall short of what is owed.
+    """
+    figures = []
+    for feed, levies in LEVIES.items():
+        keys = ["service_type", "pickup_month"]
+        trips = clean_trips(source, [feed], carry=levies).withColumn("pickup_month", month_key("pickup_date"))
+        months = trips.groupBy(keys).agg(*[_levy_figures(levy).alias(levy.lower()) for levy in levies])
+        figures.append(months.unpivot(keys, None, "levy", "figures").select(*keys, "levy", "figures.*"))
+    return union_all(figures).withColumn("net_amount", F.col("charged") - F.col("refunded"))
+
+
+def _levy_figures(levy: str) -> Column:
+    amount = F.when(is_finite(levy), F.col(levy))
+    return F.struct(
+        F.count_if(amount > 0).alias("charged_trips"),
+        F.count_if(amount.isNull()).alias("unreported_trips"),
+        sum_if(amount > 0, amount).alias("charged"),
+        sum_if(amount < 0, -amount).alias("refunded"),
+    )
+
+
 def fare_total_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter vendor, how often and by how much a taxi trip's total differs from its charges."""
     return fare_total_audit(Dataset(spark, data_dir))
@@ -112,3 +144,8 @@ def reversal_matching_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def fhvhv_lost_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """App-ride revenue that reports lose because one missing charge turns a trip's total into zero."""
     return fhvhv_lost_revenue(Dataset(spark, data_dir))
+
+
+def levies_by_month_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taxes and surcharges that each service collected and has to pass on, month by month."""
+    return levies_by_month(Dataset(spark, data_dir))

@@ -39,6 +39,7 @@ def local_session(app_name: str, cores: int = 8, settings: Mapping[str, str] | N
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return build_session(app_name, {**local, **(settings or {})})

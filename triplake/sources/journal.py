@@ -13,6 +13,7 @@ left to do. A table has one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import json
 from collections.abc import Collection
 from dataclasses import replace
@@ -41,7 +42,7 @@ class Journal:
 
     def progress(self) -> Progress:
         """What the latest change recorded; empty if there was none."""
-        entries = self._applied.child_count()
+        entries = self._entry_count()
         return json.loads(self._entry(entries - 1).read_text())["progress"] if entries else {}
 
     def record(self, progress: Progress) -> None:
@@ -77,14 +78,21 @@ class Journal:
         with cached(rows):
             stored = self.table.read_partitions(self.table.partitions_of(rows))
             merged = combine(stored.unionByName(rows))
-            if stored.inputFiles():
-                self.replace_partitions(merged, progress)
-            else:
+            if stored.isEmpty():
                 self.append(merged, progress)
+            else:
+                self.replace_partitions(merged, progress)
 
     def _entry(self, number: int) -> Location:
         return self._applied / f"{number:010d}.json"
 
+    def _entry_count(self) -> int:
+        """Found by bisection, since a stream leaves far too many entries to list them for every batch."""
+        beyond = 0
+        while self._entry(beyond).exists():
+            beyond = 2 * beyond + 1
+        return bisect.bisect_left(range(beyond), True, key=lambda number: not self._entry(number).exists())
+
     def _staging(self, work: Location, partition_by: tuple[str, ...] = ()) -> Table:
         if self.table.format not in FILE_FORMATS:
             raise ValueError(f"Incremental jobs need a table in one of the formats {FILE_FORMATS}.")
@@ -105,7 +113,7 @@ class Journal:
             self.table.overwrite_partitions(self._staging(work).read(), layout)
             self.table.clear_partitions([tuple(partition) for partition in change["emptied"]])
         self._applied.make_folder()
-        self._pending.move_to(self._entry(self._applied.child_count()))
+        self._pending.move_to(self._entry(self._entry_count()))
 
 
 def _move_files(source: Location, target: Location) -> None:

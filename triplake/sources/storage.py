@@ -54,13 +54,8 @@ class Location:
 
     def children(self) -> list[Location]:
         """The entries of this folder; none if it doesn't exist."""
-        return [self / status.getPath().getName() for status in self._statuses()]
-
-    def child_count(self) -> int:
-        return len(self._statuses())
-
-    def _statuses(self):
-        return self._file_system.listStatus(self._hadoop_path()) if self.exists() else []
+        statuses = self._file_system.listStatus(self._hadoop_path()) if self.exists() else []
+        return [self / status.getPath().getName() for status in statuses]
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path())

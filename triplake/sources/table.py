@@ -118,7 +118,7 @@ class Table:
             stored.createTempView(view)
             try:
                 for partition in partitions:
-                    if self.read_partitions([partition]).inputFiles():
+                    if not self.read_partitions([partition]).isEmpty():
                         self.spark.sql(self._clearing_statement(view, partition))
             finally:
                 self.spark.catalog.dropTempView(view)

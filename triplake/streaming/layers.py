@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from triplake.functions.hashing import row_hash
+from triplake.functions.hashing import FINGERPRINT, fingerprint
 from triplake.operators.frames import union_all
 from triplake.plans.bronze import Bronze, with_file_month
 from triplake.plans.silver import PARTITION_COLUMNS, TRIPS_SCHEMA, clean, conform, trips_table
@@ -19,9 +19,6 @@ from triplake.sources.raw import RawFolder
 from triplake.sources.table import Table, as_is
 from triplake.streaming.runner import Batch, StreamOptions, append_to, start_stream
 
-# 128 bits of hash over all columns of a raw row.
-FINGERPRINT = ("fingerprint_high", "fingerprint_low")
-
 
 def trip_stream(raw: RawFolder, options: StreamOptions) -> DataFrame:
     """The silver rows of the three priced feeds as one stream."""
@@ -61,8 +58,8 @@ def stream_first_seen_trips(raw: RawFolder, silver_root: str, options: StreamOpt
     identity = ["service_type", "pickup_datetime", *FINGERPRINT]
 
     def fingerprinted(feed: Feed) -> DataFrame:
-        hashes = {name: row_hash(feed.schema.names, seed) for seed, name in enumerate(FINGERPRINT)}
-        return conform(raw.stream(feed, options.files_per_batch).withColumns(hashes), feed, FINGERPRINT)
+        rows = raw.stream(feed, options.files_per_batch)
+        return conform(rows.withColumns(fingerprint(feed.schema.names)), feed, FINGERPRINT)
 
     def apply(batch: Batch) -> None:
         if journal := batch.journal_unless_applied(table):

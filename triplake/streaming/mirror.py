@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.times import date_key, month_key
 from triplake.operators.dedupe import latest_per_key
-from triplake.plans.changes import CHANGES_SCHEMA, DELETE, QUARANTINE_SCHEMA, decode, unusable, usable
+from triplake.plans.changes import CHANGES_SCHEMA, DELETE, QUARANTINE_SCHEMA, decoding, unusable, usable
 from triplake.plans.gold import DAILY_SCHEMA, daily_revenue_by_zone
 from triplake.plans.silver import COMMON_SCHEMA, clean
 from triplake.schemas import INT, STRING, schema_of
@@ -31,9 +31,8 @@ class TripMirror:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self._buckets = buckets
-        self.latest = Table(
-            spark, f"{root}/latest_changes", schema_of(CHANGES_SCHEMA, id_bucket=INT, month=STRING), (ID_BUCKET, "month")
-        )
+        latest_schema = schema_of(CHANGES_SCHEMA, id_bucket=INT, month=STRING)
+        self.latest = Table(spark, f"{root}/latest_changes", latest_schema, (ID_BUCKET, "month"))
         self.quarantine = Table(
             spark, f"{root}/unusable_messages", schema_of(QUARANTINE_SCHEMA, id_bucket=INT), (ID_BUCKET,)
         )
@@ -51,7 +50,11 @@ class TripMirror:
         def apply(batch: Batch) -> None:
             # The mirror changes last: until then a retry can still see which days the batch affects.
             if journal := batch.journal_unless_applied(self.latest):
-                with cached(decode(batch.rows)) as decoded, cached(self._superseding(usable(decoded))) as changes:
+                with (
+                    decoding(batch.rows) as decoded,
+                    cached(decoded),
+                    cached(self._superseding(usable(decoded))) as changes,
+                ):
                     self._set_aside(batch, unusable(decoded))
                     if keep_revenue:
                         self._update_revenue(batch, changes)

@@ -34,8 +34,11 @@ class BusySpells:
 
     def follow(self, raw: RawFolder, options: StreamOptions) -> StreamingQuery:
         """Extend, and where a late trip bridges them join, the stored spells with each batch."""
-        pickups = trip_stream(raw, options).where("pu_location_id IS NOT NULL")
-        pickups = pickups.select("pu_location_id", "pickup_datetime", "total_amount", month_key("pickup_date").alias("month"))
+        pickups = (
+            trip_stream(raw, options)
+            .where("pu_location_id IS NOT NULL")
+            .select("pu_location_id", "pickup_datetime", "total_amount", month_key("pickup_date").alias("month"))
+        )
         apply = merge_into(self.table, self._pieces, lambda pieces: self._join(pieces, ["pu_location_id", "month"]))
         return start_stream(pickups, options, apply, gap_micros=self._gap)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triplake.functions.times import MICROS_PER_MINUTE, epoch_micros
 from triplake.operators.frames import union_all
 from triplake.operators.ordered import scan_in_order
-from triplake.plans.changes import DELETE, INSERT, decode, usable
+from triplake.plans.changes import DELETE, INSERT, decoding, usable
 from triplake.schemas import INSTANT, INT, LONG, STRING, schema_of
 from triplake.scratch import cached
 from triplake.sources.journal import Journal
@@ -46,9 +46,9 @@ class UnclosedTrips:
         """Match the openings and closings in a stream of change messages, across batches."""
 
         def apply(batch: Batch) -> None:
-            with cached(with_id_bucket(usable(decode(batch.rows)), self._buckets)) as changes:
+            with decoding(batch.rows) as decoded, cached(with_id_bucket(usable(decoded), self._buckets)) as changes:
                 if journal := batch.journal_unless_applied(self._closings):
-                    journal.append(changes.where(IS_CLOSING), batch.progress)
+                    journal.append(changes.where(IS_CLOSING).select(_CLOSINGS_SCHEMA.names), batch.progress)
                 if journal := batch.journal_unless_applied(self._openings):
                     self._update_openings(batch, journal, changes)
 
@@ -60,7 +60,8 @@ class UnclosedTrips:
         arrived = changes.where(IS_OPENING).select(_OPENINGS_SCHEMA.names)
         openings = arrived.unionByName(self._openings.read_partitions(near.buckets)).distinct()
         closings = near.read(self._closings).join(openings.select("trip_id").distinct(), "trip_id", "left_semi")
-        with cached(union_all([openings, closings.withColumn("closes_at", epoch_micros("changed_at"))])) as events:
+        closings = closings.distinct().withColumn("closes_at", epoch_micros("changed_at"))
+        with cached(union_all([openings, closings])) as events:
             scanned = scan_in_order(events, "trip_id", "lsn", minima_after={"closed_at": F.col("closes_at")})
             too_late = F.col("closed_at") - epoch_micros("changed_at") > self._max_open
             unclosed = scanned.where(F.isnull("closes_at") & (F.isnull("closed_at") | too_late))
