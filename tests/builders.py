@@ -1,11 +1,14 @@
-"""Small inputs for tests. All rows here are made up."""
+"""Small inputs and injected faults for tests. All rows here are made up."""
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +20,7 @@ from triplake.lake import Lake
 from triplake.plans.silver import clean, conform
 from triplake.sources.dataset import MESSAGES_SCHEMA, ORDER_LINES_SCHEMA, ZONES_SCHEMA
 from triplake.sources.feeds import ALL_FEEDS, YELLOW, Feed
+from triplake.streaming.runner import StreamOptions
 
 DATASET_SCHEMAS = {
     **{f"{feed.name}_tripdata": feed.schema_with_file for feed in ALL_FEEDS},
@@ -107,3 +111,27 @@ def data_files(folder: str, within: str = "") -> set[str]:
     """The visible data files under a folder whose path contains ``within``. A rewrite changes their names."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("part-*"))
     return {str(p) for p in paths if within in str(p) and not any(part.startswith(("_", ".")) for part in p.parts)}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at(owner: type, method: str, after: int = 0) -> AbstractContextManager:
+    """Within the block, let a method work ``after`` times and raise ``Stopped`` from then on."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stopping(*arguments, **keywords):
+        if next(calls) >= after:
+            raise Stopped
+        return original(*arguments, **keywords)
+
+    return mock.patch.object(owner, method, stopping)
+
+
+def forget_last_batch(options: StreamOptions) -> None:
+    """Leave a checkpoint as if the stream had been killed just after writing its last batch to the tables."""
+    commits = Path(options.checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)

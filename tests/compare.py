@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 DUCKDB_TYPES = {
@@ -31,6 +34,17 @@ def records_of(frame: DataFrame) -> list[dict]:
     return [dict(zip(names, row, strict=True)) for row in rows_of(frame)]
 
 
+def pandas_of(frame: DataFrame) -> pd.DataFrame:
+    """A frame's rows with times in UTC."""
+    return frame.toArrow().to_pandas()
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _naive(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.UTC).replace(tzinfo=None)

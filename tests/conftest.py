@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from tests.odd_rows import write_odd_dataset
 from triplake.lake import Lake
 from triplake.scratch import CHECKPOINT_SETTING
 from triplake.session import local_session
+from triplake.sources.raw import RawFolder
+from triplake.streaming.runner import StreamOptions
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +23,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.shuffle.partitions": "4",
+        # The jobs here are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
@@ -58,3 +64,19 @@ def data(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def lake(tmp_path: Path) -> Lake:
     return Lake(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def raw(spark: SparkSession, lake: Lake) -> RawFolder:
+    return RawFolder(spark, lake.raw)
+
+
+@pytest.fixture
+def database() -> str:
+    """The name of a database that doesn't exist yet."""
+    return f"test_{uuid.uuid4().hex[:12]}"
+
+
+@pytest.fixture
+def options(tmp_path: Path) -> StreamOptions:
+    return StreamOptions(str(tmp_path / "checkpoint"))

@@ -46,7 +46,8 @@ JSON_FIELDS = {
     "tip_amount": [0.0, "n/a", False],
     "total_amount": [12.5, -12.5, 30, None, "12.5"],
 }
-BROKEN_PAYLOADS = [None, "", "null", "[]", "[{}]", "7", '"text"', "{", '{"a": 1} x', "{} {}", "{'a': 1}", "{a: 1}"]
+ODD_PAYLOADS = [None, "", "null", "[]", "[{}]", "7", '"text"', "{", '{"a": 1} x', "{} {}", "{'a': 1}", "{a: 1}"]
+ODD_PAYLOADS += ["{}", '{"tip_amount": {"a": 1, "a": 2}, "fare_amount": 3}']
 
 
 def _time(draw: random.Random) -> datetime:
@@ -90,11 +91,12 @@ def _order_lines(draw: random.Random, count: int) -> list[dict]:
 
 def _payload(draw: random.Random) -> str | None:
     if draw.random() < 0.12:
-        return draw.choice(BROKEN_PAYLOADS)
+        return draw.choice(ODD_PAYLOADS)
     pickup = _time(draw)
     dropoff = (pickup + timedelta(minutes=round(draw.choice(MINUTES) * 1.001))).isoformat()
     fields = {name: draw.choice(choices) for name, choices in JSON_FIELDS.items()}
-    fields["pickup_datetime"] = draw.choice([pickup.isoformat()] * 12 + [str(pickup), "2024-02-30T08:00:00", 1717228844])
+    misspelled = [str(pickup), "2024-02-30T08:00:00", 1717228844]
+    fields["pickup_datetime"] = draw.choice([pickup.isoformat()] * 12 + misspelled)
     fields["dropoff_datetime"] = draw.choice([dropoff] * 4 + [None] * 3 + [f"{dropoff}Z"])
     fields |= draw.choice([{}, {"note": 'é "}]" \n'}, {"Total_Amount": 1}, {"inner": {"total_amount": 99}}])
     return json.dumps(dict(draw.sample(list(fields.items()), len(fields))), indent=draw.choice([None, 1]))
