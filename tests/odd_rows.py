@@ -15,18 +15,20 @@ from tests.builders import at, write_dataset
 from triplake.schemas import DOUBLE, LONG, STRING
 from triplake.sources.feeds import ALL_FEEDS, YELLOW, Feed
 
-DAYS = ["1969-12-31", "2023-12-31", "2024-01-01", "2024-03-10", "2024-06-30", "2024-07-07", "2024-08-25"]
+DAYS = ["1969-12-31", "2023-12-31", "2024-01-01", "2024-03-10", "2024-06-30", "2024-07-07", "2024-08-25"] * 3
+DAYS += ["0001-01-02", "1582-10-10", "9999-12-29"]
 CLOCKS = ["00:00", "02:00", "02:05", "02:10", "02:30", "03:00", "03:10", "23:50", "23:55"]
 NUDGES = [timedelta(0)] * 5 + [timedelta(microseconds=1), timedelta(seconds=0.9), timedelta(microseconds=-1)]
 MINUTES = [0, 0, 5, 5, 5, 10, 10, 10, 20, 20, 60, 600, 600.02, -1]
-ZONES = [1] * 8 + [2] * 5 + [3, 3, 4, 5, 77, -3, 2**31 - 1, 2**31, None]
+ZONES = [1] * 8 + [2] * 5 + [3, 3, 4, 5, 77, -3, 2**31 - 1, 2**31, -(2**31), -(2**63), None]
 MILES = [0.0, -0.0, 0.5, 1.0, 1.0, 2.0, 2.0, 4.75, 5.0, 10.0, 20.0, 200.0] * 2 + [200.5, -1.0, math.nan, math.inf, None]
 AMOUNTS = [0.0, 2.5, 5.0, 10.0, 10.0, 20.0, 20.25, 45.0, -10.0] * 12 + [None] * 5 + [-0.0, math.nan, math.inf]
 TEXTS = [None, "", " ", "Y", "Y", "y", "N", " b01 ", "B01", "b01\t", "ßé1"]
 FILE_NAMES = ["2023-12", "2024-06", "2024-07", "2024-07 (1)", "100%+[a]=#_2024-06", "2024-13", "2024-00", "é%20x"]
+FILE_NAMES += ["0000-01", "{a:b}*?_2024-05"]
 
 CSV_FIELDS = [
-    ["W1", "W2", "", " W3 "],
+    ["W1", "W2", "", " W3 ", " ", "#W4"],
     ["K1", "12D", '""'],
     ["plain", '"a, b"', '"7"" frame"', "back\\slash\\", '"ends \\"', '""""', "茶碗", " padded ", "#1", "x" * 5000],
     ["1", "1", "2", "-3", "007", "9" * 18, "1", "2", "9" * 19, "n/a", "+1", " 1", "1.0", "", "١"],

@@ -82,12 +82,15 @@ def test_iso_times_may_name_an_offset(check):
     check(parsing.parse_iso_time, STRING, cases)
 
 
-def test_a_complete_object_is_exactly_one_json_object(check):
+@pytest.mark.parametrize("data_type", [DOUBLE, INSTANT])
+def test_a_complete_object_is_exactly_one_json_object(check, data_type):
     complete = ["{}", ' {"a": [1, {"b": "}"}]}\n', '{"a": 1, "a": 2}', '{"error": 1, "#seal": [2]}', '{"a": 1e999}']
     complete += ['{"a": {"b": 1, "b": 2}}']
     broken = ['{"a": 1', '{"a": 1} x', "{} {}", "{},{}", "[{}]", "null", "7", "{'a': 1}", '{"a": NaN}', "{}]}", ""]
+    broken += ['{"a": 01}', '{"a": [1,]}', '{"a": "\\x"}', '{"a": 1,}', '{"b": tru}']
     cases = dict.fromkeys(complete, True) | dict.fromkeys([*broken, None], False)
-    check(lambda text: json_fields.is_complete_object(json_fields.parse_object(text, ["a"]), text), STRING, cases)
+    fields = schema_of(a=data_type)
+    check(lambda text: json_fields.is_complete_object(json_fields.parse_object(text, fields), text), STRING, cases)
 
 
 @pytest.mark.parametrize(
@@ -101,7 +104,8 @@ def test_a_complete_object_is_exactly_one_json_object(check):
 )
 def test_a_json_field_of_another_type_is_null(check, data_type, cases):
     objects = {f'{{"A": 1, "a": {text}}}': value for text, value in cases.items()}
-    check(lambda text: json_fields.object_field(json_fields.parse_object(text, ["a"]), "a", data_type), STRING, objects)
+    parsed = json_fields.parse_object(F.col("value"), schema_of(a=data_type))
+    check(lambda _: json_fields.object_field(parsed, "a", data_type), STRING, objects)
 
 
 def test_row_hashes_follow_the_equality_of_a_grouping(spark):

@@ -14,8 +14,9 @@ import pytest
 from tests.builders import frame, silver, trip
 from tests.compare import assert_same_rows, records_of, rows_of
 from triplake.graph.communities import zone_communities, zone_communities_query
-from triplake.graph.flows import zone_catchment_groups, zone_flow_rank, zone_flow_rank_query
+from triplake.graph.flows import zone_catchment_groups
 from triplake.graph.paths import airport_fastest_paths, airport_fastest_paths_query
+from triplake.graph.rank import zone_flow_rank, zone_flow_rank_query
 from triplake.plans.silver import dataset_trips
 from triplake.sources.dataset import ZONES_SCHEMA, Dataset
 

@@ -32,7 +32,8 @@ def numbered(spark, lines):
     return frame(spark, [{"line_no": number, "line_text": text} for number, text in lines], ORDER_LINES_SCHEMA)
 
 
-def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(spark, csv_file):
+@pytest.mark.parametrize("copies_of_first_line", [1, 5000])
+def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(spark, csv_file, copies_of_first_line):
     columns = {
         "whole": (["007", "", "-3"], "bigint"),
         "long.whole": (["1", "9" * 25, ""], "decimal(38,0)"),
@@ -40,9 +41,11 @@ def test_each_column_gets_the_narrowest_type_that_fits_all_its_values(spark, csv
         "time": (["2024-06-01 08:00:00", "2024-06-02", ""], "timestamp"),
         "code": (["12D", "3F", "1"], "string"),
         "mixed": (["1", "2024-06-01 08:00:00", ""], "string"),
+        "spoiled_time": (["2024-06-02", "1", ""], "string"),
+        "filled_late": (["", "", "2024-06-02"], "timestamp"),
     }
     lines = [",".join(values) for values in zip(*[values for values, _ in columns.values()], strict=True)]
-    inferred = read_csv(spark, csv_file(columns, lines), infer_types=True)
+    inferred = read_csv(spark, csv_file(columns, lines[:1] * copies_of_first_line + lines[1:]), infer_types=True)
     assert inferred.dtypes == [(name, data_type) for name, (_, data_type) in columns.items()]
 
 

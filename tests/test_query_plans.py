@@ -8,9 +8,12 @@ from tests.builders import silver, trip
 from tests.compare import plan_of
 from triplake.analytics.fleet import dropoff_to_next_pickup, peak_concurrent_trips, poolable_trips
 from triplake.analytics.revenue import top_zones_per_day_query
+from triplake.functions.times import around_days
 from triplake.models.trip_models import picked_up_since
 from triplake.plans.gold import dataset_hourly
 from triplake.plans.silver import dataset_trips, trips_table
+from triplake.sources.dataset import Dataset
+from triplake.sources.feeds import YELLOW
 
 
 def test_cleaning_needs_no_shuffle_and_its_filters_reach_every_scan(spark, sample_data):
@@ -31,11 +34,19 @@ def test_demand_is_counted_before_the_shuffle_and_without_reading_amounts(spark,
 
 
 def test_trips_that_are_close_in_time_are_compared_per_time_block_and_never_joined(spark, sample_data):
-    for report in (peak_concurrent_trips, dropoff_to_next_pickup, poolable_trips):
+    for report in (dropoff_to_next_pickup, poolable_trips):
         plan = plan_of(report(dataset_trips(spark, sample_data)))
         assert "Join" not in plan and re.search(r"hashpartitioning\([^)]*block", plan)
 
 
+def test_the_peak_is_searched_per_time_block_after_the_quiet_ones_were_dropped(spark, sample_data):
+    plan = plan_of(peak_concurrent_trips(dataset_trips(spark, sample_data)))
+    operators = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert [name for name in operators if "Join" in name] == ["BroadcastHashJoin"] and plan.count("ReadSchema") == 3
+    assert operators.index("BroadcastHashJoin") < operators.index("Exchange")
+    assert re.search(r"hashpartitioning\([^)]*block", plan)
+
+
 def test_only_each_tasks_leaders_are_shuffled_for_a_ranking(spark, sample_data):
     assert "WindowGroupLimit" in plan_of(top_zones_per_day_query(spark, sample_data))
 
@@ -44,3 +55,9 @@ def test_scoring_recent_trips_prunes_the_partitions_of_older_ones(spark, lake):
     table = trips_table(spark, lake.silver)
     table.overwrite(silver(spark, [trip()]))
     assert re.search(r"PartitionFilters: .*2024-08-01", plan_of(table.read().where(picked_up_since("2024-08-01"))))
+
+
+def test_scattered_days_reach_the_scan_as_a_few_ranges_of_time(spark, sample_data):
+    rows = Dataset(spark, sample_data).read(YELLOW).where(around_days(YELLOW.pickup, [19905, -1, 19907], ranges=2))
+    (pushed,) = re.findall(r"PushedFilters: .*", plan_of(rows))
+    assert re.findall(r"([\d-]+)T00:00\)", pushed) == ["1969-12-31", "1970-01-01", "2024-07-01", "2024-07-04"]

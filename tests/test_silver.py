@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tests.builders import at, data_files, frame, land, silver, trip
 from tests.compare import assert_same_rows, records_of
 from triplake.plans.compaction import compact
 from triplake.plans.incremental import refresh_silver
 from triplake.plans.silver import build_distinct_trips, build_quarantine, build_silver, clean, conform, trips_table
+from triplake.session import using_settings
 from triplake.sources.feeds import ALL_FEEDS, FHV, FHVHV, GREEN
 from triplake.sources.journal import Journal
+from triplake.sources.table import FILE_FORMATS, FORMAT_SETTING
 
 
 def test_a_trip_under_the_common_names(spark):
@@ -96,13 +100,15 @@ def test_compaction_keeps_the_rows_and_the_record_of_loaded_files(spark, lake, r
     assert Journal(table).progress() == record
 
 
-def test_compaction_splits_a_partition_larger_than_the_target_even_if_its_rows_are_equal(spark, lake):
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_compaction_splits_a_partition_larger_than_the_target_even_if_its_rows_are_equal(spark, lake, file_format):
     table = trips_table(spark, lake.silver)
-    table.overwrite(silver(spark, [trip()] * 240), lambda rows: rows.repartition(24))
-    file_bytes = table.read().select("_metadata.file_size").first()[0]
-    (counts,) = records_of(compact(table, target_bytes=4 * file_bytes))
-    assert counts["files_before"] == 24 and 1 < counts["files_after"] <= 6
-    assert table.read().count() == 240
+    with using_settings(spark, {FORMAT_SETTING: file_format}):
+        table.overwrite(silver(spark, [trip()] * 240), lambda rows: rows.repartition(24))
+        file_bytes = table.read().select("_metadata.file_size").first()[0]
+        (counts,) = records_of(compact(table, target_bytes=4 * file_bytes))
+        assert counts["files_before"] == 24 and 1 < counts["files_after"] <= 6
+        assert table.read().count() == 240
 
 
 def test_compacting_an_empty_table_does_nothing(spark, lake):

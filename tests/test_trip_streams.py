@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, data_files, forget_last_batch, frame, land, trip
+from tests.builders import at, data_files, forget_last_batch, frame, land, trip, write_parquet
 from tests.compare import assert_same_rows
 from triplake.plans.bronze import Bronze
 from triplake.plans.compaction import compact
@@ -91,3 +92,18 @@ def test_a_late_trip_joins_two_spells_and_the_gap_cant_change_later(spark, lake,
     land(lake, "2024-09", [trip()])
     with pytest.raises(StreamingQueryException, match="was built with"):
         await_streams(BusySpells(spark, lake.gold, max_gap_min=5).follow(raw, options))
+
+
+def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, lake, raw, options):
+    land(lake, "2024-06", [trip()])
+    query = layers.stream_silver(raw, lake.silver, replace(options, interval="200 milliseconds"))
+    try:
+        query.processAllAvailable()
+        write_parquet(f"{lake.root}/upload", [trip(), trip()], YELLOW.schema)
+        Path(lake.root, "upload").rename(f"{lake.raw}/yellow/yellow_tripdata_2024-07.parquet")
+        # The first call may return on a look at the folder that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert query.isActive and trips_table(spark, lake.silver).read().count() == 3
+    finally:
+        query.stop()

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.analytics import bases, demand, fares, fleet, revenue, summaries, timing
-from triplake.graph import communities, flows, paths
+from triplake.graph import communities, flows, paths, rank
 from triplake.lake import Lake
 from triplake.models import anomalies, forecast, tariff, zone_clusters
 from triplake.plans.bronze import Bronze
@@ -61,7 +61,7 @@ INPUTS: dict[Callable[..., DataFrame], tuple[str, ...]] = {
     money.levies_by_month: ("bronze",),
     clocks.fhvhv_clock_audit: ("bronze",),
     clocks.change_feed_lag: ("messages",),
-    flows.zone_flow_rank: ("trips",),
+    rank.zone_flow_rank: ("trips",),
     flows.zone_catchment_groups: ("trips",),
     paths.airport_fastest_paths: ("trips", "zones"),
     communities.zone_communities: ("trips", "zones"),

@@ -13,12 +13,11 @@ from triplake.plans.gold import (
     DAILY,
     HOURLY,
     combined_measures,
-    daily_revenue_by_zone,
     daily_table,
-    hourly_demand_by_zone,
+    dataset_daily,
+    dataset_hourly,
     hourly_table,
 )
-from triplake.plans.silver import dataset_trips
 from triplake.sources.table import Table
 
 
@@ -85,12 +84,12 @@ def _registered(lake: Lake, table: Table, rows: DataFrame) -> str:
 
 def _database_with_daily(spark: SparkSession, data_dir: str) -> str:
     lake = Lake.scratch(spark)
-    return _registered(lake, daily_table(spark, lake.gold), daily_revenue_by_zone(dataset_trips(spark, data_dir)))
+    return _registered(lake, daily_table(spark, lake.gold), dataset_daily(spark, data_dir))
 
 
 def _database_with_hourly(spark: SparkSession, data_dir: str) -> str:
     lake = Lake.scratch(spark)
-    return _registered(lake, hourly_table(spark, lake.gold), hourly_demand_by_zone(dataset_trips(spark, data_dir)))
+    return _registered(lake, hourly_table(spark, lake.gold), dataset_hourly(spark, data_dir))
 
 
 def report_revenue_by_day_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +112,5 @@ def report_date_range_kpis_query(
 ) -> DataFrame:
     """Trips, revenue and means per zone and service for a range of dates, from the stored daily table."""
     daily = daily_table(spark, Lake.scratch(spark).gold)
-    daily.overwrite(daily_revenue_by_zone(dataset_trips(spark, data_dir)))
+    daily.overwrite(dataset_daily(spark, data_dir))
     return date_range_kpis(daily, first_date, last_date)

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from triplake.functions.numbers import floor_to, sum_if
 from triplake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, date_key, epoch_micros
+from triplake.operators.frames import broadcast_if_small
 from triplake.plans.silver import COMMON_SCHEMA, ROUTE, dataset_trips, with_known_route
+from triplake.scratch import cut_lineage
 
 
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """The most trips under way at once per service and day, and when that was first reached.
 
-    A trip counts from its pickup up to, but not at, its dropoff.
+    A trip counts from its pickup up to, but not at, its dropoff. Counts per minute come first, so
+    that only the events of the few minutes that could hold the peak are shuffled and sorted.
     """
     # A silver trip passes midnight at most once. It starts anew there, which makes days independent.
     events = (
@@ -30,27 +33,33 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
             "stack(3, pickup, 1, dropoff, -1, if(midnight > pickup, midnight, NULL), 1) AS (at, change)",
         )
         .where("at IS NOT NULL")
+        .withColumn("block", floor_to(F.col("at"), MICROS_PER_MINUTE))
     )
-    instants = events.groupBy("service_type", "at").agg(F.sum("change").alias("change"))
-    blocks = (
-        instants.withColumn("block", floor_to(F.col("at"), 10 * MICROS_PER_MINUTE))
-        .withColumn("level", F.sum("change").over(Window.partitionBy("service_type", "block").orderBy("at")))
-        .groupBy("service_type", "block")
-        .agg(F.sum("change").alias("change"), *_earliest_peak())
-        .withColumn("service_date", date_key(F.timestamp_micros("block")))
-    )
-    through_block = F.sum("change").over(Window.partitionBy("service_type", "service_date").orderBy("block"))
+    minute = ["service_type", "block"]
+    since_start = F.sum("change").over(Window.partitionBy(minute).orderBy("at"))
+    earliest_peak = F.timestamp_micros(F.min_by("at", F.struct(-F.col("level"), "at")))
     return (
-        blocks.withColumn("level", through_block - F.col("change") + F.col("level"))
-        .groupBy("service_type", "service_date")
-        .agg(*_earliest_peak())
-        .where("level > 0")
-        .selectExpr("service_type", "service_date", "level AS peak_trips", "timestamp_micros(at) AS peak_at")
+        events.join(broadcast_if_small(cut_lineage(_contending_minutes(events))), minute)
+        .groupBy(*minute, "level_before", "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("level", F.col("level_before") + since_start)
+        .groupBy("service_type", date_key(F.timestamp_micros("block")).alias("service_date"))
+        .agg(F.max("level").alias("peak_trips"), earliest_peak.alias("peak_at"))
+        .where("peak_trips > 0")
     )
 
 
-def _earliest_peak() -> list[Column]:
-    return [F.max("level").alias("level"), F.min_by("at", F.struct(-F.col("level"), "at")).alias("at")]
+def _contending_minutes(events: DataFrame) -> DataFrame:
+    """The minutes whose starting trips could lift the level to the highest at which any minute of the day ends."""
+    day = Window.partitionBy("service_type", floor_to(F.col("block"), MICROS_PER_DAY))
+    return (
+        events.groupBy("service_type", "block")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+        .withColumn("level_before", F.sum("change").over(day.orderBy("block")) - F.col("change"))
+        .withColumn("highest", F.max(F.col("level_before") + F.col("change")).over(day))
+        .where("starts > 0 AND level_before + starts >= highest")
+        .select("service_type", "block", "level_before")
+    )
 
 
 def _with_micros(trips: DataFrame) -> DataFrame:

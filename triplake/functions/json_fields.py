@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from triplake.functions.parsing import parse_time
 from triplake.schemas import DOUBLE, INSTANT, INT, STRING
@@ -16,18 +14,16 @@ PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# The JSON types, as schema_of_variant names them, that a column of each type accepts.
-_ACCEPTED = {STRING: "^STRING", INSTANT: "^STRING", INT: "^BIGINT", DOUBLE: "^(BIGINT|DECIMAL|DOUBLE)"}
-
 
-def parse_object(text: Column, fields: Sequence[str]) -> Column:
+def parse_object(text: Column, fields: StructType) -> Column:
     """Parse text for ``is_complete_object`` and ``object_field``, keeping each field's JSON type.
 
     Spark stops reading after the first value and would overlook whatever follows it. The text is
     therefore read as the first item of a list whose second item, a seal, has to come next.
     """
     envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"#seal":'), _seal(text), F.lit("}]}"))
-    item = ", ".join(f"`{name}`: variant" for name in fields)
+    # Nothing but a JSON string can have the form of a time, so times don't need the slower variant.
+    item = ", ".join(f"`{field.name}`: {'string' if field.dataType == INSTANT else 'variant'}" for field in fields)
     return F.from_json(envelope, f"items array<struct<{item}, `#seal`: string>>, error string", _STRICT)
 
 
@@ -40,8 +36,12 @@ def is_complete_object(parsed: Column, text: Column) -> Column:
 def object_field(parsed: Column, name: str, data_type: DataType) -> Column:
     """A field's value; null if it is missing or of another JSON type, such as a quoted number."""
     field = F.get(parsed["items"], 0)[name]
-    value = parse_time(field.try_cast(STRING), "T") if data_type == INSTANT else field.try_cast(data_type)
-    return F.when(F.schema_of_variant(field).rlike(_ACCEPTED[data_type]), value)
+    if data_type == INSTANT:
+        return parse_time(field, "T")
+    # Objects and arrays can't be cast to a number in any case.
+    json_type = F.schema_of_variant(field)
+    fits = {STRING: json_type == "STRING", INT: json_type == "BIGINT", DOUBLE: ~json_type.isin("STRING", "BOOLEAN")}
+    return F.when(fits[data_type], field.try_cast(data_type))
 
 
 def _seal(text: Column) -> Column:

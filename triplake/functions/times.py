@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
+import operator
+from collections.abc import Collection
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +72,18 @@ def iso_weekday(date: Column | str) -> Column:
 
 def is_weekend(time: Column | str) -> Column:
     return F.weekday(utc_date(time)) >= 5
+
+
+def around_days(time: str, day_numbers: Collection[int], ranges: int = 8) -> Column:
+    """Whether a zone-less time lies in one of a few ranges that cover one or more days as tightly as they can.
+
+    Unlike a test of the date, this reaches Parquet and lets it skip row groups and pages.
+    """
+    days = sorted(day_numbers)
+    cuts = sorted(heapq.nlargest(ranges - 1, range(1, len(days)), key=lambda place: days[place] - days[place - 1]))
+
+    def midnight(day: int) -> Column:
+        return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
+
+    spans = [(days[first], days[beyond - 1] + 1) for first, beyond in pairwise([0, *cuts, len(days)])]
+    return reduce(operator.or_, [(F.col(time) >= midnight(a)) & (F.col(time) < midnight(b)) for a, b in spans])

@@ -18,7 +18,7 @@ from triplake.graph.flows import zone_flows
 from triplake.operators.iteration import sized_for
 from triplake.operators.zones import with_zone_columns
 from triplake.plans.silver import dataset_trips
-from triplake.scratch import cut_lineage, stored_copy
+from triplake.scratch import cached, cut_lineage, stored_copy
 from triplake.sources.dataset import Dataset
 
 
@@ -50,10 +50,13 @@ def zone_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4)
         nodes = cut_lineage(with_zone_columns(nodes, zones, "node", borough="borough"))
         members = nodes.withColumn("community", F.col("node"))
         if flow_count:
-            links = cut_lineage(ends.groupBy("node", "neighbour").agg(share.alias("weight")))
-            found = _search(links, _rate(links, members), min_gain)
-            boroughs = _rate(links, nodes.withColumn("community", F.xxhash64("borough")))
-            members = (_search(links, boroughs, min_gain) if boroughs.modularity > found.modularity else found).nodes
+            links = ends.groupBy("node", "neighbour").agg(share.alias("weight"))
+            with cached(links.repartition("neighbour")) as links:
+                found = _search(links, _rate(links, members), min_gain)
+                boroughs = _rate(links, nodes.withColumn("community", F.xxhash64("borough")))
+                if boroughs.modularity > found.modularity:
+                    found = _search(links, boroughs, min_gain)
+            members = found.nodes
     names = members.groupBy("community").agg(F.min("node").alias("community_id"))
     return (
         nodes.join(members.select("node", "community"), "node")
@@ -107,13 +110,13 @@ def _rate(links: DataFrame, members: DataFrame) -> _Grouping:
     members = members.select("node", "volume", "community")
     volumes = members.groupBy(F.col("community").alias("target")).agg(F.expr("sum(volume) AS target_volume"))
     options = (
-        links.join(members.selectExpr("node AS neighbour", "community AS target"), "neighbour")
+        links.join(members.selectExpr("node AS neighbour", "community AS target").hint("shuffle_hash"), "neighbour")
         .select("node", "target", "weight")
         .union(members.selectExpr("node", "community", "0D"))
         .groupBy("node", "target")
         .agg(F.expr("sum(weight) AS weight"))
-        .join(volumes, "target")
-        .join(members, "node")
+        .join(volumes.hint("shuffle_hash"), "target")
+        .join(members.hint("shuffle_hash"), "node")
         .withColumn("pull", F.expr("weight - volume * (target_volume - if(target = community, volume, 0))"))
     )
     nodes = stored_copy(

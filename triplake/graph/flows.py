@@ -1,12 +1,10 @@
-"""Where trips lead: the flow graph, its PageRank and its catchment areas.
+"""Where trips lead: the flow graph and its catchment areas.
 
 One aggregate reduces any number of trips to a row per pair of zones; all else joins those rows.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,6 @@ from triplake.operators.iteration import sized_for
 from triplake.plans.silver import dataset_trips
 from triplake.scratch import cut_lineage, stored_copy
 
-# PageRank steps that run as one job, between two checkpoints.
-_STEPS_PER_CHECK = 6
-
 
 def between_zones(trips: DataFrame) -> DataFrame:
     """The trips that go from one known zone, ``origin``, to another, ``destination``."""
@@ -35,55 +30,6 @@ def zone_traffic(flows: DataFrame) -> DataFrame:
     return ends.groupBy("location_id").agg(F.sum("arriving").alias("trips_in"), F.sum("leaving").alias("trips_out"))
 
 
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each zone's PageRank with edges weighted by trips. The errors of all scores sum to at most ``tolerance``.
-
-    Random jumps and zones without leaving trips add the same ``base`` to every zone. Scores are kept
-    in units of that base, so the steps between two checkpoints need no sum over all zones.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("The damping factor must be at least 0 and below 1.")
-    flows = zone_flows(trips)
-    with sized_for(trips.sparkSession, flows.count()):
-        zones = cut_lineage(zone_traffic(flows))
-        moves = cut_lineage(_moves(flows, zones, damping).repartition("location_id"))
-        ranked = zones.withColumns({"score": F.lit(1.0), "earlier": F.lit(math.inf)})
-        while True:
-            zone_count, total, stranded, change = ranked.selectExpr(
-                "count(*)", "sum(score)", "sum(if(trips_out = 0, score, 0))", "sum(abs(score - earlier))"
-            ).first()
-            if not zone_count or change <= total * tolerance * (1 - damping**_STEPS_PER_CHECK) / 2:
-                return ranked.select(*zones.columns, (F.col("score") / total).alias("score"))
-            base = ((1 - damping) * total + damping * stranded) / zone_count
-            scores = ranked.withColumns(dict.fromkeys(["score", "earlier"], F.col("score") / base))
-            for _ in range(_STEPS_PER_CHECK):
-                scores = _pass_on(scores, moves)
-            ranked = cut_lineage(zones.join(scores, "location_id"))
-
-
-def _moves(flows: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its score that a zone passes to each destination, and an empty edge to itself."""
-    along_trips = (
-        flows.withColumnRenamed("origin", "location_id")
-        .join(zones, "location_id")
-        .select("location_id", "destination", (damping * F.col("trips") / F.col("trips_out")).alias("share"))
-    )
-    return along_trips.unionByName(zones.selectExpr("location_id", "location_id AS destination", "0D AS share"))
-
-
-def _pass_on(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    """One step. The edge to itself keeps a zone that no trip reaches, and carries its ``earlier`` score."""
-    return (
-        moves.join(scores.hint("shuffle_hash"), "location_id")
-        .groupBy("destination")
-        .agg(
-            F.expr("1 + sum(score * share) AS score"),
-            F.expr("max(if(location_id = destination, earlier, NULL)) AS earlier"),
-        )
-        .withColumnRenamed("destination", "location_id")
-    )
-
-
 def zone_catchment_groups(trips: DataFrame) -> DataFrame:
     """Group the zones that are connected when each is linked with its most common destination.
 
@@ -117,11 +63,6 @@ def _doubled(paths: DataFrame) -> DataFrame:
     )
 
 
-def zone_flow_rank_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones ranked by how strongly the city's flow of trips leads to them."""
-    return zone_flow_rank(dataset_trips(spark, data_dir))
-
-
 def zone_catchment_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catchment areas, found by following each zone's most common destination."""
     return zone_catchment_groups(dataset_trips(spark, data_dir))

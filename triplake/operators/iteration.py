@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import SparkSession
 
 from triplake.session import using_settings
 
-ROWS_PER_TASK = 250_000
-SMALL_INPUT_ROWS = 2_000_000
+MIN_ROWS_PER_TASK = 10_000
+SMALL_INPUT_ROWS = 1_000_000
 
 
 def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
@@ -20,8 +19,9 @@ def sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[Non
     """
     if row_count > SMALL_INPUT_ROWS:
         return nullcontext()
+    tasks = min(spark.sparkContext.defaultParallelism, 1 + row_count // MIN_ROWS_PER_TASK)
     settings = {
-        "spark.sql.shuffle.partitions": str(max(1, math.ceil(row_count / ROWS_PER_TASK))),
+        "spark.sql.shuffle.partitions": str(tasks),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.codegen.wholeStage": "false",

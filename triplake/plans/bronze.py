@@ -19,6 +19,7 @@ from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import ALL_FEEDS, SRC_FILE, YELLOW, Feed, FeedFiles
 from triplake.sources.journal import Journal
+from triplake.sources.raw import RawFolder
 from triplake.sources.table import Table, as_is
 from triplake.sources.views import ClosedMonths, WithReissue
 
@@ -55,6 +56,13 @@ def with_file_month(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": file_year(SRC_FILE), "month": file_month(SRC_FILE)})
 
 
+def _bronze_rows(source: FeedFiles, feed: Feed, files: Sequence[str]) -> DataFrame:
+    """Parsing a file's name anew for every row takes over a third of a load, which a raw folder can save."""
+    if isinstance(source, RawFolder):
+        return source.read_by_month(feed, files)
+    return with_file_month(source.read(feed, files))
+
+
 def in_months(months: Collection[FileMonth]) -> Column:
     """Whether a bronze row is filed under one of ``months``, which may include the unknown month."""
     return F.concat_ws("-", "year", "month").isin(["-".join(filter(None, month)) for month in months])
@@ -84,7 +92,7 @@ def files_of_same_months(source: FeedFiles, feed: Feed, names: Collection[str])
 
 def _load_months(source: FeedFiles, bronze: Bronze, feed: Feed, files: list[str]) -> None:
     table = bronze.table(feed)
-    rows = with_file_month(source.read(feed, files))
+    rows = _bronze_rows(source, feed, files)
     with replacing_months(table, feed, files):
         if table.has_data():
             table.clear_partitions({month_of_name(name) for name in files} - table.partitions_of(rows))
@@ -100,8 +108,8 @@ def append_new_files(source: FeedFiles, bronze: Bronze, feeds: Sequence[Feed] =
         missing, progress = new_files(journal, source, [feed])
         if not missing:
             return Appended(feed.name, 0, 0)
-        rows = source.read(feed, missing[feed.name])
-        journal.append(with_file_month(rows), progress, as_is)
+        rows = _bronze_rows(source, feed, missing[feed.name])
+        journal.append(rows, progress, as_is)
         return Appended(feed.name, len(missing[feed.name]), rows.count())
 
     return concurrently(bronze.spark, append, feeds)

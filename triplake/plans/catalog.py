@@ -17,7 +17,7 @@ from triplake.schemas import BOOLEAN, STRING, local_frame, schema_of
 from triplake.session import using_settings
 from triplake.sources.dataset import Dataset
 from triplake.sources.storage import Location
-from triplake.sources.table import FILE_FORMATS, Table, sql_literal
+from triplake.sources.table import FILE_FORMATS, Table, listing_settings, sql_literal
 
 DEFAULT_DATABASE = "trips_gold"
 COLUMNS_SCHEMA = schema_of(
@@ -66,6 +66,9 @@ def register_table(database: str, table: Table) -> None:
     if plain_files:
         with using_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
             spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+    # A table that can't be read should fail here and not on a dashboard. The session keeps the file listing.
+    with listing_settings(spark):
+        spark.table(name).isEmpty()
 
 
 def register_gold(spark: SparkSession, gold_root: str, database: str = DEFAULT_DATABASE) -> None:

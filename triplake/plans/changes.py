@@ -52,7 +52,7 @@ def decoding(messages: DataFrame) -> Iterator[DataFrame]:
     with using_settings(messages.sparkSession, PARSER_SETTINGS):
         yield (
             messages.select(*HEADER_SCHEMA.names, "payload")
-            .withColumn("parsed", evaluated_once(parse_object(payload, COMMON_SCHEMA.names)))
+            .withColumn("parsed", evaluated_once(parse_object(payload, COMMON_SCHEMA)))
             .withColumns({"changed_at": utc_instant("changed_at"), "status": status})
             .withColumns({"parsed": F.when(is_ok & (op != DELETE), parsed), "payload": F.when(~is_ok, payload)})
             .withColumns({field.name: object_field(parsed, field.name, field.dataType) for field in COMMON_SCHEMA})

@@ -45,11 +45,12 @@ def compact(table: Table, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame
     tasks = max(table.spark.sparkContext.defaultParallelism, math.ceil(sum(p.bytes for p in chosen) / target_bytes))
 
     def into_wanted_files(rows: DataFrame) -> DataFrame:
-        """Deal each partition's rows to its wanted files by their place in storage.
+        """Deal each partition's rows to its wanted files by their values and their place in storage.
 
         That place is the same when a task is retried, and it spreads even identical rows.
         """
-        placed = rows.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        place = F.xxhash64("_metadata.file_name", "_metadata.file_block_start", *rows.columns)
+        placed = rows.withColumn("place", place)
         # Safe to broadcast: collect_bounded has just checked the number of these rows.
         sized = join_null_safe(placed, F.broadcast(fragmented.select(*keys, "wanted_files")), keys)
         return sized.repartition(tasks, *keys, F.pmod("place", "wanted_files"))

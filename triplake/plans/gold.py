@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import weighted_mean
+from triplake.functions.times import utc_date
 from triplake.lake import Lake
+from triplake.operators.frames import Transform
 from triplake.plans.loaded_files import loaded_files, record_files
 from triplake.plans.silver import PARTITION_COLUMNS, build_silver, dataset_trips, trips_table
 from triplake.schemas import DOUBLE, INT, LONG, STRING, schema_of
@@ -90,9 +92,7 @@ def _measures_by(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     return trips.groupBy(*keys).agg(*trip_measures())
 
 
-def write_gold(
-    trips: DataFrame, gold_root: str, write: Callable[[Table, DataFrame], None] = Table.overwrite
-) -> None:
+def write_gold(trips: DataFrame, gold_root: str, write: Callable[[Table, DataFrame], None] = Table.overwrite) -> None:
     """Write both gold tables from one pass over ``trips``: days are summed from the far fewer hours."""
     spark = trips.sparkSession
     with cached(_measures_by(trips, HOURLY_KEYS)) as hours:
@@ -114,12 +114,18 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
 
 def dataset_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a dataset's daily table, without storing them."""
-    return daily_revenue_by_zone(dataset_trips(spark, data_dir))
+    return _spelling_dates_last(daily_revenue_by_zone, dataset_trips(spark, data_dir))
 
 
 def dataset_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a dataset's hourly table, without storing them."""
-    return hourly_demand_by_zone(dataset_trips(spark, data_dir))
+    return _spelling_dates_last(hourly_demand_by_zone, dataset_trips(spark, data_dir))
+
+
+def _spelling_dates_last(summarise: Transform, trips: DataFrame) -> DataFrame:
+    """Turn dates into text once per group, which for trips that aren't stored is far cheaper than once per trip."""
+    groups = summarise(trips.withColumn("pickup_date", utc_date("pickup_datetime")))
+    return groups.withColumn("pickup_date", F.col("pickup_date").cast("string"))
 
 
 def _lake_through_gold(spark: SparkSession, data_dir: str) -> Lake:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.file_names import month_of_name
 from triplake.functions.hashing import row_hash
-from triplake.functions.times import date_key
+from triplake.functions.times import around_days, date_key, day_number
 from triplake.lake import Lake
 from triplake.operators.frames import collect_bounded, union_all
 from triplake.plans.bronze import Bronze, files_of_same_months, in_months, ingest, replace_months
@@ -20,10 +21,16 @@ from triplake.plans.silver import COMMON_SCHEMA, build_silver, clean, conform, t
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import SRC_FILE, YELLOW, Feed, FeedFiles
 from triplake.sources.journal import Journal
-from triplake.sources.table import Table
+from triplake.sources.table import Partition, Table
 from triplake.sources.views import WithReissue
 
 
+class _ChangedDay(NamedTuple):
+    number: int
+    date: str
+    has_new_trips: bool
+
+
 def backfill_reissue(source: FeedFiles, lake: Lake, feed: Feed, republished: Collection[str]) -> list[str]:
     """Carry republished files through all layers, redoing only the days whose trips differ.
 
@@ -36,30 +43,32 @@ def backfill_reissue(source: FeedFiles, lake: Lake, feed: Feed, republished: Col
     _require_same_files(bronze, silver, feed, files)
 
     stored, replaced = bronze.read(feed), in_months({month_of_name(name) for name in files})
-    old_edition, other_months, new_edition = (
-        clean(conform(rows, feed))
-        for rows in (stored.where(replaced), stored.where(~replaced), source.read(feed, files))
-    )
-    changed = _changed_days(old_edition, new_edition)
+    new_edition = clean(conform(source.read(feed, files), feed))
+    changed = _changed_days(clean(conform(stored.where(replaced), feed)), new_edition)
 
     with ExitStack() as records:
         tables = [silver, *gold_tables(spark, lake.gold)]
         for table in tables:
             records.enter_context(replacing_months(table, feed, files))
         if changed:
+            nearby = around_days(feed.pickup, [day.number for day in changed])
+            other_months = clean(conform(stored.where(~replaced & nearby), feed))
             silver.overwrite_partitions(_on_days(other_months.unionByName(new_edition), changed))
-            withdrawn = [day for day, has_new_trips in changed.items() if not has_new_trips]
-            emptied = {(day, feed.name) for day in withdrawn} - silver.partitions_of(_on_days(other_months, withdrawn))
+            withdrawn = [day for day in changed if not day.has_new_trips]
+            emptied = _partitions(withdrawn, feed) - silver.partitions_of(_on_days(other_months, withdrawn))
             for table in tables:
                 table.clear_partitions(emptied)
-            redone = silver.read_partitions([(day, feed.name) for day in changed])
-            write_gold(redone, lake.gold, Table.overwrite_partitions)
+            write_gold(silver.read_partitions(_partitions(changed, feed)), lake.gold, Table.overwrite_partitions)
     replace_months(source, bronze, feed, files)
-    return sorted(changed)
+    return [day.date for day in changed]
+
 
+def _on_days(trips: DataFrame, days: Collection[_ChangedDay]) -> DataFrame:
+    return trips.where(F.col("pickup_date").isin([day.date for day in days]))
 
-def _on_days(trips: DataFrame, days: Collection[str]) -> DataFrame:
-    return trips.where(F.col("pickup_date").isin(list(days)))
+
+def _partitions(days: Collection[_ChangedDay], feed: Feed) -> set[Partition]:
+    return {(day.date, feed.name) for day in days}
 
 
 def _require_same_files(bronze: Bronze, silver: Table, feed: Feed, files: list[str]) -> None:
@@ -71,19 +80,17 @@ def _require_same_files(bronze: Bronze, silver: Table, feed: Feed, files: list[s
         raise RuntimeError(f"Bronze and silver hold different {feed.name} files. Bring both up to date first.")
 
 
-def _changed_days(old: DataFrame, new: DataFrame) -> dict[str, bool]:
-    """The dates on which two sets of trips differ, each with whether ``new`` has a trip then.
-
-    Sums of row hashes are compared, so no trip is shuffled.
-    """
+def _changed_days(old: DataFrame, new: DataFrame) -> list[_ChangedDay]:
+    """The days on which two sets of trips differ, in order. Sums of row hashes are compared, so no trip is shuffled."""
     sides = union_all([old.withColumn("side", F.lit(-1)), new.withColumn("side", F.lit(1))])
     days = sides.groupBy("pickup_date").agg(
         F.sum("side").alias("count_change"),
         F.sum(row_hash(COMMON_SCHEMA.names).cast("decimal(20, 0)") * F.col("side")).alias("hash_change"),
         (F.max("side") == 1).alias("has_new_trips"),
     )
-    differing = collect_bounded(days.where("count_change != 0 OR hash_change != 0"), "changed days")
-    return {day.pickup_date: day.has_new_trips for day in differing}
+    differing = days.where("count_change != 0 OR hash_change != 0")
+    listed = differing.select(day_number("pickup_date"), "pickup_date", "has_new_trips")
+    return sorted(_ChangedDay(*day) for day in collect_bounded(listed, "changed days"))
 
 
 def edition_diff(old: DataFrame, new: DataFrame, feed: Feed) -> DataFrame:

@@ -11,7 +11,7 @@ from triplake.functions.numbers import sum_if, to_cents
 from triplake.functions.times import date_key
 from triplake.operators.frames import broadcast_if_small, union_all
 from triplake.operators.zones import with_zone_columns
-from triplake.plans.gold import DAILY_KEYS, HOURLY_KEYS, daily_revenue_by_zone, hourly_demand_by_zone
+from triplake.plans.gold import DAILY_KEYS, HOURLY_KEYS, dataset_daily, dataset_hourly
 from triplake.plans.silver import conform, dataset_trips, rejection_reason
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import PRICED_FEEDS, YELLOW, FeedReader
@@ -85,11 +85,11 @@ def layer_reconciliation(bronze: FeedReader, trips: DataFrame, daily: DataFrame,
 def table_quality_checks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten data-quality checks on the silver and gold rows, and how many rows fail each."""
     trips, zones = dataset_trips(spark, data_dir), Dataset(spark, data_dir).zones()
-    return table_quality_checks(trips, daily_revenue_by_zone(trips), hourly_demand_by_zone(trips), zones)
+    return table_quality_checks(trips, dataset_daily(spark, data_dir), dataset_hourly(spark, data_dir), zones)
 
 
 def layer_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layers compared per day and service when only bronze has taken in the reissued yellow files."""
     dataset, trips = Dataset(spark, data_dir), dataset_trips(spark, data_dir)
     bronze = WithReissue(dataset, dataset.reissued(), YELLOW)
-    return layer_reconciliation(bronze, trips, daily_revenue_by_zone(trips), hourly_demand_by_zone(trips))
+    return layer_reconciliation(bronze, trips, dataset_daily(spark, data_dir), dataset_hourly(spark, data_dir))

@@ -10,7 +10,7 @@ WITH raw_rows AS (
 ), traced AS (
     SELECT feed, src_file, first_value(src_file) OVER delivery AS origin, row_number() OVER delivery AS copy
     FROM contents
-    WINDOW delivery AS (PARTITION BY content ORDER BY claimed NULLS LAST, src_file)
+    WINDOW delivery AS (PARTITION BY content ORDER BY if(year(claimed) > 0, claimed, NULL) NULLS LAST, src_file)
 ), weighed AS (
     SELECT *, count(*) OVER (PARTITION BY feed, src_file, origin) AS from_origin FROM traced
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from enum import IntFlag
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,8 @@ from triplake.schemas import STRING, schema_of
 DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 MALFORMED = "malformed_line"
 
+_PREVIEW_ROWS = 1000
+
 
 class Kind(IntFlag):
     """What a piece of text can be read as."""
@@ -25,6 +27,7 @@ class Kind(IntFlag):
     TEXT = 16
 
 
+NUMBERS = Kind.WHOLE | Kind.LONG_WHOLE | Kind.DECIMAL
 READERS: dict[Kind, Callable[[Column], Column]] = {
     Kind.WHOLE: lambda text: parse_as(text, WHOLE_NUMBER, "bigint"),
     Kind.LONG_WHOLE: lambda text: parse_as(text, WHOLE_NUMBER, "decimal(38, 0)"),
@@ -43,14 +46,10 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     rows = spark.read.options(header=True, **DIALECT).csv(path)
     if not infer_types or not rows.columns:
         return rows
-    columns = {name: F.col("`" + name.replace("`", "``") + "`") for name in rows.columns}
-    seen = rows.agg(*[F.bit_or(_kind_of(text)) for text in columns.values()]).first()
-    return rows.select(
-        [
-            READERS[_common_kind(Kind(kinds or Kind.WHOLE))](text).alias(name)
-            for (name, text), kinds in zip(columns.items(), seen, strict=True)
-        ]
-    )
+    # Kinds only add up, so what the first rows rule out need not be tried on all the others.
+    seen = _add_kinds(rows.limit(_PREVIEW_ROWS), dict.fromkeys(rows.columns, Kind(0)))
+    seen = _add_kinds(rows, seen)
+    return rows.select([READERS[_common_kind(kinds)](_column(name)).alias(name) for name, kinds in seen.items()])
 
 
 def split_line(line: Column, names: Sequence[str]) -> Column:
@@ -59,12 +58,26 @@ def split_line(line: Column, names: Sequence[str]) -> Column:
     return F.from_csv(line, schema.simpleString(), {**DIALECT, "columnNameOfCorruptRecord": MALFORMED})
 
 
-def _kind_of(text: Column) -> Column:
-    """The narrowest kind of one value; null for null."""
-    return F.coalesce(*[F.when(read(text).isNotNull(), int(kind)) for kind, read in READERS.items()])
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _add_kinds(rows: DataFrame, seen: Mapping[str, Kind]) -> dict[str, Kind]:
+    """The kinds of value in each column after these rows too. A column known to be text isn't read."""
+    undecided = {name: kinds for name, kinds in seen.items() if _common_kind(kinds) != Kind.TEXT}
+    if not undecided:
+        return dict(seen)
+    found = rows.agg(*[F.bit_or(_kind_of(_column(name), kinds)) for name, kinds in undecided.items()]).first()
+    return {**seen, **{name: seen[name] | Kind(kinds or 0) for name, kinds in zip(undecided, found, strict=True)}}
+
+
+def _kind_of(text: Column, seen: Kind) -> Column:
+    """The narrowest kind that fits one value and that its column could still get; null for null."""
+    possible = [kind for kind in Kind if _common_kind(seen | kind) == kind]
+    return F.coalesce(*[F.when(READERS[kind](text).isNotNull(), int(kind)) for kind in possible])
 
 
 def _common_kind(seen: Kind) -> Kind:
-    if seen in Kind.WHOLE | Kind.LONG_WHOLE | Kind.DECIMAL:
-        return max(seen)
+    if seen in NUMBERS:
+        return max(seen, default=Kind.WHOLE)
     return Kind.TIME if seen == Kind.TIME else Kind.TEXT

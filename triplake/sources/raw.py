@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from triplake.functions.file_names import file_month, file_year
+from triplake.functions.file_names import FileMonth, file_month, file_year, month_of_name
 from triplake.functions.times import utc_clock
 from triplake.operators.frames import union_all
 from triplake.schemas import INSTANT, LONG, STRING, WALL_CLOCK, empty_frame, schema_of
@@ -21,17 +21,15 @@ from triplake.sources.feeds import ALL_FEEDS, SRC_FILE, Feed
 from triplake.sources.storage import Location, escape_glob
 
 EXTENSION = ".parquet"
-MANIFEST_SCHEMA = schema_of(
-    feed=STRING, file_name=STRING, year=STRING, month=STRING, row_count=LONG, size_bytes=LONG
-)
+MANIFEST_SCHEMA = schema_of(feed=STRING, file_name=STRING, year=STRING, month=STRING, row_count=LONG, size_bytes=LONG)
 
 
-def raw_file_name(url: Column | str) -> Column:
-    """The plain name of the raw file to which the data file at ``url`` belongs."""
-    parent = F.substring_index(F.substring_index(url, "/", -2), "/", 1)
-    name = F.when(parent.endswith(EXTENSION), parent).otherwise(F.substring_index(url, "/", -1))
+def raw_file_name(url: str) -> Column:
+    """The plain name of the raw file to which the data file in the column ``url`` belongs."""
+    parent = f"substring_index(substring_index({url}, '/', -2), '/', 1)"
+    name = f"if(endswith({parent}, '{EXTENSION}'), {parent}, substring_index({url}, '/', -1))"
     # url_decode follows the rules of web forms, where a plus sign would be a space.
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.expr(f"url_decode(replace({name}, '+', '%2B'))")
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -74,6 +72,16 @@ class RawFolder:
             return self._read_mixed(feed, paths)
         return self._scan(feed.schema, paths)
 
+    def read_by_month(self, feed: Feed, files: Sequence[str]) -> DataFrame:
+        """The rows of some files with their ``year`` and ``month``, which are constants of one scan per month."""
+        months: dict[FileMonth, list[str]] = {(None, None): []}
+        for name in files:
+            months.setdefault(month_of_name(name), []).append(name)
+        return union_all(
+            self.read(feed, names).withColumns({"year": F.lit(year).cast(STRING), "month": F.lit(month).cast(STRING)})
+            for (year, month), names in months.items()
+        )
+
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed's rows as a stream."""
         return _with_file_name(stream_folder(self.spark, self.folder(feed).path, feed.schema, files_per_batch))

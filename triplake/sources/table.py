@@ -27,9 +27,13 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # A write pays per file as well as per byte, so even a small one is spread over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # A task of a large write has one or a few partitions. With a file open for each it need not sort its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the default INT96, this type has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Trips compress so well that a default row group holds millions, which a single task would have to read.
+_WRITE_OPTIONS = {"parquet.block.row.count.limit": "500000"}
 
 
 def as_is(rows: DataFrame) -> DataFrame:
@@ -138,7 +142,7 @@ class Table:
             arranged = (layout or self._rebalance)(rows).select(self.schema.names)
             self._check_types(arranged.schema)
             writer = arranged.write.format(self.format).mode(mode).partitionBy(*self.partition_by)
-            writer.option("partitionOverwriteMode", overwrite_scope).save(self.path)
+            writer.options(partitionOverwriteMode=overwrite_scope, **_WRITE_OPTIONS).save(self.path)
 
     def _check_types(self, offered: StructType) -> None:
         """Files of another type would be written without complaint and fail only when read."""

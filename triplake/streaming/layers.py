@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.hashing import FINGERPRINT, fingerprint
-from triplake.operators.frames import union_all
+from triplake.operators.frames import narrowed_to, union_all
 from triplake.plans.bronze import Bronze, with_file_month
 from triplake.plans.silver import PARTITION_COLUMNS, TRIPS_SCHEMA, clean, conform, trips_table
 from triplake.schemas import LONG, schema_of
@@ -64,7 +64,7 @@ def stream_first_seen_trips(raw: RawFolder, silver_root: str, options: StreamOpt
     def apply(batch: Batch) -> None:
         if journal := batch.journal_unless_applied(table):
             with cached(batch.rows.distinct()) as trips:
-                seen = table.read_partitions(table.partitions_of(trips))
+                seen = narrowed_to(table.read_partitions(table.partitions_of(trips)), trips, FINGERPRINT[:1])
                 journal.append(trips.join(seen, identity, "left_anti"), batch.progress)
 
     return start_stream(clean(union_all(fingerprinted(feed) for feed in PRICED_FEEDS)), options, apply)

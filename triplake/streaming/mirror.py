@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.times import date_key, month_key
 from triplake.operators.dedupe import latest_per_key
+from triplake.operators.frames import narrowed_to
 from triplake.plans.changes import CHANGES_SCHEMA, DELETE, QUARANTINE_SCHEMA, decoding, unusable, usable
 from triplake.plans.gold import DAILY_SCHEMA, daily_revenue_by_zone
 from triplake.plans.silver import COMMON_SCHEMA, clean
@@ -65,7 +67,7 @@ class TripMirror:
     def _superseding(self, changes: DataFrame) -> DataFrame:
         """Each trip's newest change if it is newer than the stored one, of which it notes month and date."""
         changes = with_id_bucket(changes, self._buckets)
-        stored = Neighbourhood.of(changes).read(self.latest)
+        stored = narrowed_to(Neighbourhood.of(changes).read(self.latest), changes, ["trip_id"])
         stored = stored.selectExpr("trip_id", "lsn AS old_lsn", "month AS old_month", "pickup_datetime AS old_pickup")
         return (
             latest_per_key(changes, ["trip_id"], ["lsn"])
@@ -91,8 +93,8 @@ class TripMirror:
             journal.replace_partitions(daily_revenue_by_zone(trips), batch.progress, touched)
 
     def _valid_trips_on(self, days: Collection[str], changes: DataFrame) -> DataFrame:
-        months = sorted({day.rpartition("-")[0] for day in days})
-        current = self._after(self.latest.read_or_empty().where(F.col("month").isin(months)), changes)
+        partitions = list(product(range(self._buckets), {day.rpartition("-")[0] for day in days}))
+        current = self._after(self.latest.read_partitions(partitions), changes)
         trips = clean(current.withColumn("total_amount", F.zeroifnull("total_amount")))
         return trips.where(F.col("pickup_date").isin(sorted(days)))
 
