@@ -9,6 +9,7 @@ import pytest
 from tests.builders import Stopped, at, data_files, land, stop_at, trip, write_parquet
 from tests.compare import assert_same_rows
 from triplake.plans.bronze import Appended, Bronze, append_new_files, ingest, month_summary, replace_months
+from triplake.quality.layers import bronze_stale_months
 from triplake.schemas import DOUBLE, INSTANT, INT, LONG, schema_of
 from triplake.sources.feeds import ALL_FEEDS, FHV, YELLOW
 from triplake.sources.raw import RawFolder
@@ -94,6 +95,26 @@ def test_files_of_different_schemas_load_into_one_table(spark, lake):
     assert_same_rows(bronze.read(YELLOW).select(narrow.names), [(2, *values[1:]), (3, None, None, None)])
 
 
+def test_columns_that_a_file_lacks_adds_or_retypes_are_reported(lake, raw):
+    land(lake, "2024-06", [trip()])
+    assert raw.schema_differences().isEmpty()
+    columns = {field.name.upper(): field.dataType for field in FHV.schema if field.name != "SR_Flag"}
+    write_parquet(f"{lake.raw}/fhv/a.parquet", [], schema_of(**columns | {"PULOCATIONID": INT, "new_fee": DOUBLE}))
+    expected = [("sr_flag", "bigint", None), ("pulocationid", "bigint", "int"), ("new_fee", None, "double")]
+    assert_same_rows(raw.schema_differences(), [("fhv", "a.parquet", *difference) for difference in expected])
+
+
+def test_a_republished_file_makes_its_month_stale_even_with_as_many_rows(spark, lake, raw):
+    bronze = Bronze(spark, lake.bronze)
+    names = [land(lake, f"2024-{month}", [trip(fare=1), trip(fare=2)]) for month in ("06", "07", "08")]
+    ingest(raw, bronze, [YELLOW])
+    Path(lake.raw, "yellow", names[0]).unlink()
+    land(lake, "2024-07", [trip(fare=2), trip(fare=1)])
+    land(lake, "2024-08", [trip(fare=1), trip(fare=2, passenger_count=3)])
+    months = bronze_stale_months(raw, bronze, [YELLOW]).drop("feed", "year")
+    assert_same_rows(months, [("06", 0, 2, False), ("07", 2, 2, False), ("08", 2, 2, True)])
+
+
 def test_the_manifest_lists_subfolders_odd_names_and_empty_files(lake, raw):
     odd = land(lake, "100%+[a] é_2024-06", [trip()] * 3)
     empty = land(lake, "backfill", [], FHV)

@@ -34,6 +34,7 @@ def run(spark, lake, database, capsys):
 
 def test_the_batch_stage_by_stage(run):
     assert "yellow_tripdata_2024-06.parquet" in run("manifest --raw {lake}/raw")
+    run("check-schemas --raw {lake}/raw")
     run("bronze --raw {lake}/raw --bronze {lake}/bronze")
     run("silver --bronze {lake}/bronze --silver {lake}/silver")
     run("gold --silver {lake}/silver --gold {lake}/gold")
@@ -75,6 +76,8 @@ def test_streams_and_change_jobs(spark, run, lake):
     run("stream-hourly-demand --raw {lake}/raw --gold {lake}/gold --checkpoint {lake}/progress/a --files-per-batch 1")
     run("stream-mirror --messages {lake}/raw/trip_changes --target {lake}/live --checkpoint {lake}/progress/b")
     run("decode-changes --messages {lake}/raw/trip_changes --target {lake}/live")
+    assert "yellow" in run("trips-as-of --decoded {lake}/live --moment '2024-06-03 09:00'")
+    assert "yellow" not in run("trips-as-of --decoded {lake}/live --moment '2024-06-03 08:59:59'")
     tables = {"gold/hourly_demand_by_zone": 2, "live/latest_changes": 1, "live/history": 2}
     assert {name: spark.read.parquet(f"{lake.root}/{name}").count() for name in tables} == tables
 

@@ -5,12 +5,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import Stopped, land, silver, stop_at, trip
+from tests.builders import Stopped, data_files, land, silver, stop_at, trip
 from tests.compare import assert_same_rows
 from triplake.plans.daily_batch import StageFailed, layer_totals, registered_totals, run_daily_batch, run_stages
 from triplake.plans.gold import DAILY, HOURLY
 from triplake.plans.silver import trips_table
 from triplake.sources.feeds import FHV
+from triplake.sources.journal import Journal
 from triplake.sources.table import Table, as_is
 
 
@@ -57,3 +58,16 @@ def test_a_write_whose_last_task_fails_leaves_no_rows(spark, lake):
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.overwrite(failing, as_is)
     assert table.read().isEmpty()
+
+
+def test_an_incremental_run_follows_a_full_one_and_catches_up_a_gold_table_that_fell_behind(spark, lake, database):
+    land(lake, "2024-06", [trip(), trip("2024-06-04")])
+    run_daily_batch(spark, lake, database)
+    untouched = data_files(lake.root, "month=06") | data_files(lake.root, "2024-06-04")
+    land(lake, "2024-07", [trip(), trip("2024-07-01")])
+    with stop_at(Journal, "merge", after=1), pytest.raises(StageFailed, match="gold"):
+        run_daily_batch(spark, lake, database, incremental=True)
+    run_daily_batch(spark, lake, database, incremental=True)
+    trips = {"2024-06-03": 2, "2024-06-04": 1, "2024-07-01": 1}
+    assert_same_rows(registered_totals(spark, database), [(day, "yellow", n, 10.0 * n, n) for day, n in trips.items()])
+    assert untouched < data_files(lake.root)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.builders import Stopped, data_files, land, stop_at, trip
 from tests.compare import assert_same_rows
@@ -58,6 +62,21 @@ def test_new_files_are_merged_once_with_means_weighted_by_trips(spark, lake, raw
     assert data_files(lake.gold, "2024-06-04") == other_day
 
 
+def test_a_rebuild_keeps_the_old_figures_until_the_new_are_ready_and_then_none_of_them(spark, lake, raw):
+    land(lake, "2024-06", [trip("2024-06-03"), trip("2024-06-04")])
+    build(raw, lake)
+    old_files = data_files(lake.gold)
+    (trips_file,) = data_files(lake.silver, "2024-06-04")
+    Path(lake.silver, trips_file).write_text("made-up damage")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        build_gold(spark, lake.silver, lake.gold)
+    assert data_files(lake.gold) == old_files
+    land(lake, "2024-06", [trip("2024-06-04")] * 2)
+    build(raw, lake)
+    for table in gold_tables(spark, lake.gold):
+        assert_same_rows(table.read().select("pickup_date", "trips"), [("2024-06-04", 2)])
+
+
 @pytest.fixture
 def reissued(lake, raw):
     """A July file whose second edition keeps one day, corrects one, withdraws two and adds one."""

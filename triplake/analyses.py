@@ -49,6 +49,7 @@ INPUTS: dict[Callable[..., DataFrame], tuple[str, ...]] = {
     summaries.stratified_trip_sample: ("trips",),
     layers.table_quality_checks: ("trips", "daily", "hourly", "zones"),
     layers.layer_reconciliation: ("bronze", "trips", "daily", "hourly"),
+    layers.bronze_stale_months: ("raw", "bronze"),
     deliveries.late_rows_by_file: ("raw",),
     deliveries.feed_missing_days: ("raw",),
     deliveries.monthly_distance_drift: ("trips",),

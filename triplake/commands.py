@@ -63,10 +63,15 @@ def _choose(name: str, known: Mapping[str, Callable]) -> Callable:
 
 @command
 def daily(
-    spark: SparkSession, lake: str, database: str = DEFAULT_DATABASE, retries: int = 1, mixed_schemas: bool = False
+    spark: SparkSession,
+    lake: str,
+    database: str = DEFAULT_DATABASE,
+    retries: int = 1,
+    new_files_only: bool = False,
+    mixed_schemas: bool = False,
 ) -> None:
-    """Run bronze, silver, gold and register over the raw files in LAKE/raw."""
-    daily_batch.run_daily_batch(spark, Lake(lake), database, retries, mixed_schemas)
+    """Run bronze, silver, gold and register over all raw files in LAKE/raw, or over the new ones only."""
+    daily_batch.run_daily_batch(spark, Lake(lake), database, retries, new_files_only, mixed_schemas)
     _show(daily_batch.layer_totals(spark, Lake(lake), database).orderBy("table_name", "service_type"))
 
 
@@ -134,9 +139,8 @@ def gold(spark: SparkSession, silver: str, gold: str) -> None:
 @command
 def gold_merge(spark: SparkSession, raw: str, gold: str, mixed_schemas: bool = False) -> None:
     """Merge the trips of newly landed raw files into both gold tables."""
-    source = RawFolder(spark, raw, mixed_schemas)
-    print(f"Merged into the daily table: {incremental.merge_daily_gold(source, gold)}")
-    print(f"Merged into the hourly table: {incremental.merge_hourly_gold(source, gold)}")
+    into_daily, into_hourly = incremental.merge_gold(RawFolder(spark, raw, mixed_schemas), gold)
+    print(f"Merged into the daily table: {into_daily}\nMerged into the hourly table: {into_hourly}")
 
 
 @command
@@ -177,6 +181,14 @@ def check_layers(spark: SparkSession, lake: str) -> int:
         return 0 if unbalanced.isEmpty() else 1
 
 
+@command
+def check_schemas(spark: SparkSession, raw: str, feeds: Sequence[Feed] = ALL_FEEDS) -> int:
+    """Print the columns in which raw files differ from their feed's schema. Exits with 1 if there are any."""
+    differences = RawFolder(spark, raw).schema_differences(feeds)
+    _show(differences)
+    return 0 if differences.isEmpty() else 1
+
+
 @command
 def check_write(spark: SparkSession, target: str) -> None:
     """Prove that storage works by replacing the table TARGET with two rows and reading them back."""
@@ -272,8 +284,14 @@ def orders_upsert(spark: SparkSession, lines: str, target: str, buckets: int = o
 @command
 def decode_changes(spark: SparkSession, messages: str, target: str) -> None:
     """Rebuild the change, quarantine and history tables under TARGET from change messages."""
-    changes.store_changes(spark.read.schema(MESSAGES_SCHEMA).parquet(messages), target)
-    changes.build_history(spark, target)
+    stored, _ = changes.store_changes(spark.read.schema(MESSAGES_SCHEMA).parquet(messages), target)
+    changes.build_history(stored.read(), target)
+
+
+@command
+def trips_as_of(spark: SparkSession, decoded: str, moment: str, output: str = "") -> None:
+    """Show the live trips as they stood at a UTC time, from the folder that decode-changes wrote."""
+    _deliver(changes.trips_as_of(changes.changes_table(spark, decoded).read(), moment), output)
 
 
 @command

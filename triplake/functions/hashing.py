@@ -20,6 +20,11 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({int(seed)}L, {parts})")
 
 
+def summable_hash(columns: Sequence[str]) -> Column:
+    """A row hash whose sum can't overflow. Two sets of rows with the same sum are all but certainly equal."""
+    return row_hash(columns).cast("decimal(28, 0)")
+
+
 def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
     """128 bits in two columns that stand in for a wide row, even among trillions of others."""
     return {name: row_hash(columns, seed) for seed, name in enumerate(FINGERPRINT)}

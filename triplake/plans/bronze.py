@@ -140,7 +140,7 @@ def bronze_append_new_files_query(spark: SparkSession, data_dir: str) -> DataFra
     runs = []
     for run_no, landed in enumerate([ClosedMonths(dataset), dataset, dataset], start=1):
         appended = append_new_files(landed, bronze)
-        stored = concurrently(spark, lambda feed: bronze.table(feed).read_or_empty().count(), ALL_FEEDS)
+        stored = concurrently(spark, lambda feed: bronze.read(feed).count(), ALL_FEEDS)
         runs += [(run_no, *added, rows) for added, rows in zip(appended, stored, strict=True)]
     schema = schema_of(run_no=INT, feed=STRING, files_added=LONG, rows_added=LONG, rows_stored=LONG)
     return local_frame(spark, runs, schema)

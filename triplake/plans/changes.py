@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from triplake.functions.json_fields import PARSER_SETTINGS, is_complete_object, object_field, parse_object
 from triplake.functions.parsing import evaluated_once
 from triplake.functions.times import utc_instant
+from triplake.operators.dedupe import latest_per_key
 from triplake.operators.frames import union_all
 from triplake.operators.ordered import scan_in_order
 from triplake.plans.silver import COMMON_SCHEMA
-from triplake.schemas import BOOLEAN, INSTANT, INT, LONG, STRING, schema_of
+from triplake.schemas import BOOLEAN, INSTANT, INT, LONG, STRING, WALL_CLOCK, schema_of
 from triplake.scratch import cached, new_folder
 from triplake.session import concurrently, using_settings
 from triplake.sources.dataset import Dataset
@@ -104,13 +105,31 @@ def version_history(changes: DataFrame, rows_per_slice: int | None = None) -> Da
     return scanned.where(is_version).withColumns(periods).select(HISTORY_SCHEMA.names)
 
 
-def build_history(spark: SparkSession, root: str) -> Table:
-    """Replace the history table under ``root`` with the versions in the stored change table."""
-    history = Table(spark, f"{root}/history", HISTORY_SCHEMA)
-    history.overwrite(version_history(changes_table(spark, root).read()))
+def build_history(changes: DataFrame, root: str) -> Table:
+    """Replace the history table under ``root`` with the versions in a stored change table."""
+    history = Table(changes.sparkSession, f"{root}/history", HISTORY_SCHEMA)
+    history.overwrite(version_history(changes))
     return history
 
 
+def remaining_trips(latest_changes: DataFrame) -> DataFrame:
+    """The trips whose latest change isn't a delete, uncleaned, each with the change that last set it."""
+    return latest_changes.where(F.col("op") != DELETE).select("trip_id", "lsn", "changed_at", *COMMON_SCHEMA.names)
+
+
+def trips_as_of(changes: DataFrame, moment: str) -> DataFrame:
+    """The live table as it stood at a UTC time such as ``2024-08-01 06:00``, to reproduce a report made then."""
+    made_by_then = changes.where(F.col("changed_at") <= utc_instant(F.lit(moment).cast(WALL_CLOCK)))
+    return remaining_trips(latest_per_key(made_by_then, ["trip_id"], ["lsn"]))
+
+
+def _stored_changes(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    table = changes_table(spark, root)
+    with decoding(Dataset(spark, data_dir).change_messages()) as decoded:
+        table.overwrite(usable(decoded).distinct())
+    return table.read()
+
+
 def change_feed_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct change message with its status and typed trip columns, as stored."""
     changes, quarantine = store_changes(Dataset(spark, data_dir).change_messages(), new_folder(spark, "changes"))
@@ -121,6 +140,9 @@ def change_feed_decode_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions of every live trip, with the period in which each held."""
     root = new_folder(spark, "changes")
-    with decoding(Dataset(spark, data_dir).change_messages()) as decoded:
-        changes_table(spark, root).overwrite(usable(decoded).distinct())
-    return build_history(spark, root).read()
+    return build_history(_stored_changes(spark, data_dir, root), root).read()
+
+
+def trips_as_of_query(spark: SparkSession, data_dir: str, moment: str = "2024-08-01") -> DataFrame:
+    """The live trips as they stood at an earlier moment, before later corrections and deletes."""
+    return trips_as_of(_stored_changes(spark, data_dir, new_folder(spark, "changes")), moment)

@@ -1,7 +1,8 @@
 """The daily batch: raw files to bronze, silver, gold and the catalog.
 
-Every stage replaces what it writes, and Spark shows a write's files only once all its tasks have
-succeeded. So a stage can be retried, and a stopped batch restarted, without any clean-up.
+A stage either replaces what it writes or records which files it has taken in, and Spark shows a
+write's files only once all its tasks have succeeded. So a stage can be retried, and a stopped batch
+restarted, without any clean-up.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 
 from triplake.lake import Lake
 from triplake.operators.frames import union_all
-from triplake.plans.bronze import Bronze, ingest
-from triplake.plans.catalog import DEFAULT_DATABASE, quoted, register_gold
+from triplake.plans.bronze import Bronze, append_new_files, ingest
+from triplake.plans.catalog import DEFAULT_DATABASE, quoted, register_gold, scratch_database
 from triplake.plans.gold import DAILY, HOURLY, build_gold
+from triplake.plans.incremental import merge_gold, refresh_silver
 from triplake.plans.silver import build_silver, trips_table
-from triplake.sources.feeds import ALL_FEEDS
+from triplake.sources.dataset import Dataset
+from triplake.sources.feeds import ALL_FEEDS, FeedFiles
 from triplake.sources.raw import RawFolder
+from triplake.sources.views import ClosedMonths
 
 log = logging.getLogger(__name__)
 
@@ -34,21 +38,33 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def daily_stages(
-    spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE, mixed_schemas: bool = False
-) -> dict[str, Stage]:
-    """The stages by name, in order. Each reads only what the one before it stored."""
+def rebuilding_stages(source: FeedFiles, lake: Lake, database: str = DEFAULT_DATABASE) -> dict[str, Stage]:
+    """The stages that build all layers anew, in order. Each reads only what the one before it stored."""
+    spark = source.spark
     bronze = Bronze(spark, lake.bronze)
     return {
-        "bronze": lambda: ingest(RawFolder(spark, lake.raw, mixed_schemas), bronze),
+        "bronze": lambda: ingest(source, bronze),
         "silver": lambda: build_silver(bronze, lake.silver),
         "gold": lambda: build_gold(spark, lake.silver, lake.gold),
         "register": lambda: register_gold(spark, lake.gold, database),
     }
 
 
+def incremental_stages(source: FeedFiles, lake: Lake, database: str = DEFAULT_DATABASE) -> dict[str, Stage]:
+    """The stages that reach the same tables by reading only new files, at a cost that doesn't grow with the lake."""
+    spark = source.spark
+    return {
+        "bronze": lambda: append_new_files(source, Bronze(spark, lake.bronze)),
+        "silver": lambda: refresh_silver(source, lake.silver),
+        "gold": lambda: merge_gold(source, lake.gold),
+        "register": lambda: register_gold(spark, lake.gold, database),
+    }
+
+
 def run_stages(stages: Mapping[str, Stage], retries: int = 1) -> None:
     """Run stages one after another, and stop at the first that still fails after its retries."""
+    if retries < 0:
+        raise ValueError("The number of retries can't be negative.")
     for name, stage in stages.items():
         for attempt in range(retries + 1):
             try:
@@ -63,10 +79,16 @@ def run_stages(stages: Mapping[str, Stage], retries: int = 1) -> None:
 
 
 def run_daily_batch(
-    spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE, retries: int = 1, mixed_schemas: bool = False
+    spark: SparkSession,
+    lake: Lake,
+    database: str = DEFAULT_DATABASE,
+    retries: int = 1,
+    incremental: bool = False,
+    mixed_schemas: bool = False,
 ) -> None:
-    """Build all layers from the lake's raw files and register the gold tables in ``database``."""
-    run_stages(daily_stages(spark, lake, database, mixed_schemas), retries)
+    """Bring all layers up to date with the lake's raw files and register the gold tables in ``database``."""
+    stages = incremental_stages if incremental else rebuilding_stages
+    run_stages(stages(RawFolder(spark, lake.raw, mixed_schemas), lake, database), retries)
 
 
 def layer_totals(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -103,3 +125,12 @@ def registered_totals(spark: SparkSession, database: str = DEFAULT_DATABASE) ->
         .groupBy("pickup_date", "service_type")
         .agg(*[F.sum(name).alias(name) for name in ("trips", "revenue", "hourly_trips")])
     )
+
+
+def daily_batch_incremental_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table holds after two incremental runs: one over the closed months and one over all files."""
+    dataset, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    database = scratch_database(spark, lake)
+    for landed in (ClosedMonths(dataset), dataset):
+        run_stages(incremental_stages(landed, lake, database))
+    return layer_totals(spark, lake, database)

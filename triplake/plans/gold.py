@@ -11,7 +11,7 @@ from triplake.functions.numbers import weighted_mean
 from triplake.functions.times import utc_date
 from triplake.lake import Lake
 from triplake.operators.frames import Transform
-from triplake.plans.loaded_files import loaded_files, record_files
+from triplake.plans.loaded_files import holding, loaded_files
 from triplake.plans.silver import PARTITION_COLUMNS, build_silver, dataset_trips, trips_table
 from triplake.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from triplake.scratch import cached
@@ -104,12 +104,13 @@ def write_gold(trips: DataFrame, gold_root: str, write: Callable[[Table, DataFra
 
 
 def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
-    """Replace both gold tables with the figures of the stored silver table."""
+    """Replace both gold tables with the figures of the stored silver table.
+
+    Dashboards go on reading the old figures meanwhile, and keep them if the job fails.
+    """
     silver = trips_table(spark, silver_root)
-    files = loaded_files(Journal(silver))
-    write_gold(silver.read(), gold_root)
-    for table in gold_tables(spark, gold_root):
-        record_files(table, files)
+    progress = holding(loaded_files(Journal(silver)))
+    write_gold(silver.read(), gold_root, lambda table, rows: Journal(table).replace_all(rows, progress))
 
 
 def dataset_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from triplake.plans.gold import (
 from triplake.plans.loaded_files import FilesByFeed, new_files
 from triplake.plans.silver import PARTITION_COLUMNS, build_silver, clean, conform, daily_totals, trips_table
 from triplake.scratch import cut_lineage
+from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import FEEDS_BY_NAME, PRICED_FEEDS, FeedFiles
 from triplake.sources.journal import Journal
@@ -48,6 +49,11 @@ def merge_hourly_gold(source: FeedFiles, gold_root: str) -> FilesByFeed:
     return _merge(source, hourly_table(source.spark, gold_root), hourly_demand_by_zone, combine_hours)
 
 
+def merge_gold(source: FeedFiles, gold_root: str) -> list[FilesByFeed]:
+    """Bring both gold tables up to date. Each keeps its own record, so either may be ahead after a failure."""
+    return concurrently(source.spark, lambda merge: merge(source, gold_root), (merge_daily_gold, merge_hourly_gold))
+
+
 def _merge(source: FeedFiles, table: Table, summarise: Transform, combine: Transform) -> FilesByFeed:
     journal = Journal(table)
     files, progress = new_files(journal, source, PRICED_FEEDS)
@@ -80,12 +86,12 @@ def gold_incremental_merge_query(spark: SparkSession, data_dir: str) -> DataFram
     dataset, lake = Dataset(spark, data_dir), Lake.scratch(spark)
     table = daily_table(spark, lake.gold)
     merge_daily_gold(ClosedMonths(dataset), lake.gold)
-    before = cut_lineage(table.read_or_empty().select(*DAILY_KEYS, F.col("trips").alias("trips_before")))
+    before = cut_lineage(table.read().select(*DAILY_KEYS, F.col("trips").alias("trips_before")))
     merge_daily_gold(dataset, lake.gold)
     action = (
         F.when(F.col("trips_before").isNull(), "inserted")
         .when(F.col("trips_before") == F.col("trips"), "unchanged")
         .otherwise("updated")
     )
-    merged = join_null_safe(table.read_or_empty(), before, DAILY_KEYS, "left")
+    merged = join_null_safe(table.read(), before, DAILY_KEYS, "left")
     return merged.withColumn("merge_action", action).drop("trips_before")

@@ -28,12 +28,17 @@ def files_in(source: FeedReader, feeds: Sequence[Feed]) -> FilesByFeed | None:
     return None if None in names else {feed.name: found for feed, found in zip(feeds, names, strict=True)}
 
 
-def record_files(table: Table, files: FilesByFeed | None) -> None:
-    Journal(table).record({"files": files})
+def holding(files: FilesByFeed | None) -> Progress:
+    """The progress to record for a table that holds the rows of exactly these files."""
+    return {"files": files}
 
 
 def new_files(journal: Journal, source: FeedFiles, feeds: Sequence[Feed]) -> tuple[FilesByFeed, Progress]:
-    """The landed files that a table lacks, and the progress to record along with their rows."""
+    """The landed files that a table lacks, and the progress to record along with their rows.
+
+    A table that doesn't exist yet is made, so that it reads as empty if no file has landed.
+    """
+    journal.table.location.make_folder()
     loaded = loaded_files(journal)
     if loaded is None:
         raise RuntimeError(f"It isn't known which files {journal.table.path} holds. Rebuild it first.")
@@ -43,7 +48,7 @@ def new_files(journal: Journal, source: FeedFiles, feeds: Sequence[Feed]) -> tup
         if (lacking := sorted(set(landed).difference(loaded.get(feed, ()))))
     }
     after = {feed: sorted([*loaded.get(feed, ()), *names]) for feed, names in missing.items()}
-    return missing, {"files": {**loaded, **after}}
+    return missing, holding(loaded | after)
 
 
 @contextmanager
@@ -54,11 +59,11 @@ def replacing_months(table: Table, feed: Feed, files: Collection[str]) -> Iterat
     """
     journal = Journal(table)
     loaded = _recorded(journal, journal.progress())
-    journal.record({"files": loaded, "unfinished": True})
+    journal.record(holding(loaded) | {"unfinished": True})
     yield
     if loaded is not None:
         loaded[feed.name] = sorted([*outside_months(loaded.get(feed.name, ()), files), *files])
-    journal.record({"files": loaded})
+    journal.record(holding(loaded))
 
 
 def outside_months(names: Collection[str], files: Collection[str]) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.file_names import month_of_name
-from triplake.functions.hashing import row_hash
+from triplake.functions.hashing import summable_hash
 from triplake.functions.times import around_days, date_key, day_number
 from triplake.lake import Lake
 from triplake.operators.frames import collect_bounded, union_all
@@ -85,7 +85,7 @@ def _changed_days(old: DataFrame, new: DataFrame) -> list[_ChangedDay]:
     sides = union_all([old.withColumn("side", F.lit(-1)), new.withColumn("side", F.lit(1))])
     days = sides.groupBy("pickup_date").agg(
         F.sum("side").alias("count_change"),
-        F.sum(row_hash(COMMON_SCHEMA.names).cast("decimal(20, 0)") * F.col("side")).alias("hash_change"),
+        F.sum(summable_hash(COMMON_SCHEMA.names) * F.col("side")).alias("hash_change"),
         (F.max("side") == 1).alias("has_new_trips"),
     )
     differing = days.where("count_change != 0 OR hash_change != 0")

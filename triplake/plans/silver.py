@@ -11,10 +11,11 @@ from triplake.functions.times import date_key, epoch_seconds, utc_clock, utc_ins
 from triplake.lake import Lake
 from triplake.operators.frames import union_all
 from triplake.plans.bronze import Bronze, ingest
-from triplake.plans.loaded_files import files_in, record_files
+from triplake.plans.loaded_files import files_in, holding
 from triplake.schemas import DOUBLE, INSTANT, INT, LONG, STRING, schema_of
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import ALL_FEEDS, PRICED_FEEDS, SRC_FILE, Feed, FeedFiles, FeedReader
+from triplake.sources.journal import Journal
 from triplake.sources.table import Table
 
 # The longest trip that is believed, in miles and in minutes. Both bounds are inclusive.
@@ -168,7 +169,7 @@ def build_silver(source: FeedReader, silver_root: str, feeds: Sequence[Feed] = P
     table = trips_table(source.spark, silver_root)
     files = files_in(source, feeds)
     table.overwrite(clean_trips(source, feeds))
-    record_files(table, files)
+    Journal(table).record(holding(files))
     return table
 
 

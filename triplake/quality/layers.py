@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.functions.hashing import summable_hash
 from triplake.functions.numbers import sum_if, to_cents
 from triplake.functions.times import date_key
 from triplake.operators.frames import broadcast_if_small, union_all
 from triplake.operators.zones import with_zone_columns
+from triplake.plans.bronze import with_file_month
 from triplake.plans.gold import DAILY_KEYS, HOURLY_KEYS, dataset_daily, dataset_hourly
 from triplake.plans.silver import conform, dataset_trips, rejection_reason
 from triplake.sources.dataset import Dataset
-from triplake.sources.feeds import PRICED_FEEDS, YELLOW, FeedReader
+from triplake.sources.feeds import ALL_FEEDS, PRICED_FEEDS, YELLOW, Feed, FeedFiles, FeedReader
 from triplake.sources.views import WithReissue
 
 # When a silver row fails each check.
@@ -82,6 +84,27 @@ def layer_reconciliation(bronze: FeedReader, trips: DataFrame, daily: DataFrame,
     return layers.groupBy(keys).agg(*counts).withColumn("balanced", F.expr(balanced))
 
 
+def bronze_stale_months(raw: FeedFiles, bronze: FeedReader, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+    """Each feed's rows per month in the raw files and in bronze, and whether the two differ in any row.
+
+    Incremental loads know a file by its name and so miss one that is published again. Sums of row
+    hashes find it without shuffling a row. A month whose raw files were archived isn't stale.
+    """
+
+    def hashed(rows: DataFrame, feed: Feed, side: int) -> DataFrame:
+        filed = rows if "month" in rows.columns else with_file_month(rows)
+        columns = {"feed": F.lit(feed.name), "side": F.lit(side), "hash": summable_hash(feed.schema.names)}
+        return filed.withColumns(columns).select(*columns, "year", "month")
+
+    layers = {1: raw, -1: bronze}
+    sides = union_all(hashed(layer.read(feed), feed, side) for side, layer in layers.items() for feed in feeds)
+    return sides.groupBy("feed", "year", "month").agg(
+        F.expr("count_if(side = 1) AS raw_rows"),
+        F.expr("count_if(side = -1) AS bronze_rows"),
+        F.expr("max(side) = 1 AND (sum(side) != 0 OR sum(hash * side) != 0) AS is_stale"),
+    )
+
+
 def table_quality_checks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten data-quality checks on the silver and gold rows, and how many rows fail each."""
     trips, zones = dataset_trips(spark, data_dir), Dataset(spark, data_dir).zones()
@@ -93,3 +116,9 @@ def layer_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, trips = Dataset(spark, data_dir), dataset_trips(spark, data_dir)
     bronze = WithReissue(dataset, dataset.reissued(), YELLOW)
     return layer_reconciliation(bronze, trips, dataset_daily(spark, data_dir), dataset_hourly(spark, data_dir))
+
+
+def bronze_stale_months_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that bronze must load again once the reissued yellow files have replaced their namesakes."""
+    dataset = Dataset(spark, data_dir)
+    return bronze_stale_months(WithReissue(dataset, dataset.reissued(), YELLOW), dataset)

@@ -73,6 +73,14 @@ class Journal:
             emptied = set(scope) - self.table.partitions_of(staging.read()) if scope else ()
             self._commit(work, {"action": "replace", "progress": progress, "emptied": list(emptied)}, layout)
 
+    def replace_all(self, rows: DataFrame, progress: Progress) -> None:
+        """Replace the whole table. Unlike a plain overwrite, this leaves the old rows until the new are ready."""
+        if self.table.format in FILE_FORMATS and self.table.has_data():
+            self.replace_partitions(rows, progress, scope=self.table.partitions_of(self.table.read()))
+        else:
+            self.table.overwrite(rows)
+            self.record(progress)
+
     def merge(self, rows: DataFrame, combine: Transform, progress: Progress) -> None:
         """Upsert: rewrite the partitions that ``rows`` touch as ``combine`` of stored and new rows."""
         with cached(rows):

@@ -15,13 +15,14 @@ from pyspark.sql.types import StructField, StructType
 from triplake.functions.file_names import FileMonth, file_month, file_year, month_of_name
 from triplake.functions.times import utc_clock
 from triplake.operators.frames import union_all
-from triplake.schemas import INSTANT, LONG, STRING, WALL_CLOCK, empty_frame, schema_of
+from triplake.schemas import INSTANT, LONG, STRING, WALL_CLOCK, empty_frame, local_frame, schema_of
 from triplake.session import concurrently
 from triplake.sources.feeds import ALL_FEEDS, SRC_FILE, Feed
 from triplake.sources.storage import Location, escape_glob
 
 EXTENSION = ".parquet"
 MANIFEST_SCHEMA = schema_of(feed=STRING, file_name=STRING, year=STRING, month=STRING, row_count=LONG, size_bytes=LONG)
+DIFFERENCES_SCHEMA = schema_of(feed=STRING, file_name=STRING, column_name=STRING, feed_type=STRING, file_type=STRING)
 
 
 def raw_file_name(url: str) -> Column:
@@ -91,6 +92,22 @@ class RawFolder:
         measured = [self._measure(feed, paths) for feed in feeds if (paths := self._paths(feed))]
         return union_all([empty_frame(self.spark, MANIFEST_SCHEMA), *measured])
 
+    def schema_differences(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+        """The columns that a raw file lacks, adds or types otherwise than its feed. A load would drop added ones."""
+        differences = []
+        for feed in feeds:
+            names, declared = self.file_names(feed), _types_by_name(feed.schema)
+            for name, stored in zip(names, map(_types_by_name, self._schemas(self._paths(feed, names))), strict=True):
+                differences += [
+                    (feed.name, name, column, declared.get(column), stored.get(column))
+                    for column in declared | stored
+                    if declared.get(column) != stored.get(column)
+                ]
+        return local_frame(self.spark, differences, DIFFERENCES_SCHEMA)
+
+    def _schemas(self, paths: list[str]) -> list[StructType]:
+        return concurrently(self.spark, lambda path: self._reader().parquet(path).schema, paths)
+
     def _measure(self, feed: Feed, paths: list[str]) -> DataFrame:
         url = F.col("_metadata.file_path").alias("url")
         sizes = self._reader().format("binaryFile").load(paths).select(url, "length")
@@ -115,9 +132,8 @@ class RawFolder:
 
     def _read_mixed(self, feed: Feed, paths: list[str]) -> DataFrame:
         """One scan per distinct schema, each brought to the feed's names and types."""
-        schemas = concurrently(self.spark, lambda path: self._reader().parquet(path).schema, paths)
         paths_by_schema: dict[StructType, list[str]] = {}
-        for path, schema in zip(paths, schemas, strict=True):
+        for path, schema in zip(paths, self._schemas(paths), strict=True):
             paths_by_schema.setdefault(schema, []).append(path)
         return union_all(
             self._scan(schema, group).select(*[_coerce(field, schema) for field in feed.schema], SRC_FILE)
@@ -139,6 +155,10 @@ def _with_file_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SRC_FILE, raw_file_name("_metadata.file_path"))
 
 
+def _types_by_name(schema: StructType) -> dict[str, str]:
+    return {field.name.lower(): field.dataType.simpleString() for field in schema}
+
+
 def _coerce(wanted: StructField, stored: StructType) -> Column:
     """A feed column from a file that may spell it in another case, type it otherwise or lack it."""
     spellings = [field for field in stored if field.name.lower() == wanted.name.lower()]

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from triplake.functions.times import date_key, month_key
 from triplake.operators.dedupe import latest_per_key
 from triplake.operators.frames import narrowed_to
-from triplake.plans.changes import CHANGES_SCHEMA, DELETE, QUARANTINE_SCHEMA, decoding, unusable, usable
+from triplake.plans.changes import CHANGES_SCHEMA, QUARANTINE_SCHEMA, decoding, remaining_trips, unusable, usable
 from triplake.plans.gold import DAILY_SCHEMA, daily_revenue_by_zone
-from triplake.plans.silver import COMMON_SCHEMA, clean
+from triplake.plans.silver import clean
 from triplake.schemas import INT, STRING, schema_of
 from triplake.scratch import cached
 from triplake.sources.journal import Journal
@@ -42,9 +42,8 @@ class TripMirror:
         self.revenue = Table(spark, f"{root}/live_daily_revenue", DAILY_SCHEMA, ("pickup_date",))
 
     def trips(self) -> DataFrame:
-        """The trips that exist now, uncleaned, each with the change that last set it."""
-        remaining = self.latest.read_or_empty().where(F.col("op") != DELETE)
-        return remaining.select("trip_id", "lsn", "changed_at", *COMMON_SCHEMA.names)
+        """The trips that exist now."""
+        return remaining_trips(self.latest.read_or_empty())
 
     def follow(self, messages: DataFrame, options: StreamOptions, keep_revenue: bool = False) -> StreamingQuery:
         """Apply a stream of change messages, and with ``keep_revenue`` maintain the revenue table too."""
