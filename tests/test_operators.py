@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from statistics import median_low
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows, plan_of, records_of, rows_of
 from triplake.operators.dedupe import any_per_key, latest_per_key
-from triplake.operators.frames import broadcast_if_small, collect_bounded, join_null_safe
+from triplake.operators.frames import broadcast_if_small, collect_bounded, join_null_safe, narrowed_to
 from triplake.operators.ordered import scan_in_order
 from triplake.operators.ranks import exact_percentile, interpolated_percentile, with_cumulative_counts
 from triplake.operators.sampling import stratified_sample
@@ -60,6 +61,11 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, max_rows, is_broadca
         assert joined.count() == 10
 
 
+@pytest.mark.parametrize(("max_rows", "kept"), [(10, 10), (9, 100)])
+def test_stored_rows_are_narrowed_only_by_a_batch_within_the_bound(spark, max_rows, kept):
+    assert narrowed_to(spark.range(100), spark.range(10), ["id"], max_rows).count() == kept
+
+
 def test_null_keys_match_in_a_null_safe_join(spark):
     rows = table(spark, [(None, 1, 1.0), (2, 2, 2.0)])
     assert_same_rows(join_null_safe(rows.drop("value"), rows.drop("place"), ["key"]), rows)
@@ -96,6 +102,18 @@ def test_percentiles_from_histograms_are_exact(spark, percent):
     assert_same_rows(counted.groupBy("key").agg(interpolated_percentile("value", percent)), interpolated)
 
 
+def test_a_bucket_crowded_with_distinct_values_is_divided_until_it_can_be_sorted(spark):
+    groups = {
+        None: [10.0, 10.001, *(10.0005 + step * 1e-13 for step in range(200))],
+        1: [step * 5e-324 for step in range(1, 40)],
+        2: [1.7e308 + step * 1e300 for step in range(40)],
+        3: [1.0, 2.0, 3.0],
+    }
+    histogram = table(spark, [(key, 0, v) for key, group in groups.items() for v in group * 2]).groupBy("key", "value")
+    medians = exact_percentile(histogram.count(), ["key"], "value", 50, max_sorted=5)
+    assert set(rows_of(medians)) == {(key, median_low(group), 2 * len(group)) for key, group in groups.items()}
+
+
 def test_a_sample_has_the_exact_size_and_weight_in_every_stratum(spark):
     rows = skewed_rows([None, *range(30)]) + [(7, 1, None)] * 300
     sample = rows_of(stratified_sample(table(spark, rows), ["key"], one_in=7))

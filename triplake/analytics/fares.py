@@ -10,7 +10,6 @@ from triplake.functions.times import month_key
 from triplake.operators.frames import broadcast_if_small
 from triplake.operators.ranks import exact_percentile
 from triplake.plans.silver import ROUTE, clean_trips, dataset_trips, with_known_route
-from triplake.scratch import cut_lineage
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import FHVHV, TAXI_FEEDS, FeedReader
 
@@ -91,7 +90,7 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 3, factor: float = 2.
     """Paid trips whose fare is over ``factor`` times above or below the median of their service and route."""
     keys = ["service_type", *ROUTE]
     paid = with_known_route(trips).where(is_positive_finite("fare_amount"))
-    medians = cut_lineage(
+    medians = (
         exact_percentile(paid.groupBy(*keys, "fare_amount").count(), keys, "fare_amount", 50)
         .withColumnsRenamed({"percentile": "median_fare", "total": "route_trips"})
         .where(F.col("route_trips") >= min_trips)

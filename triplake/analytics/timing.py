@@ -11,6 +11,7 @@ from triplake.operators.frames import broadcast_if_small, join_null_safe
 from triplake.operators.ranks import exact_percentile, interpolated_percentile, with_cumulative_counts
 from triplake.operators.zones import with_zone_columns
 from triplake.plans.silver import clean_trips, dataset_trips
+from triplake.scratch import stored_copy
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import FHVHV, FeedReader
 
@@ -50,7 +51,7 @@ def fhvhv_wait_times(source: FeedReader, zones: DataFrame) -> DataFrame:
         .where("wait_min >= 0")
     )
     located = with_zone_columns(rides, broadcast_if_small(zones), "pu_location_id", borough="borough")
-    histogram = located.groupBy(*keys, "wait_min").count()
+    histogram = stored_copy(located.groupBy(*keys, "wait_min").count())
     summary = histogram.groupBy(keys).agg(
         weighted_mean("wait_min", "count").alias("avg_wait_min"),
         sum_if(F.col("wait_min") <= 10, "count").alias("within_10_min"),

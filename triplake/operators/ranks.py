@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import signed_log
-from triplake.operators.frames import join_null_safe
+from triplake.operators.frames import broadcast_if_small, join_null_safe, union_all
+from triplake.scratch import cut_lineage
 
-# Each bucket spans about a thousandth of its values' size.
-_BUCKETS_PER_LOG_UNIT = 1024
+MAX_SORTED_VALUES = 100_000
+
+# A first bucket spans about a thousandth of its values' size, and a later one that share of the bucket before.
+_BUCKETS = 1024
 
 
 def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -56,22 +59,49 @@ def interpolated_percentile(value: str, percent: int) -> Column:
     return lower + (upper - lower) * F.max(F.expr(f"{position} % 100")) / 100
 
 
-def exact_percentile(histogram: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+def exact_percentile(
+    histogram: DataFrame, keys: Sequence[str], value: str, percent: int, max_sorted: int = MAX_SORTED_VALUES
+) -> DataFrame:
     """Each group's ``percentile`` by nearest rank and its ``total``, for any number of distinct finite values.
 
-    Counts per logarithmic bucket locate the rank first; only that one bucket's values are sorted.
+    Counts per logarithmic bucket locate the rank, and only that one bucket's values are sorted. A
+    bucket with more than ``max_sorted`` of them is divided again. The result is checkpointed.
     """
-    bucketed = histogram.withColumn("bucket", F.floor(signed_log(value) * _BUCKETS_PER_LOG_UNIT))
-    buckets = bucketed.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
-    rank = nearest_rank(percent)
-    located = (
-        with_cumulative_counts(buckets, keys, "bucket")
-        .where(holds_rank(rank))
-        .select(*keys, "bucket", (rank - F.col("below")).alias("rank_inside"), F.col("total").alias("size"))
+    bucketed = histogram.withColumn("bucket", F.floor(signed_log(value) * _BUCKETS))
+    buckets = _buckets(bucketed, keys, value).withColumns({"rank": nearest_rank(percent), "size": F.col("total")})
+    found = []
+    while True:
+        ranges = cut_lineage(_ranges_around_rank(bucketed, buckets, keys, value, max_sorted))
+        found.append(ranges.where("low = high").selectExpr(*keys, "low AS percentile", "size AS total"))
+        crowded = ranges.where("low < high")
+        if crowded.isEmpty():
+            return union_all(found)
+        inside = join_null_safe(histogram, broadcast_if_small(crowded), keys).where(f"{value} BETWEEN low AND high")
+        inside = inside.withColumn("bucket", F.expr(f"width_bucket({value}, low, high, {_BUCKETS})"))
+        bucketed, buckets = inside.select(bucketed.columns), _buckets(inside, [*keys, "rank", "size"], value)
+
+
+def _buckets(bucketed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    buckets = bucketed.groupBy(*keys, "bucket").agg(
+        F.sum("count").alias("count"),
+        F.count("*").alias("distinct_values"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+    return with_cumulative_counts(buckets, keys, "bucket")
+
+
+def _ranges_around_rank(
+    bucketed: DataFrame, buckets: DataFrame, keys: Sequence[str], value: str, max_sorted: int
+) -> DataFrame:
+    """Per group, the values from ``low`` to ``high`` among which the wanted one has ``rank``."""
+    located = buckets.where(holds_rank(F.col("rank"))).selectExpr(
+        *keys, "bucket", "size", "rank - below AS rank", "low", "high", f"distinct_values > {max_sorted} AS is_crowded"
     )
-    inside = join_null_safe(bucketed, located, [*keys, "bucket"])
+    # One value stands in for a crowded bucket, whose range is passed on as it is.
+    inside = join_null_safe(bucketed, located, [*keys, "bucket"]).where(f"NOT is_crowded OR {value} = low")
     return (
         with_cumulative_counts(inside, keys, value)
-        .where(holds_rank(F.col("rank_inside")))
-        .select(*keys, F.col(value).alias("percentile"), F.col("size").alias("total"))
+        .where(F.col("is_crowded") | holds_rank(F.col("rank")))
+        .selectExpr(*keys, "size", "rank", *[f"if(is_crowded, {end}, {value}) AS {end}" for end in ("low", "high")])
     )

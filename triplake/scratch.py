@@ -44,7 +44,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def stored_copy(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but as a table, for loops that join a result with itself.
+    """Like ``cut_lineage``, but as a table, for large results and for loops that join a result with itself.
 
     A checkpoint keeps the optimizer's size estimate, which such a loop squares at every step until
     planning alone takes minutes. A table has its true size.

@@ -39,6 +39,8 @@ def local_session(app_name: str, cores: int = 8, settings: Mapping[str, str] | N
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # These cut what every small job costs: clearing memory, compiling again and tracing Python calls.
+        "spark.buffer.pageSize": "2m",
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.times import MICROS_PER_MINUTE, epoch_micros
-from triplake.operators.frames import union_all
+from triplake.operators.frames import narrowed_to, union_all
 from triplake.operators.ordered import scan_in_order
 from triplake.plans.changes import DELETE, INSERT, decoding, usable
 from triplake.schemas import INSTANT, INT, LONG, STRING, schema_of
@@ -47,10 +47,10 @@ class UnclosedTrips:
 
         def apply(batch: Batch) -> None:
             with decoding(batch.rows) as decoded, cached(with_id_bucket(usable(decoded), self._buckets)) as changes:
-                if journal := batch.journal_unless_applied(self._closings):
-                    journal.append(changes.where(IS_CLOSING).select(_CLOSINGS_SCHEMA.names), batch.progress)
                 if journal := batch.journal_unless_applied(self._openings):
                     self._update_openings(batch, journal, changes)
+                if journal := batch.journal_unless_applied(self._closings):
+                    journal.append(changes.where(IS_CLOSING), batch.progress)
 
         return start_stream(messages, options, apply, max_open_micros=self._max_open, buckets=self._buckets)
 
@@ -59,7 +59,9 @@ class UnclosedTrips:
         near = Neighbourhood.of(changes)
         arrived = changes.where(IS_OPENING).select(_OPENINGS_SCHEMA.names)
         openings = arrived.unionByName(self._openings.read_partitions(near.buckets)).distinct()
-        closings = near.read(self._closings).join(openings.select("trip_id").distinct(), "trip_id", "left_semi")
+        # A stored opening has already been tried against the stored closings.
+        closings = narrowed_to(near.read(self._closings), arrived, ["trip_id"])
+        closings = closings.unionByName(changes.where(IS_CLOSING).select(_CLOSINGS_SCHEMA.names))
         closings = closings.distinct().withColumn("closes_at", epoch_micros("changed_at"))
         with cached(union_all([openings, closings])) as events:
             scanned = scan_in_order(events, "trip_id", "lsn", minima_after={"closed_at": F.col("closes_at")})
