@@ -34,6 +34,14 @@ def test_registering_again_changes_no_data_and_follows_the_partitions(spark, lak
     assert rows_of(dashboard.demand_by_hour(spark, database)) == [(7, "yellow", 1), (23, "yellow", 1)]
 
 
+def test_a_cleared_partition_leaves_the_catalog_too(spark, lake, database, publish):
+    publish(trip("2024-06-03"), trip("2024-06-04"))
+    daily_table(spark, lake.gold).clear_partitions([("2024-06-03", "yellow")])
+    register_gold(spark, lake.gold, database)
+    partitions = rows_of(spark.sql(f"SHOW PARTITIONS {database}.{DAILY}"))
+    assert partitions == [("pickup_date=2024-06-04/service_type=yellow",)]
+
+
 def test_a_name_in_use_for_another_folder_or_a_missing_folder_is_refused(spark, lake, database, publish):
     with pytest.raises(FileNotFoundError):
         register_gold(spark, lake.gold, database)

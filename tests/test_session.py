@@ -5,8 +5,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from triplake.scratch import CHECKPOINT_SETTING, cut_lineage, new_folder, shared_folder, stored_copy
+from triplake.scratch import CHECKPOINT_SETTING, cached, cut_lineage, new_folder, shared_folder, stored_copy
 from triplake.session import concurrently, using_settings
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,6 +47,12 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     assert kept.count() == 3
 
 
+def test_a_small_cached_result_doesnt_keep_all_shuffle_partitions(spark):
+    rows = spark.range(1000).groupBy(-F.col("id")).count()
+    with using_settings(spark, {PARTITIONS: "500"}), cached(rows):
+        assert rows.select(F.spark_partition_id()).distinct().count() < 10
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -61,6 +61,7 @@ def test_partitions_are_read_without_listing_the_others(table):
 def test_partitions_can_be_cleared(table):
     table.clear_partitions([ROWS[1][:2], (None, "a"), ("12", "a")])
     assert_same_rows(table.read(), [ROWS[0], ROWS[2]])
+    assert len(data_files(table.path)) == 2
 
 
 def test_a_large_partition_is_written_by_several_tasks(spark, table):

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake.session import using_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
@@ -57,7 +59,9 @@ def stored_copy(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block. The lineage stays, so lost blocks are simply computed again."""
-    rows.persist()
+    # Without this a small batch would keep the session's thousands of shuffle partitions, and be written as many files.
+    with using_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -85,10 +85,13 @@ class Table:
 
         A partition may give only the leading partition columns, as long as all give equally many.
         """
-        wanted = {tuple(NULL_PARTITION if value is None else str(value) for value in p) for p in partitions}
-        folders = _partition_folders(self.location, wanted) if wanted else []
+        folders = self._folders_of(partitions)
         return self._read_folders(folders) if folders else empty_frame(self.spark, self.schema)
 
+    def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        wanted = {tuple(NULL_PARTITION if value is None else str(value) for value in p) for p in partitions}
+        return _partition_folders(self.location, wanted) if wanted else []
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(self.schema).option("basePath", self.path)
         with listing_settings(self.spark):
@@ -113,26 +116,24 @@ class Table:
 
     def clear_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite some partitions with no rows, which ``overwrite_partitions`` cannot express."""
-        if not partitions or not self.has_data():
-            return
-        view = f"clearing_{uuid.uuid4().hex}"
-        reader = self.spark.read.format(self.format).schema(self.schema)
+        for partition in partitions:
+            if not self.read_partitions([partition]).isEmpty():
+                self._clear(partition)
+
+    def _clear(self, partition: Partition) -> None:
+        """Only the folder around the partition is opened, since Spark lists all that it opens, twice."""
+        (around,) = self._folders_of([partition[:-1]])
+        columns = StructType([field for field in self.schema if field.name not in self.partition_by[:-1]])
+        target = f"{self.partition_by[-1]} = {sql_literal(partition[-1])}"
+        view, nulls = f"clearing_{uuid.uuid4().hex}", ", ".join(["NULL"] * (len(columns) - 1))
+        reader = self.spark.read.format(self.format).schema(columns).option("partitionOverwriteMode", "static")
         with listing_settings(self.spark):
-            stored = reader.option("partitionOverwriteMode", "static").load(escape_glob(self.path))
-            stored.createTempView(view)
+            reader.load(escape_glob(around)).createTempView(view)
             try:
-                for partition in partitions:
-                    if not self.read_partitions([partition]).isEmpty():
-                        self.spark.sql(self._clearing_statement(view, partition))
+                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({target}) SELECT {nulls} WHERE false")
             finally:
                 self.spark.catalog.dropTempView(view)
 
-    def _clearing_statement(self, view: str, partition: Partition) -> str:
-        values = zip(self.partition_by, partition, strict=True)
-        target = ", ".join(f"{name} = {sql_literal(value)}" for name, value in values)
-        nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
-        return f"INSERT OVERWRITE {view} PARTITION ({target}) SELECT {nulls} WHERE false"
-
     def _rebalance(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, and let adaptive execution split the large ones."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
