@@ -16,6 +16,15 @@ from triplake.session import local_session
 from triplake.sources.raw import RawFolder
 from triplake.streaming.runner import StreamOptions
 
+# The jobs here are so short that compiling code and describing plans would take much of their time.
+LOW_OVERHEAD = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,13 +32,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.shuffle.partitions": "4",
-        # The jobs here are too short to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
-        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    with local_session("triplake tests", 4, settings) as session:
+    with local_session("triplake tests", settings=LOW_OVERHEAD | settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 

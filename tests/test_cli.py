@@ -82,6 +82,39 @@ def test_streams_and_change_jobs(spark, run, lake):
     assert {name: spark.read.parquet(f"{lake.root}/{name}").count() for name in tables} == tables
 
 
+@pytest.mark.parametrize(
+    ("line", "table", "rows"),
+    [
+        ("silver-quarantine --raw {lake}/raw --silver {lake}/out", "quarantine", 1),
+        ("stream-bronze --raw {lake}/raw --bronze {lake}/out --feeds yellow", "yellow", 3),
+        ("stream-silver --raw {lake}/raw --silver {lake}/out --distinct", "first_seen_trips", 3),
+        ("stream-spells --raw {lake}/raw --gold {lake}/out --max-gap-min 3", "zone_spells", 3),
+        ("stream-unclosed --messages {lake}/raw/trip_changes --target {lake}/out", "unclosed_openings", 1),
+        (
+            "stream-borough-revenue --raw {lake}/raw --zones {lake}/raw/taxi_zones --gold {lake}/out",
+            "borough_revenue_windows",
+            8,
+        ),
+    ],
+)
+def test_a_command_fills_its_table(spark, run, lake, line, table, rows):
+    write_parquet(f"{lake.change_messages}/1.parquet", [message(1, 1, "c", dropoff_datetime=None)], MESSAGES_SCHEMA)
+    run(line + " --checkpoint {lake}/progress" if line.startswith("stream") else line)
+    assert spark.read.parquet(f"{lake.root}/out/{table}").count() == rows
+
+
+def test_a_republished_month_reaches_the_table_of_distinct_trips(spark, run, lake):
+    run("bronze --raw {lake}/raw --bronze {lake}/bronze")
+    june = land(lake, "2024-06", [trip()] * 5)
+    run("bronze-replace --raw {lake}/raw --bronze {lake}/bronze --feed yellow --files " + june)
+    run("silver-distinct --bronze {lake}/bronze --silver {lake}/silver")
+    assert_same_rows(spark.read.parquet(f"{lake.silver}/distinct_trips").select("copies"), [(5,), (1,)])
+
+
+def test_a_query_runs_on_a_dataset(run, sample_data):
+    assert "net_amount" in run(f"query --data {sample_data} --name levies_by_month")
+
+
 def test_order_jobs_and_diagnostics(spark, run, lake):
     line = "W1,K1,item,1,2024-06-01 08:00:00,2.5,7,North"
     Path(lake.root, "orders.csv").write_text("Sku,CustomerID\nK1,7\nK2,007\nK3,\n")

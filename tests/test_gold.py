@@ -17,6 +17,7 @@ from triplake.plans.incremental import merge_daily_gold, merge_hourly_gold, refr
 from triplake.plans.reissue import backfill_reissue
 from triplake.plans.silver import build_silver, trips_table
 from triplake.sources.feeds import GREEN, PRICED_FEEDS, YELLOW
+from triplake.sources.storage import Location
 from triplake.sources.table import Table
 
 
@@ -77,6 +78,18 @@ def test_a_rebuild_keeps_the_old_figures_until_the_new_are_ready_and_then_none_o
         assert_same_rows(table.read().select("pickup_date", "trips"), [("2024-06-04", 2)])
 
 
+def test_gold_isnt_built_from_a_silver_table_that_is_halfway_through_a_change(spark, lake, raw):
+    land(lake, "2024-06", [trip("2024-06-03"), trip("2024-06-04")])
+    with stop_at(Location, "move_to", after=2), pytest.raises(Stopped):
+        refresh_silver(raw, lake.silver)
+    with pytest.raises(RuntimeError, match="is being changed"):
+        build_gold(spark, lake.silver, lake.gold)
+    assert len(data_files(f"{lake.silver}/trips")) == 1
+    refresh_silver(raw, lake.silver)
+    build_gold(spark, lake.silver, lake.gold)
+    assert daily_table(spark, lake.gold).read().count() == 2
+
+
 @pytest.fixture
 def reissued(lake, raw):
     """A July file whose second edition keeps one day, corrects one, withdraws two and adds one."""

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import pytest
 
-from tests.builders import at, data_files, frame, land, silver, trip
+from tests.builders import Stopped, at, data_files, frame, land, silver, stop_at, trip
 from tests.compare import assert_same_rows, records_of
 from triplake.plans.compaction import compact
 from triplake.plans.incremental import refresh_silver
@@ -14,7 +15,7 @@ from triplake.plans.silver import build_distinct_trips, build_quarantine, build_
 from triplake.session import using_settings
 from triplake.sources.feeds import ALL_FEEDS, FHV, FHVHV, GREEN
 from triplake.sources.journal import Journal
-from triplake.sources.table import FILE_FORMATS, FORMAT_SETTING
+from triplake.sources.table import FILE_FORMATS, FORMAT_SETTING, Table
 
 
 def test_a_trip_under_the_common_names(spark):
@@ -111,6 +112,19 @@ def test_compaction_splits_a_partition_larger_than_the_target_even_if_its_rows_a
         assert table.read().count() == 240
 
 
+def test_a_compaction_stopped_while_it_swaps_files_loses_no_rows(spark, lake):
+    table = trips_table(spark, lake.silver)
+    table.overwrite(silver(spark, [trip(fare=fare) for fare in range(9)]), lambda rows: rows.repartition(3))
+    with stop_at(Table, "overwrite_partitions"), pytest.raises(Stopped):
+        compact(table)
+    # The worst moment: the old files are gone and the new one isn't there yet.
+    for name in data_files(table.path):
+        Path(table.path, name).unlink()
+    compact(table)
+    assert_same_rows(table.read().select("fare_amount"), [(float(fare),) for fare in range(9)])
+    assert len(data_files(table.path)) == 1
+
+
 def test_compacting_an_empty_table_does_nothing(spark, lake):
     table = trips_table(spark, lake.silver)
     table.overwrite(silver(spark, []))

@@ -39,7 +39,7 @@ class Bronze:
         return self.table(feed).read()
 
     def file_names(self, feed: Feed) -> list[str] | None:
-        files = loaded_files(Journal(self.table(feed)))
+        files = loaded_files(Journal(self.table(feed), as_reader=True))
         return None if files is None else files.get(feed.name, [])
 
 

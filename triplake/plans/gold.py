@@ -109,7 +109,7 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
     Dashboards go on reading the old figures meanwhile, and keep them if the job fails.
     """
     silver = trips_table(spark, silver_root)
-    progress = holding(loaded_files(Journal(silver)))
+    progress = holding(loaded_files(Journal(silver, as_reader=True)))
     write_gold(silver.read(), gold_root, lambda table, rows: Journal(table).replace_all(rows, progress))
 
 

@@ -6,7 +6,7 @@ Plain Parquet has no transactions, so a change is made in three steps:
 2. ``pending.json`` names that folder. From here on the change will happen.
 3. The rows are published, and ``pending.json`` becomes the table's next applied entry.
 
-Publishing can be repeated, so whoever opens the journal next finishes a change that was cut off.
+Publishing can be repeated, so the table's next writer finishes a change that was cut off.
 Each entry carries the job's progress, such as the files loaded so far, which tells a rerun what is
 left to do. A table has one writer at a time.
 """
@@ -30,14 +30,19 @@ Progress = dict[str, Any]
 
 
 class Journal:
-    """The record of changes to one table. It lies inside the table, so a full overwrite resets it."""
+    """The record of changes to one table. It lies inside the table, so a full overwrite resets it.
 
-    def __init__(self, table: Table):
+    A job that only reads the table must not finish a pending change, whose writer may still be at work.
+    """
+
+    def __init__(self, table: Table, as_reader: bool = False):
         self.table = table
         self._folder = table.location / "_journal"
         self._pending = self._folder / "pending.json"
         self._applied = self._folder / "applied"
         if self._pending.exists():
+            if as_reader:
+                raise RuntimeError(f"{table.path} is being changed. If that job was stopped, run it again first.")
             self._publish(json.loads(self._pending.read_text()))
 
     def progress(self) -> Progress:

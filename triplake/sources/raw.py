@@ -122,10 +122,11 @@ class RawFolder:
 
     def _paths(self, feed: Feed, files: Sequence[str] | None = None) -> list[str]:
         names = self.file_names(feed) if files is None else files
-        return [escape_glob(f"{self.root}/{feed.name}/{name}") for name in names]
+        return [f"{self.root}/{feed.name}/{name}" for name in names]
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", True)
+        """Takes paths literally. Escaping them would fail for a name with both a bracket and a colon."""
+        return self.spark.read.option("recursiveFileLookup", True).option("__globPaths__", False)
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return _with_file_name(self._reader().schema(schema).parquet(*paths))
