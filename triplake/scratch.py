@@ -5,15 +5,25 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.session import using_settings
+from triplake.sources.storage import Location, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+# A step splits skewed joins even at the price of another shuffle, and frees its shuffle files once it is written.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _lock = threading.Lock()
 
 
@@ -45,15 +55,24 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored_copy(rows: DataFrame) -> DataFrame:
+def stored_copy(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Like ``cut_lineage``, but as a table, for large results and for loops that join a result with itself.
 
     A checkpoint keeps the optimizer's size estimate, which such a loop squares at every step until
     planning alone takes minutes. A table has its true size.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = f"{parent or shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    with using_settings(spark, _STEP_SETTINGS):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[Store]:
+    """Yield a ``stored_copy`` whose tables are removed when the block ends, for the inner steps of a job."""
+    with Location(spark, shared_folder(spark)).work_folder() as folder:
+        yield partial(stored_copy, parent=folder.path)
 
 
 @contextmanager
