@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm.corpus import ascii_lower, packed, read_table, text_or_empty, unpacked
 from triplake.llm.license_rules import BASE_RULES, RULES, LicenseRule
+from triplake.llm.relational import computed_once
 
 # All of ASCII but digits and lower-case letters separates words.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -36,7 +37,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
         packed(docs, text=text_or_empty())
         .withColumn("words", F.array_remove(F.split(F.lower(text), _SEPARATORS), ""))
         .withColumns({"n_words": F.size(words).cast("long"), "rules": _rules_named_by(words, rules)})
-        .withColumn("detections", _let(_detect(text, F.col("rules")), _suppress))
+        .withColumn("detections", computed_once(_detect(text, F.col("rules")), _suppress))
         .withColumn("standing", F.filter("detections", lambda detection: ~detection["suppressed"]))
     )
     return unpacked(
@@ -48,11 +49,6 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
     )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once. Inside a function over an array it would be computed for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _rules_named_by(words: Column, rules: Sequence[LicenseRule]) -> Column:
     by_keyword = defaultdict(list)
     for number, rule in enumerate(rules):
@@ -71,7 +67,8 @@ def _detect(text: Column, rules: Column) -> Column:
         matching = F.filter(rules, lambda rule: F.regexp_like(plain, rule["pattern"]))
         return F.sort_array(F.flatten(F.transform(matching, lambda rule: _matches(plain, rule))))
 
-    return _let(F.when(F.size(rules) > 0, F.trim(F.regexp_replace(ascii_lower(text), _SEPARATORS, " "))), matches_in)
+    spaced_words = F.trim(F.regexp_replace(ascii_lower(text), _SEPARATORS, " "))
+    return computed_once(F.when(F.size(rules) > 0, spaced_words), matches_in)
 
 
 def _matches(plain: Column, rule: Column) -> Column:
@@ -85,7 +82,7 @@ def _matches(plain: Column, rule: Column) -> Column:
         return F.struct(first.alias("first_word"), last.alias("last_word"), *origin)
 
     marked = F.split(F.regexp_replace(plain, rule["pattern"], F.lit("<$0>")), " ")
-    return _let(marked, lambda words: F.zip_with(places(words, "<"), places(words, ">"), detection))
+    return computed_once(marked, lambda words: F.zip_with(places(words, "<"), places(words, ">"), detection))
 
 
 def _suppress(detections: Column) -> Column:
@@ -109,10 +106,11 @@ def _suppress(detections: Column) -> Column:
         return F.transform(found, flag)
 
     def resolved(reach: Column) -> Column:
-        return _let(flagged(detections, reach, surrounds), lambda outermost: flagged(outermost, reach, outranks))
+        return computed_once(flagged(detections, reach, surrounds), lambda found: flagged(found, reach, outranks))
 
     # Each rule starts at most one match per word, so detections that overlap are at most this far apart in the order.
-    return _let(F.array_max(F.transform(detections, length)) * F.size(F.array_distinct(detections["rule"])), resolved)
+    farthest = F.array_max(F.transform(detections, length)) * F.size(F.array_distinct(detections["rule"]))
+    return computed_once(farthest, resolved)
 
 
 def license_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm import batches
 from triplake.llm.corpus import with_texts
 from triplake.llm.minhash import lower_case_words
-from triplake.llm.relational import summary_by
+from triplake.llm.relational import computed_once, summary_by
 from triplake.llm.words import Words, run_hashes
 from triplake.scratch import Store
 
@@ -32,8 +32,8 @@ def anchor_lists(words: Words, window_words: int) -> pa.Array:
     return batches.lists(anchors[new], np.searchsorted(starts[new], words.bounds))
 
 
-def repeated_windows(texts: DataFrame, docs: DataFrame, window_words: int, store: Store) -> DataFrame:
-    """For each ``text_id``, the words at which its ``windows`` start that a document with a smaller id has too.
+def repeated_passages(texts: DataFrame, docs: DataFrame, window_words: int, store: Store) -> DataFrame:
+    """For each ``text_id``, its ``passages``: the ranges of words in windows that a smaller id has too.
 
     ``texts`` has ``text_id``, the key ``doc`` of one of ``docs``, and that document's ``anchors``.
     """
@@ -44,7 +44,23 @@ def repeated_windows(texts: DataFrame, docs: DataFrame, window_words: int, store
     found = batches.over_texts(kernel, "array<struct<hash: bigint, start: int>>", "text", "anchors", bulky=True)
     windows = store(suspects.select("text_id", "doc.rank", found.alias("found")))
     repeats = _shared(windows.select("text_id", "rank", F.inline("found"))).where(F.col("rank") > F.col("first"))
-    return repeats.groupBy("text_id").agg(F.collect_list("start").alias("windows"))
+    starts = repeats.groupBy("text_id").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    return starts.select("text_id", computed_once(F.col("starts"), partial(_joined, window_words)).alias("passages"))
+
+
+def _joined(window_words: int, starts: Column) -> Column:
+    """Join windows that overlap or touch."""
+
+    def without_neighbour(side: int) -> Column:
+        def is_apart(start: Column, place: Column) -> Column:
+            return ~(F.abs(F.get(starts, place + side) - start) <= window_words).eqNullSafe(True)
+
+        return F.filter(starts, is_apart)
+
+    def passage(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first_word"), (last + window_words).alias("end_word"))
+
+    return F.zip_with(without_neighbour(-1), without_neighbour(1), passage)
 
 
 def _shared(uses: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Aggregates and running sums that stay spread out when one key holds much of the data."""
+"""Relational building blocks that do no work twice and stay spread out when one key holds much of the data."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 from triplake.scratch import Store, stored_copy
 
 
-def summary_by(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """One row per key, to be joined back to ``rows`` in place of a window over the key.
+def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``. Used directly inside a function over an array, a value is computed for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def shuffled_anew(rows: DataFrame, key: str) -> DataFrame:
+    """Give rows that are already partitioned by ``key`` a shuffle of their own for the next join on it.
 
     Adaptive execution splits a join's hot keys only if both sides come straight from a shuffle. Recomputing
-    the key hides that the summary is already partitioned by it, which gives the summary a shuffle of its own.
+    the key hides the partitioning from the planner.
     """
-    summary = rows.groupBy(key).agg(*[column.alias(name) for name, column in aggregates.items()])
-    return summary.withColumn(key, F.greatest(key, key))
+    return rows.withColumn(key, F.greatest(key, key))
+
+
+def summary_by(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """One row per key, to be joined back to ``rows`` in place of a window, which could not split a hot key."""
+    return shuffled_anew(rows.groupBy(key).agg(*[column.alias(name) for name, column in aggregates.items()]), key)
 
 
 def with_sums_before(

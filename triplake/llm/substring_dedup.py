@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm import batches, minhash
 from triplake.llm.corpus import document_key, packed, read_table, text_or_empty, unpacked, with_texts
-from triplake.llm.passages import anchor_lists, repeated_windows
+from triplake.llm.passages import anchor_lists, repeated_passages
 from triplake.llm.similar_sets import first_of_groups
 from triplake.llm.words import Words
 from triplake.scratch import Store, stored_copy, temporary_copies
@@ -93,12 +93,12 @@ def _find_repeats(docs: DataFrame, min_words: int, similarity: minhash.Similarit
     with temporary_copies(docs.sparkSession) as store:
         texts = distinct.select("content", "doc", "survey.*").where(F.col("n_words") >= min_words)
         texts = store(texts.withColumn("text_id", F.monotonically_increasing_id()))
-        extents = store(_repeated_paragraphs(texts, docs, similarity, store))
-        windows = store(repeated_windows(texts, docs, min_words, store))
-        found = texts.join(extents, "text_id", "left").join(windows, "text_id", "left")
-        found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("extents", "windows")})
-        firsts = F.concat("extents.first_word", "windows")
-        ends = F.concat("extents.end_word", F.transform("windows", lambda start: start + min_words))
+        with temporary_copies(docs.sparkSession) as briefly:
+            extents = store(_repeated_paragraphs(texts, docs, similarity, briefly))
+        passages = repeated_passages(texts, docs, min_words, store)
+        found = texts.join(extents, "text_id", "left").join(passages, "text_id", "left")
+        found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("extents", "passages")})
+        firsts, ends = (F.concat(f"extents.{edge}", f"passages.{edge}") for edge in ("first_word", "end_word"))
         first_doc = F.col("doc").alias("first_doc")
         return stored_copy(found.select("content", first_doc, "n_words", firsts.alias("firsts"), ends.alias("ends")))
 
