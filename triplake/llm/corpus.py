@@ -38,10 +38,9 @@ def document_key() -> Column:
 
     Rows that agree in id and text are one document. Smaller ids come first and rows without an id last.
     """
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_RANK_WITHOUT_ID)).alias("rank"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(_RANK_WITHOUT_ID)), F.xxhash64("text"))
+    # A stored key has nullable fields. Unless this one has too, a join would cast it and so shuffle the texts again.
+    return key.cast("struct<rank: bigint, text_hash: bigint>")
 
 
 def id_of(key: Column) -> Column:
