@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.llm.components import connected_components
-from triplake.llm.relational import summary_by
+from triplake.llm.relational import shuffled_anew, summary_by
 from triplake.scratch import Store
 
 
@@ -122,7 +122,8 @@ def _prefix_matches(prefixes: DataFrame, percent: int) -> DataFrame:
     shape = ["shingle", "other_size", "other_room"]
     sole = F.when(F.min("other_component") == F.max("other_component"), F.min("other_component"))
     return (
-        seekers.join(partners.groupBy(*shape).agg(sole.alias("sole_component")), "shingle")
+        shuffled_anew(seekers, "shingle")
+        .join(partners.groupBy(*shape).agg(sole.alias("sole_component")), "shingle")
         .where(_reaches(percent, F.least("room", "other_room"), F.col("size"), F.col("other_size")))
         .where(~component.eqNullSafe(F.col("sole_component")))
         .join(partners, shape)
