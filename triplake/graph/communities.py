@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.graph.flows import zone_flows
-from triplake.operators.iteration import sized_for
 from triplake.operators.zones import with_zone_columns
 from triplake.plans.silver import dataset_trips
-from triplake.scratch import cached, cut_lineage, stored_copy
+from triplake.scratch import Store, cached, cut_lineage, temporary_copies
 from triplake.sources.dataset import Dataset
 
 
@@ -41,22 +40,21 @@ def zone_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4)
     """
     flows = zone_flows(trips)
     flow_count, trip_count = flows.agg(F.count("*"), F.sum("trips")).first()
-    with sized_for(trips.sparkSession, 2 * flow_count):
-        ends = flows.selectExpr("bigint(origin)", "bigint(destination)", "trips").selectExpr(
-            "stack(2, origin, destination, destination, origin) AS (node, neighbour)", "trips"
-        )
-        share = F.sum("trips") / (2 * (trip_count or 1))
-        nodes = ends.groupBy("node").agg(F.sum("trips").alias("trip_ends"), share.alias("volume"))
-        nodes = cut_lineage(with_zone_columns(nodes, zones, "node", borough="borough"))
-        members = nodes.withColumn("community", F.col("node"))
-        if flow_count:
-            links = ends.groupBy("node", "neighbour").agg(share.alias("weight"))
-            with cached(links.repartition("neighbour")) as links:
-                found = _search(links, _rate(links, members), min_gain)
-                boroughs = _rate(links, nodes.withColumn("community", F.xxhash64("borough")))
-                if boroughs.modularity > found.modularity:
-                    found = _search(links, boroughs, min_gain)
-            members = found.nodes
+    ends = flows.selectExpr("bigint(origin)", "bigint(destination)", "trips").selectExpr(
+        "stack(2, origin, destination, destination, origin) AS (node, neighbour)", "trips"
+    )
+    share = F.sum("trips") / (2 * (trip_count or 1))
+    nodes = ends.groupBy("node").agg(F.sum("trips").alias("trip_ends"), share.alias("volume"))
+    nodes = cut_lineage(with_zone_columns(nodes, zones, "node", borough="borough"))
+    members = nodes.withColumn("community", F.col("node"))
+    if flow_count:
+        links = ends.groupBy("node", "neighbour").agg(share.alias("weight"))
+        with cached(links.repartition("neighbour")) as links, temporary_copies(trips.sparkSession) as store:
+            found = _search(links, _rate(links, members, store), min_gain, store)
+            boroughs = _rate(links, nodes.withColumn("community", F.xxhash64("borough")), store)
+            if boroughs.modularity > found.modularity:
+                found = _search(links, boroughs, min_gain, store)
+            members = cut_lineage(found.nodes)
     names = members.groupBy("community").agg(F.min("node").alias("community_id"))
     return (
         nodes.join(members.select("node", "community"), "node")
@@ -65,24 +63,24 @@ def zone_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4)
     )
 
 
-def _search(links: DataFrame, grouping: _Grouping, min_gain: float) -> _Grouping:
+def _search(links: DataFrame, grouping: _Grouping, min_gain: float, store: Store) -> _Grouping:
     while True:
-        grouping = _move_nodes(links, grouping, min_gain)
+        grouping = _move_nodes(links, grouping, min_gain, store)
         community_links, communities = _contract(links, grouping.nodes)
-        apart = _rate(community_links, communities)
+        apart = _rate(community_links, communities, store)
         if apart.best_gain <= min_gain:
             return grouping
-        merged = _move_nodes(community_links, apart, min_gain).nodes
+        merged = _move_nodes(community_links, apart, min_gain, store).nodes
         mergers = merged.selectExpr("node AS community", "community AS merged")
         members = grouping.nodes.join(mergers, "community").selectExpr("node", "volume", "merged AS community")
-        grouping = _rate(links, members)
+        grouping = _rate(links, members, store)
 
 
-def _move_nodes(links: DataFrame, grouping: _Grouping, min_gain: float) -> _Grouping:
+def _move_nodes(links: DataFrame, grouping: _Grouping, min_gain: float, store: Store) -> _Grouping:
     while grouping.best_gain > min_gain:
         for moves in _candidate_movers(grouping):
             community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-            moved = _rate(links, grouping.nodes.withColumn("community", community))
+            moved = _rate(links, grouping.nodes.withColumn("community", community), store)
             if moved.modularity > grouping.modularity + min_gain / 2:
                 break
         grouping = moved
@@ -102,7 +100,7 @@ def _candidate_movers(grouping: _Grouping) -> list[Column]:
     ]
 
 
-def _rate(links: DataFrame, members: DataFrame) -> _Grouping:
+def _rate(links: DataFrame, members: DataFrame, store: Store) -> _Grouping:
     """Measure a grouping and find each node's best move.
 
     A community's ``pull`` is how much more a node has to do with its other nodes than chance would have it.
@@ -119,7 +117,7 @@ def _rate(links: DataFrame, members: DataFrame) -> _Grouping:
         .join(members.hint("shuffle_hash"), "node")
         .withColumn("pull", F.expr("weight - volume * (target_volume - if(target = community, volume, 0))"))
     )
-    nodes = stored_copy(
+    nodes = store(
         options.groupBy("node", "volume", "community")
         .agg(
             F.expr("max(struct(pull, target)) AS best"),

@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators.iteration import sized_for
 from triplake.plans.silver import dataset_trips
-from triplake.scratch import cut_lineage, stored_copy
+from triplake.scratch import cut_lineage, temporary_copies
 
 
 def between_zones(trips: DataFrame) -> DataFrame:
@@ -43,9 +42,10 @@ def zone_catchment_groups(trips: DataFrame) -> DataFrame:
     zones = cut_lineage(ends.groupBy("location_id").agg(favourite.alias("top_destination")))
     zone_count = zones.count()
     paths = zones.selectExpr("location_id", "nvl(top_destination, location_id) AS reached", "location_id AS lowest")
-    with sized_for(trips.sparkSession, zone_count):
-        for _ in range(zone_count.bit_length() + 1):
-            paths = stored_copy(_doubled(paths))
+    with temporary_copies(trips.sparkSession) as store:
+        for _ in range(zone_count.bit_length()):
+            paths = store(_doubled(paths))
+        paths = cut_lineage(_doubled(paths))
     catchments = paths.groupBy("lowest_ahead").agg(
         F.min("location_id").alias("catchment_id"), F.count("*").alias("catchment_size")
     )

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.operators.frames import collect_bounded
-from triplake.operators.iteration import sized_for
 from triplake.plans.gold import dataset_hourly
 from triplake.scratch import cut_lineage
 
@@ -46,13 +45,12 @@ def zone_demand_clusters(hourly: DataFrame, clusters: int = 4) -> DataFrame:
     if clusters < 1:
         raise ValueError("There must be at least one cluster.")
     profiles = cut_lineage(demand_profiles(hourly))
-    with sized_for(hourly.sparkSession, profiles.count() * len(HOURS)):
-        centres: list[Centre] = []
-        while True:
-            seeded = _with_seeds(profiles, centres, clusters)
-            centres = _mean_profiles(_assign(profiles, seeded))
-            if len(centres) == len(seeded) and all(math.dist(*pair) <= _SAME for pair in zip(centres, seeded)):
-                break
+    centres: list[Centre] = []
+    while True:
+        seeded = _with_seeds(profiles, centres, clusters)
+        centres = _mean_profiles(_assign(profiles, seeded))
+        if len(centres) == len(seeded) and all(math.dist(*pair) <= _SAME for pair in zip(centres, seeded)):
+            break
     assigned = _assign(profiles, seeded)
     names = assigned.groupBy("cluster").agg(F.min("pu_location_id").alias("cluster_id"))
     named = assigned.join(names, "cluster")
