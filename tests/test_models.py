@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.builders import frame, silver, trip
 from tests.compare import assert_same_rows, pandas_of, records_of, rows_of
 from triplake.models import anomalies, forecast, tariff, trip_models, zone_clusters
-from triplake.plans.gold import dataset_daily, hourly_demand_by_zone
+from triplake.plans.gold import DAILY_SCHEMA, dataset_daily, hourly_demand_by_zone
 from triplake.plans.silver import dataset_trips
 from triplake.sources.dataset import ZONES_SCHEMA, Dataset
 
@@ -80,6 +82,30 @@ def test_a_model_of_equal_trips_still_predicts_and_one_of_none_gives_null(spark,
     assert scored[model.output_name] is None if not earlier_trips else math.isfinite(scored[model.output_name])
 
 
+def test_unlisted_zones_share_one_effect_and_too_many_listed_ones_are_refused(spark, tmp_path):
+    ids = range(trip_models.MAX_LEVELS + 1)
+    trips = silver(spark, [trip(route=(zone, 1), tip_amount=float(zone % 2)) for zone in ids])
+    trip_models.TIP.train(trips, frame(spark, [{"location_id": 1}], ZONES_SCHEMA), f"{tmp_path}/few")
+    levels = PipelineModel.load(f"{tmp_path}/few").stages[0].vocabulary
+    assert sorted(level for level in levels if "listed" in level) == ["pu_listed_id=1", "pu_listed_id=?"]
+    with pytest.raises(ValueError, match="levels"):
+        trip_models.TIP.train(trips, frame(spark, [{"location_id": n} for n in ids], ZONES_SCHEMA), f"{tmp_path}/many")
+
+
+def test_all_history_counts_and_recent_history_most(spark):
+    def forecasts(days_by_zone):
+        rows = [
+            {"pu_location_id": zone, "pickup_date": str(date(2024, 8, 25) - timedelta(ago)), "trips": 100}
+            for zone, days_ago in days_by_zone.items()
+            for ago in days_ago
+        ]
+        week = pandas_of(forecast.zone_demand_forecast(frame(spark, rows, DAILY_SCHEMA)))
+        return week.groupby("pu_location_id").forecast_trips.mean().to_dict()
+
+    assert forecasts({1: range(1, 43), 2: range(127, 169)}) == pytest.approx({1: 800 / 9, 2: 100 / 9})
+    assert forecasts({1: range(100, 130)}) == pytest.approx({1: 100})
+
+
 def test_the_forecast_beats_last_weeks_counts(spark, sample_data):
     week = pandas_of(forecast.zone_demand_forecast_query(spark, sample_data))
     errors = week[["forecast_trips", "last_week_trips"]].sub(week.actual_trips, axis=0).abs().mean()
@@ -137,6 +163,15 @@ def test_planted_faults_score_highest_and_name_their_signal(spark):
     assert_same_rows(scored.where("is_anomaly").select("main_signal"), [(signal,) for signal in faults])
 
 
+def test_a_trip_without_close_peers_is_compared_with_wider_ones(spark):
+    # Made-up overcharges: one on a trip unlike any other of its service, one on the only trip of its service.
+    lone = {"route": (77, 78), "miles": 120, "minutes": 150, "fare": 99_999}
+    trips = silver(spark, [trip(miles=1 + n % 9, minutes=5 + n % 30, fare=8 + n % 25) for n in range(200)] + [trip(**lone)])
+    trips = trips.union(silver(spark, [trip(**lone)]).withColumn("service_type", F.lit("green")))
+    flagged = anomalies.trip_anomaly_scores(trips).where("is_anomaly AND fare_amount > 1000")
+    assert_same_rows(flagged.select("service_type", "main_signal"), [("yellow", "fare"), ("green", "fare")])
+
+
 def test_every_trip_gets_a_finite_anomaly_score(spark, data):
     scored = pandas_of(anomalies.trip_anomaly_scores_query(spark, data))
     assert len(scored) == dataset_trips(spark, data).count()

@@ -2,20 +2,21 @@
 
 Each signal compares one figure of a trip, on a log scale, with the trip's peers. Its deviation is
 measured from the peers' median in units of their spread, which is taken from their quartiles; the
-anomalies themselves therefore can't move the yardstick.
+anomalies themselves therefore can't move the yardstick. A trip with too few peers is compared with
+its whole service instead, and failing that with all trips.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.hashing import row_hash
 from triplake.functions.numbers import is_finite, signed_log
 from triplake.functions.times import is_weekend
-from triplake.operators.frames import broadcast_if_small
+from triplake.operators.frames import broadcast_if_small, collect_bounded
 from triplake.operators.ranks import nearest_rank, value_of_rank, with_cumulative_counts
 from triplake.plans.silver import ROUTE, dataset_trips
 from triplake.scratch import cut_lineage
@@ -47,20 +48,30 @@ _NORMAL_QUARTILE_RANGE = 1.349
 
 
 def peer_norms(trips: DataFrame, min_peers: int = 8) -> DataFrame:
-    """The ``centre`` and ``spread`` of every signal in every group of at least ``min_peers`` trips."""
+    """The ``centre`` and ``spread`` of every signal at each ``level``: close peers, service and all trips.
+
+    Groups of the first two levels need ``min_peers`` trips for a norm of their own.
+    """
     stacked = ", ".join(f"'{name}', {name}_peers, {name}_value" for name in SIGNALS)
+    group = ["signal", "level", "peers"]
     histogram = (
         _with_signals(trips)
-        .selectExpr(f"stack({len(SIGNALS)}, {stacked}) AS (signal, peers, value)")
+        .selectExpr("service_peers", f"stack({len(SIGNALS)}, {stacked}) AS (signal, peers, value)")
         .where(is_finite("value"))
-        .groupBy("signal", "peers", (F.rint(F.col("value") * _BINS_PER_LOG_UNIT) / _BINS_PER_LOG_UNIT).alias("bin"))
+        .withColumn("bin", F.rint(F.col("value") * _BINS_PER_LOG_UNIT) / _BINS_PER_LOG_UNIT)
+        .groupBy("signal", "peers", "service_peers", "bin")
         .count()
+        .selectExpr(
+            "signal", "bin", "count", "stack(3, 'close', peers, 'service', service_peers, 'all', 0L) AS (level, peers)"
+        )
+        .groupBy(*group, "bin")
+        .agg(F.sum("count").alias("count"))
     )
     lower, middle, upper = (value_of_rank("bin", nearest_rank(percent)) for percent in (25, 50, 75))
     return (
-        with_cumulative_counts(histogram, ["signal", "peers"], "bin")
-        .where(F.col("total") >= min_peers)
-        .groupBy("signal", "peers")
+        with_cumulative_counts(histogram, group, "bin")
+        .where((F.col("total") >= min_peers) | (F.col("level") == "all"))
+        .groupBy(group)
         .agg(middle.alias("centre"), ((upper - lower) / _NORMAL_QUARTILE_RANGE).alias("spread"))
     )
 
@@ -69,16 +80,18 @@ def trip_anomaly_scores(trips: DataFrame, norms: DataFrame | None = None, thresh
     """Every trip with its signed deviations, their length ``anomaly_score`` and the ``main_signal`` among them.
 
     ``norms`` may come from an earlier period; by default the trips are compared with each other.
-    A signal for which a trip has too few peers deviates by 0.
+    A signal without any norm deviates by ``MAX_DEVIATION``.
     """
-    norms = broadcast_if_small(cut_lineage(peer_norms(trips)) if norms is None else norms)
+    norms = cut_lineage(peer_norms(trips)) if norms is None else norms
+    close_norms, wider_norms = broadcast_if_small(norms.where("level = 'close'")), _wider_norms(norms)
     compared, deviations = _with_signals(trips), {}
     for name, signal in SIGNALS.items():
-        norm = norms.where(F.col("signal") == name)
-        norm = norm.selectExpr(f"peers AS {name}_peers", f"centre AS {name}_centre", f"spread AS {name}_spread")
-        compared = compared.join(norm, f"{name}_peers", "left")
-        deviation = F.expr(f"({name}_value - {name}_centre) / greatest({name}_spread, {signal.min_spread}D)")
-        bounded = F.greatest(F.lit(-MAX_DEVIATION), F.least(F.lit(MAX_DEVIATION), F.zeroifnull(deviation)))
+        close = close_norms.where(F.col("signal") == name)
+        close = close.selectExpr(f"peers AS {name}_peers", f"array(centre, spread) AS {name}_norm")
+        compared = compared.join(close, f"{name}_peers", "left")
+        norm = F.coalesce(f"{name}_norm", *wider_norms[name])
+        deviation = (F.col(f"{name}_value") - norm[0]) / F.greatest(norm[1], F.lit(signal.min_spread))
+        bounded = F.greatest(F.lit(-MAX_DEVIATION), F.least(F.lit(MAX_DEVIATION), deviation))
         deviations[f"{name}_deviation"] = F.when(is_finite(f"{name}_value"), bounded).otherwise(MAX_DEVIATION)
     largest = F.greatest(*[F.abs(deviation) for deviation in deviations])
     main_signal = F.coalesce(*[F.when(F.abs(f"{name}_deviation") == F.nullifzero(largest), name) for name in SIGNALS])
@@ -90,6 +103,15 @@ def trip_anomaly_scores(trips: DataFrame, norms: DataFrame | None = None, thresh
     )
 
 
+def _wider_norms(norms: DataFrame) -> dict[str, list[Column]]:
+    """For each signal, the norm of each service where a trip is of that service, and then that of all trips."""
+    choices = {name: [] for name in SIGNALS}
+    for norm in collect_bounded(norms.where("level != 'close'").orderBy(F.col("level") == "all"), "norms of services"):
+        applies = F.lit(norm.level == "all") | (F.col("service_peers") == norm.peers)
+        choices[norm.signal].append(F.when(applies, F.lit([norm.centre, norm.spread])))
+    return choices
+
+
 def _with_signals(trips: DataFrame) -> DataFrame:
     traits = {
         "miles_step": F.expr("ceil(6 * log1p(trip_distance))"),
@@ -97,7 +119,7 @@ def _with_signals(trips: DataFrame) -> DataFrame:
         "day_part": F.expr("pickup_hour DIV 3"),
         "weekend": is_weekend("pickup_datetime"),
     }
-    signals = {}
+    signals = {"service_peers": row_hash(["service_type"])}
     for name, signal in SIGNALS.items():
         signals[f"{name}_value"] = signed_log(F.expr(signal.figure))
         signals[f"{name}_peers"] = row_hash(signal.peers)

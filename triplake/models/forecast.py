@@ -2,14 +2,13 @@
 
 A forecast is the city's expected volume times the zone's share of it on that weekday. The city's
 volume, with its weekly rhythm and trend, is smooth enough to be learned well; a zone only has to
-supply its share, for which a few weeks of small counts are enough.
+supply its share. All history counts, with weights that halve every ``HALF_LIFE_DAYS``.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
-from statistics import median
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,101 +19,110 @@ from triplake.scratch import cut_lineage
 
 FIRST_FORECAST_DATE = "2024-08-25"
 HORIZON_DAYS = 7
-HISTORY_DAYS = 84
 HALF_LIFE_DAYS = 42
 
-# A day with less than this share of the median volume is an outage or lies before the feeds began.
-_MIN_USABLE_VOLUME = 0.25
+# A day with less than this share of the volume on the median trip's day is an outage or a stray date.
+# It says nothing about the city's volume, although its trips still count towards the zones' shares.
+_MIN_USUAL_VOLUME = 0.25
+# A holiday or a resent file counts only as far as this, on a log scale, from its weekday's trend.
+_MAX_DAY_EFFECT = 0.1
 # Above this percentile of a zone's own days lie one-off events, which aren't expected to return.
 _EVENT_PERCENTILE = 0.97
 _MAX_DAILY_GROWTH = 0.02
 
 
-def zone_demand_forecast(daily: DataFrame, first_date: str = FIRST_FORECAST_DATE) -> DataFrame:
+def zone_demand_forecast(
+    daily: DataFrame, first_date: str = FIRST_FORECAST_DATE, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """A week's forecast from ``first_date`` for each zone with earlier trips, learned from those only.
 
     What happened, and the count of seven days before as a yardstick, are set beside it.
     """
-    start = F.to_date(F.lit(first_date))
-    calendars = cut_lineage(_zone_calendars(daily.withColumn("day", F.datediff("pickup_date", start))))
-    history = calendars.select(F.explode("trips_by_day").alias("day", "trips")).where("day < 0")
-    city = dict(collect_bounded(history.groupBy("day").sum("trips"), "days of history", HISTORY_DAYS))
-    expected = expected_city_volume(city)
-    days = F.arrays_zip(F.lit(list(expected)).alias("day"), F.lit(list(expected.values())).alias("expected"))
-    grid = calendars.select("*", F.inline(days)).selectExpr(
-        "pu_location_id",
-        "day",
-        "expected",
-        "coalesce(trips_by_day[day], 0) AS actual_trips",
-        "coalesce(trips_by_day[day - 7], 0) AS last_week_trips",
+    start, day = F.to_date(F.lit(first_date)), F.col("day")
+    counts = cut_lineage(
+        daily.where("pu_location_id IS NOT NULL")
+        .groupBy("pu_location_id", F.datediff("pickup_date", start).alias("day"))
+        .agg(F.sum("trips").alias("trips"))
+    )
+    city = cut_lineage(_city_days(counts.where(day < 0), half_life_days))
+    expected = F.lit(_expected_city_volumes(city, half_life_days))[day]
+    observed = (
+        counts.where(day.between(-7, HORIZON_DAYS - 1))
+        .groupBy("pu_location_id", F.pmod(day, 7).alias("weekday"))
+        .agg(F.expr("sum(if(day >= 0, trips, 0)) AS actual"), F.expr("sum(if(day < 0, trips, 0)) AS last_week"))
     )
     return (
-        _with_weekday_share(grid)
-        .where("day >= 0")
+        _weekday_shares(counts, city)
+        .join(observed, ["pu_location_id", "weekday"], "left")
+        .withColumnRenamed("weekday", "day")
         .select(
             "pu_location_id",
-            F.date_add(start, "day").cast("string").alias("forecast_date"),
-            "actual_trips",
-            "last_week_trips",
-            F.zeroifnull(F.col("weekday_share") * F.col("expected")).alias("forecast_trips"),
+            F.date_add(start, day).cast("string").alias("forecast_date"),
+            F.zeroifnull("actual").alias("actual_trips"),
+            F.zeroifnull("last_week").alias("last_week_trips"),
+            F.zeroifnull(F.col("share") * expected).alias("forecast_trips"),
         )
     )
 
 
-def _zone_calendars(daily: DataFrame) -> DataFrame:
-    """Each zone with a past, and its trips on the days near day 0 as a map of at most 91 entries."""
-    is_near = F.col("day").between(-HISTORY_DAYS, HORIZON_DAYS - 1)
-    trips_by_day = F.map_from_entries(F.collect_list(F.when(is_near, F.struct("day", "trips"))))
-    return (
-        daily.where("pu_location_id IS NOT NULL")
-        .groupBy("pu_location_id", "day")
-        .agg(F.sum("trips").alias("trips"))
-        .groupBy("pu_location_id")
-        .agg(F.min("day").alias("first_day"), trips_by_day.alias("trips_by_day"))
-        .where("first_day < 0")
-    )
+def _city_days(history: DataFrame, half_life_days: float) -> DataFrame:
+    """Every past day with trips: its ``volume``, ``weight`` and ``weekday``, counted from the first forecast day."""
+    days = history.groupBy("day").agg(F.sum("trips").alias("volume"))
+    (usual_volume,) = days.agg(F.percentile("volume", 0.5, F.col("volume"))).first()
+    is_usual = F.col("volume") >= _MIN_USUAL_VOLUME * (usual_volume or 0)
+    (latest,) = days.where(is_usual).agg(F.max("day")).first()
+    weight = F.pow(2, F.least(F.col("day") - (latest or 0), F.lit(0)) / half_life_days)
+    return days.withColumns({"is_usual": is_usual, "weight": weight, "weekday": F.pmod("day", 7)})
 
 
-def expected_city_volume(trips_by_day: dict[int, int]) -> dict[int, float]:
-    """A weekly rhythm with steady growth, for the usable past days and the days to forecast.
+def _expected_city_volumes(city: DataFrame, half_life_days: float) -> list[float]:
+    """A weekly rhythm with steady growth for each day to forecast. Growth is carried on for one half-life at most.
 
-    Both are fitted with medians, so a holiday or a resent file doesn't bend them.
+    Growth is the median slope from a day to the middle of its weekday, weighted by their distance.
     """
-    if not trips_by_day:
-        return dict.fromkeys(range(HORIZON_DAYS), 0.0)
-    least = _MIN_USABLE_VOLUME * median(trips_by_day.values())
-    logs = {day: math.log(trips) for day, trips in trips_by_day.items() if trips >= least}
-    slopes = [(logs[b] - logs[a]) / (b - a) for a, b in combinations(logs, 2) if (b - a) % 7 == 0]
-    growth = max(-_MAX_DAILY_GROWTH, min(_MAX_DAILY_GROWTH, median(slopes or [0.0])))
-    levels = {day: value - growth * day for day, value in logs.items()}
-
-    def volume(day: int) -> float:
-        same_weekday = [level for other, level in levels.items() if (other - day) % 7 == 0]
-        return math.exp(median(same_weekday or levels.values()) + growth * day)
-
-    return {day: volume(day) for day in [*sorted(logs), *range(HORIZON_DAYS)]}
-
-
-def _with_weekday_share(grid: DataFrame) -> DataFrame:
-    """A zone's past share of the city on each weekday, with recent days weighing more.
-
-    It is shrunk towards the zone's overall share to the extent that its weekdays differ by noise.
+    weekday, day = Window.partitionBy("weekday"), F.col("day")
+    days = city.where("is_usual AND weight > 0").withColumn("level", F.log("volume"))
+    rise, run = (F.col(name) - F.median(name).over(weekday) for name in ("level", "day"))
+    slopes = days.select(day, F.try_divide(rise, run).alias("slope"), F.ceil(F.abs(run)).alias("distance"))
+    slope, latest = slopes.agg(F.percentile("slope", 0.5, F.col("distance")), F.max(day)).first()
+    if latest is None:
+        return [0.0] * HORIZON_DAYS
+    growth = max(-_MAX_DAILY_GROWTH, min(_MAX_DAILY_GROWTH, slope or 0.0))
+
+    level = F.col("level") + growth * F.least(latest - day, F.lit(4 * half_life_days))
+    usual = F.median(level).over(weekday)
+    days = days.withColumn("level", F.greatest(usual - _MAX_DAY_EFFECT, F.least(usual + _MAX_DAY_EFFECT, level)))
+    levels = dict(collect_bounded(days.groupBy("weekday").agg(F.expr("sum(weight * level) / sum(weight)")), "weekdays"))
+    return [
+        math.exp(levels.get(ahead, fmean(levels.values())) + growth * min(ahead - latest, half_life_days))
+        for ahead in range(HORIZON_DAYS)
+    ]
+
+
+def _weekday_shares(counts: DataFrame, city: DataFrame) -> DataFrame:
+    """A zone's past share of the city on each weekday. Days without its trips count through the city's volume.
+
+    It is shrunk towards the zone's overall share to the extent that its weekdays differ by chance.
     """
-    zone = Window.partitionBy("pu_location_id")
-    weekday = Window.partitionBy("pu_location_id", F.pmod("day", 7))
-    is_past = F.col("day") < 0
-    share = F.when(is_past, F.col("actual_trips") / F.col("expected"))
-    weighted, weights = F.sum(F.col("share") * F.col("weight")), F.sum("weight")
-    spread = F.avg(F.pow(F.col("weekday_mean") - F.col("zone_mean"), 2)).over(zone)
-    noise = F.try_divide(F.var_samp(F.col("share") - F.col("weekday_mean")).over(zone) * 7, F.count("share").over(zone))
+    zone, share = Window.partitionBy("pu_location_id"), F.col("trips") / F.col("volume")
+    event_level = F.percentile(F.when(F.col("is_usual"), share), _EVENT_PERCENTILE).over(zone)
+    by_weekday = ", ".join(f"sum(if(weekday = {weekday}, weighted_trips, 0))" for weekday in range(7))
+    city_weekdays = city.groupBy("weekday").agg(
+        F.expr("sum(weight * volume) AS volume"), F.expr("sum(weight * weight * volume) AS variance")
+    )
+    spread = F.sum(F.expr("volume * pow(weekday_share - zone_share, 2)")).over(zone)
+    noise = F.sum(F.expr("zone_share * try_divide(variance, volume)")).over(zone)
     return (
-        grid.withColumn("event_level", F.percentile(F.nullifzero(share), _EVENT_PERCENTILE).over(zone))
-        .withColumn("share", F.when(is_past, F.least(share, "event_level")))
-        .withColumn("weight", F.when(is_past, F.pow(2, F.col("day") / HALF_LIFE_DAYS)))
-        .withColumn("zone_mean", weighted.over(zone) / weights.over(zone))
-        .withColumn("weekday_mean", F.coalesce(weighted.over(weekday) / weights.over(weekday), "zone_mean"))
+        counts.join(city, "day")
+        .withColumn("weighted_trips", F.col("weight") * F.col("volume") * F.least(share, event_level))
+        .groupBy("pu_location_id")
+        .agg(F.expr(f"array({by_weekday}) AS by_weekday"))
+        .selectExpr("pu_location_id", "posexplode(by_weekday) AS (weekday, trips)")
+        .join(city_weekdays, "weekday", "left")
+        .withColumn("zone_share", F.sum("trips").over(zone) / F.sum("volume").over(zone))
+        .withColumn("weekday_share", F.expr("coalesce(try_divide(trips, volume), zone_share)"))
         .withColumn("trust", F.greatest(F.lit(0.0), 1 - F.try_divide(noise, spread)))
-        .withColumn("weekday_share", F.expr("trust * weekday_mean + (1 - trust) * zone_mean"))
+        .withColumn("share", F.expr("trust * weekday_share + (1 - trust) * zone_share"))
     )
 
 

@@ -25,8 +25,8 @@ from triplake.sources.dataset import Dataset
 FIRST_SCORED_DATE = "2024-08-01"
 
 _INPUTS = ("service_type", "pickup_datetime", *ROUTE, "trip_distance")
-# The solver's limit. Any level beyond the most widespread ones has no effect of its own.
-_MAX_LEVELS = 4096
+# The most effects that the solver can fit. A model with more is refused.
+MAX_LEVELS = 4096
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,11 @@ class TripModel:
         )
         stages = []
         if trip_count := cells.agg(F.sum("trips")).first()[0]:
+            levels = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=MAX_LEVELS + 1).fit(cells)
+            if len(levels.vocabulary) > MAX_LEVELS:
+                raise ValueError(f"The terms {self.terms} have more than {MAX_LEVELS} levels. Use coarser ones.")
             stages = [
-                CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_MAX_LEVELS),
+                levels,
                 GeneralizedLinearRegression(
                     family=self.family, weightCol="trips", regParam=self.penalty / trip_count, tol=1e-3
                 ),
@@ -108,7 +111,8 @@ TIP = TripModel(
         ("service_type", "day_part"),
         ("service_type", "is_long"),
         ("service_type", "pu_borough"),
-        ("pu_location_id",),
+        # All zones that the zone list lacks share the level null.
+        ("pu_listed_id",),
     ),
     penalty=25.0,
     output_name="tip_probability",
@@ -120,7 +124,9 @@ MODELS = {"duration": DURATION, "tip": TIP}
 
 def _with_traits(trips: DataFrame, zones: DataFrame) -> DataFrame:
     zones = broadcast_if_small(zones)
-    trips = with_zone_columns(trips, zones, "pu_location_id", pu_borough="borough", pu_kind="service_zone")
+    trips = with_zone_columns(
+        trips, zones, "pu_location_id", pu_borough="borough", pu_kind="service_zone", pu_listed_id="location_id"
+    )
     trips = with_zone_columns(trips, zones, "do_location_id", do_borough="borough", do_kind="service_zone")
     hour = F.hour(utc_clock("pickup_datetime"))
     return trips.withColumns(
