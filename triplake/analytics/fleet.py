@@ -1,21 +1,24 @@
 """How well the fleet is used: cars on the road, idle time, and trips that could share a car.
 
 These reports compare trips that are close in time. None of them joins trips with trips: each
-counts events per instant, cuts time into blocks and scans every block in order. A zone or route
-with a third of all trips is thereby spread over thousands of blocks.
+counts events per instant, cuts time into short blocks and scans every block in order. Even a zone or
+route with a third of all trips in one hour is thereby spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import floor_to, sum_if
-from triplake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, date_key, epoch_micros
+from triplake.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, date_key, epoch_micros
 from triplake.operators.frames import broadcast_if_small
+from triplake.operators.ordered import scan_in_blocks
 from triplake.plans.silver import COMMON_SCHEMA, ROUTE, dataset_trips, with_known_route
 from triplake.scratch import cut_lineage
 
+BLOCK_MICROS = 10 * MICROS_PER_SECOND
+
 
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """The most trips under way at once per service and day, and when that was first reached.
@@ -69,27 +72,23 @@ def _with_micros(trips: DataFrame) -> DataFrame:
 def dropoff_to_next_pickup(trips: DataFrame, max_wait_min: float = 60) -> DataFrame:
     """Per service and zone, how many dropoffs were soon followed by a pickup there, and the mean wait."""
     max_wait = round(max_wait_min * MICROS_PER_MINUTE)
-    length = max(max_wait, MICROS_PER_HOUR)
-    # The third event shows each block's first pickup at the end of the block before it.
-    events = (
+    instants = (
         _with_micros(trips)
-        .withColumns({f"{end}_block": floor_to(F.col(end), length) for end in ("pickup", "dropoff")})
         .selectExpr(
             "service_type",
-            f"""stack(3,
-                do_location_id, dropoff_block, dropoff, 1, NULL,
-                pu_location_id, pickup_block, pickup, 0, pickup,
-                pu_location_id, pickup_block - {length}, pickup_block, 0, pickup
-            ) AS (zone, block, at, dropoffs, pickup)""",
+            """stack(2,
+                do_location_id, dropoff, 1, NULL,
+                pu_location_id, pickup, 0, pickup
+            ) AS (zone, at, dropoffs, pickup)""",
         )
         .where("zone IS NOT NULL")
+        .groupBy("service_type", "zone", "at")
+        .agg(F.sum("dropoffs").alias("dropoffs"), F.min("pickup").alias("pickup"))
     )
-    later = Window.partitionBy("service_type", "zone", "block").orderBy(F.desc("at"))
     followed = F.col("wait") <= max_wait
     return (
-        events.groupBy("service_type", "zone", "block", "at")
-        .agg(F.sum("dropoffs").alias("dropoffs"), F.min("pickup").alias("pickup"))
-        .withColumn("wait", F.min("pickup").over(later.rowsBetween(Window.unboundedPreceding, -1)) - F.col("at"))
+        scan_in_blocks(instants, ["service_type", "zone"], "at", BLOCK_MICROS, minima_after=["pickup"])
+        .withColumn("wait", F.col("pickup_after") - F.col("at"))
         .where("dropoffs > 0")
         .groupBy("service_type", F.col("zone").alias("do_location_id"))
         .agg(
@@ -105,37 +104,36 @@ def dropoff_to_next_pickup(trips: DataFrame, max_wait_min: float = 60) -> DataFr
 def poolable_trips(trips: DataFrame, max_gap_min: float = 5) -> DataFrame:
     """Per pickup zone, the distinct trips that left within a few minutes of another on the same route.
 
-    Partners are counted as a difference of two running sums, never listed.
+    Partners are never listed. A trip waits for them from its pickup until the gap has passed, so its earlier
+    partners are the trips still waiting when it comes, and it has a later one if the next pickup is soon enough.
     """
     gap = round(max_gap_min * MICROS_PER_MINUTE)
-    length = max(12 * gap, MICROS_PER_HOUR)
-    at = F.col("at")
-    instants = (
+    # Ticks are half microseconds, so that a trip stops waiting just after the last instant at which it has partners.
+    events = (
         with_known_route(trips)
         .where("fare_amount >= 0")
         .select(COMMON_SCHEMA.names)
         .distinct()
         .groupBy(*ROUTE, epoch_micros("pickup_datetime").alias("at"))
         .agg(F.count("*").alias("trips"), F.sum("trip_distance").alias("miles"))
+        .selectExpr(
+            *ROUTE,
+            f"""stack(2,
+                2 * at, trips, at, miles,
+                2 * (at + {gap}) + 1, -trips, NULL, NULL
+            ) AS (tick, trips, pickup, miles)""",
+        )
     )
-    # An instant near the edge of its block is also lent to the neighbouring block.
-    blocks = F.array_distinct(F.array(floor_to(at - gap, length), floor_to(at + gap, length)))
-
-    def trips_until(offset: int) -> Column:
-        block = Window.partitionBy(*ROUTE, "block").orderBy("at")
-        return F.zeroifnull(F.sum("trips").over(block.rangeBetween(Window.unboundedPreceding, offset)))
-
-    has_partner = F.col("partners") > 0
+    has_partner = F.expr(f"trips > 1 OR trips_before > 0 OR pickup_after - pickup <= {gap}")
     return (
-        instants.withColumn("block", F.explode(blocks))
-        .withColumn("partners", trips_until(gap) - trips_until(-gap - 1) - 1)
-        .where(F.col("block") == floor_to(at, length))
+        scan_in_blocks(events, ROUTE, "tick", 2 * BLOCK_MICROS, sums_before=["trips"], minima_after=["pickup"])
+        .where("pickup IS NOT NULL")
         .groupBy("pu_location_id")
         .agg(
             F.sum("trips").alias("trips"),
             sum_if(has_partner, "trips").alias("poolable_trips"),
             sum_if(has_partner, "miles").alias("poolable_miles"),
-            F.expr("sum(trips * partners) DIV 2").alias("partner_pairs"),
+            F.expr("sum(trips * trips_before + trips * (trips - 1) DIV 2)").alias("partner_pairs"),
         )
     )
 

@@ -8,13 +8,14 @@ and slice supplies what the other slices contribute.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.operators.frames import collect_bounded
+from triplake.functions.numbers import floor_to
+from triplake.operators.frames import collect_bounded, union_all
 
 MIN_ROWS_PER_SLICE = 20_000
 MAX_ROWS_PER_SLICE = 2_000_000
@@ -66,6 +67,41 @@ def scan_in_order(
     )
 
 
+def scan_in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block_length: int,
+    sums_before: Sequence[str] = (),
+    minima_after: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``NAME_before`` and ``NAME_after``: sums over a key's earlier rows and minima over its later ones.
+
+    This is for an ``order`` such as time, whose blocks of a fixed length are known without looking at the data.
+    It is unique within a key and never null. Each block gets one extra row, without an order, that carries what
+    all other blocks contribute.
+    """
+
+    def running(name: str, partition: list[str], by: str) -> Column:
+        others = Window.partitionBy(partition).rowsBetween(Window.unboundedPreceding, -1)
+        if name in sums_before:
+            return F.zeroifnull(F.sum(name).over(others.orderBy(F.asc_nulls_first(by))))
+        return F.min(name).over(others.orderBy(F.desc_nulls_first(by)))
+
+    results = {name: f"{name}_before" for name in sums_before} | {name: f"{name}_after" for name in minima_after}
+    rows = rows.withColumn("block", floor_to(F.col(order), block_length))
+    totals = rows.groupBy(*keys, "block").agg(
+        *[F.sum(name).alias(name) for name in sums_before], *[F.min(name).alias(name) for name in minima_after]
+    )
+    carries = totals.withColumns({name: running(name, list(keys), "block") for name in results})
+    return (
+        union_all([rows, carries])
+        .withColumns({result: running(name, [*keys, "block"], order) for name, result in results.items()})
+        .where(F.isnotnull(order))
+        .drop("block")
+    )
+
+
 def _with_slices(rows: DataFrame, order: str, rows_per_slice: int | None) -> DataFrame | None:
     """Number consecutive ranges of ``order``; None if all rows fit into one slice."""
     count = rows.count()
