@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from triplake.lake import Lake
 from triplake.plans.silver import clean, conform
-from triplake.sources.dataset import MESSAGES_SCHEMA, ORDER_LINES_SCHEMA, ZONES_SCHEMA
+from triplake.sources.dataset import FILE_SCHEMAS_SCHEMA, MESSAGES_SCHEMA, ORDER_LINES_SCHEMA, ZONES_SCHEMA
 from triplake.sources.feeds import ALL_FEEDS, YELLOW, Feed
 from triplake.streaming.runner import StreamOptions
 
@@ -28,6 +28,7 @@ DATASET_SCHEMAS = {
     "taxi_zones": ZONES_SCHEMA,
     "order_csv_lines": ORDER_LINES_SCHEMA,
     "trip_changes": MESSAGES_SCHEMA,
+    "raw_file_schemas": FILE_SCHEMAS_SCHEMA,
 }
 
 

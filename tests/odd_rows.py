@@ -119,6 +119,18 @@ def _messages(draw: random.Random, count: int) -> list[dict]:
     return messages
 
 
+def _file_schemas(draw: random.Random, count: int) -> list[dict]:
+    def entry() -> dict | None:
+        name = draw.choice(["SR_Flag", "sr_flag", " SR_Flag", "VendorID", "VendorİD", "tolls", "", None])
+        return draw.choice([None] + [{"name": name, "data_type": draw.choice(["bigint", "BIGINT", "double", None])}] * 9)
+
+    def fields() -> list | None:
+        return draw.choice([None] + [[entry() for _ in range(draw.randrange(12))]] * 9)
+
+    feeds = [*(feed.name for feed in ALL_FEEDS), "Yellow", None]
+    return [{"file_id": n, "feed": draw.choice(feeds), "file_path": "a.parquet", "fields": fields()} for n in range(count)]
+
+
 def write_odd_dataset(folder: Path, seed: int = 1) -> str:
     draw = random.Random(seed)
     feeds = {f"{feed.name}_tripdata": _feed_rows(draw, feed, 400) for feed in ALL_FEEDS}
@@ -136,5 +148,6 @@ def write_odd_dataset(folder: Path, seed: int = 1) -> str:
         taxi_zones=[dict(zip(("location_id", "zone_name", "borough", "service_zone"), z, strict=True)) for z in zones],
         order_csv_lines=_order_lines(draw, 600),
         trip_changes=_messages(draw, 500),
+        raw_file_schemas=_file_schemas(draw, 60),
         **feeds,
     )

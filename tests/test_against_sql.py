@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_matches_sql, plan_of
 from triplake.expected_sql import expected_sql, has_expected_sql
@@ -17,9 +20,16 @@ ABOUT_THE_SESSION = ("catalog_check", "session_settings_report")
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
 def test_a_query_returns_what_its_sql_does(spark, request, name, dataset):
     data_dir, settings = request.getfixturevalue(dataset), spark.conf.getAll
-    result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def noting_the_plan(writer, rows):
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", noting_the_plan):
+        result = QUERIES[name](spark, data_dir)
+    plans.append(plan_of(result))
+    assert not [operator for operator in UNSCALABLE_OPERATORS for plan in plans if operator in plan]
     assert_matches_sql(result, expected_sql(name), data_dir)
     assert spark.conf.getAll == settings
 

@@ -9,8 +9,10 @@ import pytest
 from tests.builders import Stopped, at, data_files, land, stop_at, trip, write_parquet
 from tests.compare import assert_same_rows
 from triplake.plans.bronze import Appended, Bronze, append_new_files, ingest, month_summary, replace_months
+from triplake.plans.sweep import sweep_into_bronze, unreadable_files_table
+from triplake.quality.file_schemas import raw_schema_differences
 from triplake.quality.layers import bronze_stale_months
-from triplake.schemas import DOUBLE, INSTANT, INT, LONG, schema_of
+from triplake.schemas import DOUBLE, INSTANT, INT, LONG, STRING, schema_of
 from triplake.sources.feeds import ALL_FEEDS, FHV, YELLOW
 from triplake.sources.raw import RawFolder
 from triplake.sources.table import Table
@@ -97,11 +99,67 @@ def test_files_of_different_schemas_load_into_one_table(spark, lake):
 
 def test_columns_that_a_file_lacks_adds_or_retypes_are_reported(lake, raw):
     land(lake, "2024-06", [trip()])
-    assert raw.schema_differences().isEmpty()
+    assert raw_schema_differences(raw.file_schemas()).isEmpty()
     columns = {field.name.upper(): field.dataType for field in FHV.schema if field.name != "SR_Flag"}
     write_parquet(f"{lake.raw}/fhv/a.parquet", [], schema_of(**columns | {"PULOCATIONID": INT, "new_fee": DOUBLE}))
-    expected = [("sr_flag", "bigint", None), ("pulocationid", "bigint", "int"), ("new_fee", None, "double")]
-    assert_same_rows(raw.schema_differences(), [("fhv", "a.parquet", *difference) for difference in expected])
+    expected = [
+        ("SR_Flag", "missing", "bigint", None),
+        ("PULOCATIONID", "retyped", "bigint", "int"),
+        ("new_fee", "added", None, "double"),
+    ]
+    found = raw_schema_differences(raw.file_schemas()).drop("file_id")
+    assert_same_rows(found, [("fhv", "a.parquet", *difference) for difference in expected])
+
+
+@pytest.mark.parametrize("mixed_schemas", [False, True])
+def test_bronze_gains_every_column_that_a_file_adds_and_keeps_it(spark, lake, mixed_schemas):
+    raw, bronze = RawFolder(spark, lake.raw, mixed_schemas), Bronze(spark, lake.bronze)
+    files = [
+        ("06", {"zone.fee": INT, "year": INT}, {"zone.fee": 3, "year": 1999}),
+        ("07", {"ZONE.FEE": LONG}, {"ZONE.FEE": 4}),
+        ("08", {"zone.fee": STRING}, {"zone.fee": "free"}),
+        ("09", {}, {}),
+    ]
+    for month, columns, values in files:
+        write_parquet(f"{lake.raw}/yellow/a_2024-{month}.parquet", [trip() | values], schema_of(YELLOW.schema, **columns))
+        (ingest if month == "08" else append_new_files)(raw, bronze, [YELLOW])
+    added = bronze.read(YELLOW).drop(*YELLOW.schema.names, "year")
+    assert added.columns == ["zone.fee", "year_long", "zone.fee_string", "month"]
+    expected = [(3, 1999, None, "06"), (4, None, None, "07"), (None, None, "free", "08"), (None, None, None, "09")]
+    assert_same_rows(added, expected)
+
+
+def test_a_load_takes_hidden_and_upper_case_names_and_warns_of_what_it_leaves(spark, lake, raw, caplog):
+    bronze = Bronze(spark, lake.bronze)
+    for fare, name in enumerate(["a_2024-07.parquet", "_late 100%_2024-08.parquet", "a_2024-09.PARQUET", "a.tmp"]):
+        write_parquet(f"{lake.raw}/yellow/{name}", [trip(fare=fare)], YELLOW.schema)
+    ingest(raw, bronze, [YELLOW])
+    assert_same_rows(fares_by_month(bronze), [("07", 0.0), ("08", 1.0), (None, 2.0)])
+    assert "a.tmp" in caplog.text and raw.manifest([YELLOW]).where("row_count = 1 AND size_bytes > 0").count() == 3
+
+
+def test_a_sweep_loads_by_content_and_sets_broken_files_aside(spark, lake, raw):
+    bronze, june = Bronze(spark, lake.bronze), land(lake, "2024-06", [trip(fare=6)] * 2)
+    empty, content = land(lake, "2024-07", []), Path(lake.raw, "yellow", june).read_bytes()
+    Path(lake.raw, "yellow", "_sub").mkdir()
+    # Made-up damage: a download that broke off, and one that never began.
+    for name, size in {"_sub/.copy.1": None, "cut.parquet": 100, "nothing": 0}.items():
+        Path(lake.raw, "yellow", name).write_bytes(content[:size])
+    statuses = [(june, "loaded", 2), ("_sub/.copy.1", "loaded", 2), (empty, "empty", 0)]
+    statuses += [("cut.parquet", "unreadable", 0), ("nothing", "unreadable", 0)]
+    for _ in range(2):
+        assert_same_rows(sweep_into_bronze(raw, bronze, [YELLOW]).drop("feed"), statuses)
+    assert_same_rows(fares_by_month(bronze), [("06", 6.0), (None, 6.0)] * 2)
+    set_aside = unreadable_files_table(bronze).read().where("error != ''")
+    assert_same_rows(set_aside.select("file_path"), [("cut.parquet",), ("nothing",)])
+
+
+def test_a_file_republished_without_rows_makes_its_month_stale(spark, lake, raw):
+    bronze = Bronze(spark, lake.bronze)
+    land(lake, "2024-06", [trip()] * 3)
+    ingest(raw, bronze, [YELLOW])
+    land(lake, "2024-06", [])
+    assert_same_rows(bronze_stale_months(raw, bronze, [YELLOW]), [("yellow", "2024", "06", 0, 3, True)])
 
 
 def test_a_republished_file_makes_its_month_stale_even_with_as_many_rows(spark, lake, raw):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, forget_last_batch, frame, message, stop_at, write_parquet
+from tests.builders import at, data_files, forget_last_batch, frame, message, stop_at, write_parquet
 from tests.compare import assert_same_rows
 from triplake.plans.changes import decoding, store_changes, usable, version_history
 from triplake.sources.dataset import MESSAGES_SCHEMA, Dataset
@@ -87,3 +89,22 @@ def test_an_opening_is_closed_only_by_a_later_change_in_time_whenever_that_arriv
     second = [message(11, 1, changed=in_time), message(21, 2, changed=too_late), opening(30, 3), opening(10, 1)]
     await_streams(unclosed.follow(deliver(*second, *second), options))
     assert_same_rows(unclosed.alerts().select("lsn"), [(20,), (40,), (50,)])
+
+
+@pytest.mark.parametrize("job", ["mirror", "unclosed"])
+def test_a_batch_of_one_change_neither_reads_nor_writes_other_days_and_id_ranges(spark, lake, options, deliver, job):
+    def follow(*messages):
+        if job == "mirror":
+            await_streams(TripMirror(spark, lake.silver, ids_per_range=10).follow(deliver(*messages), options, True))
+        else:
+            await_streams(UnclosedTrips(spark, lake.silver, ids_per_range=10).follow(deliver(*messages), options))
+
+    follow(message(1, 1), message(2, 11), message(3, 21, **JULY), message(4, 22, "c", dropoff_datetime=None))
+    others = data_files(lake.silver) - data_files(lake.silver, "id_range=0") - data_files(lake.silver, "2024-06-03")
+    for name in others:
+        Path(lake.silver, name).write_text("made-up damage, which a reader would stumble over")
+    follow(message(5, 1, total_amount=3))
+    assert len(others) >= 3 and others < data_files(lake.silver) and len(data_files(lake.silver, "id_range=0")) == 1
+    if job == "mirror":
+        june = TripMirror(spark, lake.silver).revenue.read_partitions([("2024-06-03",)])
+        assert_same_rows(june.select("trips", "revenue"), [(2, 13.0)])

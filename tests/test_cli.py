@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.builders import land, message, trip, write_parquet
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
+from triplake import commands
 from triplake.analyses import INPUTS, LakeInputs
+from triplake.analytics.dashboard import revenue_by_day
 from triplake.cli import main
 from triplake.commands import COMMANDS
 from triplake.sources.dataset import MESSAGES_SCHEMA, ORDER_LINES_SCHEMA, ZONES_SCHEMA
@@ -59,6 +61,48 @@ def test_the_checks_fail_while_a_lake_is_out_of_date_or_unsound(run, lake):
     run("check-layers --lake {lake}")
 
 
+def test_sql_users_see_the_days_that_a_merge_or_backfill_adds_and_removes(spark, run, lake, database):
+    def days():
+        partitions = spark.sql(f"SHOW PARTITIONS {database}.daily_revenue_by_zone").count()
+        found = [day[5:] for day, *_ in rows_of(revenue_by_day(spark, database))]
+        assert len(found) == partitions
+        return found
+
+    run("daily --lake {lake} --database {db}")
+    assert days() == ["06-03", "06-04"]
+    june = land(lake, "2024-06", [trip("2024-06-05")])
+    run("backfill --lake {lake} --database {db} --feed yellow --files " + june)
+    assert days() == ["06-04", "06-05"]
+    land(lake, "2024-07", [trip("2024-07-01")])
+    run("gold-merge --raw {lake}/raw --gold {lake}/gold --database {db}")
+    assert days() == ["06-04", "06-05", "07-01"]
+    run("gold --silver {lake}/silver --gold {lake}/gold --database {db}")
+    assert days() == ["06-04", "06-05"]
+
+
+def test_reports_find_gold_by_its_folder_and_deliver_more_rows_than_they_print(spark, run, lake, monkeypatch):
+    monkeypatch.setattr(commands, "PRINTED_ROWS", 1)
+    write_parquet(f"{lake.raw}/fhv/narrow.parquet", [], ZONES_SCHEMA)
+    run("bronze-sweep --raw {lake}/raw --bronze {lake}/bronze")
+    run("silver --bronze {lake}/bronze --silver {lake}/silver")
+    run("gold --silver {lake}/silver --gold {lake}/gold")
+    run("archive --lake {lake} --archive {lake}/archive --before 2025-01-01")
+    lines = {
+        "report --name revenue_by_day --gold {lake}/gold --database {db}": 0,
+        "report-range --gold {lake}/gold --first-date 2024-06-01 --last-date 2024-06-30": 0,
+        "manifest --raw {lake}/raw": 0,
+        "check-layers --lake {lake}": 1,
+        "check-schemas --raw {lake}/raw": 1,
+    }
+    for number, (line, exit_code) in enumerate(lines.items()):
+        run(f"{line} --output {{lake}}/out/{number}", exit_code)
+        assert spark.read.parquet(f"{lake.root}/out/{number}").count() > 1, line
+    assert "hourly_demand_by_zone" in run("check-catalog --gold {lake}/gold --database {db}_checked")
+    for _ in range(2):
+        run("export --gold {lake}/gold --output {lake}/export --database {db}_exported")
+    assert_same_rows(spark.read.parquet(f"{lake.root}/export/revenue_by_day"), spark.read.parquet(f"{lake.root}/out/0"))
+
+
 def test_analyses_and_models_read_the_stored_lake(spark, run, lake):
     run("daily --lake {lake} --database {db}")
     pooling = """analyse --lake {lake} --name poolable_trips --parameters '{{"max_gap_min": 3}}' --output {lake}/out"""

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -7,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import Stopped, data_files, land, silver, stop_at, trip
 from tests.compare import assert_same_rows
-from triplake.plans.daily_batch import StageFailed, layer_totals, registered_totals, run_daily_batch, run_stages
+from triplake.plans.daily_batch import (
+    StageFailed,
+    incremental_stages,
+    layer_totals,
+    registered_totals,
+    run_daily_batch,
+    run_stages,
+)
 from triplake.plans.gold import DAILY, HOURLY
 from triplake.plans.silver import trips_table
 from triplake.sources.feeds import FHV
@@ -71,3 +80,21 @@ def test_an_incremental_run_follows_a_full_one_and_catches_up_a_gold_table_that_
     trips = {"2024-06-03": 2, "2024-06-04": 1, "2024-07-01": 1}
     assert_same_rows(registered_totals(spark, database), [(day, "yellow", n, 10.0 * n, n) for day, n in trips.items()])
     assert untouched < data_files(lake.root)
+
+
+def test_each_stage_reads_only_what_the_one_before_added_even_if_a_file_lands_meanwhile(spark, lake, raw, database):
+    def spoil(folder, names):
+        for name in names:
+            Path(folder, name).write_text("made-up damage")
+
+    june = land(lake, "2024-06", [trip(), trip(miles=-1)])
+    stages = incremental_stages(raw, lake, database)
+    stages["bronze"]()
+    land(lake, "2024-07", [trip("2024-07-01")])
+    spoil(lake.raw, [f"yellow/{june}"])
+    stages["silver"]()
+    spoil(lake.bronze, data_files(lake.bronze))
+    stages["gold"]()
+    stages["register"]()
+    assert trips_table(spark, lake.silver).read().count() == 1
+    assert_same_rows(registered_totals(spark, database), [("2024-06-03", "yellow", 1, 10.0, 1)])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows, plan_of, records_of, rows_of
 from triplake.operators.dedupe import any_per_key, latest_per_key
-from triplake.operators.frames import broadcast_if_small, collect_bounded, join_null_safe, narrowed_to
-from triplake.operators.ordered import scan_in_order
+from triplake.operators.frames import broadcast_if_small, collect_bounded, join_null_safe
+from triplake.operators.ordered import scan_in_blocks, scan_in_order
 from triplake.operators.ranks import exact_percentile, interpolated_percentile, with_cumulative_counts
 from triplake.operators.sampling import stratified_sample
 from triplake.schemas import DOUBLE, LONG, schema_of
@@ -61,9 +61,19 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, max_rows, is_broadca
         assert joined.count() == 10
 
 
-@pytest.mark.parametrize(("max_rows", "kept"), [(10, 10), (9, 100)])
-def test_stored_rows_are_narrowed_only_by_a_batch_within_the_bound(spark, max_rows, kept):
-    assert narrowed_to(spark.range(100), spark.range(10), ["id"], max_rows).count() == kept
+@pytest.mark.parametrize("block_length", [1, 7, 1000])
+def test_a_scan_in_blocks_equals_one_over_each_whole_key(spark, block_length):
+    draw = random.Random(4)
+    rows = [(draw.choice([1, 1, None]), at, draw.choice([None, draw.random()])) for at in draw.sample(range(-99, 99), 80)]
+
+    def scanned(key, place, value):
+        others = [(other_place, other) for other_key, other_place, other in rows if other_key == key and other]
+        before, after = ([v for at, v in others if side * (at - place) > 0] for side in (-1, 1))
+        return key, place, value, sum(before, 0.0), min(after, default=None)
+
+    doubled = table(spark, rows).selectExpr("*", "value AS copy")
+    result = scan_in_blocks(doubled, ["key"], "place", block_length, sums_before=["value"], minima_after=["copy"])
+    assert_same_rows(result.drop("copy"), [scanned(*row) for row in rows])
 
 
 def test_null_keys_match_in_a_null_safe_join(spark):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import at, frame
+from tests.builders import at, data_files, frame
 from tests.compare import assert_same_rows, rows_of
 from triplake.plans.orders import ORDERS_SCHEMA, LatestOrders, dedupe_csv, dedupe_csv_as_text, load_validated
-from triplake.sources.csv import read_csv
+from triplake.sources.csv import MAX_FIELDS, read_csv
 from triplake.sources.dataset import ORDER_LINES_SCHEMA
 
 LINES = [
@@ -82,3 +82,30 @@ def test_late_and_replayed_batches_replace_nothing_newer(spark, tmp_path):
         latest = LatestOrders(spark, str(tmp_path / "latest"), buckets)
         latest.upsert(batch)
     assert_same_rows(latest.read().select("CustomerID", "line_no"), [("a", 1), ("b", 5), ("c", 3)])
+
+
+def test_only_a_bucket_in_which_a_stored_line_loses_is_rewritten(spark, tmp_path):
+    def lines(number, day, customers):
+        return [(number + customer, f"W,K,item,1,2024-06-{day} 08:00:00,1,{customer},North") for customer in customers]
+
+    latest = LatestOrders(spark, str(tmp_path / "latest"), buckets=4)
+    latest.upsert(numbered(spark, lines(0, "02", range(50))))
+    stored = data_files(latest.table.path)
+    latest.upsert(numbered(spark, lines(100, "01", range(80)) + lines(200, "03", [7])))
+    assert len(stored) == 4 and len(stored - data_files(latest.table.path)) == 1
+    assert_same_rows(latest.read().select("line_no"), [(n,) for n in {*range(50), *range(150, 180), 207} - {7}])
+
+
+def test_a_very_wide_line_of_a_file_is_an_ordinary_row(spark, tmp_path, csv_file):
+    export = csv_file(ORDERS_SCHEMA.names, [LINES[0] + ",x" * 21_000])
+    assert rows_of(dedupe_csv(spark, export, f"{tmp_path}/typed").read().select("CustomerID")) == [(7,)]
+    assert rows_of(dedupe_csv_as_text(spark, export, f"{tmp_path}/text").select("ShipRegion")) == [("North",)]
+
+
+@pytest.mark.parametrize("extra_fields", [21_000, 2 * MAX_FIELDS])
+def test_a_very_wide_line_fails_validation_but_is_upserted(spark, tmp_path, extra_fields):
+    lines, latest = numbered(spark, [(1, LINES[0] + ",x" * extra_fields)]), LatestOrders(spark, f"{tmp_path}/latest")
+    _, quarantine = load_validated(lines, f"{tmp_path}/orders", f"{tmp_path}/bad")
+    assert rows_of(quarantine.read().select("reason")) == [("field_count",)]
+    latest.upsert(lines)
+    assert rows_of(latest.read().select("CustomerID", "Description")) == [("007", 'a, "b" \\')]

@@ -14,6 +14,7 @@ from triplake.plans.gold import dataset_hourly
 from triplake.plans.silver import dataset_trips, trips_table
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import YELLOW
+from triplake.streaming.layers import stored_around
 
 
 def test_cleaning_needs_no_shuffle_and_its_filters_reach_every_scan(spark, sample_data):
@@ -61,3 +62,11 @@ def test_scattered_days_reach_the_scan_as_a_few_ranges_of_time(spark, sample_dat
     rows = Dataset(spark, sample_data).read(YELLOW).where(around_days(YELLOW.pickup, [19905, -1, 19907], ranges=2))
     (pushed,) = re.findall(r"PushedFilters: .*", plan_of(rows))
     assert re.findall(r"([\d-]+)T00:00\)", pushed) == ["1969-12-31", "1970-01-01", "2024-07-01", "2024-07-04"]
+
+
+def test_a_resent_trip_is_looked_for_only_in_its_partition_and_around_its_time(spark, lake):
+    table = trips_table(spark, lake.silver)
+    table.overwrite(silver(spark, [trip("2024-06-03 08:00"), trip("2024-06-03 09:00"), trip("2024-06-04")]))
+    nearby = stored_around(table, silver(spark, [trip("2024-06-03 09:00")]))
+    assert len(nearby.inputFiles()) == nearby.count() == 1
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pickup_datetime.*LessThan\(", plan_of(nearby))

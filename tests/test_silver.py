@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
+from unittest import mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.builders import Stopped, at, data_files, frame, land, silver, stop_at, trip
 from tests.compare import assert_same_rows, records_of
+from triplake.analyses import LakeInputs, analyse
 from triplake.plans.compaction import compact
+from triplake.plans.gold import build_gold, daily_table
 from triplake.plans.incremental import refresh_silver
 from triplake.plans.silver import build_distinct_trips, build_quarantine, build_silver, clean, conform, trips_table
 from triplake.session import using_settings
 from triplake.sources.feeds import ALL_FEEDS, FHV, FHVHV, GREEN
 from triplake.sources.journal import Journal
+from triplake.sources.storage import Location
 from triplake.sources.table import FILE_FORMATS, FORMAT_SETTING, Table
 
 
@@ -88,6 +93,43 @@ def test_a_refresh_adds_late_trips_once_and_rewrites_nothing(lake, raw):
     assert_same_rows(table.read(), build_silver(raw, f"{lake.root}/rebuilt").read())
 
 
+def test_a_refresh_takes_the_feeds_that_the_table_was_built_from(lake, raw):
+    land(lake, "2024-06", [trip()])
+    table = build_silver(raw, lake.silver, ALL_FEEDS)
+    july = land(lake, "2024-07", [trip(feed=FHV)], FHV)
+    assert refresh_silver(raw, lake.silver) == {"fhv": [july]}
+    assert_same_rows(table.read().select("service_type"), [("yellow",), ("fhv",)])
+
+
+def rebuild_with_a_failing_write(raw, lake):
+    def failing(table, rows):
+        return rows.repartition(2).where("assert_true(spark_partition_id() < 0) IS NULL")
+
+    with mock.patch.object(Table, "_rebalance", failing), pytest.raises((PySparkException, Py4JJavaError)):
+        build_silver(raw, lake.silver)
+
+
+def test_a_failed_rebuild_leaves_the_old_trips_and_the_next_leaves_no_stale_day(spark, lake, raw):
+    land(lake, "2024-06", [trip("2024-06-03"), trip("2024-06-04")])
+    table = build_silver(raw, lake.silver)
+    stored = data_files(table.path)
+    land(lake, "2024-06", [trip("2024-06-04", fare=1), trip("2024-06-05", fare=2)])
+    rebuild_with_a_failing_write(raw, lake)
+    assert data_files(table.path) == stored
+    build_gold(spark, lake.silver, lake.gold)
+    assert daily_table(spark, lake.gold).read().count() == 2
+    build_silver(raw, lake.silver)
+    assert_same_rows(table.read().select("pickup_date", "fare_amount"), [("2024-06-04", 1.0), ("2024-06-05", 2.0)])
+    assert len(table.stored_partitions()) == 2
+
+
+def test_gold_isnt_built_from_a_silver_table_whose_first_build_failed(spark, lake, raw):
+    land(lake, "2024-06", [trip()])
+    rebuild_with_a_failing_write(raw, lake)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        build_gold(spark, lake.silver, lake.gold)
+
+
 def test_compaction_keeps_the_rows_and_the_record_of_loaded_files(spark, lake, raw):
     table = trips_table(spark, lake.silver)
     for month in ("06", "07", "08"):
@@ -115,12 +157,15 @@ def test_compaction_splits_a_partition_larger_than_the_target_even_if_its_rows_a
 def test_a_compaction_stopped_while_it_swaps_files_loses_no_rows(spark, lake):
     table = trips_table(spark, lake.silver)
     table.overwrite(silver(spark, [trip(fare=fare) for fare in range(9)]), lambda rows: rows.repartition(3))
-    with stop_at(Table, "overwrite_partitions"), pytest.raises(Stopped):
-        compact(table)
     # The worst moment: the old files are gone and the new one isn't there yet.
-    for name in data_files(table.path):
-        Path(table.path, name).unlink()
-    compact(table)
+    with stop_at(Location, "move_to", after=1), pytest.raises(Stopped):
+        compact(table)
+    assert not data_files(table.path)
+    with pytest.raises(RuntimeError, match="is being changed"):
+        analyse("poolable_trips", LakeInputs(spark, lake))
+    # The files that were written before the stop are used as they are.
+    with stop_at(Table, "_write"):
+        compact(table)
     assert_same_rows(table.read().select("fare_amount"), [(float(fare),) for fare in range(9)])
     assert len(data_files(table.path)) == 1
 

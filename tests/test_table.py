@@ -118,10 +118,12 @@ def test_an_append_stopped_after_its_commit_is_finished_once(table, rows, moves_
     assert_same_rows(table.read(), ROWS * 2)
 
 
-@pytest.mark.parametrize("step", ["overwrite_partitions", "clear_partitions"])
+@pytest.mark.parametrize(
+    "step", [(Table, "empty_folder"), (Location, "move_to", 1), (Location, "move_to", 2), (Table, "clear_partitions")]
+)
 def test_a_replacement_computed_from_the_table_itself_survives_a_stop(table, step):
     doubled = table.read_partitions([("06",)]).withColumn("amount", F.col("amount") * 2)
-    with stop_at(Table, step), pytest.raises(Stopped):
+    with stop_at(*step), pytest.raises(Stopped):
         Journal(table).replace_partitions(doubled, {"done": True}, scope=[("07", "a")])
     assert Journal(table).progress() == {"done": True}
     assert_same_rows(table.read(), [("06", "a", 2), (*ROWS[1][:2], 4), ROWS[3]])

@@ -14,6 +14,7 @@ from triplake.lake import Lake
 from triplake.models import anomalies, forecast, tariff, zone_clusters
 from triplake.plans.bronze import Bronze
 from triplake.plans.gold import daily_table, hourly_table
+from triplake.plans.loaded_files import complete_rows
 from triplake.plans.silver import trips_table
 from triplake.quality import clocks, deliveries, layers, lineage, money, profile
 from triplake.sources.dataset import MESSAGES_SCHEMA, ZONES_SCHEMA
@@ -77,7 +78,7 @@ ANALYSES = {analysis.__name__: analysis for analysis in INPUTS}
 
 @dataclass(frozen=True)
 class LakeInputs:
-    """What an analysis can read of a lake. Nothing is opened before it is asked for."""
+    """What an analysis can read of a lake. A table is opened when asked for, and refused if half changed."""
 
     spark: SparkSession
     lake: Lake
@@ -93,15 +94,15 @@ class LakeInputs:
 
     @property
     def trips(self) -> DataFrame:
-        return trips_table(self.spark, self.lake.silver).read()
+        return complete_rows(trips_table(self.spark, self.lake.silver))
 
     @property
     def daily(self) -> DataFrame:
-        return daily_table(self.spark, self.lake.gold).read()
+        return complete_rows(daily_table(self.spark, self.lake.gold))
 
     @property
     def hourly(self) -> DataFrame:
-        return hourly_table(self.spark, self.lake.gold).read()
+        return complete_rows(hourly_table(self.spark, self.lake.gold))
 
     @property
     def zones(self) -> DataFrame:

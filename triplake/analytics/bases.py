@@ -49,7 +49,7 @@ def fhv_zone_demand_estimate(source: FeedReader) -> DataFrame:
     """Each zone's monthly fhv pickups, with the trips that name no zone shared out so that the total holds.
 
     A base's unlocated trips follow its located ones of that month. Those of a base that locates none
-    follow the estimate for all other bases. A month without any located trip has no rows.
+    follow the estimate for all other bases. A month without any located trip keeps them under a null zone.
     """
     is_located = F.isnotnull("pu_location_id")
 
@@ -68,7 +68,7 @@ def fhv_zone_demand_estimate(source: FeedReader) -> DataFrame:
         .groupBy("pickup_month", "pu_location_id")
         .agg(sum_if(is_located, "count").alias("located_trips"), F.sum("by_base").alias("by_base"))
         .withColumn("estimated_trips", scaled_up("by_base"))
-        .where(is_located)
+        .where(is_located | (F.col("estimated_trips") > 0))
         .drop("by_base")
     )
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.lake import Lake
-from triplake.plans.catalog import DEFAULT_DATABASE, quoted, register_table, scratch_database
+from triplake.operators.frames import union_all
+from triplake.plans.catalog import register_gold, scratch_database
 from triplake.plans.gold import (
     DAILY,
     HOURLY,
@@ -17,7 +19,12 @@ from triplake.plans.gold import (
     dataset_daily,
     dataset_hourly,
     hourly_table,
+    write_gold,
 )
+from triplake.plans.silver import dataset_trips
+from triplake.schemas import quoted
+from triplake.session import concurrently
+from triplake.sources.registration import DEFAULT_DATABASE, register_table
 from triplake.sources.table import Table
 
 
@@ -61,6 +68,24 @@ def top_zones_by_revenue(spark: SparkSession, database: str = DEFAULT_DATABASE,
     )
 
 
+def export_reports(
+    spark: SparkSession, gold_root: str, output: str, database: str = DEFAULT_DATABASE
+) -> dict[str, Table]:
+    """Replace one table per report under ``output``. Their files, in the order of their names, hold all rows in order.
+
+    The gold tables are registered first, so the export needs nothing of the session that built them.
+    """
+    register_gold(spark, gold_root, database)
+
+    def export(report: Callable[[SparkSession, str], DataFrame]) -> tuple[str, Table]:
+        rows = report(spark, database)
+        table = Table(spark, f"{output}/{report.__name__}", rows.schema)
+        table.overwrite(rows)
+        return report.__name__, table
+
+    return dict(concurrently(spark, export, (revenue_by_day, demand_by_hour, top_zones_by_revenue)))
+
+
 def date_range_kpis(daily: Table, first_date: str, last_date: str) -> DataFrame:
     """Trips, revenue and trip-weighted means per zone and service over an inclusive range of dates.
 
@@ -114,3 +139,14 @@ def report_date_range_kpis_query(
     daily = daily_table(spark, Lake.scratch(spark).gold)
     daily.overwrite(dataset_daily(spark, data_dir))
     return date_range_kpis(daily, first_date, last_date)
+
+
+def dashboard_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of all three reports, read back from the files of an export."""
+    lake = Lake.scratch(spark)
+    write_gold(dataset_trips(spark, data_dir), lake.gold)
+    exported = export_reports(spark, lake.gold, f"{lake.root}/export", scratch_database(spark, lake))
+    rows = union_all(table.read().withColumn("report", F.lit(name)) for name, table in exported.items())
+    return rows.select(
+        "report", "pickup_date", "pickup_hour", "service_type", "pu_location_id", "total_revenue", "total_trips"
+    )

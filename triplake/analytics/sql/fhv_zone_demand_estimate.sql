@@ -10,11 +10,11 @@ WITH trips AS (
     FROM trips
     WINDOW base AS (PARTITION BY pickup_month, base_num)
 ), scaled AS (
-    SELECT *, weight * count(*) OVER whole / sum(weight) OVER whole AS stands_for
+    SELECT *, if(count(weight) OVER whole = 0, 1, weight * count(*) OVER whole / sum(weight) OVER whole) AS stands_for
     FROM weighted
     WINDOW whole AS (PARTITION BY pickup_month)
 )
-SELECT pickup_month, pu_location_id, count(*) AS located_trips, sum(stands_for) AS estimated_trips
+SELECT pickup_month, pu_location_id, count(pu_location_id) AS located_trips, sum(stands_for) AS estimated_trips
 FROM scaled
-WHERE pu_location_id IS NOT NULL
+WHERE stands_for IS NOT NULL
 GROUP BY ALL

@@ -15,18 +15,21 @@ from triplake.lake import Lake
 from triplake.models.trip_models import MODELS, picked_up_since
 from triplake.plans import catalog, changes, daily_batch, diagnostics, incremental, orders
 from triplake.plans.bronze import Bronze, append_new_files, ingest, replace_months
-from triplake.plans.catalog import DEFAULT_DATABASE
 from triplake.plans.compaction import compact
 from triplake.plans.gold import build_gold, daily_table
 from triplake.plans.reissue import backfill_reissue
+from triplake.plans.retention import archive_old_trips, retention_summary
 from triplake.plans.silver import build_distinct_trips, build_quarantine, build_silver, trips_table
+from triplake.plans.sweep import sweep_into_bronze
+from triplake.quality.file_schemas import raw_schema_differences
 from triplake.queries import dataset_queries
 from triplake.scratch import cached
 from triplake.sources.dataset import MESSAGES_SCHEMA, ORDER_LINES_SCHEMA, ZONES_SCHEMA
 from triplake.sources.feeds import ALL_FEEDS, PRICED_FEEDS, Feed
 from triplake.sources.raw import RawFolder
+from triplake.sources.registration import DEFAULT_DATABASE
 from triplake.streaming import layers, live_totals
-from triplake.streaming.change_feed import DEFAULT_BUCKETS, message_stream
+from triplake.streaming.change_feed import DEFAULT_IDS_PER_RANGE, message_stream
 from triplake.streaming.mirror import TripMirror
 from triplake.streaming.runner import StreamOptions, await_streams
 from triplake.streaming.spells import BusySpells
@@ -92,6 +95,19 @@ def bronze_append(
         print(f"{run.feed}: added {run.files_added} files with {run.rows_added} rows")
 
 
+@command
+def bronze_sweep(
+    spark: SparkSession,
+    raw: str,
+    bronze: str,
+    feeds: Sequence[Feed] = ALL_FEEDS,
+    output: str = "",
+    mixed_schemas: bool = False,
+) -> None:
+    """Load every readable file under RAW whatever its name, set unreadable ones aside, and account for all."""
+    _deliver(sweep_into_bronze(RawFolder(spark, raw, mixed_schemas), Bronze(spark, bronze), feeds), output)
+
+
 @command
 def bronze_replace(
     spark: SparkSession, raw: str, bronze: str, feed: Feed, files: Sequence[str], mixed_schemas: bool = False
@@ -125,31 +141,47 @@ def silver_refresh(spark: SparkSession, raw: str, silver: str, mixed_schemas: bo
 
 
 @command
-def silver_compact(spark: SparkSession, silver: str, target_mb: int = 128) -> None:
+def silver_compact(spark: SparkSession, silver: str, target_mb: int = 128, output: str = "") -> None:
     """Rewrite the small files of the trips table into large ones."""
-    _show(compact(trips_table(spark, silver), target_mb * 2**20).where("files_after < files_before"))
+    _deliver(compact(trips_table(spark, silver), target_mb * 2**20).where("files_after < files_before"), output)
 
 
 @command
-def gold(spark: SparkSession, silver: str, gold: str) -> None:
+def gold(spark: SparkSession, silver: str, gold: str, database: str = DEFAULT_DATABASE) -> None:
     """Rebuild both gold tables from the trips table."""
-    build_gold(spark, silver, gold)
+    build_gold(spark, silver, gold, database)
 
 
 @command
-def gold_merge(spark: SparkSession, raw: str, gold: str, mixed_schemas: bool = False) -> None:
+def gold_merge(
+    spark: SparkSession, raw: str, gold: str, database: str = DEFAULT_DATABASE, mixed_schemas: bool = False
+) -> None:
     """Merge the trips of newly landed raw files into both gold tables."""
-    into_daily, into_hourly = incremental.merge_gold(RawFolder(spark, raw, mixed_schemas), gold)
+    into_daily, into_hourly = incremental.merge_gold(RawFolder(spark, raw, mixed_schemas), gold, database)
     print(f"Merged into the daily table: {into_daily}\nMerged into the hourly table: {into_hourly}")
 
 
 @command
-def backfill(spark: SparkSession, lake: str, feed: Feed, files: Sequence[str], mixed_schemas: bool = False) -> None:
+def backfill(
+    spark: SparkSession,
+    lake: str,
+    feed: Feed,
+    files: Sequence[str],
+    database: str = DEFAULT_DATABASE,
+    mixed_schemas: bool = False,
+) -> None:
     """Carry raw files that were republished in LAKE/raw through bronze, silver and gold."""
-    days = backfill_reissue(RawFolder(spark, Lake(lake).raw, mixed_schemas), Lake(lake), feed, files)
+    days = backfill_reissue(RawFolder(spark, Lake(lake).raw, mixed_schemas), Lake(lake), feed, files, database)
     print(f"Redone: {days}")
 
 
+@command
+def archive(spark: SparkSession, lake: str, archive: str, before: str) -> None:
+    """Move the bronze and silver rows picked up before a date to the same tables under ARCHIVE."""
+    archive_old_trips(spark, Lake(lake), Lake(archive), before)
+    _show(retention_summary(spark, Lake(lake), Lake(archive)).orderBy("table_name", "service_type"))
+
+
 @command
 def register(spark: SparkSession, gold: str, database: str = DEFAULT_DATABASE) -> None:
     """Register both gold folders as external tables, or bring their partition lists up to date."""
@@ -157,8 +189,10 @@ def register(spark: SparkSession, gold: str, database: str = DEFAULT_DATABASE) -
 
 
 @command
-def check_catalog(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
-    """Print the databases, the tables of the gold database and each table's full description."""
+def check_catalog(spark: SparkSession, database: str = DEFAULT_DATABASE, gold: str = "") -> None:
+    """Print the databases, the gold database's tables and their descriptions. Given GOLD, register it first."""
+    if gold:
+        catalog.register_gold(spark, gold, database)
     for heading, listing in catalog.catalog_listings(spark, database).items():
         print(heading)
         listing.show(listing.count(), truncate=False)
@@ -173,19 +207,19 @@ def check_tables(spark: SparkSession, lake: str) -> int:
 
 
 @command
-def check_layers(spark: SparkSession, lake: str) -> int:
+def check_layers(spark: SparkSession, lake: str, output: str = "") -> int:
     """Print the days on which bronze, silver and gold disagree. Exits with 1 if there are any."""
     days = analyses.analyse("layer_reconciliation", LakeInputs(spark, Lake(lake)))
     with cached(days.where("NOT balanced")) as unbalanced:
-        _show(unbalanced.orderBy("pickup_date", "service_type"))
+        _deliver(unbalanced.orderBy("pickup_date", "service_type"), output)
         return 0 if unbalanced.isEmpty() else 1
 
 
 @command
-def check_schemas(spark: SparkSession, raw: str, feeds: Sequence[Feed] = ALL_FEEDS) -> int:
+def check_schemas(spark: SparkSession, raw: str, feeds: Sequence[Feed] = ALL_FEEDS, output: str = "") -> int:
     """Print the columns in which raw files differ from their feed's schema. Exits with 1 if there are any."""
-    differences = RawFolder(spark, raw).schema_differences(feeds)
-    _show(differences)
+    differences = raw_schema_differences(RawFolder(spark, raw).file_schemas(feeds)).drop("file_id")
+    _deliver(differences, output)
     return 0 if differences.isEmpty() else 1
 
 
@@ -197,15 +231,15 @@ def check_write(spark: SparkSession, target: str) -> None:
 
 
 @command
-def settings(spark: SparkSession, raw: str = "") -> None:
+def settings(spark: SparkSession, raw: str = "", output: str = "") -> None:
     """Print the effective settings with secrets hidden and, given RAW, whether each feed can be read."""
-    _show(diagnostics.settings_report(spark, RawFolder(spark, raw) if raw else None))
+    _deliver(diagnostics.settings_report(spark, RawFolder(spark, raw) if raw else None), output)
 
 
 @command
-def manifest(spark: SparkSession, raw: str, feeds: Sequence[Feed] = ALL_FEEDS) -> None:
-    """Print every raw file with its month, size and number of rows."""
-    _show(RawFolder(spark, raw).manifest(feeds).orderBy("feed", "file_name"))
+def manifest(spark: SparkSession, raw: str, feeds: Sequence[Feed] = ALL_FEEDS, output: str = "") -> None:
+    """List every raw file with its month, size and number of rows."""
+    _deliver(RawFolder(spark, raw).manifest(feeds).orderBy("feed", "file_name"), output)
 
 
 @command
@@ -213,16 +247,27 @@ def report(
     spark: SparkSession,
     name: Literal["revenue_by_day", "demand_by_hour", "top_zones_by_revenue"],
     database: str = DEFAULT_DATABASE,
+    gold: str = "",
+    output: str = "",
 ) -> None:
-    """Print a dashboard report from the registered gold tables."""
-    _show(getattr(dashboard, name)(spark, database))
+    """Run a dashboard report on the registered gold tables. Given GOLD, register it first."""
+    if gold:
+        catalog.register_gold(spark, gold, database)
+    _deliver(getattr(dashboard, name)(spark, database), output)
 
 
 @command
-def report_range(spark: SparkSession, gold: str, first_date: str, last_date: str) -> None:
-    """Print trips, revenue and means per zone and service for a range of dates."""
+def report_range(spark: SparkSession, gold: str, first_date: str, last_date: str, output: str = "") -> None:
+    """Report trips, revenue and means per zone and service for a range of dates."""
     kpis = dashboard.date_range_kpis(daily_table(spark, gold), first_date, last_date)
-    _show(kpis.orderBy("pu_location_id", "service_type"))
+    _deliver(kpis.orderBy("pu_location_id", "service_type"), output)
+
+
+@command
+def export(spark: SparkSession, gold: str, output: str, database: str = DEFAULT_DATABASE) -> None:
+    """Write all three dashboard reports in full under OUTPUT, replacing the last export."""
+    for table in dashboard.export_reports(spark, gold, output, database).values():
+        print(f"Wrote {table.path}")
 
 
 @command
@@ -335,10 +380,10 @@ def stream_mirror(
     target: str,
     options: StreamOptions,
     keep_revenue: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    ids_per_range: int = DEFAULT_IDS_PER_RANGE,
 ) -> None:
     """Mirror a live trip database from its change messages, optionally with daily revenue."""
-    mirror = TripMirror(spark, target, buckets)
+    mirror = TripMirror(spark, target, ids_per_range)
     await_streams(mirror.follow(message_stream(spark, messages, options), options, keep_revenue))
 
 
@@ -349,10 +394,10 @@ def stream_unclosed(
     target: str,
     options: StreamOptions,
     max_open_min: float = 600,
-    buckets: int = DEFAULT_BUCKETS,
+    ids_per_range: int = DEFAULT_IDS_PER_RANGE,
 ) -> None:
     """Keep the table of live trips that were started but not ended in time."""
-    unclosed = UnclosedTrips(spark, target, max_open_min, buckets)
+    unclosed = UnclosedTrips(spark, target, max_open_min, ids_per_range)
     await_streams(unclosed.follow(message_stream(spark, messages, options), options))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import operator
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import reduce
 from itertools import pairwise
 
@@ -79,11 +79,23 @@ def around_days(time: str, day_numbers: Collection[int], ranges: int = 8) -> Col
 
     Unlike a test of the date, this reaches Parquet and lets it skip row groups and pages.
     """
-    days = sorted(day_numbers)
-    cuts = sorted(heapq.nlargest(ranges - 1, range(1, len(days)), key=lambda place: days[place] - days[place - 1]))
+    spans = [(day * MICROS_PER_DAY, (day + 1) * MICROS_PER_DAY) for day in day_numbers]
+    return _around(time, spans, ranges, utc_clock)
 
-    def midnight(day: int) -> Column:
-        return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
 
-    spans = [(days[first], days[beyond - 1] + 1) for first, beyond in pairwise([0, *cuts, len(days)])]
-    return reduce(operator.or_, [(F.col(time) >= midnight(a)) & (F.col(time) < midnight(b)) for a, b in spans])
+def around_spans(time: str, spans: Collection[tuple[int, int]], ranges: int = 32) -> Column:
+    """The same for an instant, and for spans of microseconds that don't overlap and exclude their ends."""
+    return _around(time, spans, ranges, utc_instant)
+
+
+def _around(time: str, spans: Collection[tuple[int, int]], ranges: int, typed: Callable[[Column], Column]) -> Column:
+    if not spans:
+        return F.lit(False)
+    starts, ends = zip(*sorted(spans), strict=True)
+    cuts = sorted(heapq.nlargest(ranges - 1, range(1, len(spans)), key=lambda place: starts[place] - ends[place - 1]))
+
+    def between(start: int, end: int) -> Column:
+        first, beyond = (typed(F.timestamp_micros(F.lit(micros))) for micros in (start, end))
+        return (F.col(time) >= first) & (F.col(time) < beyond)
+
+    return reduce(operator.or_, [between(starts[a], ends[b - 1]) for a, b in pairwise([0, *cuts, len(spans)])])

@@ -37,18 +37,6 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def narrowed_to(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Prepare stored rows for a join with a cached batch by dropping, where they lie, those that can't match.
-
-    A small batch then doesn't cause all stored rows to be shuffled. For a large one nothing is dropped.
-    """
-    if batch.count() > max_rows:
-        return stored
-    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

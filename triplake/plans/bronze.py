@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from triplake.functions.file_names import FileMonth, file_month, file_year, month_of_name
 from triplake.functions.times import utc_instant
 from triplake.lake import Lake
 from triplake.operators.frames import union_all
 from triplake.plans.loaded_files import loaded_files, new_files, replacing_months
-from triplake.schemas import INT, LONG, STRING, local_frame, schema_of
+from triplake.schemas import INT, LONG, STRING, empty_frame, local_frame, schema_of
 from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import ALL_FEEDS, SRC_FILE, YELLOW, Feed, FeedFiles
 from triplake.sources.journal import Journal
 from triplake.sources.raw import RawFolder
+from triplake.sources.storage import Location
 from triplake.sources.table import Table, as_is
-from triplake.sources.views import ClosedMonths, WithReissue
+from triplake.sources.views import ClosedMonths, Delivery, WithReissue
 
 
 @dataclass(frozen=True)
 class Bronze:
-    """The bronze tables under one root."""
+    """The bronze tables under one root. A table has its feed's columns and all that any of its files added."""
 
     spark: SparkSession
     root: str
 
     def table(self, feed: Feed) -> Table:
-        schema = schema_of(feed.schema, year=STRING, month=STRING)
+        added = [StructType.fromJson(json.loads(note.read_text())) for note in self._column_notes(feed)]
+        schema = schema_of(feed.schema, *added, year=STRING, month=STRING)
         return Table(self.spark, f"{self.root}/{feed.name}", schema, ("year", "month"))
 
+    def table_for(self, feed: Feed, rows: DataFrame) -> Table:
+        """The feed's table, after it has gained the columns of ``rows`` that it lacked. It never loses any."""
+        known = {SRC_FILE, *self.table(feed).schema.names}
+        if added := StructType([field for field in rows.schema if field.name not in known]):
+            folder = self._columns_folder(feed)
+            with folder.work_folder() as work:
+                (work / "draft").write_text(added.json())
+                (work / "draft").move_to(folder / f"{len(self._column_notes(feed)):06d}.json")
+        return self.table(feed)
+
+    def _columns_folder(self, feed: Feed) -> Location:
+        return Location(self.spark, f"{self.root}/{feed.name}/_added_columns")
+
+    def _column_notes(self, feed: Feed) -> list[Location]:
+        notes = [entry for entry in self._columns_folder(feed).children() if entry.name.endswith(".json")]
+        return sorted(notes, key=lambda note: note.name)
+
     def read(self, feed: Feed) -> DataFrame:
         return self.table(feed).read()
 
@@ -56,11 +77,13 @@ def with_file_month(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": file_year(SRC_FILE), "month": file_month(SRC_FILE)})
 
 
-def _bronze_rows(source: FeedFiles, feed: Feed, files: Sequence[str]) -> DataFrame:
-    """Parsing a file's name anew for every row takes over a third of a load, which a raw folder can save."""
+def _bronze_rows(source: FeedFiles, bronze: Bronze, feed: Feed, files: Sequence[str]) -> DataFrame:
+    """The rows of some files with all their columns and all of the stored table's."""
+    source = source.source if isinstance(source, Delivery) else source
+    stored = bronze.table(feed).schema
     if isinstance(source, RawFolder):
-        return source.read_by_month(feed, files)
-    return with_file_month(source.read(feed, files))
+        return source.read_whole(feed, files, stored)
+    return union_all([empty_frame(bronze.spark, stored), with_file_month(source.read(feed, files))])
 
 
 def in_months(months: Collection[FileMonth]) -> Column:
@@ -73,12 +96,12 @@ def ingest(source: FeedFiles, bronze: Bronze, feeds: Sequence[Feed] = ALL_FEEDS)
 
     Months whose raw files have all been archived stay in bronze.
     """
-    concurrently(bronze.spark, lambda feed: _load_months(source, bronze, feed, source.file_names(feed)), feeds)
+    concurrently(bronze.spark, lambda feed: load_months(source, bronze, feed, source.file_names(feed)), feeds)
 
 
 def replace_months(source: FeedFiles, bronze: Bronze, feed: Feed, republished: Collection[str]) -> None:
     """Load the months of some republished files again and leave all other months untouched."""
-    _load_months(source, bronze, feed, files_of_same_months(source, feed, republished))
+    load_months(source, bronze, feed, files_of_same_months(source, feed, republished))
 
 
 def files_of_same_months(source: FeedFiles, feed: Feed, names: Collection[str]) -> list[str]:
@@ -90,9 +113,10 @@ def files_of_same_months(source: FeedFiles, feed: Feed, names: Collection[str])
     return [name for name in landed if month_of_name(name) in months]
 
 
-def _load_months(source: FeedFiles, bronze: Bronze, feed: Feed, files: list[str]) -> None:
-    table = bronze.table(feed)
-    rows = _bronze_rows(source, feed, files)
+def load_months(source: FeedFiles, bronze: Bronze, feed: Feed, files: list[str]) -> None:
+    """Make ``files`` all that bronze holds of their months."""
+    rows = _bronze_rows(source, bronze, feed, files)
+    table = bronze.table_for(feed, rows)
     with replacing_months(table, feed, files):
         if table.has_data():
             table.clear_partitions({month_of_name(name) for name in files} - table.partitions_of(rows))
@@ -104,13 +128,15 @@ def append_new_files(source: FeedFiles, bronze: Bronze, feeds: Sequence[Feed] =
     """Append exactly the files that no earlier run has loaded, without reading or rewriting stored rows."""
 
     def append(feed: Feed) -> Appended:
-        journal = Journal(bronze.table(feed))
-        missing, progress = new_files(journal, source, [feed])
+        missing, progress = new_files(Journal(bronze.table(feed)), source, [feed])
         if not missing:
             return Appended(feed.name, 0, 0)
-        rows = _bronze_rows(source, feed, missing[feed.name])
-        journal.append(rows, progress, as_is)
-        return Appended(feed.name, len(missing[feed.name]), rows.count())
+        files = missing[feed.name]
+        rows = _bronze_rows(source, bronze, feed, files)
+        stored = Journal(bronze.table_for(feed, rows)).append_and_read(rows, progress, as_is)
+        if isinstance(source, Delivery):
+            source.note_copy(feed, files, stored)
+        return Appended(feed.name, len(files), stored.count())
 
     return concurrently(bronze.spark, append, feeds)
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +11,12 @@ from triplake.lake import Lake
 from triplake.operators.frames import collect_bounded, union_all
 from triplake.plans.gold import DAILY, HOURLY, gold_tables, write_gold
 from triplake.plans.silver import clean_trips
-from triplake.schemas import BOOLEAN, STRING, local_frame, schema_of
-from triplake.session import using_settings
+from triplake.schemas import BOOLEAN, STRING, local_frame, quoted, schema_of
 from triplake.sources.dataset import Dataset
+from triplake.sources.registration import DEFAULT_DATABASE, register_table, table_details
 from triplake.sources.storage import Location
-from triplake.sources.table import FILE_FORMATS, Table, listing_settings, sql_literal
+from triplake.sources.table import sql_literal
 
-DEFAULT_DATABASE = "trips_gold"
 COLUMNS_SCHEMA = schema_of(
     database_name=STRING,
     table_name=STRING,
@@ -31,11 +28,6 @@ COLUMNS_SCHEMA = schema_of(
 )
 
 
-def quoted(*parts: str) -> str:
-    """A database or table name as SQL spells it."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists, by default in the session's warehouse."""
     place = f" LOCATION {sql_literal(Location(spark, location).qualified())}" if location else ""
@@ -49,30 +41,8 @@ def scratch_database(spark: SparkSession, lake: Lake) -> str:
     return database
 
 
-def register_table(database: str, table: Table) -> None:
-    """Make a stored table readable by name, with the partitions it has now. No data is touched."""
-    spark, name, location = table.spark, quoted(database, table.name), table.location
-    if not location.exists():
-        raise FileNotFoundError(f"There is no table at {table.path}.")
-    # A folder of plain files has no schema or partition list of its own; the catalog must hold both.
-    plain_files = table.format in FILE_FORMATS
-    definition = f"USING {table.format}"
-    if plain_files:
-        definition = f"({table.schema.toDDL()}) {definition} PARTITIONED BY ({', '.join(table.partition_by)})"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION {sql_literal(location.qualified())}")
-    registered = _details(spark, database, table.name)["location"]
-    if Location(spark, registered).qualified() != location.qualified():
-        raise ValueError(f"{database}.{table.name} is already registered over {registered}.")
-    if plain_files:
-        with using_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
-            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    # A table that can't be read should fail here and not on a dashboard. The session keeps the file listing.
-    with listing_settings(spark):
-        spark.table(name).isEmpty()
-
-
 def register_gold(spark: SparkSession, gold_root: str, database: str = DEFAULT_DATABASE) -> None:
-    """Register both gold folders as external tables. Run it again whenever partitions came or went."""
+    """Register both gold folders as external tables. Jobs that are given the database keep them current."""
     create_database(spark, database)
     for table in gold_tables(spark, gold_root):
         register_table(database, table)
@@ -107,7 +77,7 @@ def registered_columns(spark: SparkSession, database: str = DEFAULT_DATABASE) ->
         raise ValueError(f"There is no database {database}; the catalog has {known}.")
     columns = []
     for table in _table_names(spark, database):
-        details = _details(spark, database, table)
+        details = table_details(spark, database, table)
         partitioning = details.get("partition_columns", [])
         columns += [
             (database, table, column, data_type, column in partitioning, details["type"], details.get("location"))
@@ -120,10 +90,6 @@ def _table_names(spark: SparkSession, database: str) -> list[str]:
     return [row.tableName for row in collect_bounded(list_tables(spark, database), f"tables in {database}")]
 
 
-def _details(spark: SparkSession, database: str, table: str) -> dict[str, Any]:
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(database, table)} AS JSON").first()[0])
-
-
 def _registered_gold(spark: SparkSession, data_dir: str) -> str:
     lake = Lake.scratch(spark)
     database = scratch_database(spark, lake)

@@ -32,8 +32,8 @@ def partition_sizes(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for; leave the others alone.
 
-    The rows go through the table's journal, so a stop at any point loses none of them. Returns
-    ``files_before`` and ``files_after`` per partition.
+    The new files are written once and swapped in by the table's journal, so a stop at any point
+    loses no row. Returns ``files_before`` and ``files_after`` per partition.
     """
     if target_bytes <= 0:
         raise ValueError("The target file size must be positive.")

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from triplake.lake import Lake
 from triplake.operators.frames import union_all
 from triplake.plans.bronze import Bronze, append_new_files, ingest
-from triplake.plans.catalog import DEFAULT_DATABASE, quoted, register_gold, scratch_database
+from triplake.plans.catalog import register_gold, scratch_database
 from triplake.plans.gold import DAILY, HOURLY, build_gold
-from triplake.plans.incremental import merge_gold, refresh_silver
+from triplake.plans.incremental import Increment
+from triplake.plans.reissue import backfill_reissue
 from triplake.plans.silver import build_silver, trips_table
+from triplake.schemas import quoted
+from triplake.scratch import cut_lineage
 from triplake.sources.dataset import Dataset
-from triplake.sources.feeds import ALL_FEEDS, FeedFiles
+from triplake.sources.feeds import ALL_FEEDS, YELLOW, FeedFiles
 from triplake.sources.raw import RawFolder
-from triplake.sources.views import ClosedMonths
+from triplake.sources.registration import DEFAULT_DATABASE
+from triplake.sources.views import ClosedMonths, WithReissue
 
 log = logging.getLogger(__name__)
 
@@ -45,18 +49,21 @@ def rebuilding_stages(source: FeedFiles, lake: Lake, database: str = DEFAULT_DAT
     return {
         "bronze": lambda: ingest(source, bronze),
         "silver": lambda: build_silver(bronze, lake.silver),
-        "gold": lambda: build_gold(spark, lake.silver, lake.gold),
+        "gold": lambda: build_gold(spark, lake.silver, lake.gold, database),
         "register": lambda: register_gold(spark, lake.gold, database),
     }
 
 
 def incremental_stages(source: FeedFiles, lake: Lake, database: str = DEFAULT_DATABASE) -> dict[str, Stage]:
-    """The stages that reach the same tables by reading only new files, at a cost that doesn't grow with the lake."""
-    spark = source.spark
+    """The stages that reach the same tables from new files only, at a cost that doesn't grow with the lake.
+
+    The files are listed once, and each stage reads just the rows that the one before it added.
+    """
+    spark, increment = source.spark, Increment(source)
     return {
-        "bronze": lambda: append_new_files(source, Bronze(spark, lake.bronze)),
-        "silver": lambda: refresh_silver(source, lake.silver),
-        "gold": lambda: merge_gold(source, lake.gold),
+        "bronze": lambda: append_new_files(increment.delivery, Bronze(spark, lake.bronze)),
+        "silver": lambda: increment.refresh_silver(lake.silver),
+        "gold": lambda: increment.merge_gold(lake.gold, database),
         "register": lambda: register_gold(spark, lake.gold, database),
     }
 
@@ -134,3 +141,28 @@ def daily_batch_incremental_query(spark: SparkSession, data_dir: str) -> DataFra
     for landed in (ClosedMonths(dataset), dataset):
         run_stages(incremental_stages(landed, lake, database))
     return layer_totals(spark, lake, database)
+
+
+def gold_catalog_sync_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users see in the gold tables after a first build, a merge and a backfill, without any refresh."""
+    dataset, lake = Dataset(spark, data_dir), Lake.scratch(spark)
+    database, seen = scratch_database(spark, lake), []
+
+    def take_in(source: FeedFiles) -> None:
+        increment = Increment(source)
+        append_new_files(increment.delivery, Bronze(spark, lake.bronze), [YELLOW])
+        increment.refresh_silver(lake.silver)
+        increment.merge_gold(lake.gold, database)
+
+    def look(stage: str) -> None:
+        seen.append(cut_lineage(registered_totals(spark, database).select(F.lit(stage).alias("stage"), "*")))
+
+    take_in(ClosedMonths(dataset))
+    register_gold(spark, lake.gold, database)
+    look("initial")
+    take_in(dataset)
+    look("merged")
+    current = WithReissue(dataset, dataset.reissued(), YELLOW)
+    backfill_reissue(current, lake, YELLOW, current.reissued_files, database)
+    look("reissued")
+    return union_all(seen)

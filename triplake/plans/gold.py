@@ -11,13 +11,14 @@ from triplake.functions.numbers import weighted_mean
 from triplake.functions.times import utc_date
 from triplake.lake import Lake
 from triplake.operators.frames import Transform
-from triplake.plans.loaded_files import holding, loaded_files
+from triplake.plans.loaded_files import complete_rows, holding, loaded_files
 from triplake.plans.silver import PARTITION_COLUMNS, build_silver, dataset_trips, trips_table
 from triplake.schemas import DOUBLE, INT, LONG, STRING, schema_of
-from triplake.scratch import cached
+from triplake.scratch import cached, cut_lineage
 from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
 from triplake.sources.journal import Journal
+from triplake.sources.registration import DEFAULT_DATABASE, sync_registration
 from triplake.sources.table import Table
 
 DAILY = "daily_revenue_by_zone"
@@ -96,21 +97,33 @@ def write_gold(trips: DataFrame, gold_root: str, write: Callable[[Table, DataFra
     """Write both gold tables from one pass over ``trips``: days are summed from the far fewer hours."""
     spark = trips.sparkSession
     with cached(_measures_by(trips, HOURLY_KEYS)) as hours:
-        outputs = [
-            (daily_table(spark, gold_root), combine_days(hours)),
-            (hourly_table(spark, gold_root), hours.select(HOURLY_SCHEMA.names)),
-        ]
+        outputs = zip(gold_tables(spark, gold_root), _from_hours(hours), strict=True)
         concurrently(spark, lambda output: write(*output), outputs)
 
 
-def build_gold(spark: SparkSession, silver_root: str, gold_root: str) -> None:
-    """Replace both gold tables with the figures of the stored silver table.
+def _from_hours(hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return combine_days(hours), hours.select(HOURLY_SCHEMA.names)
+
+
+def build_gold(spark: SparkSession, silver_root: str, gold_root: str, database: str = DEFAULT_DATABASE) -> None:
+    """Replace both gold tables with the figures of the stored silver table, which must be complete.
 
     Dashboards go on reading the old figures meanwhile, and keep them if the job fails.
     """
     silver = trips_table(spark, silver_root)
-    progress = holding(loaded_files(Journal(silver, as_reader=True)))
-    write_gold(silver.read(), gold_root, lambda table, rows: Journal(table).replace_all(rows, progress))
+    trips, progress = complete_rows(silver), holding(loaded_files(Journal(silver, as_reader=True)))
+
+    def replace(table: Table, rows: DataFrame) -> None:
+        Journal(table).replace_all(rows, progress)
+        sync_registration(database, table)
+
+    write_gold(trips, gold_root, replace)
+
+
+def dataset_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a dataset's daily and hourly tables, from one pass over its trips."""
+    hours = _spelling_dates_last(lambda trips: _measures_by(trips, HOURLY_KEYS), dataset_trips(spark, data_dir))
+    return _from_hours(cut_lineage(hours))
 
 
 def dataset_daily(spark: SparkSession, data_dir: str) -> DataFrame:

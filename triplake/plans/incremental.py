@@ -2,69 +2,117 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.lake import Lake
-from triplake.operators.frames import Transform, join_null_safe, union_all
+from triplake.operators.frames import join_null_safe, union_all
 from triplake.plans.gold import (
+    DAILY,
     DAILY_KEYS,
+    HOURLY,
     combine_days,
     combine_hours,
     daily_revenue_by_zone,
     daily_table,
+    gold_tables,
     hourly_demand_by_zone,
     hourly_table,
+    write_gold,
 )
-from triplake.plans.loaded_files import FilesByFeed, new_files
+from triplake.plans.loaded_files import FilesByFeed, new_files, recorded_feeds
 from triplake.plans.silver import PARTITION_COLUMNS, build_silver, clean, conform, daily_totals, trips_table
 from triplake.scratch import cut_lineage
 from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
-from triplake.sources.feeds import FEEDS_BY_NAME, PRICED_FEEDS, FeedFiles
-from triplake.sources.journal import Journal
+from triplake.sources.feeds import FEEDS_BY_NAME, PRICED_FEEDS, Feed, FeedFiles
+from triplake.sources.journal import Journal, Progress
+from triplake.sources.registration import DEFAULT_DATABASE, sync_registration
 from triplake.sources.table import Table
-from triplake.sources.views import ClosedMonths
+from triplake.sources.views import ClosedMonths, Delivery
 
+_SUMMARISE = {DAILY: daily_revenue_by_zone, HOURLY: hourly_demand_by_zone}
+_COMBINE = {DAILY: combine_days, HOURLY: combine_hours}
 
-def refresh_silver(source: FeedFiles, silver_root: str) -> FilesByFeed:
-    """Append the trips of the files that silver lacks, and return those files.
 
-    A late trip joins its date's partition as part of a new file, so nothing stored is rewritten.
-    """
-    journal = Journal(trips_table(source.spark, silver_root))
-    files, progress = new_files(journal, source, PRICED_FEEDS)
-    if files:
-        journal.append(_trips_in(source, files), progress)
-    return files
+class Increment:
+    """One run over new files. It lists them once and cleans their trips once, however many tables take them.
 
+    Each table keeps its own record of feeds and files. One that fell behind in a failed run lacks other files
+    than the rest, and reads those for itself.
+    """
 
-def merge_daily_gold(source: FeedFiles, gold_root: str) -> FilesByFeed:
-    """Upsert the trips of the files that the daily table lacks, and return those files."""
-    return _merge(source, daily_table(source.spark, gold_root), daily_revenue_by_zone, combine_days)
+    def __init__(self, source: FeedFiles):
+        self.delivery = Delivery(source)
+        self._feeds: Sequence[Feed] = PRICED_FEEDS
+        self._added_to_silver: tuple[FilesByFeed, DataFrame | None] = ({}, None)
+
+    def refresh_silver(self, silver_root: str) -> FilesByFeed:
+        """Append the trips of the files that silver lacks, and return those files.
+
+        A late trip joins its date's partition as part of a new file, so nothing stored is rewritten.
+        """
+        journal = Journal(trips_table(self.delivery.spark, silver_root))
+        self._feeds = recorded_feeds(journal, self._feeds)
+        files, progress = self._lacking(journal.table)
+        if files:
+            self._added_to_silver = files, journal.append_and_read(self._trips_in(files), progress)
+        return files
+
+    def merge_gold(self, gold_root: str, database: str = DEFAULT_DATABASE) -> list[FilesByFeed]:
+        """Upsert the trips of the files that each gold table lacks, and return those files."""
+        tables = gold_tables(self.delivery.spark, gold_root)
+        (files, progress), lacking_in_hourly = map(self._lacking, tables)
+
+        def upsert(table: Table, rows: DataFrame) -> None:
+            Journal(table).merge(rows, _COMBINE[table.name], progress)
+
+        if files and (files, progress) == lacking_in_hourly:
+            write_gold(self._trips_in(files), gold_root, upsert)
+            merged = [files, files]
+        else:
+            merged = concurrently(self.delivery.spark, self.merge_into, tables)
+        for table in tables:
+            sync_registration(database, table)
+        return merged
+
+    def merge_into(self, table: Table) -> FilesByFeed:
+        """Bring one of the gold tables up to date on its own."""
+        files, progress = self._lacking(table)
+        if files:
+            Journal(table).merge(_SUMMARISE[table.name](self._trips_in(files)), _COMBINE[table.name], progress)
+        return files
+
+    def _lacking(self, table: Table) -> tuple[FilesByFeed, Progress]:
+        journal = Journal(table)
+        return new_files(journal, self.delivery, recorded_feeds(journal, self._feeds))
+
+    def _trips_in(self, files: FilesByFeed) -> DataFrame:
+        stored_files, stored_trips = self._added_to_silver
+        if files == stored_files:
+            return stored_trips
+        return union_all(
+            clean(conform(self.delivery.read(feed, files[feed.name]), feed), feed.distance is not None)
+            for feed in map(FEEDS_BY_NAME.get, files)
+        )
 
 
-def merge_hourly_gold(source: FeedFiles, gold_root: str) -> FilesByFeed:
-    """Upsert the trips of the files that the hourly table lacks, and return those files."""
-    return _merge(source, hourly_table(source.spark, gold_root), hourly_demand_by_zone, combine_hours)
+def refresh_silver(source: FeedFiles, silver_root: str) -> FilesByFeed:
+    return Increment(source).refresh_silver(silver_root)
 
 
-def merge_gold(source: FeedFiles, gold_root: str) -> list[FilesByFeed]:
-    """Bring both gold tables up to date. Each keeps its own record, so either may be ahead after a failure."""
-    return concurrently(source.spark, lambda merge: merge(source, gold_root), (merge_daily_gold, merge_hourly_gold))
+def merge_gold(source: FeedFiles, gold_root: str, database: str = DEFAULT_DATABASE) -> list[FilesByFeed]:
+    return Increment(source).merge_gold(gold_root, database)
 
 
-def _merge(source: FeedFiles, table: Table, summarise: Transform, combine: Transform) -> FilesByFeed:
-    journal = Journal(table)
-    files, progress = new_files(journal, source, PRICED_FEEDS)
-    if files:
-        journal.merge(summarise(_trips_in(source, files)), combine, progress)
-    return files
+def merge_daily_gold(source: FeedFiles, gold_root: str) -> FilesByFeed:
+    return Increment(source).merge_into(daily_table(source.spark, gold_root))
 
 
-def _trips_in(source: FeedFiles, files: FilesByFeed) -> DataFrame:
-    feeds = [FEEDS_BY_NAME[name] for name in files]
-    return clean(union_all(conform(source.read(feed, files[feed.name]), feed) for feed in feeds))
+def merge_hourly_gold(source: FeedFiles, gold_root: str) -> FilesByFeed:
+    return Increment(source).merge_into(hourly_table(source.spark, gold_root))
 
 
 def silver_incremental_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:

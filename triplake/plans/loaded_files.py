@@ -8,10 +8,13 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.sql import DataFrame
+
 from triplake.functions.file_names import month_of_name
+from triplake.schemas import STRING, local_frame, schema_of
 from triplake.session import concurrently
-from triplake.sources.feeds import Feed, FeedFiles, FeedReader
-from triplake.sources.journal import Journal, Progress
+from triplake.sources.feeds import FEEDS_BY_NAME, Feed, FeedFiles, FeedReader
+from triplake.sources.journal import UNFINISHED, Journal, Progress
 from triplake.sources.table import Table
 
 FilesByFeed = dict[str, list[str]]
@@ -20,7 +23,25 @@ FilesByFeed = dict[str, list[str]]
 def loaded_files(journal: Journal) -> FilesByFeed | None:
     """The files behind a table's rows; None if a job was cut off or the rows came another way."""
     progress = journal.progress()
-    return None if progress.get("unfinished") else _recorded(journal, progress)
+    return None if progress.get(UNFINISHED) else _recorded(journal, progress)
+
+
+def complete_rows(table: Table) -> DataFrame:
+    """All rows of a table, unless a job is halfway through changing it."""
+    if Journal(table, as_reader=True).progress().get(UNFINISHED):
+        raise RuntimeError(f"{table.path} is unfinished. If the job that writes it was stopped, run that again first.")
+    return table.read()
+
+
+def recorded_feeds(journal: Journal, default: Sequence[Feed]) -> Sequence[Feed]:
+    """The feeds that a table was built from, or ``default`` for a new one."""
+    return [FEEDS_BY_NAME[name] for name in loaded_files(journal) or ()] or default
+
+
+def landed_files(source: FeedFiles, feeds: Sequence[Feed]) -> DataFrame:
+    """``feed`` and ``src_file`` of every file, those without rows included."""
+    files = [(feed, name) for feed, names in files_in(source, feeds).items() for name in names]
+    return local_frame(source.spark, files, schema_of(feed=STRING, src_file=STRING))
 
 
 def files_in(source: FeedReader, feeds: Sequence[Feed]) -> FilesByFeed | None:
@@ -47,7 +68,7 @@ def new_files(journal: Journal, source: FeedFiles, feeds: Sequence[Feed]) -> tup
         for feed, landed in files_in(source, feeds).items()
         if (lacking := sorted(set(landed).difference(loaded.get(feed, ()))))
     }
-    after = {feed: sorted([*loaded.get(feed, ()), *names]) for feed, names in missing.items()}
+    after = {feed.name: sorted([*loaded.get(feed.name, ()), *missing.get(feed.name, ())]) for feed in feeds}
     return missing, holding(loaded | after)
 
 
@@ -59,7 +80,7 @@ def replacing_months(table: Table, feed: Feed, files: Collection[str]) -> Iterat
     """
     journal = Journal(table)
     loaded = _recorded(journal, journal.progress())
-    journal.record(holding(loaded) | {"unfinished": True})
+    journal.record(holding(loaded) | {UNFINISHED: True})
     yield
     if loaded is not None:
         loaded[feed.name] = sorted([*outside_months(loaded.get(feed.name, ()), files), *files])

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from triplake.functions.parsing import evaluated_once, parse_as, parse_time
 from triplake.operators.dedupe import any_per_key, latest_per_key
+from triplake.operators.frames import union_all
 from triplake.schemas import DOUBLE, INSTANT, INT, LONG, STRING, schema_of
-from triplake.scratch import new_folder
+from triplake.scratch import cached, new_folder
 from triplake.session import concurrently
 from triplake.sources.csv import MALFORMED, READERS, Kind, read_csv, split_line
 from triplake.sources.dataset import ORDER_LINES_SCHEMA, Dataset
@@ -32,6 +33,7 @@ ORDERS_SCHEMA = schema_of(
 LATEST_SCHEMA = schema_of(
     CustomerID=STRING, line_no=LONG, OrderNo=STRING, Sku=STRING, Description=STRING, ordered_at=INSTANT
 )
+_RECENCY = ("ordered_at", "line_no")
 
 # The forms in which a valid line writes its quantity and its price.
 QUANTITY = r"-?[0-9]{1,18}"
@@ -108,8 +110,9 @@ def load_validated(lines: DataFrame, orders_path: str, quarantine_path: str) ->
 class LatestOrders:
     """A stored table of each customer's latest order line.
 
-    Customers are hashed into buckets, and a batch rewrites only the buckets that it touches. The
-    number of buckets is fixed by the first batch.
+    Customers are hashed into buckets, whose number is fixed by the first batch. A batch is first compared with
+    three stored columns of the buckets that it touches. Only a bucket in which a stored line loses is rewritten;
+    new customers of the others are appended.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
@@ -127,11 +130,21 @@ class LatestOrders:
         orders = orders.withColumns(
             {"ordered_at": parse_time(F.col("OrderedAt"), " "), "bucket": F.pmod(F.hash(CUSTOMER), buckets)}
         )
-        journal.merge(_latest(orders.select(self.table.schema.names)), _latest, {"buckets": buckets})
-
-
-def _latest(orders: DataFrame) -> DataFrame:
-    return latest_per_key(orders, [CUSTOMER], ["ordered_at", "line_no"])
+        batch = latest_per_key(orders.select(self.table.schema.names), [CUSTOMER], _RECENCY)
+        with cached(batch), cached(self._winners(batch)) as winners:
+            # Either step can be repeated, so a batch that stops between them is simply sent again.
+            rewritten = self.table.partitions_of(winners.where("stored IS NOT NULL"))
+            in_rewritten = F.col("bucket").isin([bucket for (bucket,) in rewritten])
+            if rewritten:
+                staying = self.table.read_partitions(rewritten).join(winners, CUSTOMER, "left_anti")
+                journal.replace_partitions(union_all([staying, winners.where(in_rewritten)]), {"buckets": buckets})
+            journal.append(winners.where(~in_rewritten), {"buckets": buckets})
+
+    def _winners(self, batch: DataFrame) -> DataFrame:
+        """The lines that are newer than their customer's ``stored`` one, or have none."""
+        stored = self.table.read_partitions(self.table.partitions_of(batch))
+        compared = batch.join(stored.select(CUSTOMER, F.struct(*_RECENCY).alias("stored")), CUSTOMER, "left")
+        return compared.where(F.isnull("stored") | (F.struct(*_RECENCY) > F.col("stored")))
 
 
 def orders_csv_validate_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from triplake.plans.silver import COMMON_SCHEMA, build_silver, clean, conform, t
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import SRC_FILE, YELLOW, Feed, FeedFiles
 from triplake.sources.journal import Journal
+from triplake.sources.registration import DEFAULT_DATABASE, sync_registration
 from triplake.sources.table import Partition, Table
 from triplake.sources.views import WithReissue
 
@@ -31,7 +32,9 @@ class _ChangedDay(NamedTuple):
     has_new_trips: bool
 
 
-def backfill_reissue(source: FeedFiles, lake: Lake, feed: Feed, republished: Collection[str]) -> list[str]:
+def backfill_reissue(
+    source: FeedFiles, lake: Lake, feed: Feed, republished: Collection[str], database: str = DEFAULT_DATABASE
+) -> list[str]:
     """Carry republished files through all layers, redoing only the days whose trips differ.
 
     ``source`` holds the new editions and bronze the old ones. Bronze is replaced last, so a job
@@ -59,6 +62,8 @@ def backfill_reissue(source: FeedFiles, lake: Lake, feed: Feed, republished: Col
             for table in tables:
                 table.clear_partitions(emptied)
             write_gold(silver.read_partitions(_partitions(changed, feed)), lake.gold, Table.overwrite_partitions)
+    for table in gold_tables(spark, lake.gold):
+        sync_registration(database, table)
     replace_months(source, bronze, feed, files)
     return [day.date for day in changed]
 

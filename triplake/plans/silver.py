@@ -165,11 +165,13 @@ def distinct_trips(source: FeedReader, feeds: Sequence[Feed] = PRICED_FEEDS) ->
 
 
 def build_silver(source: FeedReader, silver_root: str, feeds: Sequence[Feed] = PRICED_FEEDS) -> Table:
-    """Replace the trips table with the cleaned rows of ``source``, which usually is the bronze layer."""
+    """Replace the trips table with the cleaned rows of ``source``, which usually is the bronze layer.
+
+    Readers have the old trips while the new ones are written, and keep them if that fails.
+    """
     table = trips_table(source.spark, silver_root)
-    files = files_in(source, feeds)
-    table.overwrite(clean_trips(source, feeds))
-    Journal(table).record(holding(files))
+    progress = holding(files_in(source, feeds))
+    Journal(table).replace_all(clean_trips(source, feeds), progress)
     return table
 
 

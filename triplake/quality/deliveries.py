@@ -11,8 +11,8 @@ from triplake.functions.file_names import file_month_start
 from triplake.functions.numbers import DISTANCE_BANDS, distance_band, sum_if
 from triplake.functions.times import month_key, month_number, utc_date
 from triplake.operators.frames import union_all
+from triplake.plans.loaded_files import landed_files
 from triplake.plans.silver import dataset_trips
-from triplake.scratch import cut_lineage
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import ALL_FEEDS, SRC_FILE, Feed, FeedFiles
 
@@ -52,10 +52,9 @@ def late_rows_by_file(source: FeedFiles, feeds: Sequence[Feed] = ALL_FEEDS) -> D
 
 def feed_missing_days(source: FeedFiles, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Every day of the months that a feed's files name, rated against the median of its weekday."""
-    delivered = cut_lineage(_rows_by_file_and_date(source, feeds))
-    months = delivered.select("feed", "month_start").distinct()
+    months = landed_files(source, feeds).select("feed", file_month_start(SRC_FILE).alias("month_start")).distinct()
     expected = months.select("feed", F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("date"))
-    per_day = delivered.groupBy("feed", "date").agg(F.sum("count").alias("row_count"))
+    per_day = _rows_by_file_and_date(source, feeds).groupBy("feed", "date").agg(F.sum("count").alias("row_count"))
     lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY row_count)")
     status = (
         F.when(F.col("row_count") == 0, "missing")

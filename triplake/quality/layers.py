@@ -13,7 +13,8 @@ from triplake.functions.times import date_key
 from triplake.operators.frames import broadcast_if_small, union_all
 from triplake.operators.zones import with_zone_columns
 from triplake.plans.bronze import with_file_month
-from triplake.plans.gold import DAILY_KEYS, HOURLY_KEYS, dataset_daily, dataset_hourly
+from triplake.plans.gold import DAILY_KEYS, HOURLY_KEYS, dataset_gold
+from triplake.plans.loaded_files import landed_files
 from triplake.plans.silver import conform, dataset_trips, rejection_reason
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import ALL_FEEDS, PRICED_FEEDS, YELLOW, Feed, FeedFiles, FeedReader
@@ -88,7 +89,8 @@ def bronze_stale_months(raw: FeedFiles, bronze: FeedReader, feeds: Sequence[Feed
     """Each feed's rows per month in the raw files and in bronze, and whether the two differ in any row.
 
     Incremental loads know a file by its name and so miss one that is published again. Sums of row
-    hashes find it without shuffling a row. A month whose raw files were archived isn't stale.
+    hashes find it without shuffling a row. A month whose raw files were archived isn't stale, but
+    one whose file was published again without rows is.
     """
 
     def hashed(rows: DataFrame, feed: Feed, side: int) -> DataFrame:
@@ -97,25 +99,31 @@ def bronze_stale_months(raw: FeedFiles, bronze: FeedReader, feeds: Sequence[Feed
         return filed.withColumns(columns).select(*columns, "year", "month")
 
     layers = {1: raw, -1: bronze}
-    sides = union_all(hashed(layer.read(feed), feed, side) for side, layer in layers.items() for feed in feeds)
-    return sides.groupBy("feed", "year", "month").agg(
-        F.expr("count_if(side = 1) AS raw_rows"),
-        F.expr("count_if(side = -1) AS bronze_rows"),
-        F.expr("max(side) = 1 AND (sum(side) != 0 OR sum(hash * side) != 0) AS is_stale"),
+    sides = [hashed(layer.read(feed), feed, side) for side, layer in layers.items() for feed in feeds]
+    listed = with_file_month(landed_files(raw, feeds)).select("feed", "year", "month", F.lit(0).alias("side"))
+    differs = "sum(side) != 0 OR coalesce(sum(hash * side), 0) != 0"
+    return (
+        union_all([*sides, listed])
+        .groupBy("feed", "year", "month")
+        .agg(
+            F.expr("count_if(side = 1) AS raw_rows"),
+            F.expr("count_if(side = -1) AS bronze_rows"),
+            F.expr(f"any(side = 0) AND ({differs}) AS is_stale"),
+        )
     )
 
 
 def table_quality_checks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten data-quality checks on the silver and gold rows, and how many rows fail each."""
     trips, zones = dataset_trips(spark, data_dir), Dataset(spark, data_dir).zones()
-    return table_quality_checks(trips, dataset_daily(spark, data_dir), dataset_hourly(spark, data_dir), zones)
+    return table_quality_checks(trips, *dataset_gold(spark, data_dir), zones)
 
 
 def layer_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layers compared per day and service when only bronze has taken in the reissued yellow files."""
     dataset, trips = Dataset(spark, data_dir), dataset_trips(spark, data_dir)
     bronze = WithReissue(dataset, dataset.reissued(), YELLOW)
-    return layer_reconciliation(bronze, trips, dataset_daily(spark, data_dir), dataset_hourly(spark, data_dir))
+    return layer_reconciliation(bronze, trips, *dataset_gold(spark, data_dir))
 
 
 def bronze_stale_months_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,11 @@ def schema_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def quoted(*parts: str) -> str:
+    """The name of a column, database or table as SQL spells it."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame without rows that the optimizer recognises as empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER, parse_as, parse_iso_time
-from triplake.schemas import STRING, schema_of
+from triplake.schemas import STRING, quoted, schema_of
 
 DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 MALFORMED = "malformed_line"
 
+# The parser reserves a slot for every field that a line of a file may have, and fails on a wider line.
+MAX_FIELDS = 1_000_000
+
 _PREVIEW_ROWS = 1000
+_FIELD_AND_COMMA = r'(?:"(?:[^"]++|"")*+")?+[^,]*+,'
 
 
 class Kind(IntFlag):
@@ -43,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     With ``infer_types`` a first pass over all rows finds each column's narrowest type. Spark's own
     inference isn't used because it changes values: it reads the code ``12D`` as the number 12.
     """
-    rows = spark.read.options(header=True, **DIALECT).csv(path)
+    rows = spark.read.options(header=True, maxColumns=MAX_FIELDS, **DIALECT).csv(path)
     if not infer_types or not rows.columns:
         return rows
     # Kinds only add up, so what the first rows rule out need not be tried on all the others.
@@ -53,13 +57,18 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
 
 
 def split_line(line: Column, names: Sequence[str]) -> Column:
-    """A line's fields as a struct of text. Its ``malformed_line`` is set if their number is wrong."""
+    """A line's fields as a struct of text. Its ``malformed_line`` is set if their number is wrong.
+
+    A line long enough to have too many fields for the parser is cut after the comma that follows the last name.
+    """
     schema = schema_of(**dict.fromkeys([*names, MALFORMED], STRING))
-    return F.from_csv(line, schema.simpleString(), {**DIALECT, "columnNameOfCorruptRecord": MALFORMED})
+    needed = F.regexp_substr(line, F.lit(rf"\A(?:{_FIELD_AND_COMMA}){{{len(names)}}}"))
+    options = {**DIALECT, "maxColumns": str(MAX_FIELDS), "columnNameOfCorruptRecord": MALFORMED}
+    return F.from_csv(F.coalesce(F.when(F.octet_length(line) >= MAX_FIELDS, needed), line), schema.simpleString(), options)
 
 
 def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def _add_kinds(rows: DataFrame, seen: Mapping[str, Kind]) -> dict[str, Kind]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from triplake.operators.frames import collect_bounded
 from triplake.schemas import LONG, STRING, WALL_CLOCK, schema_of
@@ -18,6 +18,9 @@ ORDER_LINES_SCHEMA = schema_of(line_no=LONG, line_text=STRING)
 MESSAGES_SCHEMA = schema_of(
     lsn=LONG, trip_id=LONG, op=STRING, changed_at=WALL_CLOCK, published_at=WALL_CLOCK, payload=STRING
 )
+FILE_SCHEMAS_SCHEMA = schema_of(
+    file_id=LONG, feed=STRING, file_path=STRING, fields=ArrayType(schema_of(name=STRING, data_type=STRING))
+)
 
 
 class Dataset:
@@ -57,3 +60,6 @@ class Dataset:
 
     def change_messages(self) -> DataFrame:
         return self.table("trip_changes", MESSAGES_SCHEMA)
+
+    def file_schemas(self) -> DataFrame:
+        return self.table("raw_file_schemas", FILE_SCHEMAS_SCHEMA)

@@ -4,7 +4,7 @@ Plain Parquet has no transactions, so a change is made in three steps:
 
 1. Spark writes the new rows to a work folder that readers of the table don't see.
 2. ``pending.json`` names that folder. From here on the change will happen.
-3. The rows are published, and ``pending.json`` becomes the table's next applied entry.
+3. The files are moved into place, and ``pending.json`` becomes the table's next applied entry.
 
 Publishing can be repeated, so the table's next writer finishes a change that was cut off.
 Each entry carries the job's progress, such as the files loaded so far, which tells a rerun what is
@@ -18,16 +18,21 @@ import json
 from collections.abc import Collection
 from dataclasses import replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from triplake.operators.frames import Transform
 from triplake.scratch import cached
+from triplake.session import concurrently
 from triplake.sources.storage import Location
-from triplake.sources.table import FILE_FORMATS, Layout, Partition, Table, as_is
+from triplake.sources.table import FILE_FORMATS, Layout, Partition, Table, spelled
 
 Progress = dict[str, Any]
 
+# The key of progress that marks a table whose rows are incomplete until the job that set it has been run again.
+UNFINISHED = "unfinished"
+
 
 class Journal:
     """The record of changes to one table. It lies inside the table, so a full overwrite resets it.
@@ -58,8 +63,17 @@ class Journal:
     def append(self, rows: DataFrame, progress: Progress, layout: Layout | None = None) -> None:
         """Add rows as new files, leaving the stored files untouched."""
         with self._folder.work_folder() as work:
-            self._staging(work, self.table.partition_by).overwrite(rows, layout)
+            self._stage(work, rows, layout)
+            self._commit(work, {"action": "append", "progress": progress})
+
+    def append_and_read(self, rows: DataFrame, progress: Progress, layout: Layout | None = None) -> DataFrame:
+        """Like ``append``, and return just the new rows as stored, for the next stage to start from."""
+        with self._folder.work_folder() as work:
+            staging = self._stage(work, rows, layout)
+            marker = f"/{work.name}/{self.table.name}/"
+            files = [unquote(url).partition(marker)[2] for url in staging.read().inputFiles()]
             self._commit(work, {"action": "append", "progress": progress})
+        return self.table.read_paths([f"{self.table.path}/{file}" for file in files])
 
     def replace_partitions(
         self,
@@ -70,31 +84,32 @@ class Journal:
     ) -> None:
         """Replace the partitions into which ``rows`` fall, and clear the rest of ``scope``.
 
-        ``rows`` may be computed from the very partitions that they replace.
+        ``rows`` may be computed from the very partitions that they replace. They are written once.
         """
+        if not self.table.partition_by:
+            raise ValueError(f"{self.table.path} has no partitions.")
         with self._folder.work_folder() as work:
-            staging = self._staging(work)
-            staging.overwrite(rows, as_is)
-            emptied = set(scope) - self.table.partitions_of(staging.read()) if scope else ()
-            self._commit(work, {"action": "replace", "progress": progress, "emptied": list(emptied)}, layout)
+            staging = self._stage(work, rows, layout)
+            emptied = set(map(spelled, scope)).difference(staging.stored_partitions()) if scope else ()
+            self._commit(work, {"action": "replace", "progress": progress, "emptied": list(emptied)})
 
     def replace_all(self, rows: DataFrame, progress: Progress) -> None:
         """Replace the whole table. Unlike a plain overwrite, this leaves the old rows until the new are ready."""
-        if self.table.format in FILE_FORMATS and self.table.has_data():
-            self.replace_partitions(rows, progress, scope=self.table.partitions_of(self.table.read()))
-        else:
+        if self.table.format not in FILE_FORMATS:
             self.table.overwrite(rows)
             self.record(progress)
+        elif self.table.has_data():
+            self.replace_partitions(rows, progress, scope=self.table.stored_partitions())
+        else:
+            # Without this mark a first build that failed would pass for a table without rows.
+            self.record({UNFINISHED: True})
+            self.append(rows, progress)
 
     def merge(self, rows: DataFrame, combine: Transform, progress: Progress) -> None:
         """Upsert: rewrite the partitions that ``rows`` touch as ``combine`` of stored and new rows."""
         with cached(rows):
             stored = self.table.read_partitions(self.table.partitions_of(rows))
-            merged = combine(stored.unionByName(rows))
-            if stored.isEmpty():
-                self.append(merged, progress)
-            else:
-                self.replace_partitions(merged, progress)
+            self.replace_partitions(combine(stored.unionByName(rows)), progress)
 
     def _entry(self, number: int) -> Location:
         return self._applied / f"{number:010d}.json"
@@ -106,36 +121,40 @@ class Journal:
             beyond = 2 * beyond + 1
         return bisect.bisect_left(range(beyond), True, key=lambda number: not self._entry(number).exists())
 
-    def _staging(self, work: Location, partition_by: tuple[str, ...] = ()) -> Table:
+    def _stage(self, work: Location, rows: DataFrame, layout: Layout | None) -> Table:
+        """Write rows to the work folder as the very files that the table will get."""
         if self.table.format not in FILE_FORMATS:
             raise ValueError(f"Incremental jobs need a table in one of the formats {FILE_FORMATS}.")
-        return replace(self.table, path=(work / self.table.name).path, partition_by=partition_by)
+        staging = replace(self.table, path=(work / self.table.name).path)
+        staging.overwrite(rows, layout)
+        return staging
 
-    def _commit(self, work: Location, change: dict[str, Any], layout: Layout | None = None) -> None:
+    def _commit(self, work: Location, change: dict[str, Any]) -> None:
         change = {**change, "work": work.name}
         draft = work / "change.json"
         draft.write_text(json.dumps(change))
         draft.move_to(self._pending)
-        self._publish(change, layout)
-
-    def _publish(self, change: dict[str, Any], layout: Layout | None = None) -> None:
-        work = self._folder / change["work"]
-        if change["action"] == "append":
-            _move_files(self._staging(work).location, self.table.location)
-        elif change["action"] == "replace":
-            self.table.overwrite_partitions(self._staging(work).read(), layout)
+        self._publish(change)
+
+    def _publish(self, change: dict[str, Any]) -> None:
+        staged, target = self._folder / change["work"] / self.table.name, self.table.location
+        replacing = change["action"] == "replace"
+        entries = [entry for entry in staged.children() if not entry.is_hidden]
+        concurrently(self.table.spark, lambda entry: self._move_in(entry, target / entry.name, replacing), entries)
+        if replacing:
             self.table.clear_partitions([tuple(partition) for partition in change["emptied"]])
         self._applied.make_folder()
         self._pending.move_to(self._entry(self._entry_count()))
 
-
-def _move_files(source: Location, target: Location) -> None:
-    """Move data files to the same place under ``target``. Spark gives every file a unique name."""
-    for entry in source.children():
-        if entry.is_hidden:
-            continue
-        destination = target / entry.name
-        if not destination.exists():
-            entry.move_to(destination)
-        elif entry.is_folder():
-            _move_files(entry, destination)
+    def _move_in(self, staged: Location, target: Location, replacing: bool, depth: int = 1) -> None:
+        """Move a staged file or folder to its place. Spark gives every file a unique name."""
+        if not target.exists():
+            staged.move_to(target)
+            return
+        # Once new files may have arrived in a partition, a repeated call must not empty it again.
+        if replacing and depth == len(self.table.partition_by) and not (staged / "_emptied").exists():
+            self.table.empty_folder(target)
+            (staged / "_emptied").make_folder()
+        for entry in staged.children():
+            if not entry.is_hidden:
+                self._move_in(entry, target / entry.name, replacing, depth + 1)

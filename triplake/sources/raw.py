@@ -1,34 +1,39 @@
 """The landing area: one folder of monthly Parquet files per feed.
 
-A raw file is an entry whose name ends in ``.parquet``. It is either a single file or, for a month
-too large for that, a folder of part files. Raw files may lie in subfolders.
+A raw file is an entry whose name ends in ``.parquet``, in any case. It is either a single file or, for a
+month too large for that, a folder of part files. Raw files may lie in subfolders. A name that starts with a dot
+marks a running upload.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FloatType, IntegralType, StructField, StructType
 
 from triplake.functions.file_names import FileMonth, file_month, file_year, month_of_name
 from triplake.functions.times import utc_clock
 from triplake.operators.frames import union_all
-from triplake.schemas import INSTANT, LONG, STRING, WALL_CLOCK, empty_frame, local_frame, schema_of
+from triplake.schemas import DOUBLE, INSTANT, LONG, STRING, WALL_CLOCK, empty_frame, local_frame, quoted, schema_of
 from triplake.session import concurrently
+from triplake.sources.dataset import FILE_SCHEMAS_SCHEMA
 from triplake.sources.feeds import ALL_FEEDS, SRC_FILE, Feed
 from triplake.sources.storage import Location, escape_glob
 
+log = logging.getLogger(__name__)
+
 EXTENSION = ".parquet"
 MANIFEST_SCHEMA = schema_of(feed=STRING, file_name=STRING, year=STRING, month=STRING, row_count=LONG, size_bytes=LONG)
-DIFFERENCES_SCHEMA = schema_of(feed=STRING, file_name=STRING, column_name=STRING, feed_type=STRING, file_type=STRING)
 
 
 def raw_file_name(url: str) -> Column:
     """The plain name of the raw file to which the data file in the column ``url`` belongs."""
     parent = f"substring_index(substring_index({url}, '/', -2), '/', 1)"
-    name = f"if(endswith({parent}, '{EXTENSION}'), {parent}, substring_index({url}, '/', -1))"
+    name = f"if(endswith(lower({parent}), '{EXTENSION}'), {parent}, substring_index({url}, '/', -1))"
     # url_decode follows the rules of web forms, where a plus sign would be a space.
     return F.expr(f"url_decode(replace({name}, '+', '%2B'))")
 
@@ -37,7 +42,7 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, files_per_
     """A stream that picks up each Parquet file under a folder once, in whatever order they land."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default Spark would skip a late file that kept a modification time over a week old.
-    reader = reader.option("maxFileAge", "36500d").option("pathGlobFilter", f"*{EXTENSION}")
+    reader = reader.option("maxFileAge", "36500d").option("pathGlobFilter", "*.[pP][aA][rR][qQ][uU][eE][tT]")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(escape_glob(path))
@@ -58,106 +63,158 @@ class RawFolder:
     def folder(self, feed: Feed) -> Location:
         return Location(self.spark, f"{self.root}/{feed.name}")
 
-    def file_names(self, feed: Feed) -> list[str]:
-        """Paths of the feed's files, relative to its folder."""
+    def all_files(self, feed: Feed) -> list[str]:
+        """Every file under the feed's folder, whatever its name, as a relative path."""
         folder = self.folder(feed)
         if not folder.exists():
             raise FileNotFoundError(f"There is no raw folder {folder.path}.")
-        return sorted(entry.path.removeprefix(f"{folder.path}/") for entry in _raw_files(folder))
+        return sorted(entry.path.removeprefix(f"{folder.path}/") for entry in _files_under(folder))
+
+    def file_names(self, feed: Feed) -> list[str]:
+        """Relative paths of the feed's raw files. Any other file is named in a warning."""
+        found = self.all_files(feed)
+        names = [name for name in found if name.lower().endswith(EXTENSION) and not _is_in_progress(name)]
+        if others := sorted(set(found).difference(names)):
+            log.warning("These %s files aren't named like raw files; bronze-sweep loads them: %s", feed.name, others)
+        return names
 
     def read(self, feed: Feed, files: Sequence[str] | None = None) -> DataFrame:
-        paths = self._paths(feed, files)
-        if not paths:
-            return empty_frame(self.spark, feed.schema_with_file)
+        files = self.file_names(feed) if files is None else files
         if self._mixed_schemas:
-            return self._read_mixed(feed, paths)
-        return self._scan(feed.schema, paths)
-
-    def read_by_month(self, feed: Feed, files: Sequence[str]) -> DataFrame:
-        """The rows of some files with their ``year`` and ``month``, which are constants of one scan per month."""
-        months: dict[FileMonth, list[str]] = {(None, None): []}
-        for name in files:
-            months.setdefault(month_of_name(name), []).append(name)
-        return union_all(
-            self.read(feed, names).withColumns({"year": F.lit(year).cast(STRING), "month": F.lit(month).cast(STRING)})
-            for (year, month), names in months.items()
-        )
+            return self.read_whole(feed, files, feed.schema).select(feed.schema_with_file.names)
+        return self._scan(feed, files, feed.schema) if files else empty_frame(self.spark, feed.schema_with_file)
+
+    def read_whole(self, feed: Feed, files: Sequence[str], known: StructType) -> DataFrame:
+        """The rows of some files with the ``known`` columns, every other that a file has, ``year`` and ``month``.
+
+        There is one scan per month and schema, since parsing a file's name for every row would cost a third more.
+        """
+        groups: dict[tuple[FileMonth, StructType], list[str]] = {}
+        for name, schema in zip(files, self._schemas(feed, files), strict=True):
+            groups.setdefault((month_of_name(name), schema), []).append(name)
+        columns = {field.name.lower(): field for field in schema_of(known, src_file=STRING, year=STRING, month=STRING)}
+        declared, scans = {name.lower() for name in feed.schema.names}, []
+        for ((year, month), schema), names in groups.items():
+            added = StructType([field for field in schema if field.name.lower() not in declared])
+            schema = schema if self._mixed_schemas else schema_of(feed.schema, added)
+            values = [*(_coerce(field, schema) for field in feed.schema), *(_adopt(field, columns) for field in added)]
+            values += [F.lit(year).cast(STRING).alias("year"), F.lit(month).cast(STRING).alias("month")]
+            scans.append(self._scan(feed, names, schema, values))
+        return union_all([empty_frame(self.spark, StructType(list(columns.values()))), *scans])
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """The feed's rows as a stream."""
-        return _with_file_name(stream_folder(self.spark, self.folder(feed).path, feed.schema, files_per_batch))
+        """The feed's rows as a stream. Spark's file streams pass over names that start with an underscore."""
+        rows = stream_folder(self.spark, self.folder(feed).path, feed.schema, files_per_batch)
+        return rows.withColumn(SRC_FILE, raw_file_name("_metadata.file_path"))
+
+    def row_count(self, feed: Feed, name: str) -> int:
+        """Taken from the file's footer. This fails unless the file is complete Parquet."""
+        return self._load(feed, [name]).count()
 
     def manifest(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
         """Month, size and number of rows of every raw file, taken from listings and footers alone."""
-        measured = [self._measure(feed, paths) for feed in feeds if (paths := self._paths(feed))]
+        measured = [self._measure(feed, names) for feed in feeds if (names := self.file_names(feed))]
         return union_all([empty_frame(self.spark, MANIFEST_SCHEMA), *measured])
 
-    def schema_differences(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-        """The columns that a raw file lacks, adds or types otherwise than its feed. A load would drop added ones."""
-        differences = []
+    def file_schemas(self, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+        """Every raw file with the names and types of its columns."""
+        files = []
         for feed in feeds:
-            names, declared = self.file_names(feed), _types_by_name(feed.schema)
-            for name, stored in zip(names, map(_types_by_name, self._schemas(self._paths(feed, names))), strict=True):
-                differences += [
-                    (feed.name, name, column, declared.get(column), stored.get(column))
-                    for column in declared | stored
-                    if declared.get(column) != stored.get(column)
-                ]
-        return local_frame(self.spark, differences, DIFFERENCES_SCHEMA)
-
-    def _schemas(self, paths: list[str]) -> list[StructType]:
-        return concurrently(self.spark, lambda path: self._reader().parquet(path).schema, paths)
-
-    def _measure(self, feed: Feed, paths: list[str]) -> DataFrame:
+            names = self.file_names(feed)
+            for name, schema in zip(names, self._schemas(feed, names), strict=True):
+                fields = [{"name": field.name, "data_type": field.dataType.simpleString()} for field in schema]
+                files.append((len(files), feed.name, name, fields))
+        return local_frame(self.spark, files, FILE_SCHEMAS_SCHEMA)
+
+    def _schemas(self, feed: Feed, names: Sequence[str]) -> list[StructType]:
+        return concurrently(self.spark, lambda name: self._load(feed, [name]).schema, names)
+
+    def _measure(self, feed: Feed, names: list[str]) -> DataFrame:
+        sizes = self._scan(feed, names, None, ["length"], "binaryFile")
         url = F.col("_metadata.file_path").alias("url")
-        sizes = self._reader().format("binaryFile").load(paths).select(url, "length")
-        counts = self._reader().schema(feed.schema).parquet(*paths).groupBy(url).count()
+        counts = [
+            self._load(feed, group, feed.schema).groupBy(url).count().select("count", _name_within(group, "url"))
+            for group in _scan_groups(names)
+        ]
         return (
-            union_all([sizes, counts])
-            .groupBy(raw_file_name("url").alias("file_name"))
+            union_all([sizes, *counts])
+            .groupBy(F.col(SRC_FILE).alias("file_name"))
             .agg(F.zeroifnull(F.sum("count")).alias("row_count"), F.sum("length").alias("size_bytes"))
             .withColumns({"feed": F.lit(feed.name), "year": file_year("file_name"), "month": file_month("file_name")})
             .select(MANIFEST_SCHEMA.names)
         )
 
-    def _paths(self, feed: Feed, files: Sequence[str] | None = None) -> list[str]:
-        names = self.file_names(feed) if files is None else files
-        return [f"{self.root}/{feed.name}/{name}" for name in names]
+    def _scan(
+        self,
+        feed: Feed,
+        names: Sequence[str],
+        schema: StructType | None,
+        values: Sequence[Column | str] = ("*",),
+        file_format: str = "parquet",
+    ) -> DataFrame:
+        return union_all(
+            self._load(feed, group, schema, file_format).select(*values, _name_within(group, "_metadata.file_path"))
+            for group in _scan_groups(names)
+        )
 
-    def _reader(self) -> DataFrameReader:
+    def _load(
+        self, feed: Feed, group: Sequence[str], schema: StructType | None = None, file_format: str = "parquet"
+    ) -> DataFrame:
         """Takes paths literally. Escaping them would fail for a name with both a bracket and a colon."""
-        return self.spark.read.option("recursiveFileLookup", True).option("__globPaths__", False)
+        reader = self.spark.read.option("recursiveFileLookup", True).option("__globPaths__", False)
+        paths = [f"{self.root}/{feed.name}/{name}" for name in group]
+        if _is_hidden(group[0]):
+            # Spark skips a file with such a name, so it is mounted under another. Nothing is copied or renamed.
+            uri = Location(self.spark, paths[0]).uri()
+            mount = f"raw{hashlib.sha256(uri.encode()).hexdigest()[:32]}"
+            reader = reader.option(f"fs.viewfs.mounttable.{mount}.link./visible", uri)
+            paths = [f"viewfs://{mount}/visible"]
+        return reader.load(paths, file_format, schema)
+
+
+def _files_under(folder: Location) -> Iterator[Location]:
+    for entry in folder.children():
+        if entry.name.lower().endswith(EXTENSION) or not entry.is_folder() or _holds_only_parts(entry):
+            yield entry
+        else:
+            yield from _files_under(entry)
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        return _with_file_name(self._reader().schema(schema).parquet(*paths))
 
-    def _read_mixed(self, feed: Feed, paths: list[str]) -> DataFrame:
-        """One scan per distinct schema, each brought to the feed's names and types."""
-        paths_by_schema: dict[StructType, list[str]] = {}
-        for path, schema in zip(paths, self._schemas(paths), strict=True):
-            paths_by_schema.setdefault(schema, []).append(path)
-        return union_all(
-            self._scan(schema, group).select(*[_coerce(field, schema) for field in feed.schema], SRC_FILE)
-            for schema, group in paths_by_schema.items()
-        )
+def _holds_only_parts(folder: Location) -> bool:
+    return {entry.name.startswith("part-") for entry in folder.children() if not entry.is_hidden} == {True}
 
 
-def _raw_files(folder: Location) -> Iterator[Location]:
-    for entry in folder.children():
-        if entry.name.endswith(EXTENSION):
-            # Spark cannot read a single file with a hidden name; such a name marks a running upload.
-            if not entry.is_hidden or entry.is_folder():
-                yield entry
-        elif not entry.is_hidden and entry.is_folder():
-            yield from _raw_files(entry)
+def _is_in_progress(name: str) -> bool:
+    *folders, own = name.split("/")
+    return own.startswith(".") or any(folder.startswith(("_", ".")) for folder in folders)
+
 
+def _is_hidden(name: str) -> bool:
+    return name.rpartition("/")[2].startswith(("_", "."))
 
-def _with_file_name(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SRC_FILE, raw_file_name("_metadata.file_path"))
 
+def _scan_groups(names: Sequence[str]) -> list[list[str]]:
+    """All visible files together, and each hidden one alone."""
+    groups = [[name for name in names if not _is_hidden(name)], *([name] for name in names if _is_hidden(name))]
+    return [group for group in groups if group]
 
-def _types_by_name(schema: StructType) -> dict[str, str]:
-    return {field.name.lower(): field.dataType.simpleString() for field in schema}
+
+def _name_within(group: Sequence[str], url: str) -> Column:
+    name = F.lit(group[0].rpartition("/")[2]) if _is_hidden(group[0]) else raw_file_name(url)
+    return name.alias(SRC_FILE)
+
+
+def _adopt(added: StructField, columns: dict[str, StructField]) -> Column:
+    """Enter a file's own column among ``columns``, with numbers at their widest.
+
+    If its name is taken by another type, or by a column that the load adds, the type is appended to it.
+    """
+    kind = added.dataType
+    kind = LONG if isinstance(kind, IntegralType) else DOUBLE if isinstance(kind, FloatType) else kind
+    name = f"{added.name}_{kind.typeName()}" if added.name.lower() in (SRC_FILE, "year", "month") else added.name
+    while (entered := columns.setdefault(name.lower(), StructField(name, kind))).dataType != kind:
+        name = f"{name}_{kind.typeName()}"
+    return F.col(quoted(added.name)).cast(kind).alias(entered.name)
 
 
 def _coerce(wanted: StructField, stored: StructType) -> Column:

@@ -46,6 +46,10 @@ class Location:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._hadoop_path()).toString()
 
+    def uri(self) -> str:
+        """The same with special characters escaped."""
+        return self._file_system.makeQualified(self._hadoop_path()).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path())
 
@@ -66,9 +70,12 @@ class Location:
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self, limit: int | None = None) -> bytes:
         stream = self._file_system.open(self._hadoop_path())
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from triplake.operators.frames import collect_bounded
-from triplake.schemas import empty_frame
-from triplake.session import using_settings
+from triplake.schemas import empty_frame, quoted
+from triplake.session import concurrently, using_settings
 from triplake.sources.storage import Location, escape_glob
 
 FORMAT_SETTING = "spark.triplake.tableFormat"
@@ -34,6 +34,7 @@ _WRITE_SETTINGS = {
 }
 # Trips compress so well that a default row group holds millions, which a single task would have to read.
 _WRITE_OPTIONS = {"parquet.block.row.count.limit": "500000"}
+_WITHOUT_TRACE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def as_is(rows: DataFrame) -> DataFrame:
@@ -68,13 +69,17 @@ class Table:
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
+    @property
+    def _columns(self) -> list[str]:
+        return [quoted(name) for name in self.schema.names]
+
     def has_data(self) -> bool:
         return any(not entry.is_hidden for entry in self.location.children())
 
     def read(self) -> DataFrame:
         """All rows. Fails if the table was never written, so a wrong path can't pass for no data."""
         if self.format not in FILE_FORMATS:
-            return self.spark.read.format(self.format).load(self.path).select(self.schema.names)
+            return self.spark.read.format(self.format).load(self.path).select(self._columns)
         return self._read_folders([self.path])
 
     def read_or_empty(self) -> DataFrame:
@@ -85,17 +90,31 @@ class Table:
 
         A partition may give only the leading partition columns, as long as all give equally many.
         """
-        folders = self._folders_of(partitions)
-        return self._read_folders(folders) if folders else empty_frame(self.spark, self.schema)
+        return self.read_paths(self._folders_of(partitions))
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        return self._read_folders(paths) if paths else empty_frame(self.spark, self.schema)
+
+    def stored_partitions(self) -> dict[Partition, str]:
+        """The ``spelled`` values of every partition folder, and its path within the table."""
+        found = {(): self.location}
+        for _ in self.partition_by:
+            found = {
+                (*values, _value_of(child)): child
+                for values, folder in found.items()
+                for child in folder.children()
+                if not child.is_hidden
+            }
+        return {values: folder.path.removeprefix(f"{self.path.rstrip('/')}/") for values, folder in found.items()}
 
     def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
-        wanted = {tuple(NULL_PARTITION if value is None else str(value) for value in p) for p in partitions}
-        return _partition_folders(self.location, wanted) if wanted else []
+        return _partition_folders(self.location, set(map(spelled, partitions))) if partitions else []
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(self.schema).option("basePath", self.path)
         with listing_settings(self.spark):
-            return reader.load([escape_glob(folder) for folder in folders]).select(self.schema.names)
+            return reader.load([escape_glob(folder) for folder in folders]).select(self._columns)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions of this table into which ``rows`` fall."""
@@ -116,12 +135,21 @@ class Table:
 
     def clear_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite some partitions with no rows, which ``overwrite_partitions`` cannot express."""
+        siblings: dict[Partition, list[Partition]] = {}
         for partition in partitions:
-            if not self.read_partitions([partition]).isEmpty():
-                self._clear(partition)
+            siblings.setdefault(spelled(partition[:-1]), []).append(partition)
+        # Jobs that write into the same folder would disturb each other.
+        concurrently(self.spark, lambda group: [self._clear(partition) for partition in group], siblings.values())
+
+    def empty_folder(self, folder: Location) -> None:
+        """Overwrite one partition with no rows but keep its folder, which is far cheaper than clearing it."""
+        nothing = self.spark.sql("SELECT 0 AS unused_partition, 0 AS unused_column LIMIT 0")
+        nothing.write.options(**_WITHOUT_TRACE).parquet(folder.path, "overwrite", "unused_partition")
 
     def _clear(self, partition: Partition) -> None:
         """Only the folder around the partition is opened, since Spark lists all that it opens, twice."""
+        if not self._folders_of([partition]):
+            return
         (around,) = self._folders_of([partition[:-1]])
         columns = StructType([field for field in self.schema if field.name not in self.partition_by[:-1]])
         target = f"{self.partition_by[-1]} = {sql_literal(partition[-1])}"
@@ -140,7 +168,7 @@ class Table:
 
     def _write(self, rows: DataFrame, layout: Layout | None, mode: str, overwrite_scope: str) -> None:
         with using_settings(rows.sparkSession, _WRITE_SETTINGS):
-            arranged = (layout or self._rebalance)(rows).select(self.schema.names)
+            arranged = (layout or self._rebalance)(rows).select(self._columns)
             self._check_types(arranged.schema)
             writer = arranged.write.format(self.format).mode(mode).partitionBy(*self.partition_by)
             writer.options(partitionOverwriteMode=overwrite_scope, **_WRITE_OPTIONS).save(self.path)
@@ -158,16 +186,25 @@ def sql_literal(value: str | int | None) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition_folders(folder: Location, wanted: set[tuple[str, ...]]) -> list[str]:
+def spelled(partition: Partition) -> Partition:
+    """A partition's values as text, the way its folders give them."""
+    return tuple(None if value is None else str(value) for value in partition)
+
+
+def _value_of(folder: Location) -> str | None:
+    value = unquote(folder.name.partition("=")[2])
+    return None if value == NULL_PARTITION else value
+
+
+def _partition_folders(folder: Location, wanted: set[Partition]) -> list[str]:
     """The existing ``column=value`` folders under ``folder`` that spell one of the wanted values."""
     if () in wanted:
         return [folder.path]
-    below: dict[str, set[tuple[str, ...]]] = {}
+    below: dict[str | None, set[Partition]] = {}
     for first, *rest in wanted:
         below.setdefault(first, set()).add(tuple(rest))
     found = []
     for child in folder.children():
-        value = unquote(child.name.partition("=")[2])
-        if value in below:
+        if (value := _value_of(child)) in below:
             found += _partition_folders(child, below[value])
     return found

@@ -10,6 +10,32 @@ from triplake.functions.file_names import month_of_name
 from triplake.sources.feeds import Feed, FeedFiles
 
 
+class Delivery:
+    """The files that had landed when one run first looked, so that all its stages take the same ones.
+
+    Once a stage has stored the rows of some files unchanged, later stages read that copy, which has no ``src_file``.
+    """
+
+    def __init__(self, source: FeedFiles):
+        self.spark = source.spark
+        self.source = source
+        self._names: dict[Feed, list[str]] = {}
+        self._copies: dict[tuple[Feed, tuple[str, ...]], DataFrame] = {}
+
+    def file_names(self, feed: Feed) -> list[str]:
+        if feed not in self._names:
+            self._names[feed] = self.source.file_names(feed)
+        return self._names[feed]
+
+    def read(self, feed: Feed, files: Sequence[str] | None = None) -> DataFrame:
+        files = self.file_names(feed) if files is None else files
+        copy = self._copies.get((feed, tuple(files)))
+        return self.source.read(feed, files) if copy is None else copy
+
+    def note_copy(self, feed: Feed, files: Sequence[str], rows: DataFrame) -> None:
+        self._copies[feed, tuple(files)] = rows
+
+
 class ClosedMonths:
     """Only the files whose month is known and lies before the latest month of their feed."""
 

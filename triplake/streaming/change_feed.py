@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.operators.frames import collect_bounded
+from triplake.functions.numbers import floor_to
 from triplake.sources.dataset import MESSAGES_SCHEMA
 from triplake.sources.raw import stream_folder
-from triplake.sources.table import Partition, Table
 from triplake.streaming.runner import StreamOptions
 
-ID_BUCKET = "id_bucket"
-DEFAULT_BUCKETS = 32
-
-_ID_BLOCK_BITS = 16
+ID_RANGE = "id_range"
+DEFAULT_IDS_PER_RANGE = 65_536
+# Ranges are numbered round, so that scattered ids can't make a folder each. It is prime, to spread any stride.
+_RANGE_NUMBERS = 65_521
 
 
 def message_stream(spark: SparkSession, folder: str, options: StreamOptions) -> DataFrame:
@@ -24,30 +21,11 @@ def message_stream(spark: SparkSession, folder: str, options: StreamOptions) ->
     return stream_folder(spark, folder, MESSAGES_SCHEMA, options.files_per_batch)
 
 
-def with_id_bucket(changes: DataFrame, buckets: int) -> DataFrame:
-    """Deal blocks of consecutive trip ids to a fixed number of buckets.
+def with_id_range(changes: DataFrame, ids_per_range: int) -> DataFrame:
+    """Number the range of consecutive ids in which each trip lies.
 
-    Trips that change at the same time tend to have nearby ids, so a small batch touches few
-    buckets. Scattered ids are simply spread over all of them.
+    As trips accumulate, ranges grow in number and not in size; by default two first share a number after four
+    billion ids. Trips that change at the same time have nearby ids, so a batch touches few ranges.
     """
-    block = F.shiftright("trip_id", _ID_BLOCK_BITS)
-    return changes.withColumn(ID_BUCKET, F.pmod(F.hash(block), buckets))
-
-
-@dataclass(frozen=True)
-class Neighbourhood:
-    """The buckets and the range of ids within which a batch's trips lie."""
-
-    buckets: list[Partition]
-    first_id: int | None
-    last_id: int | None
-
-    @classmethod
-    def of(cls, changes: DataFrame) -> Neighbourhood:
-        spans = collect_bounded(changes.groupBy(ID_BUCKET).agg(F.min("trip_id"), F.max("trip_id")), "id buckets")
-        ends = [end for _, *span in spans for end in span]
-        return cls([(span[ID_BUCKET],) for span in spans], min(ends, default=None), max(ends, default=None))
-
-    def read(self, table: Table) -> DataFrame:
-        """The stored rows that may belong to those trips. The range lets Parquet skip row groups."""
-        return table.read_partitions(self.buckets).where(F.col("trip_id").between(self.first_id, self.last_id))
+    first_id = floor_to(F.pmod("trip_id", F.lit(ids_per_range * _RANGE_NUMBERS)), ids_per_range)
+    return changes.withColumn(ID_RANGE, (first_id / ids_per_range).cast("int"))

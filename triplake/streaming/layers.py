@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.hashing import FINGERPRINT, fingerprint
-from triplake.operators.frames import narrowed_to, union_all
+from triplake.functions.times import around_spans, epoch_micros
+from triplake.operators.frames import collect_bounded, union_all
 from triplake.plans.bronze import Bronze, with_file_month
 from triplake.plans.silver import PARTITION_COLUMNS, TRIPS_SCHEMA, clean, conform, trips_table
 from triplake.schemas import LONG, schema_of
@@ -52,7 +54,7 @@ def first_seen_trips_table(spark: SparkSession, silver_root: str) -> Table:
 def stream_first_seen_trips(raw: RawFolder, silver_root: str, options: StreamOptions) -> StreamingQuery:
     """Append only the trips that no earlier raw row equals in every feed column.
 
-    A resent trip falls into the partition of its first copy, so that is the only place to look.
+    A resent trip has the partition and the pickup time of its first copy, so that is the only place to look.
     """
     table = first_seen_trips_table(raw.spark, silver_root)
     identity = ["service_type", "pickup_datetime", *FINGERPRINT]
@@ -64,7 +66,15 @@ def stream_first_seen_trips(raw: RawFolder, silver_root: str, options: StreamOpt
     def apply(batch: Batch) -> None:
         if journal := batch.journal_unless_applied(table):
             with cached(batch.rows.distinct()) as trips:
-                seen = narrowed_to(table.read_partitions(table.partitions_of(trips)), trips, FINGERPRINT[:1])
-                journal.append(trips.join(seen, identity, "left_anti"), batch.progress)
+                journal.append(trips.join(stored_around(table, trips), identity, "left_anti"), batch.progress)
 
     return start_stream(clean(union_all(fingerprinted(feed) for feed in PRICED_FEEDS)), options, apply)
+
+
+def stored_around(table: Table, trips: DataFrame) -> DataFrame:
+    """The stored trips of the same days and services. Each day's range of pickup times reaches the scan."""
+    pickup = epoch_micros("pickup_datetime")
+    days = trips.groupBy("pickup_date").agg(F.collect_set("service_type"), F.min(pickup), F.max(pickup) + 1)
+    days = collect_bounded(days, "days of a batch")
+    stored = table.read_partitions([(day, service) for day, services, *_ in days for service in services])
+    return stored.where(around_spans("pickup_datetime", [(first, end) for *_, first, end in days]))

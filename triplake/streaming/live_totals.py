@@ -12,16 +12,25 @@ from triplake.operators.zones import with_zone_columns
 from triplake.plans.gold import HOURLY_KEYS, combine_hours, hourly_demand_by_zone, hourly_table
 from triplake.schemas import DOUBLE, INSTANT, LONG, STRING, schema_of
 from triplake.sources.raw import RawFolder
+from triplake.sources.registration import DEFAULT_DATABASE, sync_registration
 from triplake.sources.table import Table
 from triplake.streaming.layers import trip_stream
-from triplake.streaming.runner import StreamOptions, merge_into, start_stream
+from triplake.streaming.runner import Batch, StreamOptions, merge_into, start_stream
 
 WINDOWS_SCHEMA = schema_of(window_start=INSTANT, window_end=INSTANT, borough=STRING, trips=LONG, revenue=DOUBLE)
 
 
-def stream_hourly_demand(raw: RawFolder, gold_root: str, options: StreamOptions) -> StreamingQuery:
+def stream_hourly_demand(
+    raw: RawFolder, gold_root: str, options: StreamOptions, database: str = DEFAULT_DATABASE
+) -> StreamingQuery:
     """Keep the hourly gold table current by adding each batch's counts to the stored ones."""
-    apply = merge_into(hourly_table(raw.spark, gold_root), hourly_demand_by_zone, combine_hours)
+    table = hourly_table(raw.spark, gold_root)
+    merge = merge_into(table, hourly_demand_by_zone, combine_hours)
+
+    def apply(batch: Batch) -> None:
+        merge(batch)
+        sync_registration(database, table)
+
     return start_stream(trip_stream(raw, options).select(*HOURLY_KEYS), options, apply)
 
 

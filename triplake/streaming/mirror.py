@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triplake.functions.times import date_key, month_key
+from triplake.functions.times import date_key
 from triplake.operators.dedupe import latest_per_key
-from triplake.operators.frames import narrowed_to
 from triplake.plans.changes import CHANGES_SCHEMA, QUARANTINE_SCHEMA, decoding, remaining_trips, unusable, usable
-from triplake.plans.gold import DAILY_SCHEMA, daily_revenue_by_zone
+from triplake.plans.gold import DAILY_KEYS, DAILY_SCHEMA, combine_days, trip_measures
 from triplake.plans.silver import clean
-from triplake.schemas import INT, STRING, schema_of
+from triplake.schemas import INT, schema_of
 from triplake.scratch import cached
 from triplake.sources.journal import Journal
-from triplake.sources.table import Table
-from triplake.streaming.change_feed import DEFAULT_BUCKETS, ID_BUCKET, Neighbourhood, with_id_bucket
+from triplake.sources.table import Partition, Table
+from triplake.streaming.change_feed import DEFAULT_IDS_PER_RANGE, ID_RANGE, with_id_range
 from triplake.streaming.runner import Batch, StreamOptions, start_stream
 
 
@@ -27,19 +25,21 @@ class TripMirror:
     """The tables under ``root`` that follow the change stream.
 
     ``latest`` holds each trip's newest change. A delete stays in it as a tombstone, or an older
-    change that arrives late would revive the trip. The table is partitioned by id bucket, for
-    finding a trip, and by month, so that changes to recent trips don't rewrite old ones.
+    change that arrives late would revive the trip. It is partitioned by ranges of ids, and ``revenue``
+    is summed from subtotals per range, so a batch opens only the ranges and days of its own trips.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self._buckets = buckets
-        latest_schema = schema_of(CHANGES_SCHEMA, id_bucket=INT, month=STRING)
-        self.latest = Table(spark, f"{root}/latest_changes", latest_schema, (ID_BUCKET, "month"))
+    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = DEFAULT_IDS_PER_RANGE):
+        self._ids_per_range = ids_per_range
+        self.latest = Table(spark, f"{root}/latest_changes", schema_of(CHANGES_SCHEMA, id_range=INT), (ID_RANGE,))
         self.quarantine = Table(
-            spark, f"{root}/unusable_messages", schema_of(QUARANTINE_SCHEMA, id_bucket=INT), (ID_BUCKET,)
+            spark, f"{root}/unusable_messages", schema_of(QUARANTINE_SCHEMA, id_range=INT), (ID_RANGE,)
         )
         # The service is free text here, which makes it unfit to name a folder.
         self.revenue = Table(spark, f"{root}/live_daily_revenue", DAILY_SCHEMA, ("pickup_date",))
+        self._subtotals = Table(
+            spark, f"{root}/revenue_by_id_range", schema_of(DAILY_SCHEMA, id_range=INT), ("pickup_date",)
+        )
 
     def trips(self) -> DataFrame:
         """The trips that exist now."""
@@ -56,50 +56,49 @@ class TripMirror:
                     cached(decoded),
                     cached(self._superseding(usable(decoded))) as changes,
                 ):
+                    ranges = self.latest.partitions_of(changes)
                     self._set_aside(batch, unusable(decoded))
                     if keep_revenue:
-                        self._update_revenue(batch, changes)
-                    self._update_latest(batch, journal, changes)
+                        self._update_revenue(batch, changes, ranges)
+                    self._update_latest(batch, journal, changes, ranges)
 
-        return start_stream(messages, options, apply, buckets=self._buckets, keep_revenue=keep_revenue)
+        return start_stream(messages, options, apply, ids_per_range=self._ids_per_range, keep_revenue=keep_revenue)
 
     def _superseding(self, changes: DataFrame) -> DataFrame:
-        """Each trip's newest change if it is newer than the stored one, of which it notes month and date."""
-        changes = with_id_bucket(changes, self._buckets)
-        stored = narrowed_to(Neighbourhood.of(changes).read(self.latest), changes, ["trip_id"])
-        stored = stored.selectExpr("trip_id", "lsn AS old_lsn", "month AS old_month", "pickup_datetime AS old_pickup")
+        """Each trip's newest change if it is newer than the stored one, of which it notes the pickup time."""
+        changes = with_id_range(changes, self._ids_per_range)
+        stored = self.latest.read_partitions(self.latest.partitions_of(changes))
         return (
             latest_per_key(changes, ["trip_id"], ["lsn"])
-            .withColumn("month", month_key(date_key(F.coalesce("pickup_datetime", "changed_at"))))
-            .join(stored, "trip_id", "left")
+            .join(stored.selectExpr("trip_id", "lsn AS old_lsn", "pickup_datetime AS old_pickup"), "trip_id", "left")
             .where("old_lsn IS NULL OR old_lsn < lsn")
         )
 
-    def _after(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, "trip_id", "left_anti").unionByName(changes.select(self.latest.schema.names))
-
-    def _update_latest(self, batch: Batch, journal: Journal, changes: DataFrame) -> None:
-        months = F.explode(F.array_compact(F.array("month", "old_month")))
-        touched = self.latest.partitions_of(changes.withColumn("month", months))
-        journal.replace_partitions(self._after(self.latest.read_partitions(touched), changes), batch.progress, touched)
-
-    def _update_revenue(self, batch: Batch, changes: DataFrame) -> None:
-        """Recount the days that trips enter or leave. Subtracting would let rounding errors pile up."""
+    def _after(self, changes: DataFrame, ranges: Collection[Partition]) -> DataFrame:
+        staying = self.latest.read_partitions(ranges).join(changes, "trip_id", "left_anti")
+        return staying.unionByName(changes.select(self.latest.schema.names))
+
+    def _update_latest(
+        self, batch: Batch, journal: Journal, changes: DataFrame, ranges: Collection[Partition]
+    ) -> None:
+        journal.replace_partitions(self._after(changes, ranges), batch.progress)
+
+    def _update_revenue(self, batch: Batch, changes: DataFrame, ranges: Collection[Partition]) -> None:
+        """Recount these ranges on the days that trips enter or leave. Subtracting would let rounding errors pile up."""
+        dates = F.explode(F.array_compact(F.array(date_key("pickup_datetime"), date_key("old_pickup"))))
+        days = self.revenue.partitions_of(changes.select(dates.alias("pickup_date")))
+        if journal := batch.journal_unless_applied(self._subtotals):
+            trips = clean(self._after(changes, ranges).withColumn("total_amount", F.zeroifnull("total_amount")))
+            trips = trips.where(F.col("pickup_date").isin(sorted(day for (day,) in days)))
+            recounted = trips.groupBy(*DAILY_KEYS, ID_RANGE).agg(*trip_measures())
+            others = self._subtotals.read_partitions(days).where(~F.col(ID_RANGE).isin([one for (one,) in ranges]))
+            journal.replace_partitions(others.unionByName(recounted), batch.progress, days)
         if journal := batch.journal_unless_applied(self.revenue):
-            dates = F.explode(F.array_compact(F.array(date_key("pickup_datetime"), date_key("old_pickup"))))
-            touched = self.revenue.partitions_of(changes.select(dates.alias("pickup_date")))
-            trips = self._valid_trips_on({day for (day,) in touched}, changes)
-            journal.replace_partitions(daily_revenue_by_zone(trips), batch.progress, touched)
-
-    def _valid_trips_on(self, days: Collection[str], changes: DataFrame) -> DataFrame:
-        partitions = list(product(range(self._buckets), {day.rpartition("-")[0] for day in days}))
-        current = self._after(self.latest.read_partitions(partitions), changes)
-        trips = clean(current.withColumn("total_amount", F.zeroifnull("total_amount")))
-        return trips.where(F.col("pickup_date").isin(sorted(days)))
+            journal.replace_partitions(combine_days(self._subtotals.read_partitions(days)), batch.progress, days)
 
     def _set_aside(self, batch: Batch, messages: DataFrame) -> None:
         if journal := batch.journal_unless_applied(self.quarantine):
-            messages = with_id_bucket(messages, self._buckets)
-            near = Neighbourhood.of(messages)
-            if near.buckets:
-                journal.append(messages.join(near.read(self.quarantine), "lsn", "left_anti"), batch.progress)
+            messages = with_id_range(messages, self._ids_per_range)
+            if ranges := self.quarantine.partitions_of(messages):
+                known = self.quarantine.read_partitions(ranges)
+                journal.append(messages.join(known, "lsn", "left_anti"), batch.progress)

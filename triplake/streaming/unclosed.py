@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.times import MICROS_PER_MINUTE, epoch_micros
-from triplake.operators.frames import narrowed_to, union_all
+from triplake.operators.frames import union_all
 from triplake.operators.ordered import scan_in_order
 from triplake.plans.changes import DELETE, INSERT, decoding, usable
 from triplake.schemas import INSTANT, INT, LONG, STRING, schema_of
 from triplake.scratch import cached
 from triplake.sources.journal import Journal
 from triplake.sources.table import Table
-from triplake.streaming.change_feed import DEFAULT_BUCKETS, ID_BUCKET, Neighbourhood, with_id_bucket
+from triplake.streaming.change_feed import DEFAULT_IDS_PER_RANGE, ID_RANGE, with_id_range
 from triplake.streaming.runner import Batch, StreamOptions, start_stream
 
 IS_OPENING = f"op = '{INSERT}' AND dropoff_datetime IS NULL"
 IS_CLOSING = f"op = '{DELETE}' OR dropoff_datetime IS NOT NULL"
 
-_CLOSINGS_SCHEMA = schema_of(lsn=LONG, trip_id=LONG, changed_at=INSTANT, id_bucket=INT)
+_CLOSINGS_SCHEMA = schema_of(lsn=LONG, trip_id=LONG, changed_at=INSTANT, id_range=INT)
 _OPENINGS_SCHEMA = schema_of(_CLOSINGS_SCHEMA, service_type=STRING, pu_location_id=INT)
 
 
@@ -28,14 +28,17 @@ class UnclosedTrips:
     """Openings for which no later change of the trip has come that ended it within ``max_open_min``.
 
     All closings are kept, in three narrow columns, because an opening may arrive after its closing
-    or be delivered again at any time.
+    or be delivered again at any time. A batch reads and rewrites just the ranges of ids that it touches,
+    so small files never pile up.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_open_min: float = 600, buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self, spark: SparkSession, root: str, max_open_min: float = 600, ids_per_range: int = DEFAULT_IDS_PER_RANGE
+    ):
         self._max_open = round(max_open_min * MICROS_PER_MINUTE)
-        self._buckets = buckets
-        self._openings = Table(spark, f"{root}/unclosed_openings", _OPENINGS_SCHEMA, (ID_BUCKET,))
-        self._closings = Table(spark, f"{root}/closings", _CLOSINGS_SCHEMA, (ID_BUCKET,))
+        self._ids_per_range = ids_per_range
+        self._openings = Table(spark, f"{root}/unclosed_openings", _OPENINGS_SCHEMA, (ID_RANGE,))
+        self._closings = Table(spark, f"{root}/closings", _CLOSINGS_SCHEMA, (ID_RANGE,))
 
     def alerts(self) -> DataFrame:
         """The openings that aren't closed, those that still have time left included."""
@@ -46,25 +49,29 @@ class UnclosedTrips:
         """Match the openings and closings in a stream of change messages, across batches."""
 
         def apply(batch: Batch) -> None:
-            with decoding(batch.rows) as decoded, cached(with_id_bucket(usable(decoded), self._buckets)) as changes:
+            with (
+                decoding(batch.rows) as decoded,
+                cached(with_id_range(usable(decoded), self._ids_per_range)) as changes,
+            ):
                 if journal := batch.journal_unless_applied(self._openings):
                     self._update_openings(batch, journal, changes)
                 if journal := batch.journal_unless_applied(self._closings):
-                    journal.append(changes.where(IS_CLOSING), batch.progress)
+                    closings = changes.where(IS_CLOSING).select(_CLOSINGS_SCHEMA.names)
+                    journal.merge(closings, lambda rows: rows.distinct(), batch.progress)
 
-        return start_stream(messages, options, apply, max_open_micros=self._max_open, buckets=self._buckets)
+        return start_stream(messages, options, apply, max_open_micros=self._max_open, ids_per_range=self._ids_per_range)
 
     def _update_openings(self, batch: Batch, journal: Journal, changes: DataFrame) -> None:
         """Find each opening's earliest later closing in one ordered scan, without pairing them all."""
-        near = Neighbourhood.of(changes)
+        ranges = self._openings.partitions_of(changes)
         arrived = changes.where(IS_OPENING).select(_OPENINGS_SCHEMA.names)
-        openings = arrived.unionByName(self._openings.read_partitions(near.buckets)).distinct()
+        openings = arrived.unionByName(self._openings.read_partitions(ranges)).distinct()
         # A stored opening has already been tried against the stored closings.
-        closings = narrowed_to(near.read(self._closings), arrived, ["trip_id"])
+        closings = self._closings.read_partitions(ranges).join(arrived.select("trip_id").distinct(), "trip_id")
         closings = closings.unionByName(changes.where(IS_CLOSING).select(_CLOSINGS_SCHEMA.names))
         closings = closings.distinct().withColumn("closes_at", epoch_micros("changed_at"))
         with cached(union_all([openings, closings])) as events:
             scanned = scan_in_order(events, "trip_id", "lsn", minima_after={"closed_at": F.col("closes_at")})
             too_late = F.col("closed_at") - epoch_micros("changed_at") > self._max_open
             unclosed = scanned.where(F.isnull("closes_at") & (F.isnull("closed_at") | too_late))
-            journal.replace_partitions(unclosed, batch.progress, near.buckets)
+            journal.replace_partitions(unclosed, batch.progress, ranges)
