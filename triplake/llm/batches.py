@@ -1,4 +1,4 @@
-"""Running numpy code over a column of texts, a few megabytes at a time.
+"""Running numpy code over a column of texts, about a megabyte at a time.
 
 Several lists are held as one flat array and its ``bounds``: list ``i`` is ``flat[bounds[i]:bounds[i + 1]]``.
 """
@@ -22,7 +22,7 @@ from triplake.llm.corpus import text_or_empty
 from triplake.scratch import new_folder
 from triplake.sources.storage import Location
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _LIBRARY = Path(__file__).parents[1]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()

@@ -6,7 +6,7 @@ then comes from a cache that a Python worker keeps between its tasks. Nothing is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -19,10 +19,12 @@ from triplake.llm import batches
 from triplake.llm.corpus import packed, read_table, unpacked
 from triplake.llm.pair_merging import PairMerger
 from triplake.llm.pretokenize import piece_bounds
-from triplake.llm.vocabulary import TokenCache, parse_ranks, read_vocabulary
+from triplake.llm.vocabulary import TokenCache, kept_in_worker, parse_ranks, read_vocabulary
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+_TOKENS = {"token_ids": "array<int>", "token_offsets": "array<int>"}
+
 
 def encode(docs: DataFrame, rank_file: str = RANK_FILE, folder: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``token_offsets``, the UTF-8 byte of ``text`` at which each token starts.
@@ -30,9 +32,13 @@ def encode(docs: DataFrame, rank_file: str = RANK_FILE, folder: str | None = Non
     Strings of special tokens are ordinary text. A null or empty text has no tokens, and a text of any length is
     encoded whole. Every row stays, with all its columns but those that the results replace.
     """
-    kernel = partial(_encode_texts, read_vocabulary(rank_file, folder))
-    tokens = batches.over_texts(kernel, "struct<ids: array<int>, offsets: array<int>>", bulky=True)
-    return unpacked(packed(docs, tokens=tokens), token_ids=F.col("tokens.ids"), token_offsets=F.col("tokens.offsets"))
+    return _with_results(docs, partial(_encode_texts, read_vocabulary(rank_file, folder)), _TOKENS)
+
+
+def encode_and_decode(docs: DataFrame, rank_file: str = RANK_FILE, folder: str | None = None) -> DataFrame:
+    """``encode`` followed by ``decode``, in one Python worker per task instead of two."""
+    kernel = partial(_encode_and_decode_texts, read_vocabulary(rank_file, folder))
+    return _with_results(docs, kernel, _TOKENS | {"decoded": "binary"})
 
 
 def decode(rows: DataFrame, rank_file: str = RANK_FILE, folder: str | None = None) -> DataFrame:
@@ -51,7 +57,12 @@ def decode(rows: DataFrame, rank_file: str = RANK_FILE, folder: str | None = Non
     return rows.withColumn("decoded", F.arrow_udf(decode_batches, "binary")("token_ids"))
 
 
-@lru_cache(maxsize=1)
+def _with_results(docs: DataFrame, kernel: Callable[[pa.Array], pa.Array], columns: dict[str, str]) -> DataFrame:
+    returns = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    rows = packed(docs, results=batches.over_texts(kernel, returns, bulky=True))
+    return unpacked(rows, **{name: F.col("results")[name] for name in columns})
+
+
 def _merged_pieces(content: bytes) -> TokenCache:
     return TokenCache(PairMerger(parse_ranks(content)).merge)
 
@@ -68,11 +79,19 @@ def _encode_texts(content: bytes, texts: pa.Array) -> pa.Array:
     data, text_bounds = batches.flat_bytes(texts)
     cuts = piece_bounds(data, text_bounds)
     pieces = batches.byte_strings(data, cuts).dictionary_encode()
-    ids, id_bounds = _merged_pieces(content).ids_of(pieces.dictionary.to_numpy(zero_copy_only=False), pieces.indices)
+    cache = kept_in_worker(_merged_pieces, content)
+    ids, id_bounds = cache.ids_of(pieces.dictionary.to_numpy(zero_copy_only=False), pieces.indices)
     bounds = id_bounds[np.searchsorted(cuts, text_bounds)]
     _, lengths = _tokens_by_id(content)
     offsets = batches.bounds_of(lengths[ids])[:-1] - np.repeat(text_bounds[:-1], np.diff(bounds))
-    return batches.structs(ids=batches.lists(ids, bounds), offsets=batches.lists(offsets.astype(np.int32), bounds))
+    return batches.structs(
+        token_ids=batches.lists(ids, bounds), token_offsets=batches.lists(offsets.astype(np.int32), bounds)
+    )
+
+
+def _encode_and_decode_texts(content: bytes, texts: pa.Array) -> pa.Array:
+    ids, offsets = _encode_texts(content, texts).flatten()
+    return batches.structs(token_ids=ids, token_offsets=offsets, decoded=_decode_lists(content, ids))
 
 
 def _decode_lists(content: bytes, id_lists: pa.Array) -> pa.Array:
@@ -87,8 +106,7 @@ def _decode_lists(content: bytes, id_lists: pa.Array) -> pa.Array:
 
 def token_digests_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return the number of tokens and digests of ids and decoded bytes."""
-    encoded = encode(read_table(spark, data_dir, "documents")).select("doc_id", "token_ids")
-    return decode(encoded).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

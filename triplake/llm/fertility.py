@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +11,7 @@ import sentencepiece
 import tiktoken
 
 from triplake.llm.batches import bounds_of, owners_of
-from triplake.llm.vocabulary import TokenCache, parse_ranks
+from triplake.llm.vocabulary import TokenCache, kept_in_worker, parse_ranks
 from triplake.llm.words import Words
 
 # The name and the content of each vocabulary: a SentencePiece ``.model`` or a rank file.
@@ -52,7 +51,7 @@ def token_measures(words: Words, files: VocabularyFiles) -> dict[str, np.ndarray
 
     Every word is tokenised as if after a space, so the layout of a text doesn't count.
     """
-    cache, vocabulary_of, is_fallback = _load(files)
+    cache, vocabulary_of, is_fallback = kept_in_worker(_load, files)
     ids, id_bounds = cache.ids_of(*words.dictionary)
     pairs, uses = np.unique(owners_of(id_bounds[words.bounds]) << 32 | ids, return_counts=True)
     owners, ids = pairs >> 32, pairs & 0xFFFFFFFF
@@ -62,7 +61,6 @@ def token_measures(words: Words, files: VocabularyFiles) -> dict[str, np.ndarray
     return {name: np.bincount(owners, terms, len(words.bounds) - 1) / len(files) for name, terms in sums.items()}
 
 
-@lru_cache(maxsize=1)
 def _load(files: VocabularyFiles) -> tuple[TokenCache, np.ndarray, np.ndarray]:
     """One cache for all vocabularies, whose ids are numbered through, and each id's vocabulary and fallback flag."""
     loaded = [_pieces(content) if name.endswith(".model") else _byte_pairs(content) for name, content in files]
