@@ -41,13 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text, and record whether decoding gives it back."""
-    encoded = bpe.encode(docs).select("doc_id", "source", "token_ids", F.sha2(text_or_empty(), 256).alias("digest"))
-    return bpe.decode(encoded).select(
+    return bpe.encode_and_decode(docs).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"),
+        (F.col("decoded") == text_or_empty().cast("binary")).alias("round_trip"),
     )
 
 
