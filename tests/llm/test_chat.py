@@ -49,10 +49,12 @@ def test_every_order_of_roles_is_judged_as_by_running_the_machine(spark, turns_p
 
 
 def test_nulls_ties_and_repeated_rows_have_a_place(spark):
-    turns = [(None, None, "assistant", "z"), (None, 1, "user", "b"), (None, -1, None, "n")] + [(None, 1, "user", "a")] * 2
-    parts = formatted(spark, turns, turns_per_part=2)[None]
-    assert [[segment["text"] for segment in part["segments"][1::3]] for part in parts] == [["n"], ["a", "a"], ["b"], ["z"]]
-    assert errors_of(parts) == ["turn -1: '' after 'start'", "turn 1: 'user' after ''"] + ["turn 1: 'user' after 'user'"] * 2
+    turns = [(None, "assistant", "z"), (1, "user", "b"), (-1, None, "n"), (1, "user", "a"), (1, "user", "a")]
+    parts = formatted(spark, [(None, *turn) for turn in turns], turns_per_part=2)[None]
+    texts = [[segment["text"] for segment in part["segments"][1::3]] for part in parts]
+    assert texts == [["n"], ["a", "a"], ["b"], ["z"]]
+    repeat = "turn 1: 'user' after 'user'"
+    assert errors_of(parts) == ["turn -1: '' after 'start'", "turn 1: 'user' after ''", repeat, repeat]
 
 
 def test_a_huge_conversation_comes_whole_in_bounded_parts(spark):

@@ -28,7 +28,9 @@ def sizes_byte_by_byte(text, chunking):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text(max_size=80) | st.just("a" * 400), max_size=4), st.sampled_from([Chunking(), Chunking(1, 4, 9)]))
+@given(
+    st.lists(st.text(max_size=80) | st.just("a" * 400), max_size=4), st.sampled_from([Chunking(), Chunking(1, 4, 9)])
+)
 def test_chunks_are_those_of_a_plain_rolling_hash_whatever_the_neighbouring_texts(texts, chunking):
     assert chunk_sizes(texts, chunking) == [size for text in texts for size in sizes_byte_by_byte(text, chunking)]
 

@@ -43,7 +43,7 @@ def test_running_sums_carry_over_between_ranges(spark):
 def test_every_source_meets_its_capped_target_however_the_rows_lie(spark, tmp_path):
     draw = random.Random(0)
     sources = ["hot"] * 400 + ["Z"] * 60 + ["é"] * 25 + ["😀"] * 90 + ["￿"] * 2 + [None] * 40 + [""] * 5
-    rows = [(draw.choice([None, number, 7]), "w " * draw.randint(0, 30), source) for number, source in enumerate(sources)]
+    rows = [(draw.choice([None, n, 7]), "w " * draw.randint(0, 30), source) for n, source in enumerate(sources)]
     rows += [(1, text, "odd") for text in ODD_TEXTS * 2] + [(2, None, "silent"), (3, "w " * 3000, "Z")]
     ids, texts, sources = zip(*rows)
     docs = documents(spark, texts, doc_id=ids, source=sources, size=texts, key=texts, weight=texts)
@@ -69,7 +69,8 @@ def test_every_source_meets_its_capped_target_however_the_rows_lie(spark, tmp_pa
 def test_every_stretch_of_the_stream_has_the_target_shares_and_documents_stay_whole(spark):
     sources = ["big"] * 600 + ["small"] * 150 + ["unwanted", "unlisted"] * 25
     docs = documents(spark, ["w " * 10] * len(sources), source=sources, key=sources, row=sources)
-    plan = plan_mix(docs, weights_of(spark, big=1.0, small=3.0, unwanted=0.0, absent=9.0), MixSettings(budget_share=0.5))
+    weights = weights_of(spark, big=1.0, small=3.0, unwanted=0.0, absent=9.0)
+    plan = plan_mix(docs, weights, MixSettings(budget_share=0.5))
     assert plan.documents(docs).columns == docs.columns
     stream = pandas_of(plan.documents(docs, position="at")).sort_values("at", ignore_index=True)
     assert list(stream["at"]) == list(range(0, 4000, 10))

@@ -47,7 +47,9 @@ def test_signatures_agree_as_often_as_their_sets_overlap(shared):
     assert (one == other).mean() == pytest.approx(shared / 1000, abs=0.03)
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(percent=50), Similarity(miss_chance=1e-4, max_bands=18)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(percent=50), Similarity(miss_chance=1e-4, max_bands=18)]
+)
 def test_the_bands_are_the_longest_that_reach_the_recall(similarity):
     (bands, rows), threshold = similarity.banding, similarity.percent / 100
     assert bands <= similarity.max_bands and (1 - threshold**rows) ** bands <= similarity.miss_chance

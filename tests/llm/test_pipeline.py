@@ -14,8 +14,9 @@ PASSAGE = prose(60, "passage")
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     clean = [prose(100, seed) for seed in range(30)]
-    # Made-up faults: a copy, a near copy, a menu, a shared passage, and a document that is nothing but that passage.
-    faulty = [clean[0], edited(clean[1], [50]), clean[2].replace(" ", " | "), f"{prose(70, 'a')} {PASSAGE}"]
+    # Made-up faults: a copy, a near copy, a stutter, a shared passage, and that passage on its own.
+    stutter = " ".join(word for word in prose(12, "stutter").split() for _ in range(7))
+    faulty = [clean[0], edited(clean[1], [50]), stutter, f"{prose(70, 'a')} {PASSAGE}"]
     faulty += [f"{PASSAGE} {prose(70, 'b')}", PASSAGE]
     texts = [*clean, *faulty, *ODD_TEXTS]
     sources = ["hot"] * 20 + [None] * 10 + ["rare"] * (len(texts) - 30)
@@ -34,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert ids(filtered) == sorted([*range(32), 3, 33, 34, 35])
     assert ids(distinct) == [*range(30), 33, 34, 35]
     left = dict(enumerate(clean)) | {33: faulty[3], 34: prose(70, "b")}
-    assert sorted((row["doc_id"], row["text"], row["n_chars"]) for row in cut) == [(*d, len(d[1])) for d in left.items()]
+    assert sorted((row["doc_id"], row["text"]) for row in cut) == list(left.items())
+    assert all(row["n_chars"] == len(row["text"]) for row in cut)
     words = Counter()
     for row in mixed:
         assert row in cut

@@ -61,7 +61,7 @@ def test_fertility_is_that_of_tokenising_the_whole_text(spark):
 
 
 def test_each_kind_of_junk_is_rejected_for_its_reason_and_prose_is_not(spark):
-    draw = random.Random(0)
+    draw, keywords = random.Random(0), ["international", "responsibility", "particularly", "administration"]
     cases = [
         (ENGLISH, "en", None),
         (ENGLISH, None, None),
@@ -71,7 +71,7 @@ def test_each_kind_of_junk_is_rejected_for_its_reason_and_prose_is_not(spark):
         (f"{ENGLISH} {ENGLISH}", "en", "repetitive"),
         (" ".join(word + "\U00013000" for word in ENGLISH.split()), "en", "byte_fallback"),
         (" ".join(f"a{draw.getrandbits(64):x}" for _ in range(40)), "en", "short_tokens"),
-        (" ".join(draw.choices("international responsibility particularly administration".split(), k=20)), "en", "long_tokens"),
+        (" ".join(draw.choices(keywords, k=20)), "en", "long_tokens"),
         (ENGLISH.replace(" ", " | "), "en", "low_entropy"),
     ]
     texts, languages, reasons = zip(*cases)

@@ -11,7 +11,7 @@ from triplake.scratch import Store
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """From links between ``node`` and ``other`` to each ``node`` with its ``root``, the smallest that it reaches.
 
-    The roots themselves aren't listed. In every round a node's parent is its smallest neighbour; the link to the
+    The roots themselves aren't listed. In every step a node's parent is its smallest neighbour; the link to the
     parent moves on to the grandparent, and any other link moves to the parents of its ends (after Liu and Tarjan,
     2019). Paths halve, the links never multiply, and no node's neighbours are gathered in one task.
     """

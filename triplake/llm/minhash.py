@@ -1,6 +1,6 @@
 """Sets of word shingles, their circulant MinHash signatures (Li and Li, 2022), and the bands of those.
 
-One permutation scatters a set over a universe of places. A second one, shifted round by one place for each
+One permutation scatters a set over a universe of places. A second one, rotated by one place for each
 coordinate, then gives the whole signature. The values of a shingle are therefore one contiguous stretch of the
 second permutation, and no further hash is computed.
 """
@@ -109,7 +109,7 @@ def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
 
 @cache
 def _permutations(coordinates: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first permutation, and a view of the second in which row ``p`` starts at place ``p`` and wraps round."""
+    """The first permutation, and a view of the second in which row ``p`` starts at place ``p`` and wraps."""
     random = np.random.RandomState(1)  # unlike numpy's newer generators, it draws the same in every version
     scatter, circulant = (random.permutation(2**UNIVERSE_BITS).astype(np.uint32) for _ in range(2))
     return scatter, sliding_window_view(np.concatenate([circulant, circulant[: coordinates - 1]]), coordinates)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.functions.parsing import evaluated_once
 from triplake.llm import batches, minhash
 from triplake.llm.corpus import document_key, packed, read_table, text_or_empty, unpacked, with_texts
 from triplake.llm.passages import anchor_lists, repeated_passages
@@ -27,7 +28,7 @@ PARAGRAPH_SIMILARITY = minhash.Similarity(miss_chance=1e-4, max_bands=18)
 
 _EXTENT = "struct<first_word: int, end_word: int, first_byte: int, n_bytes: int>"
 _PARAGRAPH = f"struct<extent: {_EXTENT}, {minhash.SKETCH_FIELDS}>"
-_SURVEY = f"struct<n_words: int, anchors: array<bigint>, paragraphs: array<{_PARAGRAPH}>>"
+_OUTLINE = f"struct<n_words: int, anchors: array<bigint>, paragraphs: array<{_PARAGRAPH}>>"
 _CUT = "struct<text: string, spans: array<struct<start: int, end: int>>, words: bigint>"
 _CUT_IN_ARROW = pa.struct(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})), "words": pa.int64()}
@@ -47,25 +48,25 @@ def remove_repeats(
     without an id rank last, and repeated rows count as one document and get the same result. Every row stays, with
     all its columns but those that the results replace.
     """
-    return unpacked(
-        _with_cuts(docs, min_words, similarity),
-        text=F.col("text"),
-        removed_words=F.col("cut.words"),
-        removed_spans=F.col("cut.spans"),
-    )
+    rows, cut = _with_cuts(docs, min_words, similarity), F.col("cut")
+    text = F.coalesce(cut["text"], "row.text")
+    return unpacked(rows, text=text, removed_words=cut["words"], removed_spans=cut["spans"])
 
 
 def drop_repeats(
     docs: DataFrame, min_words: int = MIN_WORDS, similarity: minhash.Similarity = PARAGRAPH_SIMILARITY
 ) -> DataFrame:
     """Like ``remove_repeats``, but with the input's columns, ``n_chars`` renewed, and emptied documents left out."""
-    rows = _with_cuts(docs, min_words, similarity, keep_emptied=False)
-    length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
-    return unpacked(rows, text=F.col("text"), **length)
+    rows = _with_cuts(docs, min_words, similarity).withColumn("rest", evaluated_once(F.col("cut.text")))
+    renewed = {"text": F.col("rest"), "n_chars": F.length("rest")}
+    return unpacked(
+        rows.where(~F.col("rest").eqNullSafe("")),
+        **{name: F.coalesce(value, F.col("row")[name]) for name, value in renewed.items() if name in docs.columns},
+    )
 
 
-def _with_cuts(docs: DataFrame, min_words: int, similarity: minhash.Similarity, keep_emptied: bool = True) -> DataFrame:
-    """The packed rows with their ``cut`` and new ``text``. Only texts that lose something pass through Python."""
+def _with_cuts(docs: DataFrame, min_words: int, similarity: minhash.Similarity) -> DataFrame:
+    """The packed rows with their ``cut``. Only texts that lose something pass through Python."""
     is_copy, n_words = F.col("doc") != F.col("first_doc"), F.col("n_words")
     rows = (
         packed(docs, doc=document_key(), content=_content_key())
@@ -74,11 +75,7 @@ def _with_cuts(docs: DataFrame, min_words: int, similarity: minhash.Similarity,
         .withColumn("ends", F.when(is_copy, F.array(n_words)).otherwise(F.col("ends")))
     )
     affected = F.when(F.size("firsts") > 0, F.col("row.text"))
-    rows = rows.withColumn("cut", batches.over_texts(_cut, _CUT, affected, "firsts", "ends", bulky=True))
-    if not keep_emptied:
-        # As a plain filter this would be pushed below the projection, and the cutting be done twice.
-        rows = rows.withColumn("cut", F.explode(F.filter(F.array("cut"), lambda one: ~one["text"].eqNullSafe(""))))
-    return rows.withColumn("text", F.coalesce("cut.text", "row.text"))
+    return rows.withColumn("cut", batches.over_texts(_cut, _CUT, affected, "firsts", "ends", bulky=True))
 
 
 def _content_key() -> Column:
@@ -87,11 +84,11 @@ def _content_key() -> Column:
 
 def _find_repeats(docs: DataFrame, min_words: int, similarity: minhash.Similarity) -> DataFrame:
     """For each distinct text that is long enough: its first document and the ranges of words that this loses."""
-    survey = batches.over_texts(partial(_survey, min_words, similarity), _SURVEY)
-    surveys = docs.select(_content_key().alias("content"), document_key().alias("doc"), survey.alias("survey"))
-    distinct = surveys.groupBy("content").agg(F.min("doc").alias("doc"), F.first("survey").alias("survey"))
+    outline = batches.over_texts(partial(_outline, min_words, similarity), _OUTLINE)
+    outlines = docs.select(_content_key(), document_key(), outline).toDF("content", "doc", "outline")
+    distinct = outlines.groupBy("content").agg(F.min("doc").alias("doc"), F.first("outline").alias("outline"))
     with temporary_copies(docs.sparkSession) as store:
-        texts = distinct.select("content", "doc", "survey.*").where(F.col("n_words") >= min_words)
+        texts = distinct.select("content", "doc", "outline.*").where(F.col("n_words") >= min_words)
         texts = store(texts.withColumn("text_id", F.monotonically_increasing_id()))
         with temporary_copies(docs.sparkSession) as briefly:
             extents = store(_repeated_paragraphs(texts, docs, similarity, briefly))
@@ -119,7 +116,7 @@ def _repeated_paragraphs(texts: DataFrame, docs: DataFrame, similarity: minhash.
     return later.groupBy("text_id").agg(F.collect_list("extent").alias("extents"))
 
 
-def _survey(min_words: int, similarity: minhash.Similarity, texts: pa.Array) -> pa.Array:
+def _outline(min_words: int, similarity: minhash.Similarity, texts: pa.Array) -> pa.Array:
     """All that the search needs from a text, in one pass: its anchors, and its paragraphs with their sketches."""
     words = minhash.lower_case_words(texts)
     long_lines = np.flatnonzero(np.diff(words.line_bounds) >= min_words)
