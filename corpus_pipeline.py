@@ -3,10 +3,14 @@
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of ``docs``. Each operator's
 docstring says what becomes of nulls, empty and long texts, ties, repeated rows and further columns; an empty
 table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from triplake.llm.mixing import cyclic_weights, plan_mix
 from triplake.llm.near_dedup import drop_near_duplicates
 from triplake.llm.quality_rules import drop_rejected
 from triplake.llm.substring_dedup import drop_repeats
-from triplake.scratch import stored_copy, temporary_copies
+from triplake.scratch import new_folder, temporary_copies
+from triplake.session import build_session
+from triplake.sources.storage import escape_glob
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +65,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage.
+
+    The last goes to ``output``, which must not exist yet; by default to a new folder in the session's shared one.
+    """
     *earlier, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs, output = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "tokens")
     with temporary_copies(spark) as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return stored_copy(last(spark, docs, sf_dir))
+        last(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(escape_glob(output))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenise a corpus.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, arguments.corpus, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
