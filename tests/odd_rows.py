@@ -122,13 +122,15 @@ def _messages(draw: random.Random, count: int) -> list[dict]:
 def _file_schemas(draw: random.Random, count: int) -> list[dict]:
     def entry() -> dict | None:
         name = draw.choice(["SR_Flag", "sr_flag", " SR_Flag", "VendorID", "VendorİD", "tolls", "", None])
-        return draw.choice([None] + [{"name": name, "data_type": draw.choice(["bigint", "BIGINT", "double", None])}] * 9)
+        data_type = draw.choice(["bigint", "BIGINT", "double", None])
+        return draw.choice([None] + [{"name": name, "data_type": data_type}] * 9)
 
-    def fields() -> list | None:
-        return draw.choice([None] + [[entry() for _ in range(draw.randrange(12))]] * 9)
+    def file(number: int) -> dict:
+        feed = draw.choice([*(feed.name for feed in ALL_FEEDS), "Yellow", None])
+        fields = draw.choice([None] + [[entry() for _ in range(draw.randrange(12))]] * 9)
+        return {"file_id": number, "feed": feed, "file_path": "a.parquet", "fields": fields}
 
-    feeds = [*(feed.name for feed in ALL_FEEDS), "Yellow", None]
-    return [{"file_id": n, "feed": draw.choice(feeds), "file_path": "a.parquet", "fields": fields()} for n in range(count)]
+    return [file(number) for number in range(count)]
 
 
 def write_odd_dataset(folder: Path, seed: int = 1) -> str:

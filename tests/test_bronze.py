@@ -121,7 +121,8 @@ def test_bronze_gains_every_column_that_a_file_adds_and_keeps_it(spark, lake, mi
         ("09", {}, {}),
     ]
     for month, columns, values in files:
-        write_parquet(f"{lake.raw}/yellow/a_2024-{month}.parquet", [trip() | values], schema_of(YELLOW.schema, **columns))
+        schema = schema_of(YELLOW.schema, **columns)
+        write_parquet(f"{lake.raw}/yellow/a_2024-{month}.parquet", [trip() | values], schema)
         (ingest if month == "08" else append_new_files)(raw, bronze, [YELLOW])
     added = bronze.read(YELLOW).drop(*YELLOW.schema.names, "year")
     assert added.columns == ["zone.fee", "year_long", "zone.fee_string", "month"]

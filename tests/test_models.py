@@ -166,7 +166,8 @@ def test_planted_faults_score_highest_and_name_their_signal(spark):
 def test_a_trip_without_close_peers_is_compared_with_wider_ones(spark):
     # Made-up overcharges: one on a trip unlike any other of its service, one on the only trip of its service.
     lone = {"route": (77, 78), "miles": 120, "minutes": 150, "fare": 99_999}
-    trips = silver(spark, [trip(miles=1 + n % 9, minutes=5 + n % 30, fare=8 + n % 25) for n in range(200)] + [trip(**lone)])
+    usual = [trip(miles=1 + n % 9, minutes=5 + n % 30, fare=8 + n % 25) for n in range(200)]
+    trips = silver(spark, [*usual, trip(**lone)])
     trips = trips.union(silver(spark, [trip(**lone)]).withColumn("service_type", F.lit("green")))
     flagged = anomalies.trip_anomaly_scores(trips).where("is_anomaly AND fare_amount > 1000")
     assert_same_rows(flagged.select("service_type", "main_signal"), [("yellow", "fare"), ("green", "fare")])

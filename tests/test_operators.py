@@ -64,7 +64,8 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, max_rows, is_broadca
 @pytest.mark.parametrize("block_length", [1, 7, 1000])
 def test_a_scan_in_blocks_equals_one_over_each_whole_key(spark, block_length):
     draw = random.Random(4)
-    rows = [(draw.choice([1, 1, None]), at, draw.choice([None, draw.random()])) for at in draw.sample(range(-99, 99), 80)]
+    places = draw.sample(range(-99, 99), 80)
+    rows = [(draw.choice([1, 1, None]), place, draw.choice([None, draw.random()])) for place in places]
 
     def scanned(key, place, value):
         others = [(other_place, other) for other_key, other_place, other in rows if other_key == key and other]

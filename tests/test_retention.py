@@ -36,7 +36,8 @@ def test_a_stopped_move_is_finished_without_losing_or_doubling_a_row(spark, lake
     archive_old_trips(spark, lake, archive, FIRST_KEPT)
 
     assert untouched < files == data_files(lake.root) and refresh_silver(raw, lake.silver) == {}
-    expected = [(table, "yellow", kept, 3, at(FIRST_KEPT), at(LAST_OLD)) for table, kept in [("bronze", 3), ("silver", 2)]]
+    rows_kept = {"bronze": 3, "silver": 2}
+    expected = [(table, "yellow", kept, 3, at(FIRST_KEPT), at(LAST_OLD)) for table, kept in rows_kept.items()]
     assert_same_rows(retention_summary(spark, lake, archive), expected)
     assert_same_rows(Bronze(spark, archive.bronze).read(YELLOW).select("fee"), [(1.5,), (1.5,), (None,)])
     assert len(silver.stored_partitions()) == len(bronze.table(YELLOW).stored_partitions()) == 2

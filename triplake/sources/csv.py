@@ -64,7 +64,8 @@ def split_line(line: Column, names: Sequence[str]) -> Column:
     schema = schema_of(**dict.fromkeys([*names, MALFORMED], STRING))
     needed = F.regexp_substr(line, F.lit(rf"\A(?:{_FIELD_AND_COMMA}){{{len(names)}}}"))
     options = {**DIALECT, "maxColumns": str(MAX_FIELDS), "columnNameOfCorruptRecord": MALFORMED}
-    return F.from_csv(F.coalesce(F.when(F.octet_length(line) >= MAX_FIELDS, needed), line), schema.simpleString(), options)
+    parsed = F.coalesce(F.when(F.octet_length(line) >= MAX_FIELDS, needed), line)
+    return F.from_csv(parsed, schema.simpleString(), options)
 
 
 def _column(name: str) -> Column:

@@ -102,7 +102,7 @@ class Journal:
             self.replace_partitions(rows, progress, scope=self.table.stored_partitions())
         else:
             # Without this mark a first build that failed would pass for a table without rows.
-            self.record({UNFINISHED: True})
+            self.record(self.progress() or {UNFINISHED: True})
             self.append(rows, progress)
 
     def merge(self, rows: DataFrame, combine: Transform, progress: Progress) -> None:

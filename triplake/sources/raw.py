@@ -103,7 +103,9 @@ class RawFolder:
         return union_all([empty_frame(self.spark, StructType(list(columns.values()))), *scans])
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """The feed's rows as a stream. Spark's file streams pass over names that start with an underscore."""
+        """The feed's rows as a stream."""
+        if hidden := list(filter(_is_hidden, self.file_names(feed))):
+            log.warning("A stream passes over these %s files until they lose their underscore: %s", feed.name, hidden)
         rows = stream_folder(self.spark, self.folder(feed).path, feed.schema, files_per_batch)
         return rows.withColumn(SRC_FILE, raw_file_name("_metadata.file_path"))
 

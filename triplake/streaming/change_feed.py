@@ -12,7 +12,7 @@ from triplake.streaming.runner import StreamOptions
 
 ID_RANGE = "id_range"
 DEFAULT_IDS_PER_RANGE = 65_536
-# Ranges are numbered round, so that scattered ids can't make a folder each. It is prime, to spread any stride.
+# Numbers repeat after this many ranges, so that scattered ids can't make a folder each. A prime spreads any stride.
 _RANGE_NUMBERS = 65_521
 
 
