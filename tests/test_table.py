@@ -119,7 +119,8 @@ def test_an_append_stopped_after_its_commit_is_finished_once(table, rows, moves_
 
 
 @pytest.mark.parametrize(
-    "step", [(Table, "empty_folder"), (Location, "move_to", 1), (Location, "move_to", 2), (Table, "clear_partitions")]
+    "step",
+    [(Table, "empty_partitions"), (Location, "move_to", 1), (Location, "move_to", 2), (Table, "clear_partitions")],
 )
 def test_a_replacement_computed_from_the_table_itself_survives_a_stop(table, step):
     doubled = table.read_partitions([("06",)]).withColumn("amount", F.col("amount") * 2)

@@ -33,6 +33,9 @@ Progress = dict[str, Any]
 # The key of progress that marks a table whose rows are incomplete until the job that set it has been run again.
 UNFINISHED = "unfinished"
 
+# So many partitions are emptied and refilled at a time. A reader finds all others whole, either old or new.
+_PARTITIONS_PER_SWAP = 200
+
 
 class Journal:
     """The record of changes to one table. It lies inside the table, so a full overwrite resets it.
@@ -121,11 +124,14 @@ class Journal:
             beyond = 2 * beyond + 1
         return bisect.bisect_left(range(beyond), True, key=lambda number: not self._entry(number).exists())
 
+    def _staging(self, work: Location) -> Table:
+        return replace(self.table, path=(work / self.table.name).path)
+
     def _stage(self, work: Location, rows: DataFrame, layout: Layout | None) -> Table:
         """Write rows to the work folder as the very files that the table will get."""
         if self.table.format not in FILE_FORMATS:
             raise ValueError(f"Incremental jobs need a table in one of the formats {FILE_FORMATS}.")
-        staging = replace(self.table, path=(work / self.table.name).path)
+        staging = self._staging(work)
         staging.overwrite(rows, layout)
         return staging
 
@@ -137,24 +143,40 @@ class Journal:
         self._publish(change)
 
     def _publish(self, change: dict[str, Any]) -> None:
-        staged, target = self._folder / change["work"] / self.table.name, self.table.location
-        replacing = change["action"] == "replace"
-        entries = [entry for entry in staged.children() if not entry.is_hidden]
-        concurrently(self.table.spark, lambda entry: self._move_in(entry, target / entry.name, replacing), entries)
-        if replacing:
+        staging = self._staging(self._folder / change["work"])
+        if change["action"] == "append":
+            target, entries = self.table.location, _visible(staging.location)
+            concurrently(self.table.spark, lambda entry: _move_in(entry, target / entry.name), entries)
+        elif change["action"] == "replace":
+            partitions = list(staging.stored_partitions().items())
+            for first in range(0, len(partitions), _PARTITIONS_PER_SWAP):
+                self._swap_in(staging.location, partitions[first : first + _PARTITIONS_PER_SWAP])
             self.table.clear_partitions([tuple(partition) for partition in change["emptied"]])
         self._applied.make_folder()
         self._pending.move_to(self._entry(self._entry_count()))
 
-    def _move_in(self, staged: Location, target: Location, replacing: bool, depth: int = 1) -> None:
-        """Move a staged file or folder to its place. Spark gives every file a unique name."""
-        if not target.exists():
-            staged.move_to(target)
-            return
-        # Once new files may have arrived in a partition, a repeated call must not empty it again.
-        if replacing and depth == len(self.table.partition_by) and not (staged / "_emptied").exists():
-            self.table.empty_folder(target)
-            (staged / "_emptied").make_folder()
-        for entry in staged.children():
-            if not entry.is_hidden:
-                self._move_in(entry, target / entry.name, replacing, depth + 1)
+    def _swap_in(self, staged: Location, partitions: list[tuple[Partition, str]]) -> None:
+        """A staged partition is marked before its first file moves, so a repeated call doesn't empty it again."""
+        target = self.table.location
+        occupied = {path: values for values, path in partitions if (target / path).exists()}
+        self.table.empty_partitions([occupied[path] for path in occupied if not (staged / path / "_moving").exists()])
+
+        def move(path: str) -> None:
+            needed = staged / path / "_moving" if path in occupied else target / path.rpartition("/")[0]
+            needed.make_folder()
+            _move_in(staged / path, target / path)
+
+        concurrently(self.table.spark, move, [path for _, path in partitions])
+
+
+def _move_in(staged: Location, target: Location) -> None:
+    """Move a file or folder to its place, into the folder that may be there. Spark gives every file a unique name."""
+    if not target.exists():
+        staged.move_to(target)
+    else:
+        for entry in _visible(staged):
+            _move_in(entry, target / entry.name)
+
+
+def _visible(folder: Location) -> list[Location]:
+    return [entry for entry in folder.children() if not entry.is_hidden]

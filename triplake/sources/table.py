@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from triplake.operators.frames import collect_bounded
-from triplake.schemas import empty_frame, quoted
+from triplake.schemas import STRING, empty_frame, local_frame, quoted, schema_of
 from triplake.session import concurrently, using_settings
 from triplake.sources.storage import Location, escape_glob
 
@@ -34,7 +34,7 @@ _WRITE_SETTINGS = {
 }
 # Trips compress so well that a default row group holds millions, which a single task would have to read.
 _WRITE_OPTIONS = {"parquet.block.row.count.limit": "500000"}
-_WITHOUT_TRACE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_AS_HIDDEN_FILES = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": "_emptied"}
 
 
 def as_is(rows: DataFrame) -> DataFrame:
@@ -141,10 +141,15 @@ class Table:
         # Jobs that write into the same folder would disturb each other.
         concurrently(self.spark, lambda group: [self._clear(partition) for partition in group], siblings.values())
 
-    def empty_folder(self, folder: Location) -> None:
-        """Overwrite one partition with no rows but keep its folder, which is far cheaper than clearing it."""
-        nothing = self.spark.sql("SELECT 0 AS unused_partition, 0 AS unused_column LIMIT 0")
-        nothing.write.options(**_WITHOUT_TRACE).parquet(folder.path, "overwrite", "unused_partition")
+    def empty_partitions(self, partitions: Collection[Partition]) -> None:
+        """Leave some partitions with their folders but without rows. Unlike clearing, this takes one job for all.
+
+        Spark overwrites each with a marker file whose name hides it from readers.
+        """
+        if partitions:
+            schema = schema_of(**dict.fromkeys([*self.partition_by, "_marker"], STRING))
+            markers = local_frame(self.spark, [(*spelled(partition), "") for partition in partitions], schema)
+            markers.write.options(**_AS_HIDDEN_FILES).save(self.path, "text", "overwrite", list(self.partition_by))
 
     def _clear(self, partition: Partition) -> None:
         """Only the folder around the partition is opened, since Spark lists all that it opens, twice."""
