@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.numbers import is_positive_finite
 from triplake.functions.times import is_weekend
 from triplake.plans.silver import dataset_trips
+from triplake.scratch import cut_lineage
 
 # Distance and duration count as one variable if 1 minus their squared correlation is below this.
 _COLLINEAR = 1e-12
 # A share of the fares' variance that rounding alone leaves unexplained.
 _ROUNDING = 1e-14
 
+_VARIABLES = {"miles": "trip_distance", "minutes": "duration_min", "fare": "fare_amount"}
+_COVARIANCES = {
+    **{f"var_{name}": (name, name) for name in _VARIABLES},
+    **{"_".join(pair): pair for pair in combinations(_VARIABLES, 2)},
+}
+
 
 def fare_rate_model(trips: DataFrame) -> DataFrame:
     """Per service, the least-squares fit of fare = base_fare + per_mile * miles + per_minute * minutes.
@@ -21,26 +30,39 @@ def fare_rate_model(trips: DataFrame) -> DataFrame:
     The fit and its error follow from centred moments, so all services share a single pass. All
     four figures are null where distance and duration don't determine a unique fit.
     """
-    miles, minutes, fare = "trip_distance", "duration_min", "fare_amount"
-    moments = (
-        _paid_and_moving(trips)
-        .groupBy("service_type")
-        .agg(
-            F.count("*").alias("trips"),
-            ((F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))).alias("both_vary"),
-            F.avg(miles).alias("mean_miles"),
-            F.avg(minutes).alias("mean_minutes"),
-            F.avg(fare).alias("mean_fare"),
-            F.var_pop(miles).alias("var_miles"),
-            F.var_pop(minutes).alias("var_minutes"),
-            F.var_pop(fare).alias("var_fare"),
-            F.covar_pop(miles, minutes).alias("miles_minutes"),
-            F.covar_pop(miles, fare).alias("miles_fare"),
-            F.covar_pop(minutes, fare).alias("minutes_fare"),
-        )
+    return _fitted(_moments(trips))
+
+
+def _moments(trips: DataFrame, *keys: Column | str) -> DataFrame:
+    """Count, extremes, means and covariances per service and ``keys``."""
+    figures = {"min": F.min, "max": F.max, "mean": F.avg}
+    return _paid_and_moving(trips).groupBy("service_type", *keys).agg(
+        F.count("*").alias("trips"),
+        *[of(column).alias(f"{kind}_{name}") for kind, of in figures.items() for name, column in _VARIABLES.items()],
+        *[F.covar_pop(_VARIABLES[a], _VARIABLES[b]).alias(name) for name, (a, b) in _COVARIANCES.items()],
+    )
+
+
+def _pooled(groups: DataFrame) -> DataFrame:
+    """Each service's moments from those of its groups: the covariance within them plus that of their means."""
+    service, share = Window.partitionBy("service_type"), F.col("share")
+    groups = groups.withColumn("share", F.col("trips") / F.sum("trips").over(service))
+    groups = groups.withColumns({name: F.sum(share * F.col(f"mean_{name}")).over(service) for name in _VARIABLES})
+    return groups.groupBy("service_type").agg(
+        F.sum("trips").alias("trips"),
+        *[F.expr(f"{end}({end}_{name}) AS {end}_{name}") for end in ("min", "max") for name in _VARIABLES],
+        *[F.first(name).alias(f"mean_{name}") for name in _VARIABLES],
+        *[
+            F.expr(f"sum(share * ({name} + (mean_{a} - {a}) * (mean_{b} - {b}))) AS {name}")
+            for name, (a, b) in _COVARIANCES.items()
+        ],
     )
+
+
+def _fitted(moments: DataFrame) -> DataFrame:
+    both_vary = F.expr("min_miles < max_miles AND min_minutes < max_minutes")
     determinant = F.expr("var_miles * var_minutes - miles_minutes * miles_minutes")
-    is_unique = F.col("both_vary") & (determinant > F.expr("var_miles * var_minutes") * _COLLINEAR)
+    is_unique = both_vary & (determinant > F.expr("var_miles * var_minutes") * _COLLINEAR)
     return (
         moments.withColumn("determinant", F.when(is_unique, determinant))
         .selectExpr(
@@ -64,21 +86,13 @@ def hourly_price_index(trips: DataFrame) -> DataFrame:
     """Each service's fares by hour, on workdays and weekends, over what its fitted tariff would have charged.
 
     The tariff accounts for longer and slower trips, so an index above 1 points to surge pricing.
-    It is linear and can thus be applied to each hour's sums instead of to every trip.
+    One pass gives each hour's moments. The tariff follows from them and, being linear, applies to their means.
     """
-    hours = (
-        _paid_and_moving(trips)
-        .groupBy("service_type", is_weekend("pickup_datetime").alias("weekend"), "pickup_hour")
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum("fare_amount").alias("fares"),
-            F.sum("trip_distance").alias("miles"),
-            F.sum("duration_min").alias("minutes"),
-        )
-    )
+    hours = cut_lineage(_moments(trips, is_weekend("pickup_datetime").alias("weekend"), "pickup_hour"))
     return (
-        hours.join(fare_rate_model(trips).drop("trips"), "service_type")
-        .withColumn("tariff_fares", F.expr("base_fare * trips + per_mile * miles + per_minute * minutes"))
+        hours.join(_fitted(_pooled(hours)).drop("trips"), "service_type")
+        .withColumn("fares", F.expr("trips * mean_fare"))
+        .withColumn("tariff_fares", F.expr("trips * (base_fare + per_mile * mean_miles + per_minute * mean_minutes)"))
         .select("service_type", "weekend", "pickup_hour", "trips", "fares", "tariff_fares")
         .withColumn("price_index", F.when(F.col("tariff_fares") > 0, F.try_divide("fares", "tariff_fares")))
     )

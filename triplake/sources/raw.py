@@ -63,16 +63,19 @@ class RawFolder:
     def folder(self, feed: Feed) -> Location:
         return Location(self.spark, f"{self.root}/{feed.name}")
 
-    def all_files(self, feed: Feed) -> list[str]:
-        """Every file under the feed's folder, whatever its name, as a relative path."""
+    def all_files(self, feed: Feed, join_parts: bool = True) -> list[str]:
+        """Every file under the feed's folder, whatever its name, as a relative path.
+
+        With ``join_parts``, any folder that holds nothing but part files counts as one file.
+        """
         folder = self.folder(feed)
         if not folder.exists():
             raise FileNotFoundError(f"There is no raw folder {folder.path}.")
-        return sorted(entry.path.removeprefix(f"{folder.path}/") for entry in _files_under(folder))
+        return sorted(entry.path.removeprefix(f"{folder.path}/") for entry in _files_under(folder, join_parts))
 
     def file_names(self, feed: Feed) -> list[str]:
         """Relative paths of the feed's raw files. Any other file is named in a warning."""
-        found = self.all_files(feed)
+        found = self.all_files(feed, join_parts=False)
         names = [name for name in found if name.lower().endswith(EXTENSION) and not _is_in_progress(name)]
         if others := sorted(set(found).difference(names)):
             log.warning("These %s files aren't named like raw files; bronze-sweep loads them: %s", feed.name, others)
@@ -96,8 +99,11 @@ class RawFolder:
         declared, scans = {name.lower() for name in feed.schema.names}, []
         for ((year, month), schema), names in groups.items():
             added = StructType([field for field in schema if field.name.lower() not in declared])
-            schema = schema if self._mixed_schemas else schema_of(feed.schema, added)
-            values = [*(_coerce(field, schema) for field in feed.schema), *(_adopt(field, columns) for field in added)]
+            if self._mixed_schemas:
+                values = [_coerce(field, schema) for field in feed.schema]
+            else:
+                schema, values = schema_of(feed.schema, added), list(feed.schema.names)
+            values += [_adopt(field, columns) for field in added]
             values += [F.lit(year).cast(STRING).alias("year"), F.lit(month).cast(STRING).alias("month")]
             scans.append(self._scan(feed, names, schema, values))
         return union_all([empty_frame(self.spark, StructType(list(columns.values()))), *scans])
@@ -174,12 +180,12 @@ class RawFolder:
         return reader.load(paths, file_format, schema)
 
 
-def _files_under(folder: Location) -> Iterator[Location]:
+def _files_under(folder: Location, join_parts: bool) -> Iterator[Location]:
     for entry in folder.children():
-        if entry.name.lower().endswith(EXTENSION) or not entry.is_folder() or _holds_only_parts(entry):
+        if entry.name.lower().endswith(EXTENSION) or not entry.is_folder() or (join_parts and _holds_only_parts(entry)):
             yield entry
         else:
-            yield from _files_under(entry)
+            yield from _files_under(entry, join_parts)
 
 
 def _holds_only_parts(folder: Location) -> bool:
