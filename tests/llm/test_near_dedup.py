@@ -6,11 +6,11 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.builders import ODD_TEXTS, documents, edited, first_of_group, prose, shingles_of, words_of
 from triplake.expected_sql import expected_sql
+from triplake.llm import similar_sets
 from triplake.llm.components import connected_components
 from triplake.llm.minhash import UNIVERSE_BITS, Similarity, signatures
 from triplake.llm.near_dedup import drop_near_duplicates, find_near_duplicates, near_duplicates_query
@@ -96,6 +96,29 @@ def test_groups_equal_brute_force_for_chains_crowds_thresholds_and_odd_texts(spa
     assert_same_rows(find_near_duplicates(documents(spark, [*texts, huge, "new " + huge])), expected)
 
 
+def test_a_crowd_around_the_threshold_costs_a_few_comparisons_per_member(spark, monkeypatch):
+    """All share 100 shingles and have 5 to 40 of their own, so two are linked if these add up to 25 at most."""
+    compared, confirm = [], similar_sets._confirmed
+
+    def counting(pairs, *others):
+        compared.append(pairs.select("node", "other").distinct().count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(similar_sets, "_confirmed", counting)
+    crowd = spark.range(1, 3601).selectExpr("id AS place", "5 + id % 36 AS own")
+    # The second bucket makes the pivot one that reaches only some of the group.
+    crowd = crowd.selectExpr(
+        "place",
+        "100 + own AS size",
+        "string(place) AS digest",
+        "if(own = 10, array(0L, 1L), array(0L)) AS buckets",
+        "sequence(-99L, 0L) || sequence(100 * place + 1, 100 * place + own) AS shingles",
+    )
+    groups = first_of_groups(crowd, lambda wanted: wanted.join(crowd, "place"), 80, stored_copy)
+    assert_same_rows(groups, [(str(place), 1 if place % 36 <= 15 else place) for place in range(1, 3601)])
+    assert sum(compared) < 3 * 3600
+
+
 def test_one_row_of_each_group_stays_despite_repeated_rows_missing_ids_and_clashing_columns(spark):
     one, other, third = (prose(100, seed) for seed in range(3))
     rows = [(5, one), (5, one), (None, one), (9, edited(one, [50])), (9, other), (None, third), (None, third)]

@@ -4,7 +4,10 @@
 2. Every member of a bucket is compared with that bucket's pivot alone. This links up most of a group of near
    copies at a cost in proportion to its size.
 3. A bucket is settled if its other members now share a component, as no further link could change anything. The
-   members of all other buckets go through an exact prefix filter, which finds each link that is still missing.
+   members of all other buckets go through an exact prefix filter, which tells each what kinds of set it could
+   still be linked with.
+4. It is compared with two samples of every such kind, which joins it to a crowd of alike partners at once. Only
+   what is still apart after that is compared with all sets of the kind.
 
 The groups are thus at least those that comparing all pairs of every bucket would give. Every link is confirmed on
 the full sets, and nothing is capped.
@@ -21,6 +24,9 @@ from triplake.llm.components import connected_components
 from triplake.llm.relational import shuffled_anew, summary_by
 from triplake.scratch import Store
 
+# Sets are of one kind if they have the same size and the same shingle at the same place of their prefix.
+_KIND = ["shingle", "other_size", "other_room"]
+
 
 def first_of_groups(
     sketches: DataFrame, add_shingles: Callable[[DataFrame], DataFrame], percent: int, store: Store
@@ -40,8 +46,14 @@ def first_of_groups(
     followers = store(_followers(collisions))
     roots = connected_components(_confirmed(followers, sets, percent), store)
     unsettled = store(_unsettled(followers, roots).join(sets, "node"))
-    late_links = _confirmed(_prefix_matches(store(_prefixes(unsettled, percent)), percent), sets, percent)
-    roots = connected_components(late_links.union(roots), store)
+    prefixes = store(_prefixes(unsettled, percent))
+
+    def joined_by(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+        links = store(_confirmed(pairs, unsettled.select(sets.columns), percent))
+        return roots if links.isEmpty() else connected_components(links.union(roots), store)
+
+    roots = joined_by(_sample_partners(prefixes, percent), roots)
+    roots = joined_by(_all_partners(store(_with_component(prefixes, roots)), percent), roots)
 
     members = store(_with_component(nodes.select("node", "digest", "place"), roots))
     firsts = summary_by(members, "component", first=F.min("place"))
@@ -107,25 +119,35 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _prefix_matches(prefixes: DataFrame, percent: int) -> DataFrame:
-    """The pairs from different components that share a prefix shingle and have room for enough overlap.
+def _sample_partners(prefixes: DataFrame, percent: int) -> DataFrame:
+    pairs = _possible_kinds(prefixes, percent).select("node", "component", F.inline("samples"))
+    return pairs.where(F.col("component") != F.col("other_component"))
+
+
+def _all_partners(prefixes: DataFrame, percent: int) -> DataFrame:
+    pairs = _possible_kinds(prefixes, percent).join(_as_partners(prefixes), _KIND)
+    return pairs.where(F.col("component") != F.col("other_component"))
 
-    The largest component under a shingle never looks for partners, so it is never paired with itself. The others
-    first pick the shapes (size and room) that could do, and only then meet the sets that have them.
+
+def _possible_kinds(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Each node with the kinds that leave room for enough overlap and occur in another component.
+
+    The largest component under a shingle never looks for partners, so it is never paired with itself. A kind's
+    ``samples`` come from its lowest and its highest component.
     """
-    component = F.col("component")
+    component, partner = F.col("component"), F.struct("other_component", "other")
     counts = prefixes.groupBy("shingle", "component").count()
     leaders = summary_by(counts, "shingle", leader=F.max(F.struct("count", "component"))["component"])
     seekers = prefixes.join(leaders, "shingle").where(component != F.col("leader"))
-
-    partners = prefixes.toDF("shingle", "other", "other_component", "other_size", "other_room")
-    shape = ["shingle", "other_size", "other_room"]
-    sole = F.when(F.min("other_component") == F.max("other_component"), F.min("other_component"))
+    kinds = _as_partners(prefixes).groupBy(_KIND).agg(F.array(F.min(partner), F.max(partner)).alias("samples"))
     return (
         shuffled_anew(seekers, "shingle")
-        .join(partners.groupBy(*shape).agg(sole.alias("sole_component")), "shingle")
+        .join(kinds, "shingle")
         .where(_reaches(percent, F.least("room", "other_room"), F.col("size"), F.col("other_size")))
-        .where(~component.eqNullSafe(F.col("sole_component")))
-        .join(partners, shape)
-        .where(component != F.col("other_component"))
+        .where(F.col("samples.other_component") != F.array(component, component))
     )
+
+
+def _as_partners(prefixes: DataFrame) -> DataFrame:
+    names = {"node": "other", "component": "other_component", "size": "other_size", "room": "other_room"}
+    return prefixes.withColumnsRenamed(names)
