@@ -83,3 +83,7 @@ def test_every_stretch_of_the_stream_has_the_target_shares_and_documents_stay_wh
 def test_nothing_is_taken_from_texts_without_words(spark):
     plan = plan_mix(documents(spark, [None, " "]), weights_of(spark, web=1.0))
     assert_same_rows(plan.words_taken(), [(0, 0, 0, 0.0, 0, "web"), (1, 0, 0, 0.0, 0, "web")])
+
+
+def test_an_empty_table_gives_an_empty_plan(spark):
+    assert rows_of(plan_mix(documents(spark, []), weights_of(spark)).words_taken()) == []

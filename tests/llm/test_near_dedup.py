@@ -132,3 +132,7 @@ def test_one_row_of_each_group_stays_despite_repeated_rows_missing_ids_and_clash
 
 def test_the_groups_of_a_corpus_are_those_of_comparing_all_pairs(spark, sample_data):
     assert_matches_sql(near_duplicates_query(spark, sample_data), expected_sql("near_duplicate_groups"), sample_data)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert rows_of(find_near_duplicates(documents(spark, []))) == []

@@ -84,3 +84,8 @@ def test_a_corpus_loses_exactly_the_words_that_brute_force_finds(spark, data_roo
     assert any(row["removed_words"] for row in result)
     assert [words_of(row["text"]) for row in result] == remaining_words(texts)
     assert [row["text"] for row in result] == [without_spans(t, row["removed_spans"]) for t, row in zip(texts, result)]
+
+
+@pytest.mark.parametrize("texts", [[], [None, "too short"]])
+def test_a_table_without_a_long_text_is_returned_as_it_came(spark, texts):
+    assert {text for (text,) in rows_of(remove_repeats(documents(spark, texts)).select("text"))} == set(texts)

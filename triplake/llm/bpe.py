@@ -30,7 +30,8 @@ def encode(docs: DataFrame, rank_file: str = RANK_FILE, folder: str | None = Non
     """Add ``token_ids`` and ``token_offsets``, the UTF-8 byte of ``text`` at which each token starts.
 
     Strings of special tokens are ordinary text. A null or empty text has no tokens, and a text of any length is
-    encoded whole. Every row stays, with all its columns but those that the results replace.
+    encoded whole; of merges with equal rank the leftmost goes first. Every row stays, repeated or not, with all its
+    columns but those that the results replace, and an empty table stays empty.
     """
     return _with_results(docs, partial(_encode_texts, read_vocabulary(rank_file, folder)), _TOKENS)
 

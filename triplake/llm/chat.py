@@ -79,6 +79,7 @@ def format_conversations(
     A conversation comes in parts of at most ``turns_per_part`` turns, ordered by ``part``, so that no task or row
     must hold a huge one. Turns are ordered by number (null last), then role and text, and repeated rows are all
     kept. A null role or text is empty, texts are never cut, and the rows without ``conv_id`` form one conversation.
+    An empty table gives no rows.
     """
     role, text = template.escape(F.col("role")), template.escape(F.col("text"))
     segments = F.array(*[_segment(segment, role, text) for segment in template.segments])

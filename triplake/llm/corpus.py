@@ -61,9 +61,9 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def one_row_per(rows: DataFrame, key: str, order: Column | None = None) -> DataFrame:
-    """Keep the first row of each key. Every task drops its own repeats before the shuffle."""
-    ranking = Window.partitionBy(key).orderBy(F.col(key) if order is None else order)
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """Keep any one row of each key. Every task drops its own repeats before the shuffle."""
+    ranking = Window.partitionBy(key).orderBy(key)
     return rows.withColumn("repeat", F.row_number().over(ranking)).where(F.col("repeat") == 1).drop("repeat")
 
 

@@ -41,7 +41,8 @@ class Chunking:
 def fingerprint(text: Column | str = "text", chunking: Chunking = Chunking()) -> Column:
     """The distinct chunks of the whole text, as a sorted array. It is empty for a null or empty text.
 
-    Equal texts have equal fingerprints, in whatever row or partition they are.
+    It depends on nothing but the text: repeated rows get equal fingerprints, other columns don't matter, and an
+    empty table stays empty. A chunk that a text repeats counts once.
     """
     return batches.over_texts(partial(_fingerprints, chunking), "array<bigint>", text)
 

@@ -29,8 +29,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES) -> Data
     A detection has its ``first_word`` and ``last_word`` (from 0), the number of its ``rule``, that rule's ``label``
     and ``priority``, and whether it is ``suppressed``; of equal priorities the earlier rule wins. ``licenses`` are
     the sorted labels that aren't suppressed, and the score is their highest priority over 100. Whole texts are
-    scanned; a null or empty one has no words, no detections and score 0. Every row stays, with all its columns but
-    those that the results replace.
+    scanned; a null or empty one has no words, no detections and score 0. Every row stays, repeated or not, with all
+    its columns but those that the results replace, and an empty table stays empty.
     """
     text, words = F.col("text"), F.col("words")
     scanned = (

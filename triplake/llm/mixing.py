@@ -63,7 +63,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     ``weights`` has a ``weight`` per ``source``. The budget is shared by weight; a target stops at ``max_repeats``
     times its source's size, and the excess is shared again. A null source is one of its own. Nothing is taken from a
     source without a positive weight or from a null or empty text. Repeated rows each count, ties go by source and
-    id, other columns are ignored, and the same rows give the same mix however they are partitioned.
+    id, other columns are ignored, and the same rows give the same mix however they are partitioned. Texts of any
+    length count in full, and an empty table gives an empty plan.
     """
     with temporary_copies(docs.sparkSession) as store:
         sizes = docs.select("doc_id", "source", _row_key().alias("key"), word_count().alias("size"))

@@ -16,7 +16,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Whole texts are compared, and a chain of similar documents is one group. A text that is null or has no words is
     linked with nothing. Repeated rows each get the same result, and rows without an id rank last, so only a group
-    without any id has a null ``component_id``. Columns other than ``doc_id`` and ``text`` are ignored.
+    without any id has a null ``component_id``. Columns other than ``doc_id`` and ``text`` are ignored, and an
+    empty table gives no rows.
     """
     return _groups(docs, similarity).select("doc_id", "n_shingles", id_of(F.col("first")).alias("component_id"))
 

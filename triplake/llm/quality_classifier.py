@@ -82,7 +82,7 @@ class QualityModel:
 def with_features(docs: DataFrame) -> DataFrame:
     """Add ``features``, finite numbers from the whole ``text`` and nothing else; a null text counts as empty.
 
-    Every row stays, with all its columns but one of that name.
+    Every row stays, repeated or not, with all its columns but one of that name, and an empty table stays empty.
     """
     return docs.withColumn("features", batches.over_texts(_features, "array<double>"))
 

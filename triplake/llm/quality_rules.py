@@ -67,7 +67,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     A null text counts as empty, and both are ``too_short``; any other text is measured whole. Where ``lang`` is
     absent, null or without a band, the script's band holds; without that too, only length and repetition count.
-    Every row stays and is judged on its own, with all its columns but those that the results replace.
+    A figure right on a limit passes. Every row stays and is judged on its own, repeated or not, with all its columns
+    but those that the results replace, and an empty table stays empty.
     """
     return unpacked(_judged(docs, rules), measures=F.col("measures"), rejection=F.col("rejection"))
 

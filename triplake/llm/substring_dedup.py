@@ -46,7 +46,7 @@ def remove_repeats(
 
     Whole texts are searched, and one without repeats, null and empty ones included, is returned as it came. Rows
     without an id rank last, and repeated rows count as one document and get the same result. Every row stays, with
-    all its columns but those that the results replace.
+    all its columns but those that the results replace, and an empty table stays empty.
     """
     rows, cut = _with_cuts(docs, min_words, similarity), F.col("cut")
     text = F.coalesce(cut["text"], "row.text")

@@ -60,7 +60,7 @@ def judge_urls(
     The longest rule that fits decides; of equally long ones, the first. Without one, a page is blocked if its
     canonical URL is that of a ``url`` in ``listed``. A URL that is null or lacks ``://`` has an empty host and
     path and is never listed. Every row stays once, however often it or its entry is repeated, with all its
-    columns but those that the results replace. ``pages`` is read twice.
+    columns but those that the results replace. Either table may be empty. ``pages`` is read twice.
     """
     url = text_or_empty("url")
     entries = stored_copy(listed.select(canonical_url(url).alias("canonical")).dropna().distinct())
