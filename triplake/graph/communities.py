@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.graph.flows import zone_flows
 from triplake.operators.zones import with_zone_columns
 from triplake.plans.silver import dataset_trips
-from triplake.scratch import Store, cached, cut_lineage, temporary_copies
+from triplake.scratch import Store, cut_lineage, temporary_copies
 from triplake.sources.dataset import Dataset
 
 
@@ -48,8 +48,8 @@ def zone_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4)
     nodes = cut_lineage(with_zone_columns(nodes, zones, "node", borough="borough"))
     members = nodes.withColumn("community", F.col("node"))
     if flow_count:
-        links = ends.groupBy("node", "neighbour").agg(share.alias("weight"))
-        with cached(links.repartition("neighbour")) as links, temporary_copies(trips.sparkSession) as store:
+        with temporary_copies(trips.sparkSession) as store:
+            links = store(ends.groupBy("node", "neighbour").agg(share.alias("weight")))
             found = _search(links, _rate(links, members, store), min_gain, store)
             boroughs = _rate(links, nodes.withColumn("community", F.xxhash64("borough")), store)
             if boroughs.modularity > found.modularity:
@@ -108,15 +108,16 @@ def _rate(links: DataFrame, members: DataFrame, store: Store) -> _Grouping:
     members = members.select("node", "volume", "community")
     volumes = members.groupBy(F.col("community").alias("target")).agg(F.expr("sum(volume) AS target_volume"))
     options = (
-        links.join(members.selectExpr("node AS neighbour", "community AS target").hint("shuffle_hash"), "neighbour")
+        links.join(members.selectExpr("node AS neighbour", "community AS target"), "neighbour")
         .select("node", "target", "weight")
         .union(members.selectExpr("node", "community", "0D"))
         .groupBy("node", "target")
         .agg(F.expr("sum(weight) AS weight"))
-        .join(volumes.hint("shuffle_hash"), "target")
-        .join(members.hint("shuffle_hash"), "node")
+        .join(volumes, "target")
+        .join(members, "node")
         .withColumn("pull", F.expr("weight - volume * (target_volume - if(target = community, volume, 0))"))
     )
+    figures = Observation()
     nodes = store(
         options.groupBy("node", "volume", "community")
         .agg(
@@ -124,11 +125,13 @@ def _rate(links: DataFrame, members: DataFrame, store: Store) -> _Grouping:
             F.expr("max(pull) FILTER (WHERE target = community) AS own_pull"),
         )
         .selectExpr("node", "volume", "community", "own_pull", "best.target", "2 * (best.pull - own_pull) AS gain")
+        .observe(
+            figures,
+            F.expr("sum(own_pull - volume * volume) AS modularity"),
+            F.expr("max(struct(gain, node, target > community)) AS best"),
+        )
     )
-    modularity, best = nodes.selectExpr(
-        "sum(own_pull - volume * volume)", "max(struct(gain, node, target > community))"
-    ).first()
-    return _Grouping(nodes, modularity, *best)
+    return _Grouping(nodes, figures.get["modularity"], *figures.get["best"])
 
 
 def _contract(links: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.graph.flows import between_zones
+from triplake.operators.frames import broadcast_if_small
 from triplake.operators.ranks import holds_rank, nearest_rank, with_cumulative_counts
 from triplake.operators.zones import airports
 from triplake.plans.silver import dataset_trips
@@ -34,7 +35,7 @@ def airport_fastest_paths(trips: DataFrame, zones: DataFrame, min_trips: int = 3
     This is the Bellman-Ford algorithm for all airports at once. It runs until no path improves, and
     counts whole seconds so that rounding can't keep it going.
     """
-    legs = cut_lineage(typical_legs(trips, min_trips))
+    legs = broadcast_if_small(cut_lineage(typical_legs(trips, min_trips)))
     paths = airports(zones).selectExpr(
         "airport_id", "airport_id AS location_id", "0L AS seconds", "true AS is_new", "int(NULL) AS previous_zone"
     )

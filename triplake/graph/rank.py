@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.graph.flows import zone_flows, zone_traffic
+from triplake.operators.frames import broadcast_if_small
 from triplake.plans.silver import dataset_trips
-from triplake.scratch import cached, cut_lineage
+from triplake.scratch import cut_lineage
 
 # Steps that run as one job, between two checkpoints.
 _STEPS_PER_CHECK = 8
@@ -31,13 +32,13 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
         return zone_traffic(flows).withColumn("score", F.lit(0.0))
     zones = cut_lineage(zone_traffic(flows))
     scores = zones.select("location_id", F.lit(1 / (1 - damping)).alias("score"))
-    with cached(_moves(flows, zones, damping).repartition("location_id")) as moves:
-        while True:
-            for _ in range(_STEPS_PER_CHECK):
-                scores = _with_next_step(scores, moves)
-            scores, total, residual = _extrapolate(cut_lineage(scores))
-            if 2 * residual * damping / (1 - damping) <= total * tolerance:
-                return zones.join(scores, "location_id").withColumn("score", F.col("score") / total)
+    moves = broadcast_if_small(cut_lineage(_moves(flows, zones, damping)))
+    while True:
+        for _ in range(_STEPS_PER_CHECK):
+            scores = _with_next_step(scores, moves)
+        scores, total, residual = _extrapolate(cut_lineage(scores))
+        if 2 * residual * damping / (1 - damping) <= total * tolerance:
+            return zones.join(scores, "location_id").withColumn("score", F.col("score") / total)
 
 
 def _moves(flows: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
@@ -55,7 +56,7 @@ def _with_next_step(steps: DataFrame, moves: DataFrame) -> DataFrame:
     earlier = steps.columns[1:]
     carried = [F.expr(f"max(if(location_id = destination, {name}, NULL)) AS {name}") for name in earlier]
     return (
-        moves.join(steps.hint("shuffle_hash"), "location_id")
+        moves.join(steps, "location_id")
         .groupBy("destination")
         .agg(*carried, F.expr(f"1 + sum(share * {earlier[-1]}) AS score_{len(earlier)}"))
         .withColumnRenamed("destination", "location_id")
