@@ -14,7 +14,7 @@ from triplake.operators.frames import Transform
 from triplake.plans.loaded_files import complete_rows, holding, loaded_files
 from triplake.plans.silver import PARTITION_COLUMNS, build_silver, dataset_trips, trips_table
 from triplake.schemas import DOUBLE, INT, LONG, STRING, schema_of
-from triplake.scratch import cached, cut_lineage
+from triplake.scratch import cached, stored_copy
 from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
 from triplake.sources.journal import Journal
@@ -123,7 +123,7 @@ def build_gold(spark: SparkSession, silver_root: str, gold_root: str, database:
 def dataset_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The rows of a dataset's daily and hourly tables, from one pass over its trips."""
     hours = _spelling_dates_last(lambda trips: _measures_by(trips, HOURLY_KEYS), dataset_trips(spark, data_dir))
-    return _from_hours(cut_lineage(hours))
+    return _from_hours(stored_copy(hours))
 
 
 def dataset_daily(spark: SparkSession, data_dir: str) -> DataFrame:

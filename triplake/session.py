@@ -87,6 +87,9 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
 
     Every job has ended before a failure is raised, which makes it safe to retry straight away.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    items = list(items)
+    # Each thread gets its own copy of the caller's job group and other properties, once and not per item.
+    inheritances = [inheritable_thread_target(spark)(lambda: None) for _ in items[:MAX_CONCURRENT_JOBS]]
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS, initializer=lambda: inheritances.pop()()) as pool:
+        futures = [pool.submit(job, item) for item in items]
     return [future.result() for future in futures]
