@@ -21,6 +21,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._hadoop_path().getFileSystem(settings)
@@ -58,8 +59,13 @@ class Location:
 
     def children(self) -> list[Location]:
         """The entries of this folder; none if it doesn't exist."""
-        statuses = self._file_system.listStatus(self._hadoop_path()) if self.exists() else []
-        return [self / status.getPath().getName() for status in statuses]
+        if not self.exists():
+            return []
+        # All paths are fetched as one text, since asking for each would take five calls into the JVM.
+        statuses = self._file_system.listStatus(self._hadoop_path())
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [self / path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path())

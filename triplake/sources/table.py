@@ -90,7 +90,7 @@ class Table:
 
         A partition may give only the leading partition columns, as long as all give equally many.
         """
-        return self.read_paths(self._folders_of(partitions))
+        return self.read_paths(list(self._folders_of(partitions).values()))
 
     def read_paths(self, paths: list[str]) -> DataFrame:
         """The rows in some of the table's folders or files."""
@@ -108,8 +108,8 @@ class Table:
             }
         return {values: folder.path.removeprefix(f"{self.path.rstrip('/')}/") for values, folder in found.items()}
 
-    def _folders_of(self, partitions: Collection[Partition]) -> list[str]:
-        return _partition_folders(self.location, set(map(spelled, partitions))) if partitions else []
+    def _folders_of(self, partitions: Collection[Partition]) -> dict[Partition, str]:
+        return _partition_folders(self.location, set(map(spelled, partitions))) if partitions else {}
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.format).schema(self.schema).option("basePath", self.path)
@@ -135,11 +135,10 @@ class Table:
 
     def clear_partitions(self, partitions: Collection[Partition]) -> None:
         """Overwrite some partitions with no rows, which ``overwrite_partitions`` cannot express."""
-        siblings: dict[Partition, list[Partition]] = {}
-        for partition in partitions:
-            siblings.setdefault(spelled(partition[:-1]), []).append(partition)
-        # Jobs that write into the same folder would disturb each other.
-        concurrently(self.spark, lambda group: [self._clear(partition) for partition in group], siblings.values())
+        siblings: dict[str, list[str | None]] = {}
+        for partition, folder in self._folders_of(partitions).items():
+            siblings.setdefault(folder.rpartition("/")[0], []).append(partition[-1])
+        concurrently(self.spark, lambda group: self._clear(*group), siblings.items())
 
     def empty_partitions(self, partitions: Collection[Partition]) -> None:
         """Leave some partitions with their folders but without rows. Unlike clearing, this takes one job for all.
@@ -151,19 +150,17 @@ class Table:
             markers = local_frame(self.spark, [(*spelled(partition), "") for partition in partitions], schema)
             markers.write.options(**_AS_HIDDEN_FILES).save(self.path, "text", "overwrite", list(self.partition_by))
 
-    def _clear(self, partition: Partition) -> None:
-        """Only the folder around the partition is opened, since Spark lists all that it opens, twice."""
-        if not self._folders_of([partition]):
-            return
-        (around,) = self._folders_of([partition[:-1]])
+    def _clear(self, around: str, values: list[str | None]) -> None:
+        """Only the folder around the partitions is opened, since Spark lists all that it opens, twice."""
         columns = StructType([field for field in self.schema if field.name not in self.partition_by[:-1]])
-        target = f"{self.partition_by[-1]} = {sql_literal(partition[-1])}"
         view, nulls = f"clearing_{uuid.uuid4().hex}", ", ".join(["NULL"] * (len(columns) - 1))
         reader = self.spark.read.format(self.format).schema(columns).option("partitionOverwriteMode", "static")
         with listing_settings(self.spark):
             reader.load(escape_glob(around)).createTempView(view)
             try:
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({target}) SELECT {nulls} WHERE false")
+                for value in values:
+                    target = f"{self.partition_by[-1]} = {sql_literal(value)}"
+                    self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({target}) SELECT {nulls} WHERE false")
             finally:
                 self.spark.catalog.dropTempView(view)
 
@@ -201,15 +198,15 @@ def _value_of(folder: Location) -> str | None:
     return None if value == NULL_PARTITION else value
 
 
-def _partition_folders(folder: Location, wanted: set[Partition]) -> list[str]:
+def _partition_folders(folder: Location, wanted: set[Partition]) -> dict[Partition, str]:
     """The existing ``column=value`` folders under ``folder`` that spell one of the wanted values."""
     if () in wanted:
-        return [folder.path]
+        return {(): folder.path}
     below: dict[str | None, set[Partition]] = {}
     for first, *rest in wanted:
         below.setdefault(first, set()).add(tuple(rest))
-    found = []
+    found = {}
     for child in folder.children():
         if (value := _value_of(child)) in below:
-            found += _partition_folders(child, below[value])
+            found |= {(value, *rest): path for rest, path in _partition_folders(child, below[value]).items()}
     return found
