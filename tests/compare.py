@@ -6,6 +6,7 @@ import contextlib
 import datetime
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -22,6 +23,8 @@ DUCKDB_TYPES = {
     "timestamp": "TIMESTAMP",
 }
 
+_printing = threading.Lock()
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows, with times as naive UTC whatever the zone of the session or the machine."""
@@ -40,7 +43,7 @@ def pandas_of(frame: DataFrame) -> pd.DataFrame:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _printing, contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 
