@@ -9,8 +9,10 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,9 @@ from triplake.llm.corpus import text_or_empty
 from triplake.scratch import new_folder
 from triplake.sources.storage import Location
 
+Source = TypeVar("Source")
+Loaded = TypeVar("Loaded")
+
 SLICE_BYTES = 1 << 20
 
 _LIBRARY = Path(__file__).parents[1]
@@ -43,6 +48,7 @@ def over_texts(
         for rows in batches:
             for part in slices(rows, flat_bytes(rows.flatten()[0])[1]):
                 yield kernel(*part.flatten())
+            pa.default_memory_pool().release_unused()
 
     def by_batch(rows: pa.Array) -> pa.Array:
         return pa.concat_arrays(by_slice([rows]))
@@ -64,6 +70,13 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+@lru_cache(maxsize=1)
+def kept_in_worker(load: Callable[[Source], Loaded], source: Source) -> Loaded:
+    """``load(source)``, kept between a worker's tasks. It displaces what an earlier operator kept."""
+    kept_in_worker.cache_clear()
+    return load(source)
+
+
 def slices(rows: pa.Array, bounds: np.ndarray) -> Iterator[pa.Array]:
     """Cut ``rows`` between rows, wherever their byte ``bounds`` pass a multiple of ``SLICE_BYTES``."""
     starts = np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES, prepend=-1))

@@ -19,7 +19,7 @@ from triplake.llm import batches
 from triplake.llm.corpus import packed, read_table, unpacked
 from triplake.llm.pair_merging import PairMerger
 from triplake.llm.pretokenize import piece_bounds
-from triplake.llm.vocabulary import TokenCache, kept_in_worker, parse_ranks, read_vocabulary
+from triplake.llm.vocabulary import TokenCache, parse_ranks, read_vocabulary
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -80,7 +80,7 @@ def _encode_texts(content: bytes, texts: pa.Array) -> pa.Array:
     data, text_bounds = batches.flat_bytes(texts)
     cuts = piece_bounds(data, text_bounds)
     pieces = batches.byte_strings(data, cuts).dictionary_encode()
-    cache = kept_in_worker(_merged_pieces, content)
+    cache = batches.kept_in_worker(_merged_pieces, content)
     ids, id_bounds = cache.ids_of(pieces.dictionary.to_numpy(zero_copy_only=False), pieces.indices)
     bounds = id_bounds[np.searchsorted(cuts, text_bounds)]
     _, lengths = _tokens_by_id(content)

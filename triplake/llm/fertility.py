@@ -10,8 +10,8 @@ import numpy as np
 import sentencepiece
 import tiktoken
 
-from triplake.llm.batches import bounds_of, owners_of
-from triplake.llm.vocabulary import TokenCache, kept_in_worker, parse_ranks
+from triplake.llm.batches import bounds_of, kept_in_worker, owners_of
+from triplake.llm.vocabulary import TokenCache, parse_ranks
 from triplake.llm.words import Words
 
 # The name and the content of each vocabulary: a SentencePiece ``.model`` or a rank file.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +98,7 @@ def sketch_sets(sets: list[np.ndarray], similarity: Similarity) -> dict[str, pa.
 
 def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     """Coordinate ``k`` of a set is the least ``circulant[scatter[place] + k]`` over its shingles' places."""
-    scatter, shifted = _permutations(coordinates)
+    scatter, shifted = batches.kept_in_worker(_permutations, coordinates)
     minima = np.full((len(sets), coordinates), 2**UNIVERSE_BITS, np.uint32)
     for signature, members in zip(minima, sets):
         places = scatter[members >> np.uint64(64 - UNIVERSE_BITS)]
@@ -107,7 +107,6 @@ def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     return minima
 
 
-@cache
 def _permutations(coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view of the second in which row ``p`` starts at place ``p`` and wraps."""
     random = np.random.RandomState(1)  # unlike numpy's newer generators, it draws the same in every version

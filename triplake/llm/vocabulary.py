@@ -5,18 +5,13 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from pathlib import Path
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
 from triplake.llm.batches import flat_bytes
 
-Source = TypeVar("Source")
-Loaded = TypeVar("Loaded")
-
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 << 20
 
@@ -41,12 +36,6 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-@lru_cache(maxsize=1)
-def kept_in_worker(load: Callable[[Source], Loaded], source: Source) -> Loaded:
-    """``load(source)``, kept between a worker's tasks. Only the latest is kept, so that caches never add up."""
-    return load(source)
-
-
 class TokenCache:
     """Remembers the token ids of byte strings, and starts afresh when it has grown too large.
 
