@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, data_files, forget_last_batch, frame, message, stop_at, write_parquet
 from tests.compare import assert_same_rows
-from triplake.plans.changes import decoding, store_changes, usable, version_history
+from triplake.plans.changes import decode, store_changes, usable, version_history
 from triplake.sources.dataset import MESSAGES_SCHEMA, Dataset
 from triplake.streaming.change_feed import message_stream
 from triplake.streaming.mirror import TripMirror
@@ -39,13 +39,23 @@ def test_unusable_messages_are_set_aside_once_with_their_payload(spark, lake):
     assert_same_rows(quarantine.read().select("lsn", "status", "payload"), expected)
 
 
+def test_an_unknown_field_of_any_size_matters_only_if_it_is_malformed(spark):
+    depth, name = 100_000, 'n\\"' * 60_000
+    harmless = [f'"x": {"9" * 1200}', f'"x": {"[" * depth}{"]" * depth}', f'"{name}" : 1', f'"x": "{name}"']
+    malformed = [f'"x": 0{"9" * 1200}', f'"x": {"[" * depth}{"]" * (depth - 1)}', f'"{name}\\x": 1', f'"x": "{name}']
+    payloads = [f'{{"fare_amount": 2, "tip_amount": 1, {field}}}' for field in harmless + malformed]
+    messages = frame(spark, [message(lsn, 1, payload=text) for lsn, text in enumerate(payloads)], MESSAGES_SCHEMA)
+    outcomes = [("ok", 2.0)] * len(harmless) + [("bad_payload", None)] * len(malformed)
+    expected = [(lsn, *outcome) for lsn, outcome in enumerate(outcomes)]
+    assert_same_rows(decode(messages).select("lsn", "status", "fare_amount"), expected)
+
+
 def test_versions_follow_the_log_and_go_on_after_a_delete(spark):
     hours = {1: ("c", "09"), 2: ("u", "08"), 3: ("d", "10"), 4: ("c", "11")}
     messages = [message(lsn, 1, op, f"2024-06-03 {hour}:00") for lsn, (op, hour) in hours.items()]
     expected = [(1, 1, at("2024-06-03 08:00"), False), (2, 2, at("2024-06-03 10:00"), False), (3, 4, None, True)]
-    with decoding(frame(spark, messages, MESSAGES_SCHEMA)) as decoded:
-        history = version_history(usable(decoded))
-        assert_same_rows(history.select("version_no", "lsn", "valid_to", "is_current"), expected)
+    history = version_history(usable(decode(frame(spark, messages, MESSAGES_SCHEMA))))
+    assert_same_rows(history.select("version_no", "lsn", "valid_to", "is_current"), expected)
 
 
 def test_history_is_the_same_when_a_busy_trip_is_cut_into_slices(spark, odd_data, lake):

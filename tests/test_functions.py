@@ -12,7 +12,6 @@ from tests.compare import rows_of
 from triplake.functions import file_names, json_fields, numbers, parsing, times
 from triplake.functions.hashing import row_hash
 from triplake.schemas import DOUBLE, INSTANT, INT, LONG, STRING, WALL_CLOCK, schema_of
-from triplake.session import using_settings
 
 
 @pytest.fixture
@@ -21,8 +20,7 @@ def check(spark):
 
     def run(expression, data_type, cases):
         values = frame(spark, [{"value": value} for value in cases], schema_of(value=data_type))
-        with using_settings(spark, json_fields.PARSER_SETTINGS):
-            results = [result for (result,) in rows_of(values.select(expression(F.col("value"))))]
+        results = [result for (result,) in rows_of(values.select(expression(F.col("value"))))]
         assert dict(zip(cases, results, strict=True)) == cases
 
     return run
@@ -88,9 +86,10 @@ def test_a_complete_object_is_exactly_one_json_object(check, data_type):
     complete += ['{"a": {"b": 1, "b": 2}}']
     broken = ['{"a": 1', '{"a": 1} x', "{} {}", "{},{}", "[{}]", "null", "7", "{'a': 1}", '{"a": NaN}', "{}]}", ""]
     broken += ['{"a": 01}', '{"a": [1,]}', '{"a": "\\x"}', '{"a": 1,}', '{"b": tru}']
+    broken += ['{},{"seal":true}', '{},{"seal":true}]}', '{"a": "cut off', '{"a": "cut off\\']
     cases = dict.fromkeys(complete, True) | dict.fromkeys([*broken, None], False)
     fields = schema_of(a=data_type)
-    check(lambda text: json_fields.is_complete_object(json_fields.parse_object(text, fields), text), STRING, cases)
+    check(lambda text: json_fields.is_complete_object(json_fields.parse_object(text, fields)), STRING, cases)
 
 
 @pytest.mark.parametrize(
@@ -98,6 +97,8 @@ def test_a_complete_object_is_exactly_one_json_object(check, data_type):
     [
         (INT, {"7": 7, "-2147483648": -(2**31), "2147483648": None, "7.0": None, "1e2": None, '"7"': None}),
         (DOUBLE, {"7": 7.0, "0.1": 0.1, "-1e-7": -1e-7, "1" + "0" * 40: 1e40, '"7"': None, "true": None}),
+        (DOUBLE, {"1e999": math.inf, "-1e999": -math.inf, "1." + "0" * 1200: 1.0, '"Infinity"': None, "[7]": None}),
+        (STRING, {'"~"': "~", r'"a\": \"b\\"': 'a": "b\\', f'"{"x" * 60_000}"': "x" * 60_000, "1e999": None}),
         (STRING, {'" é "': " é ", '""': "", "7": None, '["a"]': None, "null": None}),
         (INSTANT, {'"2024-06-01T08:00:44"': at("2024-06-01 08:00:44"), '"2024-06-01"': None, "1717228844": None}),
     ],

@@ -1,4 +1,8 @@
-"""Strict reading of JSON objects, in which a field of the wrong type spoils no other."""
+"""Strict reading of JSON objects, in which a field of the wrong type spoils no other.
+
+Every field is read as text, which any value can become. So that ``"7"`` can still be told from ``7``, each string of
+the object, names included, first gets a mark at its start.
+"""
 
 from __future__ import annotations
 
@@ -7,43 +11,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from triplake.functions.parsing import parse_time
-from triplake.schemas import DOUBLE, INSTANT, INT, STRING
+from triplake.schemas import INSTANT, STRING
 
-# These must hold while a job parses objects, or a field whose value repeats a key would count as malformed.
-PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_MARK = "~"
+_UNLIMITED = str(2**31 - 1)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# No option lifts the parser's limit on the length of names, so a well-formed name that no schema has is emptied.
+_LONG_NAME = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){4096,}+(?="\s*+:)'
+# The closing quote is optional so that a text that was cut off is scanned only once.
+_STRING = rf'(?s)"(?:{_LONG_NAME})?+((?:[^"\\]++|\\.)*+"?)'
 
 
 def parse_object(text: Column, fields: StructType) -> Column:
-    """Parse text for ``is_complete_object`` and ``object_field``, keeping each field's JSON type.
+    """Parse text for ``is_complete_object`` and ``object_field``. Other fields may be of any size and depth.
 
-    Spark stops reading after the first value and would overlook whatever follows it. The text is
-    therefore read as the first item of a list whose second item, a seal, has to come next.
+    Spark stops reading after the first value and would overlook whatever follows it. The text is therefore read as
+    the first item of a list whose second item, a seal, has to come next. No text can imitate its unmarked name.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"#seal":'), _seal(text), F.lit("}]}"))
-    # Nothing but a JSON string can have the form of a time, so times don't need the slower variant.
-    item = ", ".join(f"`{field.name}`: {'string' if field.dataType == INSTANT else 'variant'}" for field in fields)
-    return F.from_json(envelope, f"items array<struct<{item}, `#seal`: string>>, error string", _STRICT)
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":true}]}'))
+    item = ", ".join(f"`{_MARK}{name}`: string" for name in fields.names)
+    return F.from_json(envelope, f"items array<struct<{item}, seal: boolean>>, error string", _OPTIONS)
 
 
-def is_complete_object(parsed: Column, text: Column) -> Column:
+def is_complete_object(parsed: Column) -> Column:
     """Whether the text was exactly one well-formed JSON object."""
-    sealed = F.get(parsed["items"], 1)["#seal"].eqNullSafe(_seal(text))
-    return parsed["error"].isNull() & F.get(parsed["items"], 0).isNotNull() & sealed
+    first, second = (F.get(parsed["items"], place) for place in range(2))
+    return parsed["error"].isNull() & first.isNotNull() & second["seal"].isNotNull()
 
 
 def object_field(parsed: Column, name: str, data_type: DataType) -> Column:
     """A field's value; null if it is missing or of another JSON type, such as a quoted number."""
-    field = F.get(parsed["items"], 0)[name]
-    if data_type == INSTANT:
-        return parse_time(field, "T")
-    # Objects and arrays can't be cast to a number in any case.
-    json_type = F.schema_of_variant(field)
-    fits = {STRING: json_type == "STRING", INT: json_type == "BIGINT", DOUBLE: ~json_type.isin("STRING", "BOOLEAN")}
-    return F.when(fits[data_type], field.try_cast(data_type))
-
-
-def _seal(text: Column) -> Column:
-    """A value that the text cannot contain, being computed from it."""
-    return F.xxhash64(text).cast("string")
+    value = F.get(parsed["items"], 0)[_MARK + name]
+    if data_type not in (STRING, INSTANT):
+        # The parser spells a number that is too large for a double as "Infinity", quotes included.
+        return F.btrim(value, F.lit('"')).try_cast(data_type)
+    string = F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+    return string if data_type == STRING else parse_time(string, "T")

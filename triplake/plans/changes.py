@@ -6,13 +6,10 @@ identifies a change and is the only thing that orders changes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.functions.json_fields import PARSER_SETTINGS, is_complete_object, object_field, parse_object
+from triplake.functions.json_fields import is_complete_object, object_field, parse_object
 from triplake.functions.parsing import evaluated_once
 from triplake.functions.times import utc_instant
 from triplake.operators.dedupe import latest_per_key
@@ -21,7 +18,7 @@ from triplake.operators.ordered import scan_in_order
 from triplake.plans.silver import COMMON_SCHEMA
 from triplake.schemas import BOOLEAN, INSTANT, INT, LONG, STRING, WALL_CLOCK, schema_of
 from triplake.scratch import cached, new_folder
-from triplake.session import concurrently, using_settings
+from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
 from triplake.sources.table import Table
 
@@ -37,28 +34,26 @@ HISTORY_SCHEMA = schema_of(
 )
 
 
-@contextmanager
-def decoding(messages: DataFrame) -> Iterator[DataFrame]:
-    """Each message with its ``status``, which is ok, bad_op or bad_payload, for the jobs of a block.
+def decode(messages: DataFrame) -> DataFrame:
+    """Each message with its ``status``, which is ok, bad_op or bad_payload.
 
     An ok change other than a delete has the trip's columns. Only an unusable one keeps its payload.
     """
     op, payload, parsed = F.col("op"), F.col("payload"), F.col("parsed")
     status = (
         F.when(~op.isin(INSERT, SNAPSHOT, UPDATE, DELETE), "bad_op")
-        .when((op != DELETE) & ~is_complete_object(parsed, payload), "bad_payload")
+        .when((op != DELETE) & ~is_complete_object(parsed), "bad_payload")
         .otherwise("ok")
     )
     is_ok = F.col("status") == "ok"
-    with using_settings(messages.sparkSession, PARSER_SETTINGS):
-        yield (
-            messages.select(*HEADER_SCHEMA.names, "payload")
-            .withColumn("parsed", evaluated_once(parse_object(payload, COMMON_SCHEMA)))
-            .withColumns({"changed_at": utc_instant("changed_at"), "status": status})
-            .withColumns({"parsed": F.when(is_ok & (op != DELETE), parsed), "payload": F.when(~is_ok, payload)})
-            .withColumns({field.name: object_field(parsed, field.name, field.dataType) for field in COMMON_SCHEMA})
-            .drop("parsed")
-        )
+    return (
+        messages.select(*HEADER_SCHEMA.names, "payload")
+        .withColumn("parsed", evaluated_once(parse_object(payload, COMMON_SCHEMA)))
+        .withColumns({"changed_at": utc_instant("changed_at"), "status": status})
+        .withColumns({"parsed": F.when(is_ok & (op != DELETE), parsed), "payload": F.when(~is_ok, payload)})
+        .withColumns({field.name: object_field(parsed, field.name, field.dataType) for field in COMMON_SCHEMA})
+        .drop("parsed")
+    )
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -79,7 +74,7 @@ def store_changes(messages: DataFrame, root: str) -> tuple[Table, Table]:
     """Replace the typed change table and the quarantine of unusable messages under ``root``."""
     spark = messages.sparkSession
     changes, quarantine = changes_table(spark, root), Table(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
-    with decoding(messages) as decoded, cached(decoded):
+    with cached(decode(messages)) as decoded:
         outputs = [(changes, usable(decoded).distinct()), (quarantine, unusable(decoded))]
         concurrently(spark, lambda output: Table.overwrite(*output), outputs)
     return changes, quarantine
@@ -125,8 +120,7 @@ def trips_as_of(changes: DataFrame, moment: str) -> DataFrame:
 
 def _stored_changes(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     table = changes_table(spark, root)
-    with decoding(Dataset(spark, data_dir).change_messages()) as decoded:
-        table.overwrite(usable(decoded).distinct())
+    table.overwrite(usable(decode(Dataset(spark, data_dir).change_messages())).distinct())
     return table.read()
 
 

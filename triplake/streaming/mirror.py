@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.times import date_key
 from triplake.operators.dedupe import latest_per_key
-from triplake.plans.changes import CHANGES_SCHEMA, QUARANTINE_SCHEMA, decoding, remaining_trips, unusable, usable
+from triplake.plans.changes import CHANGES_SCHEMA, QUARANTINE_SCHEMA, decode, remaining_trips, unusable, usable
 from triplake.plans.gold import DAILY_KEYS, DAILY_SCHEMA, combine_days, trip_measures
 from triplake.plans.silver import clean
 from triplake.schemas import INT, schema_of
@@ -51,11 +51,7 @@ class TripMirror:
         def apply(batch: Batch) -> None:
             # The mirror changes last: until then a retry can still see which days the batch affects.
             if journal := batch.journal_unless_applied(self.latest):
-                with (
-                    decoding(batch.rows) as decoded,
-                    cached(decoded),
-                    cached(self._superseding(usable(decoded))) as changes,
-                ):
+                with cached(decode(batch.rows)) as decoded, cached(self._superseding(usable(decoded))) as changes:
                     ranges = self.latest.partitions_of(changes)
                     self._set_aside(batch, unusable(decoded))
                     if keep_revenue:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triplake.functions.times import MICROS_PER_MINUTE, epoch_micros
 from triplake.operators.frames import union_all
 from triplake.operators.ordered import scan_in_order
-from triplake.plans.changes import DELETE, INSERT, decoding, usable
+from triplake.plans.changes import DELETE, INSERT, decode, usable
 from triplake.schemas import INSTANT, INT, LONG, STRING, schema_of
 from triplake.scratch import cached
 from triplake.sources.journal import Journal
@@ -49,10 +49,7 @@ class UnclosedTrips:
         """Match the openings and closings in a stream of change messages, across batches."""
 
         def apply(batch: Batch) -> None:
-            with (
-                decoding(batch.rows) as decoded,
-                cached(with_id_range(usable(decoded), self._ids_per_range)) as changes,
-            ):
+            with cached(with_id_range(usable(decode(batch.rows)), self._ids_per_range)) as changes:
                 if journal := batch.journal_unless_applied(self._openings):
                     self._update_openings(batch, journal, changes)
                 if journal := batch.journal_unless_applied(self._closings):
