@@ -8,7 +8,9 @@ from tests.builders import Stopped, at, data_files, land, stop_at, trip, write_p
 from tests.compare import assert_same_rows
 from triplake.lake import Lake
 from triplake.plans.bronze import Bronze, ingest
+from triplake.plans.gold import build_gold, daily_table
 from triplake.plans.incremental import refresh_silver
+from triplake.plans.reissue import backfill_reissue
 from triplake.plans.retention import archive_old_trips, retention_summary
 from triplake.plans.silver import build_silver
 from triplake.schemas import DOUBLE, schema_of
@@ -41,3 +43,49 @@ def test_a_stopped_move_is_finished_without_losing_or_doubling_a_row(spark, lake
     assert_same_rows(retention_summary(spark, lake, archive), expected)
     assert_same_rows(Bronze(spark, archive.bronze).read(YELLOW).select("fee"), [(1.5,), (1.5,), (None,)])
     assert len(silver.stored_partitions()) == len(bronze.table(YELLOW).stored_partitions()) == 2
+
+
+@pytest.fixture
+def archive(spark, lake, raw):
+    """The archive of a lake's three trips of 3 June, one of which came late, in the July file."""
+    land(lake, "2024-06", [trip(), trip()])
+    land(lake, "2024-07", [trip(fare=5.0), trip(FIRST_KEPT)])
+    archive, bronze = Lake(f"{lake.root}/archive"), Bronze(spark, lake.bronze)
+    ingest(raw, bronze, [YELLOW])
+    build_silver(bronze, lake.silver, [YELLOW])
+    build_gold(spark, lake.silver, lake.gold)
+    archive_old_trips(spark, lake, archive, FIRST_KEPT)
+    return archive
+
+
+def gold_days(spark, lake):
+    return daily_table(spark, lake.gold).read().select("pickup_date", "trips", "revenue")
+
+
+def test_a_rebuild_of_gold_counts_archived_and_late_trips(spark, lake, raw, archive):
+    land(lake, "2024-08", [trip(fare=1.0)])
+    refresh_silver(raw, lake.silver)
+    build_gold(spark, lake.silver, lake.gold)
+    assert_same_rows(gold_days(spark, lake), [("2024-06-03", 4, 26.0), (FIRST_KEPT, 1, 10.0)])
+
+
+def test_a_backfill_of_an_archived_day_neither_loses_nor_doubles_its_other_trips(spark, lake, raw, archive):
+    reissued = land(lake, "2024-07", [trip(fare=7.0), trip(FIRST_KEPT)])
+    expected = [("2024-06-03", 3, 27.0), (FIRST_KEPT, 1, 10.0)]
+    assert backfill_reissue(raw, lake, YELLOW, [reissued]) == ["2024-06-03"]
+    assert_same_rows(gold_days(spark, lake), expected)
+    build_gold(spark, lake.silver, lake.gold)
+    assert_same_rows(gold_days(spark, lake), expected)
+
+    with stop_at(Journal, "replace_partitions"), pytest.raises(Stopped):
+        archive_old_trips(spark, lake, archive, FIRST_KEPT)
+    with pytest.raises(RuntimeError, match="being archived"):
+        backfill_reissue(raw, lake, YELLOW, [reissued])
+    archive_old_trips(spark, lake, archive, FIRST_KEPT)
+    assert_same_rows(retention_summary(spark, lake, archive).select("rows_kept", "rows_archived"), [(1, 3)] * 2)
+
+
+def test_trips_that_were_loaded_again_are_not_added_to_their_old_archive(spark, lake, raw, archive):
+    build_silver(raw, lake.silver, [YELLOW])
+    with pytest.raises(RuntimeError, match="new archive"):
+        archive_old_trips(spark, lake, archive, FIRST_KEPT)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from triplake.functions.numbers import weighted_mean
 from triplake.functions.times import utc_date
 from triplake.lake import Lake
-from triplake.operators.frames import Transform
-from triplake.plans.loaded_files import complete_rows, holding, loaded_files
+from triplake.operators.frames import Transform, union_all
+from triplake.plans.loaded_files import archives_of, complete_rows, holding, loaded_files
 from triplake.plans.silver import PARTITION_COLUMNS, build_silver, dataset_trips, trips_table
 from triplake.schemas import DOUBLE, INT, LONG, STRING, schema_of
 from triplake.scratch import cached, stored_copy
@@ -108,10 +108,13 @@ def _from_hours(hours: DataFrame) -> tuple[DataFrame, DataFrame]:
 def build_gold(spark: SparkSession, silver_root: str, gold_root: str, database: str = DEFAULT_DATABASE) -> None:
     """Replace both gold tables with the figures of the stored silver table, which must be complete.
 
-    Dashboards go on reading the old figures meanwhile, and keep them if the job fails.
+    Trips that were moved to an archive still count. Dashboards go on reading the old figures meanwhile, and keep
+    them if the job fails.
     """
-    silver = trips_table(spark, silver_root)
-    trips, progress = complete_rows(silver), holding(loaded_files(Journal(silver, as_reader=True)))
+    journal = Journal(trips_table(spark, silver_root), as_reader=True)
+    roots = [silver_root, *(archive.silver for archive in archives_of(journal))]
+    trips = union_all(complete_rows(trips_table(spark, root)) for root in roots)
+    progress = holding(loaded_files(journal))
 
     def replace(table: Table, rows: DataFrame) -> None:
         Journal(table).replace_all(rows, progress)

@@ -1,4 +1,4 @@
-"""Which raw files a table holds, as recorded in its journal.
+"""Which raw files a table holds, and which archives have some of their rows, as recorded in its journal.
 
 Full builds, incremental loads and reissues all keep this record, so they can take turns on one table.
 """
@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from triplake.functions.file_names import month_of_name
+from triplake.lake import Lake
 from triplake.schemas import STRING, local_frame, schema_of
 from triplake.session import concurrently
 from triplake.sources.feeds import FEEDS_BY_NAME, Feed, FeedFiles, FeedReader
@@ -19,6 +20,8 @@ from triplake.sources.table import Table
 
 FilesByFeed = dict[str, list[str]]
 
+_ARCHIVES = "archives"
+
 
 def loaded_files(journal: Journal) -> FilesByFeed | None:
     """The files behind a table's rows; None if a job was cut off or the rows came another way."""
@@ -54,6 +57,16 @@ def holding(files: FilesByFeed | None) -> Progress:
     return {"files": files}
 
 
+def archives_of(journal: Journal) -> list[Lake]:
+    """The archives to which rows have gone since the table was last built in full."""
+    return [Lake(root) for root in journal.progress().get(_ARCHIVES, ())]
+
+
+def note_archive(journal: Journal, archive: Lake) -> None:
+    progress = journal.progress()
+    journal.record(progress | {_ARCHIVES: [*progress.get(_ARCHIVES, ()), archive.root]})
+
+
 def new_files(journal: Journal, source: FeedFiles, feeds: Sequence[Feed]) -> tuple[FilesByFeed, Progress]:
     """The landed files that a table lacks, and the progress to record along with their rows.
 
@@ -69,7 +82,7 @@ def new_files(journal: Journal, source: FeedFiles, feeds: Sequence[Feed]) -> tup
         if (lacking := sorted(set(landed).difference(loaded.get(feed, ()))))
     }
     after = {feed.name: sorted([*loaded.get(feed.name, ()), *missing.get(feed.name, ())]) for feed in feeds}
-    return missing, holding(loaded | after)
+    return missing, _now_holding(journal, loaded | after)
 
 
 @contextmanager
@@ -80,11 +93,11 @@ def replacing_months(table: Table, feed: Feed, files: Collection[str]) -> Iterat
     """
     journal = Journal(table)
     loaded = _recorded(journal, journal.progress())
-    journal.record(holding(loaded) | {UNFINISHED: True})
+    journal.record(_now_holding(journal, loaded) | {UNFINISHED: True})
     yield
     if loaded is not None:
         loaded[feed.name] = sorted([*outside_months(loaded.get(feed.name, ()), files), *files])
-    journal.record(holding(loaded))
+    journal.record(_now_holding(journal, loaded))
 
 
 def outside_months(names: Collection[str], files: Collection[str]) -> list[str]:
@@ -93,6 +106,12 @@ def outside_months(names: Collection[str], files: Collection[str]) -> list[str]:
     return [name for name in names if month_of_name(name) not in months]
 
 
+def _now_holding(journal: Journal, files: FilesByFeed | None) -> Progress:
+    """Like ``holding``, for a change to part of a table, after which its archives still belong to it."""
+    roots = journal.progress().get(_ARCHIVES)
+    return holding(files) | ({_ARCHIVES: roots} if roots else {})
+
+
 def _recorded(journal: Journal, progress: Progress) -> FilesByFeed | None:
     if "files" in progress:
         return progress["files"]

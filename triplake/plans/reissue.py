@@ -16,7 +16,8 @@ from triplake.lake import Lake
 from triplake.operators.frames import collect_bounded, union_all
 from triplake.plans.bronze import Bronze, files_of_same_months, in_months, ingest, replace_months
 from triplake.plans.gold import build_gold, daily_table, gold_tables, write_gold
-from triplake.plans.loaded_files import loaded_files, outside_months, replacing_months
+from triplake.plans.loaded_files import archives_of, loaded_files, outside_months, replacing_months
+from triplake.plans.retention import is_being_archived
 from triplake.plans.silver import COMMON_SCHEMA, build_silver, clean, conform, trips_table
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import SRC_FILE, YELLOW, Feed, FeedFiles
@@ -39,13 +40,20 @@ def backfill_reissue(
 
     ``source`` holds the new editions and bronze the old ones. Bronze is replaced last, so a job
     that was stopped finds the same days again. Returns those days.
+
+    Archived rows count like any others. What is redone moves back to the lake, until old trips are next archived.
     """
     spark = source.spark
     bronze, silver = Bronze(spark, lake.bronze), trips_table(spark, lake.silver)
     files = files_of_same_months(source, feed, republished)
     _require_same_files(bronze, silver, feed, files)
+    if any(map(is_being_archived, (bronze.table(feed), silver))):
+        raise RuntimeError(f"Old trips of {lake.root} are being archived. If that job was stopped, run it again first.")
 
-    stored, replaced = bronze.read(feed), in_months({month_of_name(name) for name in files})
+    archives, months = archives_of(Journal(silver)), {month_of_name(name) for name in files}
+    archived_bronze = [Bronze(spark, archive.bronze).table(feed) for archive in archives]
+    stored = union_all([bronze.read(feed), *(table.read_or_empty() for table in archived_bronze)])
+    replaced = in_months(months)
     new_edition = clean(conform(source.read(feed, files), feed))
     changed = _changed_days(clean(conform(stored.where(replaced), feed)), new_edition)
 
@@ -61,10 +69,14 @@ def backfill_reissue(
             emptied = _partitions(withdrawn, feed) - silver.partitions_of(_on_days(other_months, withdrawn))
             for table in tables:
                 table.clear_partitions(emptied)
+            for archive in archives:
+                trips_table(spark, archive.silver).clear_partitions(_partitions(changed, feed))
             write_gold(silver.read_partitions(_partitions(changed, feed)), lake.gold, Table.overwrite_partitions)
     for table in gold_tables(spark, lake.gold):
         sync_registration(database, table)
     replace_months(source, bronze, feed, files)
+    for table in archived_bronze:
+        table.clear_partitions(months)
     return [day.date for day in changed]
 
 

@@ -16,13 +16,14 @@ from triplake.functions.times import utc_instant
 from triplake.lake import Lake
 from triplake.operators.frames import union_all
 from triplake.plans.bronze import Bronze, ingest
-from triplake.plans.loaded_files import complete_rows
+from triplake.plans.loaded_files import archives_of, complete_rows, note_archive
 from triplake.plans.silver import build_silver, trips_table
 from triplake.schemas import INSTANT
 from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import ALL_FEEDS
 from triplake.sources.journal import UNFINISHED, Journal
+from triplake.sources.storage import Location
 from triplake.sources.table import Table
 
 EXAMPLE_CUT_OFF = "2024-07-15"
@@ -31,10 +32,12 @@ EXAMPLE_CUT_OFF = "2024-07-15"
 def archive_old_trips(spark: SparkSession, lake: Lake, archive: Lake, cut_off: str) -> None:
     """Move the rows picked up before midnight UTC of ``cut_off`` to tables of the same names in ``archive``.
 
-    Rows without a pickup time stay, and partitions without expired rows aren't rewritten. Keep the lake up to date
-    with incremental runs afterwards: a full rebuild would load the rows again, or drop them from gold.
+    Rows without a pickup time stay, and partitions without expired rows aren't rewritten. Silver remembers the
+    archive, so that backfills and rebuilds of gold count its trips. A full rebuild of silver forgets it, and
+    then holds whatever bronze does.
     """
     cut_off = datetime.date.fromisoformat(cut_off).isoformat()
+    _attach(Lake(Location(spark, archive.root).qualified()), trips_table(spark, lake.silver))
     bronze, moves = Bronze(spark, lake.bronze), []
     for feed in ALL_FEEDS:
         if (table := bronze.table(feed)).location.exists():
@@ -43,9 +46,26 @@ def archive_old_trips(spark: SparkSession, lake: Lake, archive: Lake, cut_off: s
     concurrently(spark, lambda move: _archive(*move, cut_off), moves)
 
 
+def is_being_archived(table: Table) -> bool:
+    """Whether a move has begun and not ended, so that some rows may be in both the table and its archive."""
+    return "archiving" in Journal(table).progress()
+
+
+def _attach(archive: Lake, silver: Table) -> None:
+    journal, archived = Journal(silver), trips_table(silver.spark, archive.silver)
+    if archive in archives_of(journal):
+        return
+    if not silver.location.exists():
+        raise FileNotFoundError(f"{silver.path} was never written.")
+    if archived.has_data():
+        raise RuntimeError(f"{archived.path} has trips that {silver.path} may hold too. Use a new archive.")
+    archived.location.make_folder()
+    note_archive(journal, archive)
+
+
 def _archive(table: Table, archive: Table, pickup: str, cut_off: str) -> None:
     journal = Journal(table)
-    if "archiving" in journal.progress():
+    if is_being_archived(table):
         _finish_move(journal, archive, pickup)
     if not _expired(complete_rows(table), pickup, cut_off).isEmpty():
         move = {"id": uuid.uuid4().hex, "cut_off": cut_off}
