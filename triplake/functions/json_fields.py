@@ -23,10 +23,11 @@ _OPTIONS = {
     "maxNumLen": _UNLIMITED,
 }
 
-# No option lifts the parser's limit on the length of names, so a well-formed name that no schema has is emptied.
-_LONG_NAME = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){4096,}+(?="\s*+:)'
 # The closing quote is optional so that a text that was cut off is scanned only once.
-_STRING = rf'(?s)"(?:{_LONG_NAME})?+((?:[^"\\]++|\\.)*+"?)'
+_REST_OF_STRING = r'([^"\\]*+(?s:\\.[^"\\]*+)*+"?)'
+# No option lifts the parser's limit on the length of names, so a well-formed name that no schema has is emptied.
+_LONG = 4096
+_LONG_NAME = rf'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}}){{{_LONG},}}+(?="\s*+:)'
 
 
 def parse_object(text: Column, fields: StructType) -> Column:
@@ -35,8 +36,7 @@ def parse_object(text: Column, fields: StructType) -> Column:
     Spark stops reading after the first value and would overlook whatever follows it. The text is therefore read as
     the first item of a list whose second item, a seal, has to come next. No text can imitate its unmarked name.
     """
-    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
-    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":true}]}'))
+    envelope = F.concat(F.lit('{"items":['), _marked(text), F.lit(',{"seal":true}]}'))
     item = ", ".join(f"`{_MARK}{name}`: string" for name in fields.names)
     return F.from_json(envelope, f"items array<struct<{item}, seal: boolean>>, error string", _OPTIONS)
 
@@ -55,3 +55,10 @@ def object_field(parsed: Column, name: str, data_type: DataType) -> Column:
         return F.btrim(value, F.lit('"')).try_cast(data_type)
     string = F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
     return string if data_type == STRING else parse_time(string, "T")
+
+
+def _marked(text: Column) -> Column:
+    def marking(skipped: str) -> Column:
+        return F.regexp_replace(text, f'"{skipped}{_REST_OF_STRING}', f'"{_MARK}$1')
+
+    return F.when(F.octet_length(text) < _LONG, marking("")).otherwise(marking(f"(?:{_LONG_NAME})?+"))
