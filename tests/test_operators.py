@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, plan_of, records_of, rows_of
-from triplake.operators.dedupe import any_per_key, latest_per_key
+from triplake.operators.dedupe import any_per_key, fold_frequent, latest_per_key
 from triplake.operators.frames import broadcast_if_small, collect_bounded, join_null_safe
 from triplake.operators.ordered import scan_in_blocks, scan_in_order
 from triplake.operators.ranks import exact_percentile, interpolated_percentile, with_cumulative_counts
@@ -47,6 +47,11 @@ def test_latest_per_key_counts_null_as_oldest(spark):
     assert_same_rows(latest_per_key(table(spark, rows), ["key"], ["place"]), [rows[1], rows[3]])
 
 
+def test_only_frequent_rows_are_folded_and_no_copy_is_lost(spark):
+    rows = spark.range(100_004).selectExpr("if(id < 4, id DIV 2, NULL) AS key")
+    assert_same_rows(fold_frequent(rows), [(0, 1), (0, 1), (1, 1), (1, 1), (None, 100_000)])
+
+
 def test_a_bounded_collect_fails_instead_of_truncating(spark):
     assert len(collect_bounded(spark.range(3), "ids", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 ids"):
@@ -77,6 +82,13 @@ def test_a_scan_in_blocks_equals_one_over_each_whole_key(spark, block_length):
     assert_same_rows(result.drop("copy"), [scanned(*row) for row in rows])
 
 
+def test_rows_in_the_same_place_are_neither_before_nor_after_each_other_in_a_long_history(spark):
+    rows = spark.range(6000).selectExpr("1 AS key", "id DIV 2 * 50 AS place", "1 AS one", "id DIV 2 AS step")
+    result = scan_in_blocks(rows, ["key"], "place", 10, sums_before=["one"], minima_after=["step"])
+    expected = [(1, step * 50, 1, step, 2 * step, step + 1 if step < 2999 else None) for step in range(3000)]
+    assert_same_rows(result, 2 * expected)
+
+
 def test_null_keys_match_in_a_null_safe_join(spark):
     rows = table(spark, [(None, 1, 1.0), (2, 2, 2.0)])
     assert_same_rows(join_null_safe(rows.drop("value"), rows.drop("place"), ["key"]), rows)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tests.builders import silver, trip
 from tests.compare import plan_of
 from triplake.analytics.fleet import dropoff_to_next_pickup, peak_concurrent_trips, poolable_trips
@@ -11,7 +13,7 @@ from triplake.analytics.revenue import top_zones_per_day_query
 from triplake.functions.times import around_days
 from triplake.models.trip_models import picked_up_since
 from triplake.plans.gold import dataset_hourly
-from triplake.plans.silver import dataset_trips, trips_table
+from triplake.plans.silver import ROUTE, dataset_trips, trips_table
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import YELLOW
 from triplake.streaming.layers import stored_around
@@ -40,6 +42,20 @@ def test_trips_that_are_close_in_time_are_compared_per_time_block_and_never_join
         assert "Join" not in plan and re.search(r"hashpartitioning\([^)]*block", plan)
 
 
+@pytest.mark.parametrize("report", [dropoff_to_next_pickup, poolable_trips])
+def test_more_trips_are_scanned_by_more_tasks_whatever_the_sessions_shuffle_partitions(spark, report):
+    count = 1_500_000
+    trips = spark.range(count).selectExpr(
+        "timestamp_seconds(id * 10) AS pickup_datetime",
+        "timestamp_seconds(id * 10 + 65) AS dropoff_datetime",
+        "'yellow' AS service_type",
+        *[f"1 AS {zone}" for zone in ROUTE],
+        *[f"2D AS {name}" for name in ("trip_distance", "fare_amount", "tip_amount", "total_amount")],
+    )
+    tasks = re.findall(r"hashpartitioning\([^)]*block#\w+, (\d+)\)", plan_of(report(trips)))[-1]
+    assert 2 * count / int(tasks) <= 250_000
+
+
 def test_the_peak_is_searched_per_time_block_after_the_quiet_ones_were_dropped(spark, sample_data):
     plan = plan_of(peak_concurrent_trips(dataset_trips(spark, sample_data)))
     operators = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)

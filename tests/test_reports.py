@@ -38,6 +38,13 @@ def test_a_zone_hour_full_of_distinct_instants_is_scanned_in_many_blocks_and_equ
     assert_same_rows(dropoff_to_next_pickup(trips, max_wait_min=0.2), expected)
 
 
+def test_every_repeat_of_a_dropoff_waits_for_a_strictly_later_pickup(spark):
+    arrival = silver(spark, [trip("2024-06-03 08:00", route=(1, 2))])
+    departures = silver(spark, [trip(f"2024-06-03 {clock}", route=(2, 3)) for clock in ("08:10", "08:15", "08:15")])
+    trips = spark.range(50_000).crossJoin(arrival).drop("id").union(departures)
+    assert_same_rows(dropoff_to_next_pickup(trips), [("yellow", 2, 50_000, 50_000, 5.0), ("yellow", 3, 3, 0, None)])
+
+
 def test_every_day_of_an_empty_monthly_file_is_missing(lake, raw):
     land(lake, "2024-07", [])
     days = records_of(feed_missing_days(raw, [YELLOW]))

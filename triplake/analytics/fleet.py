@@ -1,7 +1,7 @@
 """How well the fleet is used: cars on the road, idle time, and trips that could share a car.
 
 These reports compare trips that are close in time. None of them joins trips with trips: each
-counts events per instant, cuts time into short blocks and scans every block in order. Even a zone or
+turns trips into events, cuts time into blocks and scans every block in order. Even a zone or
 route with a third of all trips in one hour is thereby spread over many tasks.
 """
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from triplake.functions.numbers import floor_to, sum_if
 from triplake.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, date_key, epoch_micros
+from triplake.operators.dedupe import fold_frequent
 from triplake.operators.frames import broadcast_if_small
 from triplake.operators.ordered import scan_in_blocks
 from triplake.plans.silver import COMMON_SCHEMA, ROUTE, dataset_trips, with_known_route
-from triplake.scratch import cut_lineage
+from triplake.scratch import cut_lineage, stored_copy
 
 BLOCK_MICROS = 10 * MICROS_PER_SECOND
 
@@ -72,32 +73,30 @@ def _with_micros(trips: DataFrame) -> DataFrame:
 def dropoff_to_next_pickup(trips: DataFrame, max_wait_min: float = 60) -> DataFrame:
     """Per service and zone, how many dropoffs were soon followed by a pickup there, and the mean wait."""
     max_wait = round(max_wait_min * MICROS_PER_MINUTE)
-    instants = (
+    events = (
         _with_micros(trips)
         .selectExpr(
             "service_type",
             """stack(2,
-                do_location_id, dropoff, 1, NULL,
-                pu_location_id, pickup, 0, pickup
-            ) AS (zone, at, dropoffs, pickup)""",
+                do_location_id, dropoff, NULL,
+                pu_location_id, pickup, pickup
+            ) AS (zone, at, pickup)""",
         )
         .where("zone IS NOT NULL")
-        .groupBy("service_type", "zone", "at")
-        .agg(F.sum("dropoffs").alias("dropoffs"), F.min("pickup").alias("pickup"))
     )
     followed = F.col("wait") <= max_wait
     return (
-        scan_in_blocks(instants, ["service_type", "zone"], "at", BLOCK_MICROS, minima_after=["pickup"])
+        scan_in_blocks(fold_frequent(events), ["service_type", "zone"], "at", BLOCK_MICROS, minima_after=["pickup"])
         .withColumn("wait", F.col("pickup_after") - F.col("at"))
-        .where("dropoffs > 0")
+        .where("pickup IS NULL")
         .groupBy("service_type", F.col("zone").alias("do_location_id"))
         .agg(
-            F.sum("dropoffs").alias("dropoffs"),
-            sum_if(followed, "dropoffs").alias("followed"),
-            sum_if(followed, F.col("wait") / MICROS_PER_MINUTE * F.col("dropoffs")).alias("minutes"),
+            F.sum("copies").alias("dropoffs"),
+            sum_if(followed, "copies").alias("followed"),
+            sum_if(followed, F.col("wait").cast("double") * F.col("copies")).alias("micros"),
         )
-        .withColumn("avg_wait_min", F.try_divide("minutes", "followed"))
-        .drop("minutes")
+        .withColumn("avg_wait_min", F.try_divide(F.col("micros") / MICROS_PER_MINUTE, "followed"))
+        .drop("micros")
     )
 
 
@@ -108,21 +107,21 @@ def poolable_trips(trips: DataFrame, max_gap_min: float = 5) -> DataFrame:
     partners are the trips still waiting when it comes, and it has a later one if the next pickup is soon enough.
     """
     gap = round(max_gap_min * MICROS_PER_MINUTE)
-    # Ticks are half microseconds, so that a trip stops waiting just after the last instant at which it has partners.
-    events = (
+    departures = stored_copy(
         with_known_route(trips)
         .where("fare_amount >= 0")
         .select(COMMON_SCHEMA.names)
         .distinct()
         .groupBy(*ROUTE, epoch_micros("pickup_datetime").alias("at"))
         .agg(F.count("*").alias("trips"), F.sum("trip_distance").alias("miles"))
-        .selectExpr(
-            *ROUTE,
-            f"""stack(2,
-                2 * at, trips, at, miles,
-                2 * (at + {gap}) + 1, -trips, NULL, NULL
-            ) AS (tick, trips, pickup, miles)""",
-        )
+    )
+    # Ticks are half microseconds, so that a trip stops waiting just after the last instant at which it has partners.
+    events = departures.selectExpr(
+        *ROUTE,
+        f"""stack(2,
+            2 * at, trips, at, miles,
+            2 * (at + {gap}) + 1, -trips, NULL, NULL
+        ) AS (tick, trips, pickup, miles)""",
     )
     has_partner = F.expr(f"trips > 1 OR trips_before > 0 OR pickup_after - pickup <= {gap}")
     return (

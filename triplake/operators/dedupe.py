@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.operators.frames import union_all
+
+FREQUENT_COPIES = 20_000
+MAX_FOLDED_ROWS = 5_000
+
+_SAMPLED_SHARE = 0.001
+
 
 def any_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows that lack a key, and keep one whole row for each key."""
@@ -22,3 +29,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     values = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*values)).alias("latest"))
     return latest.select(*keys, "latest.*").select(rows.columns)
+
+
+def fold_frequent(rows: DataFrame) -> DataFrame:
+    """Fold each of the most repeated rows into one with its number of ``copies``. All others stay, as one copy each.
+
+    Grouping all rows would fill every task's memory with rows that hardly ever repeat. A sample only picks the
+    rows worth grouping, so the copies of any row add up to its exact count.
+    """
+    digest = F.xxhash64(*rows.columns)
+    seen = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(digest.alias("digest")).count()
+    frequent = seen.where(F.col("count") >= FREQUENT_COPIES * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    is_frequent = digest.isin([row.digest for row in frequent.take(MAX_FOLDED_ROWS)])
+    folded = rows.where(is_frequent).groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    return union_all([folded, rows.where(~is_frequent).withColumn("copies", F.lit(1))])

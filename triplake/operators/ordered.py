@@ -21,6 +21,13 @@ MIN_ROWS_PER_SLICE = 20_000
 MAX_ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 50_000
 
+# A block's rows are those of all keys together, so one block is spread over several tasks.
+ROWS_PER_BLOCK = 1_000_000
+ROWS_PER_TASK = 250_000
+MIN_BLOCKS = 128
+MAX_BLOCKS = 10_000
+
+_SAMPLES_PER_BLOCK = 16
 _SLICE = "order_slice"
 
 
@@ -77,31 +84,45 @@ def scan_in_blocks(
 ) -> DataFrame:
     """Add ``NAME_before`` and ``NAME_after``: sums over a key's earlier rows and minima over its later ones.
 
-    This is for an ``order`` such as time, whose blocks of a fixed length are known without looking at the data.
-    It is unique within a key and never null. Each block gets one extra row, without an order, that carries what
-    all other blocks contribute.
+    ``order`` is a whole number such as a time, and never null. Rows that share it are neither earlier nor later
+    than each other. ``rows`` is read several times, so it should be stored or need no shuffle.
+
+    Blocks are as short as ``block_length`` where rows are dense and longer elsewhere. In each, a key gets one extra
+    row, without an order, that carries what all other blocks contribute. More rows make more tasks, not larger ones.
     """
 
     def running(name: str, partition: list[str], by: str) -> Column:
-        others = Window.partitionBy(partition).rowsBetween(Window.unboundedPreceding, -1)
+        others = Window.partitionBy(partition).rangeBetween(Window.unboundedPreceding, -1)
         if name in sums_before:
             return F.zeroifnull(F.sum(name).over(others.orderBy(F.asc_nulls_first(by))))
         return F.min(name).over(others.orderBy(F.desc_nulls_first(by)))
 
     results = {name: f"{name}_before" for name in sums_before} | {name: f"{name}_after" for name in minima_after}
-    rows = rows.withColumn("block", floor_to(F.col(order), block_length))
+    count = rows.count()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
+    rows = _with_ranges(rows, order, _block_starts(rows, order, block_length, count), "block")
     totals = rows.groupBy(*keys, "block").agg(
         *[F.sum(name).alias(name) for name in sums_before], *[F.min(name).alias(name) for name in minima_after]
     )
     carries = totals.withColumns({name: running(name, list(keys), "block") for name in results})
     return (
         union_all([rows, carries])
+        .repartition(tasks, *keys, "block")
         .withColumns({result: running(name, [*keys, "block"], order) for name, result in results.items()})
         .where(F.isnotnull(order))
         .drop("block")
     )
 
 
+def _block_starts(rows: DataFrame, order: str, block_length: int, count: int) -> list[int]:
+    """Multiples of ``block_length`` with about equally many rows between them. No result depends on the sample."""
+    blocks = max(MIN_BLOCKS, min(MAX_BLOCKS, count // ROWS_PER_BLOCK))
+    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(count, 1))
+    picked = rows.select(floor_to(F.col(order), block_length)).sample(fraction, seed=0)
+    starts = sorted(start for (start,) in collect_bounded(picked, "block boundaries"))
+    return starts[:: max(1, len(starts) // blocks)]
+
+
 def _with_slices(rows: DataFrame, order: str, rows_per_slice: int | None) -> DataFrame | None:
     """Number consecutive ranges of ``order``; None if all rows fit into one slice."""
     count = rows.count()
@@ -112,6 +133,11 @@ def _with_slices(rows: DataFrame, order: str, rows_per_slice: int | None) -> Dat
         return None
     # Values picked by their hash follow any distribution, and a retried task picks the same ones.
     picked = rows.where(F.pmod(F.xxhash64(order), rows_per_slice) == 0).select(F.col(order).cast("double"))
-    starts = sorted({0.0, *(start for (start,) in collect_bounded(picked, "slice boundaries"))})
-    bucketizer = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=order, outputCol=_SLICE)
-    return bucketizer.transform(rows).withColumn(_SLICE, F.col(_SLICE).cast("int"))
+    return _with_ranges(rows, order, [start for (start,) in collect_bounded(picked, "slice boundaries")], _SLICE)
+
+
+def _with_ranges(rows: DataFrame, order: str, starts: Sequence[float], name: str) -> DataFrame:
+    """Add ``name``, a number that rises with ``order`` at each of ``starts``."""
+    splits = [-math.inf, *sorted({0.0, *map(float, starts)}), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol=order, outputCol=name)
+    return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
