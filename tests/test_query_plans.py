@@ -86,3 +86,10 @@ def test_a_resent_trip_is_looked_for_only_in_its_partition_and_around_its_time(s
     nearby = stored_around(table, silver(spark, [trip("2024-06-03 09:00")]))
     assert len(nearby.inputFiles()) == nearby.count() == 1
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pickup_datetime.*LessThan\(", plan_of(nearby))
+
+
+@pytest.mark.parametrize("day", ["1582-10-04", "1582-10-05", "1582-10-14", "1582-10-15"])
+def test_a_resent_trip_is_found_around_the_days_that_the_gregorian_reform_skipped(spark, lake, day):
+    table, trips = trips_table(spark, lake.silver), silver(spark, [trip(f"{day} 08:00")])
+    table.overwrite(trips)
+    assert stored_around(table, trips).count() == 1

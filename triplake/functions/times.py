@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import heapq
 import operator
 from collections.abc import Callable, Collection
@@ -20,6 +21,10 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 # already is a time. A cast would shift it by the session's zone and mangle daylight saving gaps.
 _ANY_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# The days that the Gregorian reform skipped, with a day more on each side for time zones. On its way to Parquet,
+# a filter's instant within them is moved to the day after them, and matching rows are then passed over.
+_REFORM_START, _REFORM_END = (calendar.timegm((1582, 10, day, 0, 0, 0)) * MICROS_PER_SECOND for day in (4, 16))
+
 
 def utc_instant(time: Column | str) -> Column:
     """Read a zone-less time as UTC. An instant passes through unchanged."""
@@ -85,7 +90,12 @@ def around_days(time: str, day_numbers: Collection[int], ranges: int = 8) -> Col
 
 def around_spans(time: str, spans: Collection[tuple[int, int]], ranges: int = 32) -> Column:
     """The same for an instant, and for spans of microseconds that don't overlap and exclude their ends."""
-    return _around(time, spans, ranges, utc_instant)
+
+    def outside_reform(micros: int, edge: int) -> int:
+        return edge if _REFORM_START < micros < _REFORM_END else micros
+
+    widened = [(outside_reform(start, _REFORM_START), outside_reform(end, _REFORM_END)) for start, end in spans]
+    return _around(time, widened, ranges, utc_instant)
 
 
 def _around(time: str, spans: Collection[tuple[int, int]], ranges: int, typed: Callable[[Column], Column]) -> Column:
