@@ -7,12 +7,13 @@ import datetime
 import io
 import math
 import threading
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -54,6 +55,18 @@ def _naive(value):
     return value
 
 
+def jobs_run_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs ``work`` starts, those that it runs side by side included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which each table of a dataset is a view."""
     connection = duckdb.connect()

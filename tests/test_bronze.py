@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import Stopped, at, data_files, land, stop_at, trip, write_parquet
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, jobs_run_by
 from triplake.plans.bronze import Appended, Bronze, append_new_files, ingest, month_summary, replace_months
 from triplake.plans.sweep import sweep_into_bronze, unreadable_files_table
 from triplake.quality.file_schemas import raw_schema_differences
@@ -86,6 +86,30 @@ def test_a_republished_file_replaces_its_own_rows_only(spark, lake, raw):
         replace_months(raw, bronze, YELLOW, ["yellow_tripdata_2024-09.parquet"])
 
 
+def test_loading_stored_months_again_takes_no_more_jobs_than_the_first_load(spark, lake, raw):
+    bronze = Bronze(spark, lake.bronze)
+    for name in ("2024-06", "2024-07", "undated"):
+        land(lake, name, [trip()])
+    first, again = (jobs_run_by(spark, lambda: ingest(raw, bronze, [YELLOW])) for _ in range(2))
+    assert 0 < again <= first
+
+
+def test_a_stopped_reload_still_clears_the_emptied_months_and_keeps_null_and_repeated_rows(spark, lake, raw):
+    bronze = Bronze(spark, lake.bronze)
+    republished = {"2024-06": [{}], "2024-07": [trip(fare=7)] * 2, "2024-08": [], "undated": []}
+    for name in republished:
+        land(lake, name, [trip()])
+    ingest(raw, bronze, [YELLOW])
+    for name, rows in (republished | {"extra_2024-07": [], "2024-09": []}).items():
+        land(lake, name, rows)
+    with stop_at(Table, "clear_partitions"), pytest.raises(Stopped):
+        ingest(raw, bronze, [YELLOW])
+    assert bronze.file_names(YELLOW) is None
+    ingest(raw, bronze, [YELLOW])
+    assert_same_rows(fares_by_month(bronze), [("06", None), ("07", 7.0), ("07", 7.0)])
+    assert set(bronze.table(YELLOW).stored_partitions()) == {("2024", "06"), ("2024", "07")}
+
+
 def test_files_of_different_schemas_load_into_one_table(spark, lake):
     narrow = schema_of(passenger_count=DOUBLE, PULocationID=INT, airport_fee=DOUBLE, tpep_pickup_datetime=INSTANT)
     values = [2.0, 7, 1.25, at("2024-03-10 02:30")]

@@ -118,10 +118,13 @@ def load_months(source: FeedFiles, bronze: Bronze, feed: Feed, files: list[str])
     rows = _bronze_rows(source, bronze, feed, files)
     table = bronze.table_for(feed, rows)
     with replacing_months(table, feed, files):
-        if table.has_data():
-            table.clear_partitions({month_of_name(name) for name in files} - table.partitions_of(rows))
+        before = table.stored_files({month_of_name(name) for name in files})
         # An input split lies within one file and so within one month: there is nothing to shuffle.
         table.overwrite_partitions(rows, as_is)
+        if before:
+            # A month that got new files has rows. Only the others are read again, to make sure that they have none.
+            unwritten = {month for month, names in table.stored_files(before).items() if names == before[month]}
+            table.clear_partitions(unwritten - table.partitions_of(rows.where(in_months(unwritten))))
 
 
 def append_new_files(source: FeedFiles, bronze: Bronze, feeds: Sequence[Feed] = ALL_FEEDS) -> list[Appended]:

@@ -108,6 +108,13 @@ class Table:
             }
         return {values: folder.path.removeprefix(f"{self.path.rstrip('/')}/") for values, folder in found.items()}
 
+    def stored_files(self, partitions: Collection[Partition]) -> dict[Partition, set[str]]:
+        """The file names in each of ``partitions`` that has a folder, by its ``spelled`` values. No file is opened."""
+        return {
+            partition: {entry.name for entry in Location(self.spark, folder).children() if not entry.is_hidden}
+            for partition, folder in self._folders_of(partitions).items()
+        }
+
     def _folders_of(self, partitions: Collection[Partition]) -> dict[Partition, str]:
         return _partition_folders(self.location, set(map(spelled, partitions))) if partitions else {}
 
