@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import Stopped, at, data_files, land, stop_at, trip, write_parquet
@@ -12,7 +14,7 @@ from triplake.plans.gold import build_gold, daily_table
 from triplake.plans.incremental import refresh_silver
 from triplake.plans.reissue import backfill_reissue
 from triplake.plans.retention import archive_old_trips, retention_summary
-from triplake.plans.silver import build_silver
+from triplake.plans.silver import build_silver, trips_table
 from triplake.schemas import DOUBLE, schema_of
 from triplake.sources.feeds import YELLOW
 from triplake.sources.journal import Journal
@@ -45,6 +47,36 @@ def test_a_stopped_move_is_finished_without_losing_or_doubling_a_row(spark, lake
     assert len(silver.stored_partitions()) == len(bronze.table(YELLOW).stored_partitions()) == 2
 
 
+def test_silver_files_of_the_days_that_stay_are_never_opened(spark, lake, raw):
+    archive = Lake(f"{lake.root}/archive")
+    land(lake, "2024-07", [trip(LAST_OLD), trip(FIRST_KEPT)])
+    build_silver(raw, lake.silver, [YELLOW])
+    (kept,) = data_files(lake.silver, FIRST_KEPT)
+    Path(lake.silver, kept).write_text("damage")  # Made up for the test, so that reading this file fails.
+    for _ in range(2):
+        archive_old_trips(spark, lake, archive, FIRST_KEPT)
+    assert data_files(lake.silver) == {kept}
+    assert_same_rows(trips_table(spark, archive.silver).read().select("pickup_datetime"), [(at(LAST_OLD),)])
+
+
+def test_far_off_repeated_and_null_rows_go_by_their_pickup_time_also_after_a_stopped_earlier_move(spark, lake, raw):
+    archive, bronze = Lake(f"{lake.root}/archive"), Bronze(spark, lake.bronze)
+    land(lake, "undated", [trip("0001-01-01"), trip("1582-10-10"), trip("9999-12-31"), {}])
+    land(lake, "2024-06", [{}, {}])
+    land(lake, "2024-07", [])
+    land(lake, "2024-08", [trip(LAST_OLD)] * 2)
+    ingest(raw, bronze)
+    build_silver(bronze, lake.silver)
+    untouched = data_files(lake.bronze, "month=06")
+    with stop_at(Journal, "replace_partitions"), pytest.raises(Stopped):
+        archive_old_trips(spark, lake, archive, "2000-01-01")
+    archive_old_trips(spark, lake, archive, FIRST_KEPT)
+    rows_kept = {"bronze": 4, "silver": 1}
+    expected = [(table, "yellow", kept, 4, at("9999-12-31"), at(LAST_OLD)) for table, kept in rows_kept.items()]
+    assert_same_rows(retention_summary(spark, lake, archive), expected)
+    assert untouched < data_files(lake.bronze)
+
+
 @pytest.fixture
 def archive(spark, lake, raw):
     """The archive of a lake's three trips of 3 June, one of which came late, in the July file."""

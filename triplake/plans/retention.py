Look for expired partitions once per table when archiving

Symptom: lake_retention searched each of its five tables twice before moving a row, and opened silver files of days that stay.
Evidence: On 0.08 GB, five jobs read 0.84 million rows to ask whether anything had expired. The next five asked where, which for silver read 1.05 million rows to get what the folder names say.
Fix: One search answers both questions. Silver goes by its date partition, so it is searched by its folder list and its files are read only to copy them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 873 s, shuffle 3.43 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.68 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3510 -> 2834 s, shuffle 20.59 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 22.54 -> 21.82 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1120 -> 1058 s, shuffle 3.42 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.68 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,13 +18,13 @@ from triplake.operators.frames import union_all
 from triplake.plans.bronze import Bronze, ingest
 from triplake.plans.loaded_files import archives_of, complete_rows, note_archive
 from triplake.plans.silver import build_silver, trips_table
-from triplake.schemas import INSTANT
+from triplake.schemas import STRING, local_frame, schema_of
 from triplake.session import concurrently
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import ALL_FEEDS
 from triplake.sources.journal import UNFINISHED, Journal
 from triplake.sources.storage import Location
-from triplake.sources.table import Table
+from triplake.sources.table import Partition, Table
 
 EXAMPLE_CUT_OFF = "2024-07-15"
 
@@ -42,7 +42,8 @@ def archive_old_trips(spark: SparkSession, lake: Lake, archive: Lake, cut_off: s
     for feed in ALL_FEEDS:
         if (table := bronze.table(feed)).location.exists():
             moves.append((table, Bronze(spark, archive.bronze).table_for(feed, table.read_paths([])), feed.pickup))
-    moves.append((trips_table(spark, lake.silver), trips_table(spark, archive.silver), "pickup_datetime"))
+    # Silver is partitioned by the UTC date of the pickup time, so each partition either expires or stays as a whole.
+    moves.append((trips_table(spark, lake.silver), trips_table(spark, archive.silver), "pickup_date"))
     concurrently(spark, lambda move: _archive(*move, cut_off), moves)
 
 
@@ -66,28 +67,35 @@ def _attach(archive: Lake, silver: Table) -> None:
 def _archive(table: Table, archive: Table, pickup: str, cut_off: str) -> None:
     journal = Journal(table)
     if is_being_archived(table):
-        _finish_move(journal, archive, pickup)
-    if not _expired(complete_rows(table), pickup, cut_off).isEmpty():
+        earlier_cut_off = journal.progress()["archiving"]["cut_off"]
+        _finish_move(journal, archive, pickup, _touched_partitions(table, table.read(), pickup, earlier_cut_off))
+    if touched := _touched_partitions(table, complete_rows(table), pickup, cut_off):
         move = {"id": uuid.uuid4().hex, "cut_off": cut_off}
         journal.record(journal.progress() | {UNFINISHED: True, "archiving": move})
-        _finish_move(journal, archive, pickup)
+        _finish_move(journal, archive, pickup, touched)
 
 
-def _finish_move(journal: Journal, archive: Table, pickup: str) -> None:
-    table, progress, received = journal.table, journal.progress(), Journal(archive)
+def _touched_partitions(table: Table, rows: DataFrame, pickup: str, cut_off: str) -> set[Partition]:
+    """The partitions that hold expired rows. Where their folders' names tell, the table's ``rows`` aren't read."""
+    if pickup in table.partition_by:
+        columns = schema_of(**dict.fromkeys(table.partition_by, STRING))
+        rows = local_frame(table.spark, table.stored_partitions(), columns)
+    return table.partitions_of(_expired(rows, pickup, cut_off))
+
+
+def _finish_move(journal: Journal, archive: Table, pickup: str, touched: set[Partition]) -> None:
+    progress, received = journal.progress(), Journal(archive)
     move = progress.pop("archiving")
     del progress[UNFINISHED]
-    touched = table.partitions_of(_expired(table.read(), pickup, move["cut_off"]))
-    rows = table.read_partitions(touched)
+    rows = journal.table.read_partitions(touched)
     if received.progress() != move:
         received.append(_expired(rows, pickup, move["cut_off"]), move)
     journal.replace_partitions(_expired(rows, pickup, move["cut_off"], keep=True), progress, touched)
 
 
 def _expired(rows: DataFrame, pickup: str, cut_off: str, keep: bool = False) -> DataFrame:
-    """The rows before the cut-off or, with ``keep``, all others. The test reaches the files' statistics."""
-    midnight = F.lit(cut_off).cast("timestamp_ntz")
-    is_old = F.col(pickup) < (utc_instant(midnight) if rows.schema[pickup].dataType == INSTANT else midnight)
+    """The rows before the cut-off or, with ``keep``, all others. ``pickup`` is a zone-less time or a date's text."""
+    is_old = F.col(pickup).cast("date") < F.lit(cut_off).cast("date")
     return rows.where(~is_old | F.isnull(pickup) if keep else is_old)
 
 
