@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, data_files, forget_last_batch, frame, land, trip, write_parquet
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from triplake.plans.bronze import Bronze
 from triplake.plans.compaction import compact
 from triplake.plans.gold import hourly_table
-from triplake.plans.silver import clean_trips, trips_table
+from triplake.plans.silver import TRIPS_SCHEMA, clean_trips, distinct_trips, trips_table
+from triplake.session import using_settings
 from triplake.sources.dataset import ZONES_SCHEMA
 from triplake.sources.feeds import FHV, GREEN, YELLOW
+from triplake.sources.journal import Journal
 from triplake.streaming import layers, live_totals
 from triplake.streaming.runner import await_streams
 from triplake.streaming.spells import BusySpells
@@ -70,6 +73,39 @@ def test_a_resent_trip_is_recognised_across_restarts(spark, lake, raw, options):
     assert_same_rows(stored.select("total_amount"), [(10.0,), (1.0,)])
 
 
+def test_odd_trips_are_stored_once_whether_their_copies_come_in_the_same_batch_or_later(spark, lake, raw, options):
+    odd = [trip(fare=None, route=(None, None)), trip(fare=float("nan")), trip("1582-10-10 23:59"), trip(miles=-1), {}]
+    look_alikes = [trip(VendorID=1), trip(passenger_count=1), trip(fare=0.0)]
+    batches = [[], [*odd, trip(fare=-0.0)] * 2, [{}], [*odd, *look_alikes] * 2]
+    for month, rows in enumerate(batches, start=1):
+        land(lake, f"2024-{month:02d}", rows)
+        await_streams(layers.stream_first_seen_trips(raw, lake.silver, options))
+    stored = layers.first_seen_trips_table(spark, lake.silver).read().select(TRIPS_SCHEMA.names)
+    assert stored.count() == 6
+    assert_same_rows(stored, distinct_trips(raw).select(TRIPS_SCHEMA.names))
+
+
+def test_a_batch_is_compared_only_with_a_filled_table_and_not_shuffled_again_for_that(spark, lake, raw, options):
+    trees, append = [], Journal.append
+
+    def noting_the_plan(journal, rows, progress):
+        trees.append(plan_of(rows).partition("\n\n")[0])
+        append(journal, rows, progress)
+
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with using_settings(spark, as_if_large), mock.patch.object(Journal, "append", noting_the_plan):
+        for name in ("2024-06", "2024-07"):
+            land(lake, name, [trip(), trip(f"{name}-20")])
+            await_streams(layers.stream_first_seen_trips(raw, lake.silver, options))
+    first, second = trees
+    assert "InMemoryRelation" not in first and first.count("HashAggregate") == 2
+    above_the_batch = second[: second.index("InMemoryRelation")]
+    assert "LeftAnti" in above_the_batch and "Exchange" not in above_the_batch
+
+
 def test_each_pickup_counts_in_four_windows_also_across_the_turn_of_a_month(spark, lake, raw, options):
     zones = frame(spark, [{"location_id": 1, "borough": "North"}], ZONES_SCHEMA)
     for name, pickup in {"2024-07": "2024-07-01 00:15", "2024-08": "2024-07-01 00:14:59.999999"}.items():

Pass over each streamed batch fewer times when dropping resent trips

Symptom: stream_trip_dedupe cached every batch and scanned it twice, even with no stored trip to compare with, and shuffled it anew for the comparison.
Evidence: On 0.08 GB, the first batch's 97 MB cache was read twice for an empty table. The second batch was shuffled by all its columns (72 MB) and then by its identity (72 MB).
Fix: Fold copies by the identity, so that the anti join reuses that partitioning unless Spark merged small partitions. Append straight away while the table is empty.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 989 -> 843 s, shuffle 4.23 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.52 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 201 -> 218 MB; at 6 GB of input CPU 3117 -> 3033 s, shuffle 25.38 -> 23.52 GB, spill 0.00 -> 0.00 GB, read 32.63 -> 20.94 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 909 -> 826 s, shuffle 4.23 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.52 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 201 -> 218 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.functions.hashing import FINGERPRINT, fingerprint
-from triplake.functions.times import around_spans, epoch_micros
+from triplake.functions.times import around_spans, date_key, epoch_micros
 from triplake.operators.frames import collect_bounded, union_all
 from triplake.plans.bronze import Bronze, with_file_month
 from triplake.plans.silver import PARTITION_COLUMNS, TRIPS_SCHEMA, clean, conform, trips_table
@@ -21,6 +21,8 @@ from triplake.sources.raw import RawFolder
 from triplake.sources.table import Table, as_is
 from triplake.streaming.runner import Batch, StreamOptions, append_to, start_stream
 
+_IDENTITY = ("service_type", "pickup_datetime", *FINGERPRINT)
+
 
 def trip_stream(raw: RawFolder, options: StreamOptions) -> DataFrame:
     """The silver rows of the three priced feeds as one stream."""
@@ -57,7 +59,6 @@ def stream_first_seen_trips(raw: RawFolder, silver_root: str, options: StreamOpt
     A resent trip has the partition and the pickup time of its first copy, so that is the only place to look.
     """
     table = first_seen_trips_table(raw.spark, silver_root)
-    identity = ["service_type", "pickup_datetime", *FINGERPRINT]
 
     def fingerprinted(feed: Feed) -> DataFrame:
         rows = raw.stream(feed, options.files_per_batch)
@@ -65,12 +66,26 @@ def stream_first_seen_trips(raw: RawFolder, silver_root: str, options: StreamOpt
 
     def apply(batch: Batch) -> None:
         if journal := batch.journal_unless_applied(table):
-            with cached(batch.rows.distinct()) as trips:
-                journal.append(trips.join(stored_around(table, trips), identity, "left_anti"), batch.progress)
+            trips = _once_each(batch.rows)
+            if table.has_data():
+                with cached(trips):
+                    unseen = trips.join(stored_around(table, trips), list(_IDENTITY), "left_anti")
+                    journal.append(unseen, batch.progress)
+            else:
+                journal.append(trips, batch.progress)
 
     return start_stream(clean(union_all(fingerprinted(feed) for feed in PRICED_FEEDS)), options, apply)
 
 
+def _once_each(trips: DataFrame) -> DataFrame:
+    """One row per trip, grouped by its identity alone so that a join on that needn't shuffle the rows again.
+
+    Copies agree in every value. The date is derived anew, since a text among the values would make Spark sort.
+    """
+    values = [F.max(name).alias(name) for name in trips.columns if name not in (*_IDENTITY, "pickup_date")]
+    return trips.groupBy(*_IDENTITY).agg(*values).withColumn("pickup_date", date_key("pickup_datetime"))
+
+
 def stored_around(table: Table, trips: DataFrame) -> DataFrame:
     """The stored trips of the same days and services. Each day's range of pickup times reaches the scan."""
     pickup = epoch_micros("pickup_datetime")
