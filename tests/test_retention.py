@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import Stopped, at, data_files, land, stop_at, trip, write_parquet
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from triplake.lake import Lake
 from triplake.plans.bronze import Bronze, ingest
 from triplake.plans.gold import build_gold, daily_table
@@ -16,6 +18,7 @@ from triplake.plans.reissue import backfill_reissue
 from triplake.plans.retention import archive_old_trips, retention_summary
 from triplake.plans.silver import build_silver, trips_table
 from triplake.schemas import DOUBLE, schema_of
+from triplake.session import using_settings
 from triplake.sources.feeds import YELLOW
 from triplake.sources.journal import Journal
 from triplake.sources.table import Table
@@ -59,6 +62,25 @@ def test_silver_files_of_the_days_that_stay_are_never_opened(spark, lake, raw):
     assert_same_rows(trips_table(spark, archive.silver).read().select("pickup_datetime"), [(at(LAST_OLD),)])
 
 
+def test_rows_are_moved_file_by_file_without_a_shuffle(spark, lake, raw):
+    bronze, copies, start_writer = Bronze(spark, lake.bronze), [], DataFrameWriter.__init__
+    for name in ("2024-06", "2024-07"):
+        land(lake, name, [trip(f"{name}-01"), trip(FIRST_KEPT)])
+    ingest(raw, bronze, [YELLOW])
+    build_silver(bronze, lake.silver, [YELLOW])
+
+    def noting_the_copy(writer, rows):
+        if files := rows.inputFiles():
+            copies.append(("Exchange" in plan_of(rows), len(files), rows.rdd.getNumPartitions()))
+        start_writer(writer, rows)
+
+    few_tasks = {"spark.sql.files.minPartitionNum": "1"}
+    with using_settings(spark, few_tasks), mock.patch.object(DataFrameWriter, "__init__", noting_the_copy):
+        archive_old_trips(spark, lake, Lake(f"{lake.root}/archive"), FIRST_KEPT)
+    # Silver keeps nothing of its expired days, so that write has no task.
+    assert sorted(copies) == [(False, 2, 0), *[(False, 2, 2)] * 3]
+
+
 def test_far_off_repeated_and_null_rows_go_by_their_pickup_time_also_after_a_stopped_earlier_move(spark, lake, raw):
     archive, bronze = Lake(f"{lake.root}/archive"), Bronze(spark, lake.bronze)
     land(lake, "undated", [trip("0001-01-01"), trip("1582-10-10"), trip("9999-12-31"), {}])

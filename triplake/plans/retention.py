Move expired trips file by file, without a shuffle

Symptom: lake_retention shuffled every row that it archived or kept, although a row stays in a partition of the same name.
Evidence: On 0.08 GB, the ten writes of the move shuffled 238 of the query's 343 MB, and nine took a second stage for it.
Fix: Give each task one file or a split of it and write its rows as they come. It fills a single partition and so needs no sort. Small files are no longer merged on the way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1122 -> 873 s, shuffle 3.43 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.68 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3510 -> 2834 s, shuffle 20.59 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 22.54 -> 21.82 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1120 -> 1058 s, shuffle 3.42 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.68 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,12 +19,12 @@ from triplake.plans.bronze import Bronze, ingest
 from triplake.plans.loaded_files import archives_of, complete_rows, note_archive
 from triplake.plans.silver import build_silver, trips_table
 from triplake.schemas import STRING, local_frame, schema_of
-from triplake.session import concurrently
+from triplake.session import concurrently, using_settings
 from triplake.sources.dataset import Dataset
 from triplake.sources.feeds import ALL_FEEDS
 from triplake.sources.journal import UNFINISHED, Journal
 from triplake.sources.storage import Location
-from triplake.sources.table import Partition, Table
+from triplake.sources.table import Partition, Table, as_is
 
 EXAMPLE_CUT_OFF = "2024-07-15"
 
@@ -44,7 +44,10 @@ def archive_old_trips(spark: SparkSession, lake: Lake, archive: Lake, cut_off: s
             moves.append((table, Bronze(spark, archive.bronze).table_for(feed, table.read_paths([])), feed.pickup))
     # Silver is partitioned by the UTC date of the pickup time, so each partition either expires or stays as a whole.
     moves.append((trips_table(spark, lake.silver), trips_table(spark, archive.silver), "pickup_date"))
-    concurrently(spark, lambda move: _archive(*move, cut_off), moves)
+    # A task that reads from one file writes to one partition, so the rows need neither a shuffle nor a sort.
+    one_file_per_task = {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}
+    with using_settings(spark, one_file_per_task):
+        concurrently(spark, lambda move: _archive(*move, cut_off), moves)
 
 
 def is_being_archived(table: Table) -> bool:
@@ -89,8 +92,8 @@ def _finish_move(journal: Journal, archive: Table, pickup: str, touched: set[Par
     del progress[UNFINISHED]
     rows = journal.table.read_partitions(touched)
     if received.progress() != move:
-        received.append(_expired(rows, pickup, move["cut_off"]), move)
-    journal.replace_partitions(_expired(rows, pickup, move["cut_off"], keep=True), progress, touched)
+        received.append(_expired(rows, pickup, move["cut_off"]), move, as_is)
+    journal.replace_partitions(_expired(rows, pickup, move["cut_off"], keep=True), progress, touched, as_is)
 
 
 def _expired(rows: DataFrame, pickup: str, cut_off: str, keep: bool = False) -> DataFrame:
